@@ -1,0 +1,29 @@
+"""Choosing, by measured size, between solving a group inside one task and spreading it over the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopstats.runtime import checkpointed
+
+# Narrow rows that one task can hold in about a hundred megabytes.
+TASK_ROWS = 1_000_000
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def solve_by_group_size(rows: DataFrame, group: str, in_task: Solver, distributed: Solver, task_rows: int) -> DataFrame:
+    """Give the groups of at most ``task_rows`` rows to ``in_task`` and all larger ones to ``distributed``.
+
+    Both solvers take the rows of many groups at once and return the same columns. ``group`` must not be null.
+    """
+    rows = checkpointed(rows)
+    # At most one key per ``task_rows`` input rows is collected.
+    large = [row[group] for row in rows.groupBy(group).count().where(F.col("count") > task_rows).collect()]
+    if not large:
+        return in_task(rows)
+    is_large = F.col(group).isin(large)
+    return in_task(rows.where(~is_large)).unionByName(distributed(rows.where(is_large)))
