@@ -1,0 +1,32 @@
+"""Box-score files say nothing reliable about when their game was played, so the team log dates them."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopstats.functions.seasons import season_label, season_start
+from hoopstats.sources.feeds import BOX_SCORE_FEED
+from hoopstats.sources.landings import current_files, file_records
+
+# The feed has no ratings for earlier games.
+FIRST_BOX_SCORE_DAY = date(1996, 10, 1)
+
+
+def with_game_date(files: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Add to each current box-score file the earliest ``game_date`` that the log gives its game; null if unknown."""
+    games = team_games.groupBy(F.col("game_id").alias("file_id")).agg(F.min("game_date").alias("game_date"))
+    return files.join(games, "file_id", "left")
+
+
+def dated_records(dated_files: DataFrame, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
+    """The records of the files whose game is known and not before ``since``. ``season`` is that of the game's date."""
+    records = file_records(dated_files.where(F.col("game_date") >= since), BOX_SCORE_FEED)
+    return records.withColumn("season", season_label(season_start("game_date")))
+
+
+def box_score_records(landings: DataFrame, team_games: DataFrame, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
+    """The player and team records of every game's current file, stamped with the game's date."""
+    return dated_records(with_game_date(current_files(landings, BOX_SCORE_FEED), team_games), since)
