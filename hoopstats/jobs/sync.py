@@ -52,7 +52,7 @@ def sync_box_scores(
     """Load the new and changed days of both box-score tables.
 
     Raises:
-        MissingBoxScores: A game of the team log has no file and gaps are not allowed. Nothing has been written.
+        CheckFailed: A game of the team log has no file and gaps are not allowed. Nothing has been written.
     """
     team_games = warehouse.read(TEAM_GAMES)
     gaps = check_complete(team_games, landings)

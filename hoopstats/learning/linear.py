@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.sources import storage
+from hoopstats.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,11 @@ class LinearModel:
         """The intercept plus the weighted features; null if a feature is."""
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
 
-    def save(self, spark: SparkSession, location: str) -> None:
-        """Write the model as one small JSON file."""
-        storage.write_text(spark, location, json.dumps(asdict(self), indent=2))
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Write the model as one small JSON file among the warehouse's models."""
+        storage.write_text(warehouse.spark, warehouse.folder("models", f"{name}.json"), json.dumps(asdict(self)))
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> LinearModel:
-        return cls(**json.loads(storage.read_text(spark, location)))
+    def load(cls, warehouse: Warehouse, name: str) -> LinearModel:
+        """Read a saved model."""
+        return cls(**json.loads(storage.read_text(warehouse.spark, warehouse.folder("models", f"{name}.json"))))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from hoopstats.learning.linear import LinearModel
 from hoopstats.models.base import player_lines
 from hoopstats.runtime import checkpointed
+from hoopstats.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "player_points"
 # How many of the player's latest game days each mean covers.
 _SPANS = {"recent_mean": 5, "medium_mean": 20, "long_mean": 80}
 FEATURES = (*_SPANS, "doubt", "doubted_mean")
@@ -53,11 +55,11 @@ def score_lines(features: DataFrame, model: LinearModel) -> DataFrame:
     return features.select("game_id", "player_id", "game_date", "pts", forecast.alias("predicted_pts"))
 
 
-def forecast_player_points(player_games: DataFrame, cutoff: date, model_file: str) -> DataFrame:
+def forecast_player_points(player_games: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Fit a linear regression to the scoring lines before ``cutoff``, and forecast all later ones.
 
-    The model is saved with its root mean squared error on those later lines, next to the error of always
-    forecasting the training mean.
+    The model is saved as ``MODEL_NAME``, with its root mean squared error on those later lines, next to the
+    error of always forecasting the training mean.
     """
     features = checkpointed(line_features(player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")))
     training = features.where(F.col("game_date") < cutoff)
@@ -71,5 +73,5 @@ def forecast_player_points(player_games: DataFrame, cutoff: date, model_file: st
         F.sqrt(F.avg((F.col("pts") - training_mean) ** 2)).alias("training_mean_rmse"),
     ).first()
     log.info("points forecasts on held-out lines: %s", metrics.asDict())
-    replace(model, metrics=metrics.asDict()).save(player_games.sparkSession, model_file)
+    replace(model, metrics=metrics.asDict()).save(warehouse, MODEL_NAME)
     return scored

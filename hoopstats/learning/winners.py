@@ -16,9 +16,11 @@ from hoopstats.learning.linear import LinearModel
 from hoopstats.models.base import decided_games, game_sides
 from hoopstats.operators.joins import lookup
 from hoopstats.runtime import checkpointed
+from hoopstats.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "game_winner"
 FEATURES = ("season_edge", "long_edge", "venue")
 
 # A team's mean margin is taken as if it had also drawn this many games, which tempers short records.
@@ -77,11 +79,11 @@ def score_games(features: DataFrame, model: LinearModel) -> DataFrame:
     return features.withColumn("p_a_wins", bounded).drop(*FEATURES)
 
 
-def predict_game_winner(team_games: DataFrame, cutoff: date, model_file: str) -> DataFrame:
+def predict_game_winner(team_games: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Fit a logistic regression to the games before ``cutoff``, and score all later ones.
 
-    The model is saved with its log loss and accuracy on those later games. It has no intercept, so which team has
-    the lesser id makes no difference.
+    The model is saved as ``MODEL_NAME``, with its log loss and accuracy on those later games. It has no
+    intercept, so which team has the lesser id makes no difference.
     """
     features = checkpointed(game_features(games_with_venue(team_games)))
     training = features.where(F.col("game_date") < cutoff).withColumn("label", F.col("a_won").cast("double"))
@@ -94,5 +96,5 @@ def predict_game_winner(team_games: DataFrame, cutoff: date, model_file: str) ->
         "avg(int(a_won = (p_a_wins > 0.5))) AS accuracy",
     ).first()
     log.info("win probabilities on held-out games: %s", metrics.asDict())
-    replace(model, metrics=metrics.asDict()).save(team_games.sparkSession, model_file)
+    replace(model, metrics=metrics.asDict()).save(warehouse, MODEL_NAME)
     return scored

@@ -13,8 +13,8 @@ from hoopstats.functions.stat_lines import impossibilities
 from hoopstats.sources.landings import path_key
 
 
-class MissingBoxScores(Exception):
-    """Some games have no landed box-score file."""
+class CheckFailed(Exception):
+    """A check that blocks later steps has found offending rows."""
 
 
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,10 +37,10 @@ def check_complete(team_games: DataFrame, box_score_landings: DataFrame) -> Data
 
 
 def require_complete(gaps: DataFrame) -> None:
-    """Raise :class:`MissingBoxScores`, naming the earliest gap, unless :func:`check_complete` found none."""
+    """Raise :class:`CheckFailed`, naming the earliest gap, unless :func:`check_complete` found none."""
     count, earliest = gaps.agg(F.count("*"), F.min(F.struct("game_date", "game_id"))).first()
     if count:
-        raise MissingBoxScores(
+        raise CheckFailed(
             f"{count} games have no box-score file; the earliest is {earliest.game_id} on {earliest.game_date}"
         )
 

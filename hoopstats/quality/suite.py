@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.operators.joins import union_all
-from hoopstats.quality.checks import check_not_null, check_unique
+from hoopstats.quality.checks import CheckFailed, check_not_null, check_unique
 from hoopstats.schemas import PLAYER_GAMES, TABLES, TEAM_GAMES
 from hoopstats.sources.datasets import TableSource
 
@@ -54,3 +54,10 @@ def verdicts(source: TableSource) -> DataFrame:
         for table, columns in NOT_NULL_COLUMNS.items()
     )
     return union_all([*unique, *not_null]).withColumn("passed", F.col("failures") == 0)
+
+
+def require_passed(results: DataFrame) -> None:
+    """Raise ``CheckFailed``, naming the tests, if any of the :func:`verdicts` is a failure."""
+    failed = [f"{row.test} {row.table_name}({row.column_name})" for row in results.where("NOT passed").collect()]
+    if failed:
+        raise CheckFailed(f"failed tests: {'; '.join(sorted(failed))}")

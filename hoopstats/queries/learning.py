@@ -14,14 +14,12 @@ HELD_OUT_FROM = date(2023, 10, 1)
 
 def predict_game_winner(spark: SparkSession, folder: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """Win probabilities for the games from ``cutoff`` on, learnt from those before."""
-    model_file = empty_warehouse(spark).folder("models", "game_winner.json")
-    return winners.predict_game_winner(team_log(spark, folder), cutoff, model_file)
+    return winners.predict_game_winner(team_log(spark, folder), cutoff, empty_warehouse(spark))
 
 
 def forecast_player_points(spark: SparkSession, folder: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """Points forecasts for the games from ``cutoff`` on, learnt from those before."""
-    model_file = empty_warehouse(spark).folder("models", "player_points.json")
-    return points.forecast_player_points(player_log(spark, folder), cutoff, model_file)
+    return points.forecast_player_points(player_log(spark, folder), cutoff, empty_warehouse(spark))
 
 
 def player_archetypes(spark: SparkSession, folder: str) -> DataFrame:
