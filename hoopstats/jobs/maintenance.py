@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.operators.joins import lookup
+from hoopstats.quality.checks import check_unique
 from hoopstats.quality.landed import Landings, find_invalid_records
-from hoopstats.runtime import in_parallel
+from hoopstats.runtime import checkpointed, in_parallel
 from hoopstats.schemas import FACTS, PLAYER_GAMES, TABLES, Table
 from hoopstats.sources import storage
 from hoopstats.sources.catalog import publish_table
@@ -39,33 +40,25 @@ def dedupe_player_games(player_games: DataFrame, warehouse: Warehouse, database:
     to the ``player_games_repair`` quarantine, once each with the number of copies ``removed``. The log itself is
     not changed.
     """
-    key = list(PLAYER_GAMES.key)
-    others = [name for name in PLAYER_GAMES.columns if name not in (*key, *_PREFERENCE)]
-    rows = player_games.selectExpr(*key, f"struct({', '.join([*_PREFERENCE, *others])}) AS line")
-
-    def flattened(lines: DataFrame, *counts: str) -> DataFrame:
-        return lines.selectExpr(*key, "line.*", *counts).selectExpr(*PLAYER_GAMES.columns, *counts)
-
-    best = (
-        rows.where("player_id IS NOT NULL")
-        .groupBy(*key, "line")
-        .count()
-        .groupBy(*key)
-        .agg(F.max("line").alias("line"), F.sum("count").alias("copies"), F.count("*").alias("versions"))
+    key, columns = list(PLAYER_GAMES.key), PLAYER_GAMES.columns
+    # Few keys are repeated. They are found from the key columns alone, and only their rows are compared in full.
+    repeated = checkpointed(check_unique(player_games, key))
+    versions = checkpointed(lookup(player_games, repeated, key, "left_semi").groupBy(*columns).count())
+
+    line = F.struct(*_PREFERENCE, *(name for name in columns if name not in (*key, *_PREFERENCE)))
+    best = versions.groupBy(*key).agg(
+        F.max(line).alias("kept"), F.sum("count").alias("copies"), F.count("*").alias("versions")
     )
-    repaired = publish_table(warehouse, "player_games_repaired", flattened(best, "copies", "versions"), database)
-
-    contested = repaired.where("copies > 1").select(*key, F.struct(*_PREFERENCE, *others).alias("kept"))
-    removed = (
-        lookup(rows, contested, key)
-        .where("kept IS NOT NULL OR player_id IS NULL")
-        .groupBy(*key, "line", F.expr("int(line <=> kept) AS kept"))
-        .count()
-        .withColumn("removed", F.expr("count - kept"))
-        .where("removed > 0")
+    single = lookup(player_games.where("player_id IS NOT NULL"), repeated, key, "left_anti")
+    repaired = single.selectExpr(*columns, "1L AS copies", "1L AS versions").unionByName(
+        best.select(*key, "kept.*", "copies", "versions")
     )
-    flattened(removed, "removed").write.parquet(warehouse.folder("quarantine", "player_games_repair"), "overwrite")
-    return repaired
+
+    surplus = F.col("count") - line.eqNullSafe(F.col("kept")).cast("int")
+    repeats = lookup(versions, best, key).select(*columns, surplus.alias("removed")).where("removed > 0")
+    unknown = player_games.where("player_id IS NULL").groupBy(*columns).agg(F.count("*").alias("removed"))
+    repeats.unionByName(unknown).write.parquet(warehouse.folder("quarantine", "player_games_repair"), "overwrite")
+    return publish_table(warehouse, "player_games_repaired", repaired, database)
 
 
 def quarantine_records(landings: Landings, warehouse: Warehouse, strict: bool = False) -> DataFrame:

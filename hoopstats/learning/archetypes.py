@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.models.base import PROFILE_STATS, season_profiles
@@ -14,6 +12,7 @@ from hoopstats.runtime import checkpointed
 from hoopstats.sources.catalog import publish_table
 from hoopstats.sources.warehouse import Warehouse
 
+_MIN_TASKS = 8
 _PROFILES_PER_TASK = 500_000
 # Floating-point error can give a constant statistic a deviation this small.
 _NOISE = 1e-12
@@ -32,24 +31,25 @@ def player_archetypes(player_games: DataFrame, warehouse: Warehouse, k: int = 5,
         *(f"struct(avg({stat}) AS mean, stddev_pop({stat}) AS deviation) AS {stat}" for stat in PROFILE_STATS),
     )
     scaling = publish_table(warehouse, "archetype_scaling", moments).first()
-    scaled = profiles.withColumns({stat: _standardised(stat, *scaling[stat]) for stat in PROFILE_STATS})
-
-    assigned = _assign(scaled, scaling.profiles, k, seed)
+    varying = {
+        stat: (F.col(stat) - scaling[stat].mean) / scaling[stat].deviation
+        for stat in PROFILE_STATS
+        if scaling.profiles and scaling[stat].deviation > _NOISE
+    }
+    scaled = profiles.withColumns({stat: varying.get(stat, F.lit(0.0)) for stat in PROFILE_STATS})
+
+    # K-means needs at least two different points.
+    clustered = _cluster(scaled, scaling.profiles, k, seed) if varying else scaled.withColumn("prediction", F.lit(0))
+    assigned = clustered.withColumn("archetype", F.col("prediction").cast("bigint"))
     means = assigned.groupBy("archetype").agg(*(F.avg(stat).alias(f"centre_{stat}") for stat in PROFILE_STATS))
     centres = publish_table(warehouse, "archetype_centres", means)
     distance = F.sqrt(sum((F.col(stat) - F.col(f"centre_{stat}")) ** 2 for stat in PROFILE_STATS))
     return assigned.join(centres, "archetype").select(*_KEY, "total_min", "archetype", distance.alias("distance"))
 
 
-def _standardised(stat: str, mean: float | None, deviation: float | None) -> Column:
-    return (F.col(stat) - mean) / deviation if deviation and deviation > _NOISE else F.lit(0.0)
-
-
-def _assign(scaled: DataFrame, count: int, k: int, seed: int) -> DataFrame:
-    if not count:
-        return scaled.withColumn("archetype", F.lit(0).cast("bigint"))
+def _cluster(scaled: DataFrame, count: int, k: int, seed: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(PROFILE_STATS), outputCol="features").transform(scaled)
     # K-means draws its first centres partition by partition. A layout that depends only on the data makes reruns agree.
-    laid_out = vectors.repartition(math.ceil(count / _PROFILES_PER_TASK), *_KEY).sortWithinPartitions(*_KEY)
-    model = KMeans(k=k, seed=seed, tol=1e-2).fit(laid_out)
-    return model.transform(vectors).withColumn("archetype", F.col("prediction").cast("bigint"))
+    tasks = max(_MIN_TASKS, count // _PROFILES_PER_TASK)
+    laid_out = vectors.repartition(tasks, *_KEY).sortWithinPartitions(*_KEY)
+    return KMeans(k=k, seed=seed, tol=1e-2).fit(laid_out).transform(vectors)

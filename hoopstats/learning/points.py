@@ -46,7 +46,7 @@ def line_features(lines: DataFrame) -> DataFrame:
         .withColumn("doubt", F.expr("1 / (1 + games)"))
         .withColumn("doubted_mean", F.expr("doubt * long_mean"))
     )
-    return lines.join(history.select("player_id", "game_date", *FEATURES), ["player_id", "game_date"])
+    return lines.join(history.select("player_id", "game_date", *FEATURES).hint("merge"), ["player_id", "game_date"])
 
 
 def score_lines(features: DataFrame, model: LinearModel) -> DataFrame:

@@ -42,21 +42,30 @@ def final_matchups(team_games: DataFrame, final_dates: DataFrame) -> DataFrame:
     )
 
 
-def final_games(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
-    """The rows of a player or team log that belong to one of the :func:`final_matchups`, newest season first.
+def _spelled(matchups: DataFrame) -> DataFrame:
+    return matchups.select("season_id", matchup_spellings(F.col("winner"), F.col("loser")).alias("spellings"))
+
+
+def series_rows(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
+    """The rows of a player or team log that belong to one of the :func:`final_matchups`.
 
-    A matchup without any rows shows as one row that is null in every column.
+    There is at most one matchup per calendar day, so they are broadcast and the log is not shuffled.
     """
-    keys = ["season_id", "matchup"]
-    playoffs = game_log.where(in_playoffs())
-    # There is at most one matchup per calendar day, which bounds both broadcasts.
-    pairs = matchups.select("season_id", matchup_spellings(F.col("winner"), F.col("loser")).alias("spellings"))
-    matched = playoffs.join(F.broadcast(pairs.select("season_id", F.explode_outer("spellings").alias("matchup"))), keys)
-    seen = matched.select(*keys).distinct().toDF("seen_season", "seen_matchup")
+    wanted = _spelled(matchups).select("season_id", F.explode_outer("spellings").alias("matchup"))
+    return game_log.where(in_playoffs()).join(F.broadcast(wanted), wanted.columns)
+
+
+def final_games(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
+    """The :func:`series_rows`, newest season first, and one row of nulls for each matchup that has none."""
+    matched = series_rows(game_log, matchups)
+    # These are a subset of the broadcast spellings.
+    seen = matched.selectExpr("season_id AS seen_season", "matchup AS seen_matchup").distinct()
     is_seen = F.expr("season_id = seen_season AND array_contains(spellings, seen_matchup)")
-    unmatched = pairs.join(F.broadcast(seen), is_seen, "left_anti")
-    rows = union_all([matched.withColumn("series", F.col("season_id")), unmatched.selectExpr("season_id AS series")])
-    return rows.orderBy(F.desc("series"), "game_id").select(*game_log.columns)
+    unmatched = _spelled(matchups).join(F.broadcast(seen), is_seen, "left_anti")
+    # A sort samples its input first. Shuffling the few matched rows spares it another scan of the log.
+    found = matched.hint("rebalance").withColumn("series", F.col("season_id"))
+    rows = union_all([found, unmatched.selectExpr("season_id AS series")])
+    return rows.orderBy(F.desc("series"), "game_id").selectExpr(*game_log.columns)
 
 
 def active_finals_veterans(

@@ -16,6 +16,7 @@ from hoopstats.functions.stat_lines import in_playoffs, in_regular_season, playe
 from hoopstats.models.base import PODIUM, player_totals, podiums
 from hoopstats.operators.joins import lookup
 from hoopstats.operators.ranking import top_ranks, with_rank
+from hoopstats.runtime import checkpointed
 
 LEADERBOARD_STATS = ("pts", "ast", "reb", "stl", "blk", "fg3m", "min")
 
@@ -24,7 +25,7 @@ _LEADER_TITLES = {"pts": "scorer", "ast": "assist", "reb": "rebound", "blk": "bl
 
 
 def _leaderboard(totals: DataFrame, value: str) -> DataFrame:
-    return with_rank(totals, value).select("rank", F.col("player_id").alias("id"), "name", value).orderBy("rank", "id")
+    return with_rank(totals, value).select("rank", F.col("player_id").alias("id"), "name", value)
 
 
 def career_leaderboard(player_games: DataFrame, stat: Column | str) -> DataFrame:
@@ -41,7 +42,7 @@ def career_leaderboards(player_games: DataFrame, stats: Sequence[str] = LEADERBO
 
 def one_leaderboard(leaderboards: DataFrame, stat: str) -> DataFrame:
     """One statistic's part of :func:`career_leaderboards`, in the form of :func:`career_leaderboard`."""
-    return leaderboards.where(F.col("stat") == stat).drop("stat").orderBy("rank", "id")
+    return leaderboards.where(F.col("stat") == stat).drop("stat")
 
 
 def total_triple_doubles(player_games: DataFrame) -> DataFrame:
@@ -140,8 +141,10 @@ def franchise_leaders(player_games: DataFrame, k: int = 10) -> DataFrame:
     keys = ["player_id", "team_id"]
     totals = player_totals(rows, keys, total=F.sum("pts"))
     team_totals = totals.groupBy("team_id").agg(F.sum("total").alias("team_total"))
-    games = rows.where(played()).groupBy(*keys).agg(F.count_distinct("game_id").alias("games"))
-    leaders = lookup(top_ranks(totals, "total", ["team_id"], k), team_totals, ["team_id"])
+    leaders = checkpointed(lookup(top_ranks(totals, "total", ["team_id"], k), team_totals, ["team_id"]))
+    # Counting distinct games shuffles a row per game, so it is done for the leaders only.
+    appearances = lookup(rows.where(played()), leaders, keys, "left_semi")
+    games = appearances.groupBy(*keys).agg(F.count_distinct("game_id").alias("games"))
     return leaders.join(games, keys, "left").selectExpr(
         "team_id",
         "player_id",

@@ -48,4 +48,5 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
 
 
 def _pair_up(entries: DataFrame) -> DataFrame:
-    return _side(entries, "a").join(_side(entries, "b"), "group").where("member_a < member_b").drop("group")
+    both = _side(entries, "a").join(_side(entries, "b").hint("merge"), "group")
+    return both.where("member_a < member_b").drop("group")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.operators.joins import lookup
 from hoopstats.runtime import checkpointed
 
 
@@ -27,8 +26,8 @@ def nearest_sources(memberships: DataFrame, member: str, group: Sequence[str], s
     while not frontier.isEmpty():
         distance += 1
         nearest = F.min("nearest_id").alias("nearest_id")
-        groups = memberships.join(frontier, member).groupBy(*group).agg(nearest)
-        neighbours = lookup(memberships, groups, group, "inner").groupBy(member).agg(nearest)
+        groups = checkpointed(memberships.join(frontier, member).groupBy(*group).agg(nearest))
+        neighbours = memberships.join(groups, list(group)).groupBy(member).agg(nearest)
         # Links go both ways, so a neighbour that was seen before is at most two steps behind.
         behind = reached.where(F.col("distance") >= distance - 2)
         frontier = checkpointed(neighbours.join(behind, member, "left_anti"))

@@ -25,7 +25,14 @@ _HISTORY_DAYS = 16_384
 def _block(rows: DataFrame, day: Column | str) -> Column:
     """The block of a date. Blocks shrink as the session's shuffles widen, so a hot key can use all their tasks."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.floor(F.unix_date(day) / max(1, min(_MAX_BLOCK_DAYS, _HISTORY_DAYS // partitions)))
+    block_days = max(1, min(_MAX_BLOCK_DAYS, _HISTORY_DAYS // partitions))
+    # Were the block nullable, Spark would add a null filter to just one of its uses and compute the input twice.
+    return F.coalesce(F.floor(F.unix_date(day) / block_days), F.lit(0))
+
+
+def _with_block_summary(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A window has left ``blocked`` partitioned and sorted by key and block, so a merge join need not move it."""
+    return blocked.join(summary.hint("merge"), [*keys, _BLOCK])
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -36,15 +43,16 @@ def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that non-null amount over the key's rows up to this one."""
-    blocked = rows.withColumn(_BLOCK, _block(rows, order[0]))
-    in_block = _so_far(Window.partitionBy(*keys, _BLOCK).orderBy(*order))
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     over_blocks = _so_far(Window.partitionBy(*keys).orderBy(_BLOCK))
 
-    local = blocked.withColumns({name: F.sum(amount).over(in_block) for name, amount in amounts.items()})
-    sums = blocked.groupBy(*keys, _BLOCK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    local = rows.withColumn(_BLOCK, _block(rows, order[0])).withColumns(
+        {name: F.sum(amount).over(_so_far(in_block)) for name, amount in amounts.items()}
+    )
+    sums = local.withColumn("_ends_block", F.lead(order[0]).over(in_block).isNull()).where("_ends_block")
     earlier = F.struct(*((F.sum(name).over(over_blocks) - F.col(name)).alias(name) for name in amounts))
     return (
-        local.join(sums.select(*keys, _BLOCK, earlier.alias("_earlier")), [*keys, _BLOCK])
+        _with_block_summary(local, sums.select(*keys, _BLOCK, earlier.alias("_earlier")), keys)
         .withColumns({name: F.col(name) + F.col("_earlier")[name] for name in amounts})
         .drop(_BLOCK, "_earlier")
     )
@@ -84,7 +92,7 @@ def runs(
         )
     )
     return (
-        pieces.join(numbering, [*keys, _BLOCK])
+        _with_block_summary(pieces, numbering, keys)
         .withColumn("run", F.col("_offset") + F.col("_piece"))
         .groupBy(*keys, "run", label, (F.col("run") == F.col("_runs")).alias("is_last"))
         .agg(

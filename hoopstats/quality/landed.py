@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from hoopstats.functions.labels import text_array
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import checkpointed
-from hoopstats.sources.conform import checked_records
+from hoopstats.sources.conform import conform
 from hoopstats.sources.feeds import ENTITY_KEY, Feed
-from hoopstats.sources.landings import VERSION, file_id, path_key, read_responses, record_count, unreadable_reason
+from hoopstats.sources.landings import (
+    VERSION,
+    current_files,
+    file_id,
+    file_records,
+    path_key,
+    read_responses,
+    record_count,
+    unreadable_reason,
+)
 from hoopstats.sources.quarantine import invalid_records
 
 Landings = Mapping[Feed, DataFrame]
@@ -66,8 +75,9 @@ def find_invalid_records(landings: Landings) -> DataFrame:
     """Quarantine rows for every record of the current files that does not fit its table."""
     found = []
     for feed, rows in landings.items():
-        records = read_responses(rows, feed)
-        found += [invalid_records(checked_records(records, target), feed, target) for target in feed.targets]
+        files = current_files(rows, feed)
+        for target in feed.targets:
+            found.append(invalid_records(conform(file_records(files, feed.only(target)), target), feed, target))
     return union_all(found)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstats.models import finals
+from hoopstats.operators.joins import union_all
 from hoopstats.queries.inputs import player_log, team_log
 
 
@@ -28,26 +29,33 @@ def final_team_games(spark: SparkSession, folder: str) -> DataFrame:
     return finals.final_games(team_log(spark, folder), final_matchups(spark, folder))
 
 
+def _player_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The finals rows without the placeholders for unmatched series, which take a second pass over the log to find."""
+    return finals.series_rows(player_log(spark, folder), final_matchups(spark, folder))
+
+
 def active_finals_veterans(spark: SparkSession, folder: str) -> DataFrame:
     """Players of 2024-25 who have played at least ten finals games."""
-    return finals.active_finals_veterans(final_player_games(spark, folder), player_log(spark, folder))
+    return finals.active_finals_veterans(_player_rows(spark, folder), player_log(spark, folder))
 
 
 def finals_shot_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Players who took at least 150 shots in one final series."""
-    return finals.finals_shot_volume(final_player_games(spark, folder))
+    return finals.finals_shot_volume(_player_rows(spark, folder))
 
 
 def finals_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The all-time finals top three in eight statistics."""
-    return finals.finals_leaders(final_player_games(spark, folder))
+    # A row of nulls per series adds to no sum, but tells finals without players from no finals at all.
+    blanks = final_matchups(spark, folder).select()
+    return finals.finals_leaders(union_all([_player_rows(spark, folder), blanks]))
 
 
 def team_finals_ppg(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 players of BOS with the most points per finals game."""
-    return finals.team_finals_ppg(final_player_games(spark, folder))
+    return finals.team_finals_ppg(_player_rows(spark, folder))
 
 
 def team_finals_threes(spark: SparkSession, folder: str) -> DataFrame:
     """The players of BOS by finals threes."""
-    return finals.team_finals_threes(final_player_games(spark, folder))
+    return finals.team_finals_threes(_player_rows(spark, folder))

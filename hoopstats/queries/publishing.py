@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,5 +50,7 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     route_eras(Dataset(spark, folder), shards, GAME_LOGS)
     report = build.build_models(shards, empty_warehouse(spark))
     report.require_success()
-    sizes = in_parallel(spark, lambda name: (name, MODELS[name].kind, report.published[name].count()), report.published)
-    return spark.createDataFrame(sorted(sizes), "model string, kind string, row_count bigint")
+    names = sorted(report.published)
+    sizes = in_parallel(spark, lambda name: report.published[name].count(), names)
+    kinds = [MODELS[name].kind for name in names]
+    return spark.createDataFrame(pa.table({"model": names, "kind": kinds, "row_count": sizes}))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import season_label, season_start
-from hoopstats.sources.feeds import BOX_SCORE_FEED
+from hoopstats.sources.feeds import BOX_SCORE_FEED, Feed
 from hoopstats.sources.landings import current_files, file_records
 
 # The feed has no ratings for earlier games.
@@ -21,12 +21,12 @@ def with_game_date(files: DataFrame, team_games: DataFrame) -> DataFrame:
     return files.join(games, "file_id", "left")
 
 
-def dated_records(dated_files: DataFrame, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
+def dated_records(dated_files: DataFrame, feed: Feed = BOX_SCORE_FEED, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
     """The records of the files whose game is known and not before ``since``. ``season`` is that of the game's date."""
-    records = file_records(dated_files.where(F.col("game_date") >= since), BOX_SCORE_FEED)
+    records = file_records(dated_files.where(F.col("game_date") >= since), feed)
     return records.withColumn("season", season_label(season_start("game_date")))
 
 
 def box_score_records(landings: DataFrame, team_games: DataFrame, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
     """The player and team records of every game's current file, stamped with the game's date."""
-    return dated_records(with_game_date(current_files(landings, BOX_SCORE_FEED), team_games), since)
+    return dated_records(with_game_date(current_files(landings, BOX_SCORE_FEED), team_games), since=since)

@@ -20,7 +20,8 @@ _NUMBER = r"r'^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 _CONVERSIONS = {
     "bigint": rf"""CASE
         WHEN v RLIKE r'^-?[0-9]+(\.0+)?\z' THEN try_cast(substring_index(v, '.', 1) AS bigint)
-        WHEN v RLIKE {_NUMBER} AND try_cast(v AS double) % 1 = 0 AND try_cast(v AS decimal(38, 18)) % 1 = 0
+        WHEN v RLIKE {_NUMBER} AND v ILIKE '%e%'
+            AND try_cast(v AS double) % 1 = 0 AND try_cast(v AS decimal(38, 18)) % 1 = 0
             THEN try_cast(try_cast(v AS decimal(38, 18)) AS bigint) END""",
     "double": f"CASE WHEN v RLIKE {_NUMBER} AND abs(try_cast(v AS double)) < double('inf') THEN double(v) END",
     "date": r"CASE WHEN v RLIKE r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z' THEN try_cast(v AS date) END",
@@ -50,10 +51,10 @@ def conform(records: DataFrame, target: Target) -> DataFrame:
         text["game_date"] = f"substring_index({text['game_date']}, 'T', 1)"
 
     required = [name for name in fields if name in target.table.required]
-    declared = _array(f"'{field}'" for field in target.declared_fields)
+    declared = ", ".join(f"'{field}'" for field in target.declared_fields)
     faults = [
         _labelled(_array(f"{text[name]} IS NULL" for name in required), "missing", (fields[name] for name in required)),
-        f"transform(array_except(json_object_keys(record), {declared}), field -> concat('unknown:', field))",
+        f"transform(filter(json_object_keys(record), key -> key NOT IN ({declared})), key -> 'unknown:' || key)",
     ]
 
     # The columns of one type are converted as one array, which keeps the plan small for tables of any width.

@@ -66,7 +66,7 @@ class Feed:
         return list(dict.fromkeys(target.array for target in self.targets))
 
     def only(self, *targets: Target) -> Feed:
-        """This feed narrowed to some kinds of record that come in files of their own."""
+        """This feed narrowed to some of its kinds of record."""
         return replace(self, targets=targets)
 
 

@@ -99,7 +99,8 @@ def file_records(files: DataFrame, feed: Feed) -> DataFrame:
         by_entity += [F.lit(target.entity), records]
     kept = [*(name for name in files.columns if name != "body"), "season", "season_type"]
     return (
-        files.withColumns(
+        select_landings(files, feed)
+        .withColumns(
             {
                 "season": path_key("season"),
                 "season_type": season_type_name(path_key("season_type")),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopstats.functions.labels import text_array
 from hoopstats.functions.seasons import on_days
+from hoopstats.operators.joins import lookup
 from hoopstats.schemas import Table
 from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
@@ -94,11 +95,10 @@ class Warehouse:
         self.recover(table)
         key = list(table.key)
         stored, updates = self.read_with_era(table), with_era(updates, table)
-        old_days, replaced = (
-            stored.join(updates, key, "left_semi").agg(F.collect_set("game_date"), F.count_distinct(*key)).first()
-        )
+        outdated = lookup(stored, updates, key, "left_semi")
+        old_days, replaced = outdated.agg(F.collect_set("game_date"), F.count_distinct(*key)).first()
         days = {*old_days, *distinct_days(updates)}
-        merged = stored.where(on_days(days)).join(updates, key, "left_anti").unionByName(updates)
+        merged = lookup(stored.where(on_days(days)), updates, key, "left_anti").unionByName(updates)
         self._journal(table).commit(merged, lambda rows: self._swap_days(table, rows, days))
         return replaced
 

@@ -6,7 +6,7 @@ function resumes from its saved progress, runs as ``run_stream`` describes, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.matchups import at_home, away
@@ -34,10 +34,13 @@ _STREAKS_DDL = (
 _HEALTH_DDL = "feed string, hour_start timestamp, landings bigint, unreadable bigint, records bigint, body_bytes bigint"
 
 
-def _fingerprint(rows: DataFrame) -> Column:
-    """A 256-bit digest of a whole row, to keep in the state instead of the row. Adding zero makes -0.0 equal 0.0."""
-    values = (f"{name} + 0 AS {name}" if sql_type == "double" else name for name, sql_type in rows.dtypes)
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
+def _fingerprint(rows: DataFrame) -> list[str]:
+    """Two 64-bit hashes of a whole row, to keep in the state instead of the row.
+
+    Spark's hash skips nulls, so it is also told which columns are null.
+    """
+    values = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
+    return [f"xxhash64({seed}, {values}) AS fingerprint_{seed}" for seed in (1, 2)]
 
 
 def stream_career_totals(player_games: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
@@ -45,7 +48,7 @@ def stream_career_totals(player_games: DataFrame, warehouse: Warehouse, every: s
     rows = player_games.where(in_regular_season() & F.col("player_id").isNotNull())
     needed = ["player_id", "player_name", "game_date", "min", "pts", "reb", "ast"]
     totals = (
-        distinct_rows(rows.select(_fingerprint(rows).alias("fingerprint"), *needed))
+        distinct_rows(rows.selectExpr(*_fingerprint(rows), *needed))
         .groupBy("player_id")
         .agg(
             F.max("player_name").alias("name"),

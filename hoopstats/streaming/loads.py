@@ -44,8 +44,8 @@ class _StreamLoad:
         """Add to the batch's newest files whatever :meth:`records` needs, and a ``refusal`` that is null if none."""
         return files.withColumn("refusal", F.lit(None).cast("string"))
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The records of accepted files, each with the ``era`` to store it in."""
+    def records(self, files: DataFrame, target: Target) -> DataFrame:
+        """One target's records in accepted files, each with the ``era`` to store it in."""
         raise NotImplementedError
 
     def run(self, landings: DataFrame, every: str | None) -> None:
@@ -58,14 +58,14 @@ class _StreamLoad:
         with cached(self.prepare(newer)) as files:
             accepted = files.where("refusal IS NULL")
             self._write("files", batch, accepted.select("file_id", *VERSION, F.col("batch").alias("replaces")))
-            invalid = in_parallel(spark, lambda target: self._load(target, self.records(accepted), batch), feed.targets)
+            invalid = in_parallel(spark, lambda target: self._load(target, accepted, batch), feed.targets)
             refused = refused_files(files.where("refusal IS NOT NULL"), feed, F.col("refusal"))
             self._write("quarantine", batch, union_all([*invalid, refused, unreadable_files(landings, feed)]))
 
-    def _load(self, target: Target, records: DataFrame, batch: int) -> DataFrame:
+    def _load(self, target: Target, files: DataFrame, batch: int) -> DataFrame:
         """Store a batch's records of one target, rebuild the affected days, and return the quarantine rows."""
         table = target.table
-        self._write(table.name, batch, checked_records(records, target).sortWithinPartitions("game_date"))
+        self._write(table.name, batch, checked_records(self.records(files, target), target).sortWithinPartitions("game_date"))
         stored = self._read(table.name, f"{_FILE_DDL}, {_CHECK_DDL}, era string, {table.ddl}")
 
         accepted = self._read("files", f"{_FILE_DDL}, replaces bigint").where(F.col("batch") == batch)
@@ -90,8 +90,8 @@ class _StreamLoad:
 class _GameLogLoad(_StreamLoad):
     feed = GAME_LOG_FEED
 
-    def records(self, files: DataFrame) -> DataFrame:
-        return with_snapshot_era(file_records(files, self.feed))
+    def records(self, files: DataFrame, target: Target) -> DataFrame:
+        return with_snapshot_era(file_records(files, self.feed.only(target)))
 
 
 class _BoxScoreLoad(_StreamLoad):
@@ -105,8 +105,8 @@ class _BoxScoreLoad(_StreamLoad):
         dated = with_game_date(files, self._games.read(TEAM_GAMES))
         return dated.withColumn("refusal", F.when(F.isnull("game_date"), "unknown_game"))
 
-    def records(self, files: DataFrame) -> DataFrame:
-        return dated_records(files).withColumn("era", era_of_day("game_date", "year"))
+    def records(self, files: DataFrame, target: Target) -> DataFrame:
+        return dated_records(files, self.feed.only(target)).withColumn("era", era_of_day("game_date", "year"))
 
 
 def stream_game_days(landings: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
