@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopstats.jobs import build, game_logs, maintenance, nightly, register, sync
 from hoopstats.learning import archetypes, points, winners
-from hoopstats.quality import checks, suite
+from hoopstats.quality import suite
 from hoopstats.queries.index import all_queries
 from hoopstats.runtime import build_session
 from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
@@ -87,8 +87,7 @@ def _append(run: Run) -> None:
 
 def _upsert(run: Run) -> None:
     """Merge landed player records into the game log by game and player."""
-    report = game_logs.upsert_player_games(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.args.strict)
-    print(f"{report.inserted} keys inserted, {report.replaced} replaced")
+    game_logs.upsert_player_games(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.args.strict)
 
 
 def _load_day(run: Run) -> None:
@@ -99,8 +98,7 @@ def _load_day(run: Run) -> None:
 def _catch_up(run: Run) -> None:
     """Load every unfinished day from --first-day through --day."""
     args = run.args
-    days = game_logs.catch_up_game_days(run.landings(GAME_LOG_FEED), run.warehouse, args.first_day, args.day, args.strict)
-    print(f"{len(days)} days loaded")
+    game_logs.catch_up_game_days(run.landings(GAME_LOG_FEED), run.warehouse, args.first_day, args.day, args.strict)
 
 
 def _nightly(run: Run) -> None:
@@ -113,20 +111,21 @@ def _nightly(run: Run) -> None:
 
 def _sync_box_scores(run: Run) -> None:
     """Load the new and changed days of both box-score tables."""
-    report = sync.sync_box_scores(run.landings(BOX_SCORE_FEED), run.warehouse, run.args.allow_gaps, run.args.strict)
-    print(f"{report.gaps.count()} games have no file")
+    args, landings = run.args, run.landings(BOX_SCORE_FEED)
+    report = sync.sync_box_scores(landings, run.warehouse, args.seasons, args.strict, args.allow_gaps)
     _show_actions(report.actions, "entity")
 
 
 def _sync_detail(run: Run) -> None:
     """Reload the days of the detail table that disagree with the player log."""
-    landings = run.landings(DETAIL_FEED)
-    _show_actions(sync.sync_player_detail(landings, run.warehouse, run.args.allow_empty, run.args.strict))
+    args, landings = run.args, run.landings(DETAIL_FEED)
+    _show_actions(sync.sync_player_detail(landings, run.warehouse, args.seasons, args.strict, args.allow_empty))
 
 
 def _screen(run: Run) -> None:
     """Check all landed records without loading them, and quarantine the invalid ones."""
-    invalid = maintenance.quarantine_records({feed: run.landings(feed) for feed in FEEDS}, run.warehouse, run.args.strict)
+    landings = {feed: run.landings(feed) for feed in FEEDS}
+    invalid = maintenance.quarantine_records(landings, run.warehouse, run.args.strict)
     print(f"{invalid.count()} records are invalid")
 
 
@@ -144,15 +143,12 @@ def _build_models(run: Run) -> None:
 
 def _test(run: Run) -> None:
     """Run the uniqueness and not-null tests on the warehouse's tables."""
-    verdicts = catalog.publish_table(run.warehouse, "data_test_verdicts", suite.verdicts(run.warehouse))
-    verdicts.orderBy("test", "table_name", "column_name").show(100, truncate=False)
-    suite.require_passed(verdicts)
+    suite.require_passed(suite.table_verdicts(run.warehouse))
 
 
 def _check_complete(run: Run) -> None:
     """Check that every game of the team log has a landed box-score file."""
-    checks.require_complete(checks.check_complete(run.warehouse.read(TEAM_GAMES), run.landings(BOX_SCORE_FEED)))
-    print("every game has a box-score file")
+    suite.require_passed(suite.box_score_gaps(run.warehouse.read(TEAM_GAMES), run.landings(BOX_SCORE_FEED)).verdicts)
 
 
 def _train(run: Run) -> None:
@@ -237,8 +233,8 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
     "load-day": (_load_day, (*_LOAD, "--day")),
     "catch-up": (_catch_up, (*_LOAD, "--first-day", "--day")),
     "nightly": (_nightly, (*_LOAD, "--first-day", "--day", "--database")),
-    "sync-box-scores": (_sync_box_scores, (*_LOAD, "--allow-gaps")),
-    "sync-detail": (_sync_detail, (*_LOAD, "--allow-empty")),
+    "sync-box-scores": (_sync_box_scores, (*_LOAD, "--seasons", "--allow-gaps")),
+    "sync-detail": (_sync_detail, (*_LOAD, "--seasons", "--allow-empty")),
     "screen": (_screen, _LOAD),
     "dedupe": (_dedupe, (*_TARGET, "--database")),
     "build-models": (_build_models, (*_TARGET, "--models", "--database", "--store-views")),
@@ -269,7 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hoopstats").setLevel(logging.INFO)
     try:
         args.action(Run(build_session(dict(setting.split("=", 1) for setting in args.conf)), args))
-    except (InvalidRecords, checks.CheckFailed, build.BuildFailed) as refusal:
+    except (InvalidRecords, suite.CheckFailed, build.BuildFailed) as refusal:
         print(f"hoopstats: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -65,6 +65,11 @@ def era_of_day(day: Column | str, by: Literal["season", "year"]) -> Column:
     return era_of_year(season_start(day) if by == "season" else F.year(day))
 
 
+def in_seasons(years: Iterable[int] | None) -> Column:
+    """A filter on ``game_date`` for the seasons that start in ``years``; None stands for all."""
+    return F.lit(True) if years is None else season_start("game_date").isin(list(years))
+
+
 def on_days(days: Iterable[date]) -> Column:
     """A filter on ``game_date`` with literal dates, which prunes day partitions before any file is opened."""
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)

@@ -1,25 +1,32 @@
-"""Loading the player and team game logs from their landed season snapshots."""
+"""Loading the player and team game logs from their landed season snapshots.
+
+``years`` limits a job to the seasons that start in those years. ``strict`` makes it refuse to load anything if any
+record is invalid; otherwise such records are quarantined and the rest is loaded.
+"""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import days_between, era_of_year, label_of, label_start, season_of
-from hoopstats.jobs.intake import intake, read_staged, stage
+from hoopstats.functions.seasons import days_between, season_of
+from hoopstats.jobs.intake import intake, with_adjacent_seasons
 from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.runtime import cached, in_parallel
 from hoopstats.schemas import PLAYER_GAMES
-from hoopstats.sources.conform import checked_records, valid
+from hoopstats.sources.deliveries import Delivery, snapshot_delivery
+from hoopstats.sources.eras import with_snapshot_era
 from hoopstats.sources.feeds import GAME_LOG_FEED, PLAYER_LOG, Feed, Target
-from hoopstats.sources.landings import VERSION, path_key, read_responses, select_landings
+from hoopstats.sources.landings import VERSION, path_key
 from hoopstats.sources.warehouse import DayLog, Warehouse, distinct_days
 
+log = logging.getLogger(__name__)
+
 # The first day of the daily schedule. Earlier days come from a backfill.
 FIRST_SCHEDULED_DAY = date(2024, 10, 28)
 
@@ -32,52 +39,28 @@ class UpsertReport:
     replaced: int
 
 
-def with_snapshot_era(records: DataFrame) -> DataFrame:
-    """Send game-log records to the era of the season whose snapshot they came in, whatever their date."""
-    return records.withColumn("era", era_of_year(label_start("season")))
-
-
-def _labels(years: Iterable[int] | None) -> list[str] | None:
-    return None if years is None else [label_of(year) for year in years]
-
-
-def stage_game_logs(landings: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None) -> DataFrame:
-    """Stage the seasons that start in ``years``, or all, without loading them. Returns the staged records."""
-    seasons = _labels(years)
-    records = read_responses(select_landings(landings, GAME_LOG_FEED, seasons), GAME_LOG_FEED)
-    return stage(warehouse, GAME_LOG_FEED, records, seasons)
-
-
 def backfill_game_logs(
-    landings: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
 ) -> None:
-    """Load the seasons that start in ``years``, or all, replacing every day for which they have records.
-
-    A late final can share a day with the next season. So that a partial backfill does not drop the other season's
-    games from such a day, it also takes what earlier runs staged for the neighbouring seasons.
-    """
-    neighbours = _labels({year + step for year in years or () for step in (-1, 1)} - set(years or ()))
-
-    with intake(warehouse, GAME_LOG_FEED, landings, seasons=_labels(years), strict=strict) as accepted:
+    """Load whole seasons, replacing every day for which they have records."""
+    delivery = snapshot_delivery(landings, GAME_LOG_FEED, years)
+    with intake(warehouse, delivery, strict) as accepted:
 
         def load(target: Target) -> None:
-            rows = accepted[target]
-            days = distinct_days(rows)
-            if neighbours:
-                rows = rows.unionByName(valid(checked_records(read_staged(warehouse, GAME_LOG_FEED, neighbours), target)))
-            warehouse.replace_days(target.table, with_snapshot_era(rows), days)
+            rows = with_adjacent_seasons(warehouse, delivery, target, accepted[target])
+            warehouse.replace_days(target.table, with_snapshot_era(rows), distinct_days(accepted[target]))
 
         in_parallel(warehouse.spark, load, accepted)
 
 
 def append_game_logs(
-    landings: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
 ) -> None:
     """Add the landed seasons to the stored logs, tagged with the path's own word: ``regular`` or ``playoffs``.
 
     This is the older way to backfill, for tables that use those tags. Running it twice stores everything twice.
     """
-    with intake(warehouse, GAME_LOG_FEED, landings, seasons=_labels(years), strict=strict) as accepted:
+    with intake(warehouse, snapshot_delivery(landings, GAME_LOG_FEED, years), strict) as accepted:
 
         def load(target: Target) -> None:
             rows = accepted[target].withColumn("season_type", path_key("season_type"))
@@ -100,16 +83,18 @@ def load_game_days(
     """
     for year, group in itertools.groupby(sorted(days), season_of):
         season_days = list(group)
-        _load_season_days(landings, warehouse, feed, year, season_days, strict)
+        _replace_days(warehouse, snapshot_delivery(landings, feed, [year]), season_days, strict)
         if progress:
             progress.add(season_days)
 
 
-def _load_season_days(
-    landings: DataFrame, warehouse: Warehouse, feed: Feed, year: int, days: list[date], strict: bool
-) -> None:
-    with intake(warehouse, feed, landings, seasons=[label_of(year)], strict=strict) as accepted:
-        in_parallel(warehouse.spark, lambda target: warehouse.replace_days(target.table, accepted[target], days), accepted)
+def _replace_days(warehouse: Warehouse, delivery: Delivery, days: list[date], strict: bool) -> None:
+    with intake(warehouse, delivery, strict) as accepted:
+
+        def load(target: Target) -> None:
+            warehouse.replace_days(target.table, accepted[target], days)
+
+        in_parallel(warehouse.spark, load, accepted)
 
 
 def load_game_day(landings: DataFrame, warehouse: Warehouse, day: date, strict: bool = False) -> None:
@@ -123,12 +108,13 @@ def catch_up_game_days(
     """Run the daily job for every day of a range that no earlier catch-up has finished. Returns those days."""
     progress = DayLog(warehouse.spark, warehouse.folder("progress", "game_days"))
     unfinished = sorted(set(days_between(first_day, last_day)) - set(distinct_days(progress.read())))
+    log.info("%d days from %s through %s are unfinished", len(unfinished), first_day, last_day)
     load_game_days(landings, warehouse, unfinished, strict, progress=progress)
     return unfinished
 
 
 def upsert_player_games(
-    landings: DataFrame, warehouse: Warehouse, years: Sequence[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
 ) -> UpsertReport:
     """Merge the landed player records into the log by game and player; the newest record of a key wins.
 
@@ -137,9 +123,10 @@ def upsert_player_games(
     """
     target = PLAYER_LOG.requiring("player_id")
     with (
-        intake(warehouse, GAME_LOG_FEED.only(target), landings, seasons=_labels(years), strict=strict) as accepted,
+        intake(warehouse, snapshot_delivery(landings, GAME_LOG_FEED.only(target), years), strict) as accepted,
         cached(greatest_per_key(accepted[target], PLAYER_GAMES.key, [*VERSION, "position"])) as updates,
     ):
         keys = updates.count()
         replaced = warehouse.merge(PLAYER_GAMES, with_snapshot_era(updates))
+    log.info("%d keys inserted, %d replaced", keys - replaced, replaced)
     return UpsertReport(inserted=keys - replaced, replaced=replaced)

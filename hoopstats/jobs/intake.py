@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopstats.functions.seasons import label_of
 from hoopstats.operators.joins import union_all
 from hoopstats.runtime import cached
 from hoopstats.sources import storage
 from hoopstats.sources.conform import checked_records, valid
-from hoopstats.sources.feeds import ENTITY_KEY, Feed, Target
-from hoopstats.sources.landings import path_key, read_responses, select_landings
-from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refuse_invalid, unreadable_files
+from hoopstats.sources.deliveries import Delivery
+from hoopstats.sources.feeds import Feed, Target
+from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refuse_invalid
 from hoopstats.sources.staging import ALL, STAGED_KEYS, read_jsonl, staged_scope, write_jsonl
 from hoopstats.sources.warehouse import Warehouse
 
 
-def _scope(feed: Feed, seasons: Sequence[str] | None) -> str:
-    return staged_scope(seasons, [ALL, *(target.entity for target in feed.targets)])
+def _scope(delivery: Delivery) -> str:
+    """The staging and quarantine folders whose contents a delivery replaces."""
+    return staged_scope(delivery.years, [ALL, *(target.entity for target in delivery.feed.targets)])
 
 
-def stage(warehouse: Warehouse, feed: Feed, records: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
-    """Make ``records`` the staged contents of the seasons with the given labels, or of all, and read them back."""
-    write_jsonl(records, warehouse.folder("staging", feed.folder), _scope(feed, seasons))
-    return read_staged(warehouse, feed, seasons)
+def stage(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Make a delivery the staged contents of its seasons, and return its records as read back."""
+    write_jsonl(delivery.records, warehouse.folder("staging", delivery.feed.folder), _scope(delivery))
+    return read_staged(warehouse, delivery.feed, delivery.years)
 
 
-def read_staged(warehouse: Warehouse, feed: Feed, seasons: Sequence[str] | None = None) -> DataFrame:
-    """A feed's staged records, valid or not."""
+def read_staged(warehouse: Warehouse, feed: Feed, years: Collection[int] | None = None) -> DataFrame:
+    """A feed's staged records, valid or not, of the seasons that start in ``years`` or of all."""
     staged = read_jsonl(warehouse.spark, warehouse.folder("staging", feed.folder))
-    return staged if seasons is None else staged.where(F.col("season").isin(list(seasons)))
+    return staged if years is None else staged.where(F.col("season").isin([label_of(year) for year in years]))
 
 
 def read_quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -41,42 +43,32 @@ def read_quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 @contextmanager
-def intake(
-    warehouse: Warehouse,
-    feed: Feed,
-    landings: DataFrame,
-    *,
-    seasons: Sequence[str] | None = None,
-    records: DataFrame | None = None,
-    strict: bool = False,
-) -> Iterator[dict[Target, DataFrame]]:
-    """Stage and check a feed's current files, and yield the valid, typed rows of each of its targets.
-
-    Invalid records and unreadable files go to the quarantine, replacing earlier entries for the same seasons.
-
-    Args:
-        seasons: Labels of the seasons to take in; all if None.
-        records: The records to stage, for a feed whose records need more than their files provide.
-        strict: Raise ``InvalidRecords`` instead of yielding if any record is invalid.
+def intake(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> Iterator[dict[Target, DataFrame]]:
+    """Stage and check a delivery, and yield the valid, typed rows of each of its feed's targets.
+
+    Invalid records and unreadable files go to the quarantine, replacing earlier entries for the same seasons. With
+    ``strict``, ``InvalidRecords`` is then raised if any record is invalid.
     """
-    landings = select_landings(landings, feed, seasons)
-    staged = stage(warehouse, feed, read_responses(landings, feed) if records is None else records, seasons)
+    feed, staged = delivery.feed, stage(warehouse, delivery)
     with ExitStack() as stack:
         checked = {target: stack.enter_context(cached(checked_records(staged, target))) for target in feed.targets}
         invalid = union_all(invalid_records(rows, feed, target, *STAGED_KEYS) for target, rows in checked.items())
-        storage.overwrite_partitions(
-            invalid.unionByName(_unreadable(landings, feed)),
-            warehouse.folder("quarantine", feed.folder),
-            STAGED_KEYS,
-            _scope(feed, seasons),
-        )
+        refused = invalid.unionByName(delivery.unreadable.fillna(ALL, STAGED_KEYS))
+        quarantine = warehouse.folder("quarantine", feed.folder)
+        storage.overwrite_partitions(refused, quarantine, STAGED_KEYS, _scope(delivery))
         if strict:
             refuse_invalid(invalid)
         yield {target: valid(rows) for target, rows in checked.items()}
 
 
-def _unreadable(landings: DataFrame, feed: Feed) -> DataFrame:
-    entities = (F.when(path_key(ENTITY_KEY) == target.path_code, target.entity) for target in feed.targets)
-    return unreadable_files(landings, feed).withColumns(
-        {"season": F.coalesce(path_key("season"), F.lit(ALL)), "entity": F.coalesce(*entities, F.lit(ALL))}
-    )
+def with_adjacent_seasons(warehouse: Warehouse, delivery: Delivery, target: Target, rows: DataFrame) -> DataFrame:
+    """Add to a delivery's valid rows those that earlier runs staged for the seasons next to its own.
+
+    A late final can share a day with the next season. A load of some seasons needs these rows, or it would drop the
+    other season's games from such a day.
+    """
+    years = set(delivery.years or ())
+    adjacent = {year + step for year in years for step in (-1, 1)} - years
+    if not adjacent:
+        return rows
+    return rows.unionByName(valid(checked_records(read_staged(warehouse, delivery.feed, adjacent), target)))

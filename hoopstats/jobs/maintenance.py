@@ -12,11 +12,11 @@ from hoopstats.quality.checks import check_unique
 from hoopstats.quality.landed import Landings, find_invalid_records
 from hoopstats.runtime import checkpointed, in_parallel
 from hoopstats.schemas import FACTS, PLAYER_GAMES, TABLES, Table
-from hoopstats.sources import storage
 from hoopstats.sources.catalog import publish_table
 from hoopstats.sources.datasets import TableSource
 from hoopstats.sources.eras import EraShards
-from hoopstats.sources.quarantine import QUARANTINE_DDL, refuse_invalid
+from hoopstats.sources.quarantine import refuse_invalid
+from hoopstats.sources.storage import stored_at
 from hoopstats.sources.warehouse import Warehouse
 
 # Of several rows for one player and game, the greatest in these columns is kept.
@@ -66,9 +66,7 @@ def quarantine_records(landings: Landings, warehouse: Warehouse, strict: bool =
 
     With ``strict``, ``InvalidRecords`` is raised once they are stored, so this can guard the loads that follow.
     """
-    folder = warehouse.folder("quarantine", "screening")
-    find_invalid_records(landings).write.parquet(folder, "overwrite")
-    stored = storage.read_folder(warehouse.spark, folder, QUARANTINE_DDL)
+    stored = stored_at(find_invalid_records(landings), warehouse.folder("quarantine", "screening"))
     if strict:
         refuse_invalid(stored)
     return stored

@@ -10,6 +10,7 @@ from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.schemas import PLAYERS
 from hoopstats.sources.catalog import publish_table
 from hoopstats.sources.conform import conform, valid
+from hoopstats.sources.deliveries import snapshot_delivery
 from hoopstats.sources.feeds import REGISTER, REGISTER_FEED
 from hoopstats.sources.landings import file_records, readable_landings
 from hoopstats.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ TRACKED = ("display_first_last", "team_id", "rosterstatus")
 
 def refresh_players(landings: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
     """Replace the whole register with the valid records of the current snapshot files, repeats included."""
-    with intake(warehouse, REGISTER_FEED, landings, strict=strict) as accepted:
+    with intake(warehouse, snapshot_delivery(landings, REGISTER_FEED), strict) as accepted:
         warehouse.replace(PLAYERS, accepted[REGISTER])
 
 

@@ -1,25 +1,28 @@
 """Bringing the box-score and detail tables up to date by loading only the days whose row counts are off.
 
 Each day is replaced as a whole and the counts are taken afresh on every run, so a restart picks up what a stopped
-run left undone and a second run writes nothing.
+run left undone and a second run writes no day. ``years`` limits a run to the days of the seasons that start in those
+years; a routine run needs only the current one. Each run leaves its plan in the warehouse's ``reports`` folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.jobs.intake import intake, stage
+from hoopstats.functions.seasons import in_seasons
+from hoopstats.jobs.intake import intake, with_adjacent_seasons
 from hoopstats.operators.joins import union_all
 from hoopstats.plans.reconcile import reconcile_anchored, reconcile_staged
-from hoopstats.quality.checks import check_complete, require_complete
-from hoopstats.runtime import checkpointed, in_parallel
+from hoopstats.quality.suite import box_score_gaps, require_passed
+from hoopstats.runtime import in_parallel
 from hoopstats.schemas import PLAYER_DETAIL, PLAYER_GAMES, TEAM_GAMES
-from hoopstats.sources.box_scores import box_score_records
-from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, Target
-from hoopstats.sources.landings import read_responses
+from hoopstats.sources.deliveries import box_score_delivery, snapshot_delivery
+from hoopstats.sources.feeds import DETAIL, DETAIL_FEED, Target
+from hoopstats.sources.storage import stored_at
 from hoopstats.sources.warehouse import Warehouse, distinct_days
 
 
@@ -36,50 +39,52 @@ class BoxScoreReport:
     actions: DataFrame
 
 
-def stage_box_scores(landings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the box scores of the games in the warehouse's team log, without loading them."""
-    return stage(warehouse, BOX_SCORE_FEED, box_score_records(landings, warehouse.read(TEAM_GAMES)))
-
-
-def stage_player_detail(landings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the detail feed without loading it."""
-    return stage(warehouse, DETAIL_FEED, read_responses(landings, DETAIL_FEED))
-
-
 def sync_box_scores(
-    landings: DataFrame, warehouse: Warehouse, allow_gaps: bool = False, strict: bool = False
+    landings: DataFrame,
+    warehouse: Warehouse,
+    years: Collection[int] | None = None,
+    strict: bool = False,
+    allow_gaps: bool = False,
 ) -> BoxScoreReport:
     """Load the new and changed days of both box-score tables.
 
     Raises:
-        CheckFailed: A game of the team log has no file and gaps are not allowed. Nothing has been written.
+        CheckFailed: A game of the team log has no file and gaps are not allowed. The warehouse is untouched.
     """
     team_games = warehouse.read(TEAM_GAMES)
-    gaps = check_complete(team_games, landings)
+    games = team_games.where(in_seasons(years))
+    gaps = box_score_gaps(games, landings)
     if not allow_gaps:
-        require_complete(gaps)
+        require_passed(gaps.verdicts)
 
-    records = box_score_records(landings, team_games)
-    with intake(warehouse, BOX_SCORE_FEED, landings, records=records, strict=strict) as accepted:
+    with intake(warehouse, box_score_delivery(landings, team_games, years), strict) as accepted:
 
         def load(target: Target) -> DataFrame:
-            plan = checkpointed(reconcile_staged(team_games, accepted[target], warehouse.read(target.table)))
-            warehouse.replace_days(target.table, accepted[target], distinct_days(plan.where("action != 'skip'")))
+            table, staged = target.table, accepted[target]
+            plan = reconcile_staged(games, staged, warehouse.read(table).where(in_seasons(years)))
+            plan = stored_at(plan, warehouse.folder("reports", table.name))
+            warehouse.replace_days(table, staged, distinct_days(plan.where("action != 'skip'")))
             return plan.select(F.lit(target.entity).alias("entity"), "*")
 
-        return BoxScoreReport(gaps, union_all(in_parallel(warehouse.spark, load, accepted)))
+        return BoxScoreReport(gaps.offenders, union_all(in_parallel(warehouse.spark, load, accepted)))
 
 
 def sync_player_detail(
-    landings: DataFrame, warehouse: Warehouse, allow_empty: bool = False, strict: bool = False
+    landings: DataFrame,
+    warehouse: Warehouse,
+    years: Collection[int] | None = None,
+    strict: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Reload the days of the detail table whose size differs from the player log's, and return the plan.
 
     A day to reload for which nothing is staged keeps its rows, unless ``allow_empty`` is set.
     """
-    with intake(warehouse, DETAIL_FEED, landings, strict=strict) as accepted:
-        staged = accepted[DETAIL]
-        plan = checkpointed(reconcile_anchored(warehouse.read(PLAYER_GAMES), staged, warehouse.read(PLAYER_DETAIL)))
+    delivery = snapshot_delivery(landings, DETAIL_FEED, years)
+    anchor, loaded = (warehouse.read(table).where(in_seasons(years)) for table in (PLAYER_GAMES, PLAYER_DETAIL))
+    with intake(warehouse, delivery, strict) as accepted:
+        staged = with_adjacent_seasons(warehouse, delivery, DETAIL, accepted[DETAIL])
+        plan = stored_at(reconcile_anchored(anchor, staged, loaded), warehouse.folder("reports", PLAYER_DETAIL.name))
         changes = plan.where("action = 'reload'").where("staged > 0 OR loaded > 0" if allow_empty else "staged > 0")
         warehouse.replace_days(PLAYER_DETAIL, staged, distinct_days(changes))
     return plan

@@ -26,22 +26,21 @@ def unusual_stat_lines(
     The expectation is the line's minutes times the player's rate in the *other* games of that season, so a wild
     figure cannot vouch for itself. ``score`` is the signed deviance residual of a Poisson count, scaled by how
     much that statistic scatters in that season and by how little is known of the player. Lines that break an
-    arithmetic rule are left to the data tests, and exact repeats are judged once.
+    arithmetic rule are left to the data tests, and exact repeats are scored once.
     """
     possible = ~F.greatest(*impossibilities().values()).eqNullSafe(True)
-    lines = (
-        player_games.where(played() & F.col("player_id").isNotNull() & possible)
-        .select("player_id", "game_id", "game_date", "min", *stats)
-        .withColumn("season_start", season_start("game_date"))
-    )
-    player_season = ["player_id", "season_start"]
-    players = checkpointed(lines.distinct().groupBy(*player_season).agg(*map(_player_sums, stats)))
+    shown, player_season = ["game_id", "player_id", "game_date", "min"], ["player_id", "season_start"]
+    screened = player_games.where(played() & F.col("player_id").isNotNull() & possible).select(*shown, *stats)
+    lines = checkpointed(screened.distinct().withColumn("season_start", season_start("game_date")))
+
+    players = checkpointed(lines.groupBy(*player_season).agg(*map(_player_sums, stats)))
     league = players.groupBy("season_start").agg(*map(_league_norms, stats))
     # There is one league row per calendar year.
-    informed = lookup(lines, players.join(F.broadcast(league), "season_start"), player_season, "inner")
+    informed = lookup(lines, players.join(F.broadcast(league), "season_start"), player_season)
 
-    shown = ["game_id", "player_id", "game_date", "min"]
     cases = (f"struct({stat} AS value, player_{stat} AS player, league_{stat} AS league) AS {stat}" for stat in stats)
+    deviance = "2 * (IF(value > 0, value * ln(try_divide(value, expected)), 0) - value + expected)"
+    score = f"sign(value - expected) * sqrt(abs({deviance}) / league.scatter / (1 + min / evidence))"
     return (
         informed.selectExpr(*shown, *cases)
         .unpivot(shown, list(stats), "stat", "figures")
@@ -49,11 +48,8 @@ def unusual_stat_lines(
         .where("value >= 0 AND league.rate > 0")
         .withColumn("evidence", F.expr(f"player.minutes - min + {_PRIOR_MINUTES}"))
         .withColumn("expected", F.expr(f"min * (player.total - value + {_PRIOR_MINUTES} * league.rate) / evidence"))
-        .withColumn("deviance", F.expr("2 * (IF(value > 0, value * ln(try_divide(value, expected)), 0) - value + expected)"))
-        .withColumn("score", F.expr("sign(value - expected) * sqrt(abs(deviance) / league.scatter / (1 + min / evidence))"))
+        .selectExpr(*shown, "stat", "value", "expected", f"{score} AS score")
         .where(F.abs("score") >= threshold)
-        .select(*shown, "stat", "value", "expected", "score")
-        .distinct()
     )
 
 

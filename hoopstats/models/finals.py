@@ -14,6 +14,7 @@ from hoopstats.functions.seasons import season_id_label
 from hoopstats.functions.stat_lines import in_playoffs, per_game, played
 from hoopstats.models.base import PODIUM, player_totals, podiums
 from hoopstats.operators.joins import on_dates_of, union_all
+from hoopstats.operators.ranking import sorted_with_copies
 
 FINALS_STATS = ("pts", "ast", "reb", "blk", "stl", "fgm", "fg3m", "ftm")
 
@@ -55,17 +56,18 @@ def series_rows(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
     return game_log.where(in_playoffs()).join(F.broadcast(wanted), wanted.columns)
 
 
-def final_games(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
-    """The :func:`series_rows`, newest season first, and one row of nulls for each matchup that has none."""
+def final_games(game_log: DataFrame, matchups: DataFrame, newest_first: bool = False) -> DataFrame:
+    """The :func:`series_rows`, and one row of nulls for each matchup that has none; optionally sorted by season."""
     matched = series_rows(game_log, matchups)
     # These are a subset of the broadcast spellings.
     seen = matched.selectExpr("season_id AS seen_season", "matchup AS seen_matchup").distinct()
     is_seen = F.expr("season_id = seen_season AND array_contains(spellings, seen_matchup)")
     unmatched = _spelled(matchups).join(F.broadcast(seen), is_seen, "left_anti")
-    # A sort samples its input first. Shuffling the few matched rows spares it another scan of the log.
-    found = matched.hint("rebalance").withColumn("series", F.col("season_id"))
-    rows = union_all([found, unmatched.selectExpr("season_id AS series")])
-    return rows.orderBy(F.desc("series"), "game_id").selectExpr(*game_log.columns)
+    rows = union_all([matched.withColumn("series", F.col("season_id")), unmatched.selectExpr("season_id AS series")])
+    if newest_first:
+        # A sort samples its input first. Shuffling the few matched rows spares it another scan of the log.
+        rows = sorted_with_copies(rows.hint("rebalance"), F.desc("series"), "game_id")
+    return rows.selectExpr(*game_log.columns)
 
 
 def active_finals_veterans(

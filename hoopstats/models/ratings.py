@@ -23,7 +23,7 @@ ELO_START = 1500.0
 # The rating gap at which the stronger team is expected to win ten times as often as it loses.
 ELO_SCALE = 400.0
 
-_ELO_SCHEMA = "season_id string, team_id bigint, game_date date, games bigint, rating_before double, rating_after double"
+_ELO_DDL = "season_id string, team_id bigint, game_date date, games bigint, rating_before double, rating_after double"
 
 
 def team_strength_ratings(
@@ -108,7 +108,7 @@ def team_elo_ratings(team_games: DataFrame, k_factor: float = 20.0, task_rows: i
     return solve_by_group_size(
         pairings,
         "season_id",
-        lambda rows: rows.groupBy("season_id").applyInPandas(lambda part: _replay(part, k_factor), _ELO_SCHEMA),
+        lambda rows: rows.groupBy("season_id").applyInPandas(lambda part: _replay(part, k_factor), _ELO_DDL),
         lambda rows: _replay_with_joins(rows, k_factor),
         task_rows,
     )
@@ -167,8 +167,8 @@ def _replay_with_joins(pairings: DataFrame, k_factor: float) -> DataFrame:
             )
             .write.parquet(f"{folder}/days/step={step}")
         )
-        moved = spark.read.schema(_ELO_SCHEMA).parquet(f"{folder}/days/step={step}")
+        moved = spark.read.schema(_ELO_DDL).parquet(f"{folder}/days/step={step}")
         ratings = checkpointed(
             ratings.join(moved, team, "left").select(*team, F.coalesce("rating_after", "rating").alias("rating"))
         )
-    return spark.read.schema(_ELO_SCHEMA).parquet(f"{folder}/days").drop("step")
+    return spark.read.schema(_ELO_DDL).parquet(f"{folder}/days").drop("step")

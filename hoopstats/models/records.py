@@ -11,7 +11,7 @@ from hoopstats.functions.seasons import playoff_season_id, season_id_label
 from hoopstats.functions.stat_lines import in_playoffs, in_regular_season, played, triple_double
 from hoopstats.models.base import player_lines, player_totals
 from hoopstats.operators.joins import lookup
-from hoopstats.operators.ranking import with_rank
+from hoopstats.operators.ranking import sorted_with_copies, with_rank
 from hoopstats.operators.sequences import with_running_totals
 
 RECORD_STATS = ("pts", "reb", "ast", "fg3m")
@@ -30,7 +30,7 @@ def teammate_triple_doubles(player_games: DataFrame, pts: int = 20, min_rows: in
     )
     shown = "game_date season_type matchup team_abbreviation player_name pts ast reb blk stl min".split()
     feats = lookup(rows.where(triple_double(pts)), sides, ["game_id", "team_id", "game_date"], "left_semi")
-    return feats.orderBy("game_date", "game_id", "player_name").select(*shown)
+    return sorted_with_copies(feats, "game_date", "game_id", "player_name").select(*shown)
 
 
 def rookie_playoff_points(player_games: DataFrame, min_pts: int = 85, since: str = "42000") -> DataFrame:

@@ -104,7 +104,7 @@ def player_stints(player_games: DataFrame) -> DataFrame:
 
 
 def rolling_form(player_games: DataFrame, games: int = 10, days: int = 7) -> DataFrame:
-    """At every game played: mean points over the last ``games`` games, minutes in the ``days`` days before, and rest."""
+    """Per game played: mean points over the last ``games`` games, minutes in the ``days`` days before, and rest."""
 
     def measures(player: WindowSpec) -> dict[str, Column]:
         by_game = player.orderBy(*GAME_ORDER)

@@ -139,8 +139,8 @@ def nearest_neighbours(points: DataFrame, features: Sequence[str], k: int, cell_
         return points.withColumn("cell", own_cell(F.struct(*axes)))
 
     probe_schema = placed().withColumn("square_radius", F.lit(0.0)).schema
-    pair_schema = points.selectExpr("owner", "item", "owner AS near_owner", "item AS near_item", "0D AS distance").schema
+    pairs = points.selectExpr("owner", "item", "owner AS near_owner", "item AS near_item", "0D AS distance")
     probes = by_cell(placed()).applyInPandas(cells_to_probe, probe_schema)
-    candidates = by_cell(probes).cogroup(by_cell(placed())).applyInPandas(nearest_in_cell, pair_schema)
+    candidates = by_cell(probes).cogroup(by_cell(placed())).applyInPandas(nearest_in_cell, pairs.schema)
     nearest = top_places(candidates, ["owner", "item"], ["distance", "near_owner", "near_item"], k)
     return nearest.select("owner", "item", "place", "near_owner", "near_item", "distance")

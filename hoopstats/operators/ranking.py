@@ -43,3 +43,11 @@ def top_places(rows: DataFrame, within: Sequence[str], order: Sequence[Column |
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the columns ``by``, where null is least."""
     return top_places(rows, keys, [F.desc_nulls_last(name) for name in by], 1).drop("place")
+
+
+def sorted_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for rows that may be repeated very often.
+
+    A sort sends equal keys to one task. Breaking ties by the task that a row comes from spreads its copies.
+    """
+    return rows.orderBy(*order, F.spark_partition_id())

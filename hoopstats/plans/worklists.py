@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import FIRST_SEASON, SEASON_TYPES, label_of, season_label, season_of, season_start
 from hoopstats.operators.joins import lookup
+from hoopstats.operators.ranking import sorted_with_copies
 from hoopstats.sources.feeds import ENTITY_KEY, Feed
 from hoopstats.sources.landings import path_key
 
@@ -60,4 +61,4 @@ def player_ids(players: DataFrame, active_year: int) -> DataFrame:
     """The register as two lists, latest last season first: ``all`` rows, and those ``active`` until a given year."""
     scopes = F.when(F.col("to_year") == str(active_year), F.lit(["all", "active"])).otherwise(F.lit(["all"]))
     listed = players.select(F.explode(scopes).alias("scope"), "person_id", "to_year")
-    return listed.orderBy("scope", F.desc("to_year"), "person_id")
+    return sorted_with_copies(listed, "scope", F.desc("to_year"), "person_id")

@@ -13,10 +13,6 @@ from hoopstats.functions.stat_lines import impossibilities
 from hoopstats.sources.landings import path_key
 
 
-class CheckFailed(Exception):
-    """A check that blocks later steps has found offending rows."""
-
-
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``. Rows with a null in the key are ignored."""
     keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
@@ -30,19 +26,10 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_complete(team_games: DataFrame, box_score_landings: DataFrame) -> DataFrame:
-    """The games for which nothing has landed, earliest first. Any landing counts, whatever its body holds."""
+    """The games, once per date, for which nothing has landed. Any landing counts, whatever its body holds."""
     landed = box_score_landings.select(path_key("game_id").alias("game_id")).distinct()
     games = team_games.select("game_id", "game_date").distinct()
-    return games.join(landed, "game_id", "left_anti").orderBy("game_date", "game_id")
-
-
-def require_complete(gaps: DataFrame) -> None:
-    """Raise :class:`CheckFailed`, naming the earliest gap, unless :func:`check_complete` found none."""
-    count, earliest = gaps.agg(F.count("*"), F.min(F.struct("game_date", "game_id"))).first()
-    if count:
-        raise CheckFailed(
-            f"{count} games have no box-score file; the earliest is {earliest.game_id} on {earliest.game_date}"
-        )
+    return games.join(landed, "game_id", "left_anti")
 
 
 def check_game_pairs(team_games: DataFrame) -> DataFrame:

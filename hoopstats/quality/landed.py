@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.labels import text_array
@@ -60,7 +60,8 @@ def audit_landed_files(landings: Landings) -> DataFrame:
         for feed, rows in landings.items()
     )
     audit = checkpointed(inspected.select("feed", "file_id", *VERSION, status.alias("status"), "records").distinct())
-    newest = audit.where("records IS NOT NULL").groupBy("feed", "file_id").agg(F.max(F.struct(*VERSION)).alias("newest"))
+    readable = audit.where("records IS NOT NULL")
+    newest = readable.groupBy("feed", "file_id").agg(F.max(F.struct(*VERSION)).alias("newest"))
     return lookup(audit, newest, ["feed", "file_id"]).select(
         "feed",
         "path",
@@ -86,29 +87,7 @@ def feed_field_profile(landings: Landings) -> DataFrame:
 
     Most records have the same fields, so records are first counted by shape and only the shapes are taken apart.
     """
-
-    def shapes_of(feed: Feed, rows: DataFrame) -> DataFrame:
-        def by_entity(values: Mapping[str, Column]) -> Column:
-            return F.coalesce(*(F.when(F.col("entity") == entity, value) for entity, value in values.items()))
-
-        records = read_responses(rows, feed).withColumn("fields", F.from_json("record", "map<string, string>"))
-        return (
-            records.groupBy(
-                "entity",
-                "season",
-                F.map_keys("fields").alias("present"),
-                F.expr("map_keys(map_filter(fields, (name, value) -> value IS NULL)) AS nulls"),
-            )
-            .count()
-            .withColumns(
-                {
-                    "target": by_entity({target.entity: F.lit(target.table.name) for target in feed.targets}),
-                    "declared": by_entity({target.entity: text_array(target.declared_fields) for target in feed.targets}),
-                }
-            )
-        )
-
-    shapes = checkpointed(union_all(shapes_of(feed, rows) for feed, rows in landings.items()))
+    shapes = checkpointed(union_all(_record_shapes(rows, feed) for feed, rows in landings.items()))
     fields = (
         shapes.withColumn("field", F.explode(F.array_distinct("present")))
         .groupBy("target", "season", "field", F.expr("array_contains(declared, field) AS declared"))
@@ -118,3 +97,22 @@ def feed_field_profile(landings: Landings) -> DataFrame:
     return lookup(fields, totals, ["target", "season"]).selectExpr(
         "target", "season", "field", "present", "nulls", "records - present AS absent", "declared"
     )
+
+
+def _record_shapes(landings: DataFrame, feed: Feed) -> DataFrame:
+    """Count records by the fields that are ``present`` and the ``nulls`` among them, next to those ``declared``."""
+    is_for = {target: F.col("entity") == target.entity for target in feed.targets}
+    table_name = F.coalesce(*(F.when(is_for[target], target.table.name) for target in feed.targets))
+    declared = F.coalesce(*(F.when(is_for[target], text_array(target.declared_fields)) for target in feed.targets))
+    return (
+        read_responses(landings, feed)
+        .withColumn("fields", F.from_json("record", "map<string, string>"))
+        .groupBy(
+            "entity",
+            "season",
+            F.map_keys("fields").alias("present"),
+            F.expr("map_keys(map_filter(fields, (name, value) -> value IS NULL)) AS nulls"),
+        )
+        .count()
+        .withColumns({"target": table_name, "declared": declared})
+    )

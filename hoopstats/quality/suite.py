@@ -2,62 +2,109 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.operators.joins import union_all
-from hoopstats.quality.checks import CheckFailed, check_not_null, check_unique
+from hoopstats.quality.checks import check_complete, check_not_null, check_unique
+from hoopstats.runtime import checkpointed
 from hoopstats.schemas import PLAYER_GAMES, TABLES, TEAM_GAMES
 from hoopstats.sources.datasets import TableSource
 
+log = logging.getLogger(__name__)
+
 # The columns that models group or join by.
 _TEAM_COLUMNS = ("season_id", "team_id", "team_abbreviation", "matchup")
 NOT_NULL_COLUMNS = {PLAYER_GAMES: (*_TEAM_COLUMNS, "player_id", "player_name"), TEAM_GAMES: _TEAM_COLUMNS}
 
 
-def repeated_keys(source: TableSource) -> DataFrame:
-    """The repeated keys of all tables. ``member_id`` is the player, team or person; the register has no ``game_id``."""
-    return union_all(
+class CheckFailed(Exception):
+    """A test that blocks later steps has found offending rows."""
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """The outcome of one test on one table."""
+
+    test: str
+    table_name: str
+    column_name: str
+    failures: int
+    note: str = ""
+
+    @property
+    def passed(self) -> bool:
+        return not self.failures
+
+    def __str__(self) -> str:
+        outcome = "passed" if self.passed else f"failed, {self.failures} found{self.note}"
+        return f"{self.test} {self.table_name}({self.column_name}): {outcome}"
+
+
+@dataclass(frozen=True)
+class CheckReport:
+    """The offending rows of a check, and the verdicts that follow from them."""
+
+    offenders: DataFrame
+    verdicts: tuple[Verdict, ...]
+
+
+def require_passed(verdicts: Iterable[Verdict]) -> None:
+    """Raise :class:`CheckFailed`, naming the tests, if any of them failed."""
+    if failed := [str(verdict) for verdict in verdicts if not verdict.passed]:
+        raise CheckFailed("; ".join(failed))
+
+
+def _report(offenders: DataFrame, verdicts: Iterable[Verdict]) -> CheckReport:
+    report = CheckReport(offenders, tuple(verdicts))
+    for verdict in report.verdicts:
+        log.info("%s", verdict)
+    return report
+
+
+def _counts(offenders: DataFrame, *test: str) -> dict[tuple, int]:
+    return {row[:-1]: row[-1] for row in offenders.groupBy(*test).count().collect()}
+
+
+def repeated_keys(source: TableSource) -> CheckReport:
+    """Test the key of every table. ``member_id`` is the player, team or person; the register has no ``game_id``."""
+    found = union_all(
         check_unique(source.read(table), table.key)
         .withColumnRenamed(table.key[-1], "member_id")
         .withColumn("table_name", F.lit(table.name))
         for table in TABLES
-    ).select("table_name", "game_id", "member_id", "row_count")
+    )
+    offenders = checkpointed(found.select("table_name", "game_id", "member_id", "row_count"))
+    counts = _counts(offenders, "table_name")
+    verdicts = (Verdict("unique", table.name, ", ".join(table.key), counts.get((table.name,), 0)) for table in TABLES)
+    return _report(offenders, verdicts)
 
 
-def missing_values(source: TableSource) -> DataFrame:
-    """The game-log rows that lack one of the ``NOT_NULL_COLUMNS``."""
-    return union_all(
-        check_not_null(source.read(table), columns).select(
-            F.lit(table.name).alias("table_name"), "column_name", "game_id", "game_date"
-        )
+def missing_values(source: TableSource) -> CheckReport:
+    """Test each of the ``NOT_NULL_COLUMNS`` of both game logs."""
+    found = union_all(
+        check_not_null(source.read(table), columns).withColumn("table_name", F.lit(table.name))
         for table, columns in NOT_NULL_COLUMNS.items()
     )
+    offenders = checkpointed(found.select("table_name", "column_name", "game_id", "game_date"))
+    counts = _counts(offenders, "table_name", "column_name")
+    tests = [(table.name, column) for table, columns in NOT_NULL_COLUMNS.items() for column in columns]
+    return _report(offenders, (Verdict("not_null", *test, counts.get(test, 0)) for test in tests))
 
 
-def verdicts(source: TableSource) -> DataFrame:
-    """One row per test (``unique`` per table, ``not_null`` per column) with its ``failures`` and whether it ``passed``."""
-    unique = (
-        check_unique(source.read(table), table.key).selectExpr(
-            "'unique' AS test",
-            f"'{table.name}' AS table_name",
-            f"'{', '.join(table.key)}' AS column_name",
-            "count(*) AS failures",
-        )
-        for table in TABLES
-    )
-    not_null = (
-        source.read(table)
-        .selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in columns))
-        .unpivot([], list(columns), "column_name", "failures")
-        .selectExpr("'not_null' AS test", f"'{table.name}' AS table_name", "*")
-        for table, columns in NOT_NULL_COLUMNS.items()
-    )
-    return union_all([*unique, *not_null]).withColumn("passed", F.col("failures") == 0)
+def box_score_gaps(team_games: DataFrame, box_score_landings: DataFrame) -> CheckReport:
+    """Test that every game has a landed box-score file. A failure names the earliest game without one."""
+    gaps = checkpointed(check_complete(team_games, box_score_landings))
+    count, earliest = gaps.agg(F.count("*"), F.min(F.struct("game_date", "game_id"))).first()
+    note = f", the earliest being {earliest.game_id} on {earliest.game_date}" if count else ""
+    verdict = Verdict("has_box_score", TEAM_GAMES.name, "game_id", count, note)
+    return _report(gaps.orderBy("game_date", "game_id"), [verdict])
 
 
-def require_passed(results: DataFrame) -> None:
-    """Raise ``CheckFailed``, naming the tests, if any of the :func:`verdicts` is a failure."""
-    failed = [f"{row.test} {row.table_name}({row.column_name})" for row in results.where("NOT passed").collect()]
-    if failed:
-        raise CheckFailed(f"failed tests: {'; '.join(sorted(failed))}")
+def table_verdicts(source: TableSource) -> list[Verdict]:
+    """The verdicts of all uniqueness and not-null tests."""
+    return [*repeated_keys(source).verdicts, *missing_values(source).verdicts]

@@ -21,12 +21,12 @@ def final_matchups(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_player_games(spark: SparkSession, folder: str) -> DataFrame:
     """The player rows of all final series."""
-    return finals.final_games(player_log(spark, folder), final_matchups(spark, folder))
+    return finals.final_games(player_log(spark, folder), final_matchups(spark, folder), newest_first=True)
 
 
 def final_team_games(spark: SparkSession, folder: str) -> DataFrame:
     """The team rows of all final series."""
-    return finals.final_games(team_log(spark, folder), final_matchups(spark, folder))
+    return finals.final_games(team_log(spark, folder), final_matchups(spark, folder), newest_first=True)
 
 
 def _player_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,18 +9,28 @@ from pyspark.sql import functions as F
 
 from hoopstats.jobs import game_logs, nightly, register, sync
 from hoopstats.jobs.game_logs import FIRST_SCHEDULED_DAY
+from hoopstats.jobs.intake import stage
 from hoopstats.operators.joins import union_all
-from hoopstats.queries.inputs import AS_OF, empty_warehouse, landed, per_entity, stocked_warehouse
+from hoopstats.queries.inputs import AS_OF, empty_warehouse, landed, per_entity, stocked_warehouse, team_log
 from hoopstats.schemas import PLAYER_DETAIL, PLAYER_GAMES, PLAYERS
 from hoopstats.sources.conform import checked_records, valid
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, ENTITY_KEY, GAME_LOG_FEED, REGISTER_FEED, Target
+from hoopstats.sources.deliveries import box_score_delivery, snapshot_delivery
+from hoopstats.sources.feeds import (
+    BOX_SCORE_FEED,
+    DETAIL,
+    DETAIL_FEED,
+    ENTITY_KEY,
+    GAME_LOG_FEED,
+    REGISTER_FEED,
+    Target,
+)
 from hoopstats.sources.landings import path_key
 
 
 def stage_game_logs(spark: SparkSession, folder: str) -> DataFrame:
     """What staging the game logs leaves in each season's, entity's and season type's files."""
-    staged = game_logs.stage_game_logs(landed(spark, folder, GAME_LOG_FEED), empty_warehouse(spark))
+    staged = stage(empty_warehouse(spark), snapshot_delivery(landed(spark, folder, GAME_LOG_FEED), GAME_LOG_FEED))
     return (
         staged.withColumn("fields", F.from_json("record", "map<string, string>"))
         .groupBy("season", path_key(ENTITY_KEY).alias("entity"), "season_type")
@@ -34,14 +44,15 @@ def stage_game_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_box_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged box-score records, dated by their game."""
-    staged = sync.stage_box_scores(landed(spark, folder, BOX_SCORE_FEED), stocked_warehouse(spark, folder))
+    delivery = box_score_delivery(landed(spark, folder, BOX_SCORE_FEED), team_log(spark, folder))
+    staged = stage(empty_warehouse(spark), delivery)
     rows = union_all(valid(checked_records(staged, target)) for target in BOX_SCORE_FEED.targets)
     return rows.select("entity", "game_date", "game_id", "team_id", "player_id", "min", "comment", "poss")
 
 
 def stage_player_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged detail records, with their season type and date."""
-    staged = sync.stage_player_detail(landed(spark, folder, DETAIL_FEED), empty_warehouse(spark))
+    staged = stage(empty_warehouse(spark), snapshot_delivery(landed(spark, folder, DETAIL_FEED), DETAIL_FEED))
     return valid(checked_records(staged, DETAIL)).selectExpr(*PLAYER_DETAIL.columns)
 
 

@@ -10,9 +10,9 @@ from hoopstats.functions.seasons import season_of
 from hoopstats.plans import reconcile, worklists
 from hoopstats.queries.inputs import AS_OF, landed, per_entity, team_log
 from hoopstats.schemas import FACTS, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
-from hoopstats.sources.box_scores import box_score_records
 from hoopstats.sources.conform import checked_records, valid
 from hoopstats.sources.datasets import Dataset
+from hoopstats.sources.deliveries import box_score_delivery
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, GAME_LOG_FEED, Target
 from hoopstats.sources.landings import read_responses
 
@@ -49,7 +49,7 @@ def reconcile_staged(spark: SparkSession, folder: str) -> DataFrame:
     """What a box-score sync would do with each day."""
     dataset = Dataset(spark, folder)
     games = dataset.read(TEAM_GAMES)
-    records = box_score_records(dataset.landings(BOX_SCORE_FEED), games)
+    records = box_score_delivery(dataset.landings(BOX_SCORE_FEED), games).records
 
     def plan(target: Target) -> DataFrame:
         return reconcile.reconcile_staged(games, valid(checked_records(records, target)), dataset.read(target.table))

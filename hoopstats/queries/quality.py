@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstats.jobs import maintenance
@@ -18,22 +21,24 @@ from hoopstats.sources.landings import read_responses
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that occur more than once, in all six tables."""
-    return suite.repeated_keys(Dataset(spark, folder))
+    return suite.repeated_keys(Dataset(spark, folder)).offenders
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Game-log rows that lack a value the models rely on."""
-    return suite.missing_values(Dataset(spark, folder))
+    return suite.missing_values(Dataset(spark, folder)).offenders
 
 
 def data_test_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail for every uniqueness and not-null test."""
-    return suite.verdicts(Dataset(spark, folder))
+    verdicts = suite.table_verdicts(Dataset(spark, folder))
+    rows = [{**asdict(verdict), "passed": verdict.passed} for verdict in verdicts]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).drop("note")
 
 
 def check_complete(spark: SparkSession, folder: str) -> DataFrame:
-    """Games without a landed box-score file."""
-    return checks.check_complete(team_log(spark, folder), landed(spark, folder, BOX_SCORE_FEED))
+    """Games without a landed box-score file, earliest first."""
+    return suite.box_score_gaps(team_log(spark, folder), landed(spark, folder, BOX_SCORE_FEED)).offenders
 
 
 def check_game_pairs(spark: SparkSession, folder: str) -> DataFrame:

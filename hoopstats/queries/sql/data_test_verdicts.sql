@@ -16,7 +16,8 @@ WITH tests(test, table_name, columns) AS (VALUES
     SELECT t.*, if(
         test = 'unique',
         (SELECT count(*) FROM repeated WHERE table_name = t.table_name),
-        (SELECT count(*) FROM {{null_tests}} WHERE lacking AND table_name = t.table_name AND column_name = t.column_name)
+        (SELECT count(*) FROM {{null_tests}}
+         WHERE lacking AND table_name = t.table_name AND column_name = t.column_name)
     ) AS failures
     FROM (SELECT test, table_name, unnest(columns) AS column_name FROM tests) t
 )

@@ -1,6 +1,7 @@
 WITH expected AS (
     SELECT feed, printf('%d-%02d', y, (y + 1) % 100) AS season, entity, season_type,
-           concat(feed, '/season=', season, '/player_or_team_abbreviation=' || entity, '/season_type=', season_type) IN (
+           concat(feed, '/season=', season, '/player_or_team_abbreviation=' || entity,
+                  '/season_type=', season_type) IN (
                SELECT parse_dirpath(path) FROM game_log_files UNION SELECT parse_dirpath(path) FROM detail_files
            ) AS landed
     FROM range(1946, 2025) years(y),

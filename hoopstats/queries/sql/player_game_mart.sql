@@ -1,5 +1,7 @@
 WITH detail AS (
-    SELECT game_id, player_id, max(pfd) AS pfd, max(blka) AS blka, max(min) AS detail_min FROM player_detail GROUP BY ALL
+    SELECT game_id, player_id, max(pfd) AS pfd, max(blka) AS blka, max(min) AS detail_min
+    FROM player_detail
+    GROUP BY ALL
 ), box AS (
     SELECT game_id, player_id, max(usg_pct) AS usg_pct, max(net_rating) AS net_rating, max(poss) AS poss,
            max(if(regexp_full_match(min, '\d{1,3}(\.0+)?:\d\d'),

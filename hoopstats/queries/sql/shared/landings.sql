@@ -6,7 +6,7 @@ WITH arrivals AS (
     UNION ALL SELECT DISTINCT 'player_files', ['CommonAllPlayers'], * FROM player_files
 ), parsed AS (
     SELECT *, try_cast(body AS JSON) AS document FROM arrivals
-), judged AS (
+), inspected AS (
     SELECT *, list_bool_and([
         json_type(document -> name) IS NOT DISTINCT FROM 'ARRAY'
         AND coalesce(list_bool_and([json_type(r) = 'OBJECT' FOR r IN json_extract(document -> name, '$[*]')]), true)
@@ -20,4 +20,4 @@ SELECT *,
            PARTITION BY feed, if(feed = 'box_score_files', regexp_extract(path, 'game_id=([^/]*)', 1), path)
            ORDER BY readable DESC, landed_at DESC, path DESC
        ) = 1 AS is_current
-FROM judged
+FROM inspected

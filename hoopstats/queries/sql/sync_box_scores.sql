@@ -7,4 +7,6 @@ SELECT entity, if(year(game_date) < 2000, 'B2000', 'A2000') AS era, game_date, g
        off_rating, def_rating, usg_pct, pie
 FROM offered
 WINDOW same_day AS (PARTITION BY entity, game_date)
-QUALIFY is_staged = (count(*) FILTER (is_staged) OVER same_day NOT IN (0, count(*) FILTER (NOT is_staged) OVER same_day))
+QUALIFY is_staged = (
+    count(*) FILTER (is_staged) OVER same_day NOT IN (0, count(*) FILTER (NOT is_staged) OVER same_day)
+)

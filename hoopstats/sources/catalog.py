@@ -100,12 +100,11 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame, database: st
     With a ``database``, the table is also registered there.
     """
     folder = warehouse.folder("models", name)
-    if database:
-        create_database(warehouse, database)
-        rows.write.saveAsTable(_qualified(database, name), "parquet", "overwrite", path=folder)
-    else:
-        rows.write.parquet(folder, "overwrite")
-    return warehouse.spark.read.schema(rows.schema).parquet(folder)
+    if not database:
+        return storage.stored_at(rows, folder)
+    create_database(warehouse, database)
+    rows.write.saveAsTable(_qualified(database, name), "parquet", "overwrite", path=folder)
+    return warehouse.spark.table(_qualified(database, name))
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

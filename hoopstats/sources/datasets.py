@@ -59,7 +59,7 @@ class Dataset:
         return self._parquet_stream(table.name, table.ddl)
 
     def stream_landings(self, feed: Feed) -> DataFrame:
-        """:meth:`landings` as a stream. Spark reads a file name only once, so it misses a raw file that is rewritten."""
+        """:meth:`landings` as a stream. Spark reads a file name only once, so it misses a rewritten raw file."""
         if self._has_raw_files(feed):
             return self._raw_files(self._stream_reader(), feed)
         return self._parquet_stream(feed.name, LANDING_DDL)
@@ -76,11 +76,11 @@ class Dataset:
 
     def _raw_files(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         # Without recursive lookup Spark would take the key=value folders for columns, and ids for numbers.
-        files = reader.load(
-            f"{self.folder}/{feed.folder}", "binaryFile", _RAW_FILE_DDL, recursiveFileLookup=True, pathGlobFilter="*.json"
-        )
-        return files.select(
-            F.concat(F.lit(f"{feed.folder}/"), F.substring_index("path", f"/{feed.folder}/", -1)).alias("path"),
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+        # A filter on a path taken from the file metadata skips files before they are opened.
+        below_feed = F.substring_index("_metadata.file_path", f"/{feed.folder}/", -1)
+        return reader.load(f"{self.folder}/{feed.folder}", "binaryFile", _RAW_FILE_DDL).select(
+            F.concat(F.lit(f"{feed.folder}/"), below_feed).alias("path"),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )

@@ -1,0 +1,65 @@
+"""What a batch load takes from a feed: the records of its current files, and the landings that cannot be read."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopstats.functions.seasons import in_seasons, season_label, season_start
+from hoopstats.operators.joins import lookup
+from hoopstats.sources.feeds import BOX_SCORE_FEED, ENTITY_KEY, Feed
+from hoopstats.sources.landings import current_files, file_id, file_records, path_key, read_responses, select_landings
+from hoopstats.sources.quarantine import unreadable_files
+
+# The feed has no ratings for earlier games.
+FIRST_BOX_SCORE_DAY = date(1996, 10, 1)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Everything that a feed has for the seasons that start in ``years``, or for all seasons if that is None.
+
+    Attributes:
+        records: The records of the current files, valid or not.
+        unreadable: Quarantine rows, with the ``season`` and ``entity`` of each landing if it has one.
+    """
+
+    feed: Feed
+    years: Collection[int] | None
+    records: DataFrame
+    unreadable: DataFrame
+
+
+def snapshot_delivery(landings: DataFrame, feed: Feed, years: Collection[int] | None = None) -> Delivery:
+    """The delivery of a feed whose paths tell all that its records do not: game logs, detail or the register."""
+    landings = select_landings(landings, feed, years)
+    entity = F.coalesce(*(F.when(path_key(ENTITY_KEY) == target.path_code, target.entity) for target in feed.targets))
+    unreadable = unreadable_files(landings, feed).withColumns({"season": path_key("season"), "entity": entity})
+    return Delivery(feed, years, read_responses(landings, feed), unreadable)
+
+
+def box_score_delivery(landings: DataFrame, team_games: DataFrame, years: Collection[int] | None = None) -> Delivery:
+    """The box scores of known games. Their paths are not reliable, so the team log gives their date and season."""
+    feed, games = BOX_SCORE_FEED, game_calendar(team_games)
+    landings = landings.withColumn("file_id", file_id(feed))
+    if years is not None:
+        landings = lookup(landings, games.where(in_seasons(years)), ["file_id"], "left_semi")
+    records = dated_records(current_files(landings, feed).join(games, "file_id"), feed)
+    unreadable = lookup(unreadable_files(landings, feed).withColumn("file_id", file_id(feed)), games, ["file_id"])
+    folders = {"season": season_label(season_start("game_date")), "entity": F.lit(None).cast("string")}
+    return Delivery(feed, years, records, unreadable.withColumns(folders).drop(*games.columns))
+
+
+def game_calendar(team_games: DataFrame) -> DataFrame:
+    """The earliest ``game_date`` that the log gives each game, by the ``file_id`` of the game's box score."""
+    return team_games.groupBy(F.col("game_id").alias("file_id")).agg(F.min("game_date").alias("game_date"))
+
+
+def dated_records(files: DataFrame, feed: Feed, since: date = FIRST_BOX_SCORE_DAY) -> DataFrame:
+    """The records of the files with a ``game_date`` from ``since`` on. Their ``season`` is that of the date."""
+    records = file_records(files.where(F.col("game_date") >= since), feed)
+    return records.withColumn("season", season_label(season_start("game_date")))

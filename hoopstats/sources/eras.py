@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopstats.functions.seasons import era_of_day
+from hoopstats.functions.seasons import era_of_day, era_of_year, label_start
 from hoopstats.schemas import Table
 from hoopstats.sources.storage import read_folder
 
@@ -18,6 +18,11 @@ def with_era(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*table.columns, "era")
 
 
+def with_snapshot_era(records: DataFrame) -> DataFrame:
+    """Send game-log records to the era of the ``season`` whose snapshot they came in, whatever their date."""
+    return records.withColumn("era", era_of_year(label_start("season")))
+
+
 def read_eras(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Both shards as one table, with ``era``. Filters on the era, or on a partitioned day, skip whole folders."""
     return read_folder(spark, folder, f"{table.ddl}, era string")

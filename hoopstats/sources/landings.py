@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import season_type_name
+from hoopstats.functions.seasons import label_of, season_type_name
 from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.sources.feeds import ENTITY_KEY, Feed
 
@@ -34,10 +34,10 @@ def file_id(feed: Feed) -> Column:
     return path_key(feed.versioned_by) if feed.versioned_by else F.col("path")
 
 
-def select_landings(landings: DataFrame, feed: Feed, seasons: Sequence[str] | None = None) -> DataFrame:
-    """The landings of the feed's targets, in the seasons with the given labels or in all. No body is looked at."""
-    if seasons is not None:
-        in_season = (F.col("path").startswith(f"{feed.folder}/season={label}/") for label in seasons)
+def select_landings(landings: DataFrame, feed: Feed, years: Collection[int] | None = None) -> DataFrame:
+    """The landings of the feed's targets, in the seasons that start in ``years`` or in all, going by path alone."""
+    if years is not None:
+        in_season = (F.col("path").startswith(f"{feed.folder}/season={label_of(year)}/") for year in years)
         landings = landings.where(functools.reduce(operator.or_, in_season, F.lit(False)))
     codes = [target.path_code for target in feed.targets if target.path_code]
     return landings.where(path_key(ENTITY_KEY).isin(codes)) if codes else landings
@@ -81,7 +81,8 @@ def readable_landings(landings: DataFrame, feed: Feed) -> DataFrame:
 
 def current_files(landings: DataFrame, feed: Feed) -> DataFrame:
     """The current version of each file, once, with its ``file_id``."""
-    return greatest_per_key(readable_landings(landings, feed).withColumn("file_id", file_id(feed)), ["file_id"], VERSION)
+    versions = readable_landings(landings, feed).withColumn("file_id", file_id(feed))
+    return greatest_per_key(versions, ["file_id"], VERSION)
 
 
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:

@@ -6,11 +6,12 @@ Unlike the landed documents, staged files can be split between tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopstats.functions.seasons import label_of
 from hoopstats.sources.storage import any_of, overwrite_partitions, read_folder
 
 STAGED_KEYS = ("season", "entity")
@@ -24,9 +25,9 @@ _STAGED_DDL = ", ".join(
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def staged_scope(seasons: Sequence[str] | None, entities: Sequence[str] | None) -> str:
-    """The glob for the folders of some seasons and entities; None stands for all."""
-    return f"season={any_of(seasons)}/entity={any_of(entities)}"
+def staged_scope(years: Iterable[int] | None, entities: Iterable[str] | None) -> str:
+    """The glob for the folders of some seasons, by start year, and entities; None stands for all."""
+    return f"season={any_of(None if years is None else map(label_of, years))}/entity={any_of(entities)}"
 
 
 def write_jsonl(records: DataFrame, folder: str, scope: str | None = None) -> None:

@@ -73,6 +73,12 @@ def read_folder(spark: SparkSession, folder: str, ddl: str, file_format: str = "
         return spark.read.load(folder, file_format, ddl, **options).selectExpr(*empty.columns)
 
 
+def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the contents of a Parquet folder, and return them as read from there."""
+    rows.write.parquet(folder, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_partitions(rows: DataFrame, folder: str, keys: Sequence[str], mode: str, **options: str) -> None:
     """Write Parquet under ``key=value`` folders, with few files per folder and several tasks for a large one."""
     # A file costs about the same however small it is, so even a small write is worth spreading over all cores.
@@ -114,9 +120,9 @@ class Journal:
 
     def commit(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
         """Save ``rows``, then hand the saved copy to ``apply``."""
-        rows.write.parquet(self._rows, "overwrite")
+        saved = stored_at(rows, self._rows)
         write_text(self._spark, self._state, "pending")
-        apply(self._spark.read.schema(rows.schema).parquet(self._rows))
+        apply(saved)
         write_text(self._spark, self._state, "applied")
 
     def recover(self, apply: Callable[[DataFrame], None]) -> None:

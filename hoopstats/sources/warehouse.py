@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -16,6 +17,8 @@ from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.eras import read_eras, with_era
 
+log = logging.getLogger(__name__)
+
 _PARTITIONS = ("era", "game_date")
 
 
@@ -122,6 +125,7 @@ class Warehouse:
             chosen = with_era(rows, table).where(on_days(days))
             scope = f"era=*/game_date={storage.any_of(days)}"
             storage.overwrite_partitions(chosen, self.table_folder(table), _PARTITIONS, scope)
+        log.info("%s: %d days replaced", table.name, len(days))
 
 
 class LayeredWarehouse(Warehouse):

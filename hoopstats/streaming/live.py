@@ -67,17 +67,11 @@ def stream_game_results(team_games: DataFrame, warehouse: Warehouse, every: str
     game = ["game_id", "game_date"]
     hosts = distinct_rows(scored.where(at_home()).selectExpr(*game, "team_id AS home_team_id", "pts AS home_pts"))
     guests = distinct_rows(scored.where(away()).selectExpr(*game, "team_id AS away_team_id", "pts AS away_pts"))
+    winner = "CASE WHEN home_pts > away_pts THEN home_team_id WHEN away_pts > home_pts THEN away_team_id END"
     results = (
         hosts.join(guests, game)
         .where("home_team_id != away_team_id")
-        .selectExpr(
-            *game,
-            "home_team_id",
-            "away_team_id",
-            "home_pts",
-            "away_pts",
-            "CASE WHEN home_pts > away_pts THEN home_team_id WHEN away_pts > home_pts THEN away_team_id END AS winner_id",
-        )
+        .selectExpr(*game, "home_team_id", "away_team_id", "home_pts", "away_pts", f"{winner} AS winner_id")
     )
     return append_to_table(results, warehouse, "game_results", every)
 

@@ -6,18 +6,20 @@ stream rebuilds whole days from the files that it has seen, so it should be the
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import era_of_day
-from hoopstats.jobs.game_logs import with_snapshot_era
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import cached, in_parallel
 from hoopstats.schemas import TEAM_GAMES
 from hoopstats.sources import storage
-from hoopstats.sources.box_scores import dated_records, with_game_date
 from hoopstats.sources.conform import checked_records, valid
 from hoopstats.sources.datasets import TableSource
+from hoopstats.sources.deliveries import dated_records, game_calendar
+from hoopstats.sources.eras import with_snapshot_era
 from hoopstats.sources.feeds import BOX_SCORE_FEED, GAME_LOG_FEED, Feed, Target
 from hoopstats.sources.landings import VERSION, current_files, file_records
 from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refused_files, unreadable_files
@@ -28,7 +30,7 @@ _FILE_DDL = "file_id string, landed_at timestamp, path string, batch bigint"
 _CHECK_DDL = "position bigint, errors array<string>, record string"
 
 
-class _StreamLoad:
+class _StreamLoad(ABC):
     """Applies batches of one feed's landings to its tables.
 
     The files that a batch accepts, and their records, are stored under the batch's number and never changed by a
@@ -44,9 +46,9 @@ class _StreamLoad:
         """Add to the batch's newest files whatever :meth:`records` needs, and a ``refusal`` that is null if none."""
         return files.withColumn("refusal", F.lit(None).cast("string"))
 
+    @abstractmethod
     def records(self, files: DataFrame, target: Target) -> DataFrame:
         """One target's records in accepted files, each with the ``era`` to store it in."""
-        raise NotImplementedError
 
     def run(self, landings: DataFrame, every: str | None) -> None:
         run_stream(landings.writeStream.foreachBatch(self.apply), self.warehouse, self.feed.folder, every)
@@ -65,7 +67,9 @@ class _StreamLoad:
     def _load(self, target: Target, files: DataFrame, batch: int) -> DataFrame:
         """Store a batch's records of one target, rebuild the affected days, and return the quarantine rows."""
         table = target.table
-        self._write(table.name, batch, checked_records(self.records(files, target), target).sortWithinPartitions("game_date"))
+        checked = checked_records(self.records(files, target), target)
+        # Sorted files let later batches skip the days that they do not need.
+        self._write(table.name, batch, checked.sortWithinPartitions("game_date"))
         stored = self._read(table.name, f"{_FILE_DDL}, {_CHECK_DDL}, era string, {table.ddl}")
 
         accepted = self._read("files", f"{_FILE_DDL}, replaces bigint").where(F.col("batch") == batch)
@@ -102,7 +106,7 @@ class _BoxScoreLoad(_StreamLoad):
         self._games = games
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        dated = with_game_date(files, self._games.read(TEAM_GAMES))
+        dated = files.join(game_calendar(self._games.read(TEAM_GAMES)), "file_id", "left")
         return dated.withColumn("refusal", F.when(F.isnull("game_date"), "unknown_game"))
 
     def records(self, files: DataFrame, target: Target) -> DataFrame:

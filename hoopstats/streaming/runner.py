@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoopstats.runtime import cached, default_settings, ship_with_tasks
+from hoopstats.runtime import cached, default_settings, is_single_machine, ship_with_tasks
 from hoopstats.sources import storage
 from hoopstats.sources.warehouse import Warehouse
 
@@ -31,8 +31,12 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, every:
     By default it stops once it has processed all that has arrived. With ``every``, such as ``"1 minute"``, it
     keeps looking for new files at that interval until it is interrupted.
     """
+    spark, settings = warehouse.spark, dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition has state stores of its own, and Spark's default number suits only a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(warehouse.spark, _STATE_SETTINGS):
+    with default_settings(spark, settings):
         query = writer.option("checkpointLocation", warehouse.folder("streams", name, "checkpoint")).start()
     try:
         query.awaitTermination()

@@ -77,6 +77,8 @@ class _Generator:
                 "player_name": _NAMES[player] if self.chance(0.97) else self.random.choice(_NAMES),
                 "pts": self.random.choice([-300, 0, 19, 20, 20, 25, 25, 30, 30, 45, 45, 300, 1100]),
                 "fga": self.random.choice([0, 10, 25, 75]),
+                # Random counts hardly ever add up. Without these, a line breaks no arithmetic rule.
+                **dict.fromkeys(("fgm", "fg3m", "ftm", "oreb") if self.chance(0.4) else ()),
             }
             for player in players
         ]

@@ -17,8 +17,10 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped at, or just ``after``, a call of ``owner.name`` whose arguments satisfy ``when``."""
+def stopped_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
+    """Stop the block at, or just ``after``, a call of ``owner.name`` whose arguments satisfy ``when``."""
     original = getattr(owner, name)
 
     def stopping(*args):

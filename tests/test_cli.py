@@ -37,7 +37,7 @@ def test_refusals_end_with_status_one_and_say_why(folders, warehouse, capsys):
 
     assert main(["load-day", *folders, "--day", str(day(2))]) == 0
     assert main(["check-complete", *folders]) == 1
-    assert "the earliest is 02 on 2024-11-02" in capsys.readouterr().err
+    assert "the earliest being 02 on 2024-11-02" in capsys.readouterr().err
     assert main(["test", "--warehouse", warehouse.root]) == 1
     assert "not_null team_games(team_id)" in capsys.readouterr().err
 

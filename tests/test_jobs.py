@@ -1,4 +1,4 @@
-"""What the batch jobs leave behind, also when they are repeated or stopped. Damaged bodies are made up for the tests."""
+"""What the batch jobs leave behind, also when repeated or stopped. Damaged bodies are made up for the tests."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from hoopstats.jobs import game_logs, maintenance, nightly, register, sync
 from hoopstats.jobs.build import BuildFailed, build_models
 from hoopstats.jobs.intake import read_quarantine
 from hoopstats.plans.model_graph import MODELS, build_order
-from hoopstats.quality.checks import CheckFailed
+from hoopstats.quality.suite import CheckFailed
 from hoopstats.queries import publishing
 from hoopstats.queries.index import expected_sql
 from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
@@ -83,7 +83,8 @@ def test_the_quarantine_holds_what_the_latest_load_refused(spark, warehouse):
 
 def test_strict_loads_refuse_invalid_records_and_write_no_table(spark, warehouse):
     warehouse.replace(PLAYERS, frame(spark, PLAYERS, [{"person_id": 1}]))
-    snapshot = frame(spark, REGISTER_FEED, [landing("players/init-0.json", {"CommonAllPlayers": [{"PERSON_ID": 2}, {}]})])
+    body = {"CommonAllPlayers": [{"PERSON_ID": 2}, {}]}
+    snapshot = frame(spark, REGISTER_FEED, [landing("players/init-0.json", body)])
     with pytest.raises(InvalidRecords, match="record 1 of players/init-0.json is invalid: missing:PERSON_ID"):
         register.refresh_players(snapshot, warehouse, strict=True)
     with pytest.raises(InvalidRecords):
@@ -123,7 +124,7 @@ def test_a_restarted_nightly_run_still_knows_the_earlier_ranks(spark, warehouse)
 def test_a_gap_stops_the_box_score_sync_before_it_writes(spark, warehouse):
     warehouse.append(TEAM_GAMES, team_rows(spark, [{}, {}, {}]))
     before = data_files(warehouse.root)
-    with pytest.raises(CheckFailed, match="2 games have no box-score file; the earliest is 0002 on 2024-11-02"):
+    with pytest.raises(CheckFailed, match="2 found, the earliest being 0002 on 2024-11-02"):
         sync.sync_box_scores(frame(spark, BOX_SCORE_FEED, [box_file("0001", [1])]), warehouse)
     assert data_files(warehouse.root) == before
 
@@ -146,6 +147,20 @@ def test_the_box_score_sync_writes_only_days_of_another_size(spark, warehouse):
     assert data_files(warehouse.folder("tables")) == written
 
 
+def test_a_box_score_sync_of_one_season_ignores_the_others(spark, warehouse):
+    last_season = {"game_date": date(2024, 1, 1)}
+    warehouse.append(TEAM_GAMES, team_rows(spark, [last_season, last_season, {}]))
+    files = [box_file("0001", [1]), box_file("0003", [3])]
+    landings = frame(spark, BOX_SCORE_FEED, files + [landing(file["path"], "", hour=1) for file in files])
+
+    sync.sync_box_scores(landings, warehouse, [2024])
+    assert_rows(warehouse.read(PLAYER_ADVANCED), "player_id", (3,))
+    assert_rows(reasons(warehouse, BOX_SCORE_FEED), "path", (files[1]["path"],))
+    sync.sync_box_scores(landings, warehouse, [2023], allow_gaps=True)
+    assert_rows(warehouse.read(PLAYER_ADVANCED), "player_id", (1,), (3,))
+    assert_rows(reasons(warehouse, BOX_SCORE_FEED), "reason", ("malformed",), ("malformed",))
+
+
 def test_the_detail_sync_empties_a_day_only_when_allowed(spark, warehouse):
     warehouse.append(PLAYER_GAMES, player_rows(spark, [{"game_date": day(n)} for n in (1, 1, 2, 2, 3)]))
     warehouse.append(PLAYER_DETAIL, frame(spark, PLAYER_DETAIL, [{"pts": 1}, {"pts": 2}, {"pts": 3}]))
@@ -156,7 +171,8 @@ def test_the_detail_sync_empties_a_day_only_when_allowed(spark, warehouse):
     plan = sync.sync_player_detail(landings, warehouse)
     assert_rows(plan, "anchor staged loaded action", (2, 2, 1, "reload"), (2, 0, 1, "reload"), (1, 2, 1, "skip"))
     assert_rows(warehouse.read(PLAYER_DETAIL), "pts", (10,), (10,), (2,), (3,))
-    sync.sync_player_detail(landings, warehouse, allow_empty=True)
+    assert sync.sync_player_detail(landings, warehouse, [2023], allow_empty=True).isEmpty()
+    sync.sync_player_detail(landings, warehouse, [2024], allow_empty=True)
     assert_rows(warehouse.read(PLAYER_DETAIL), "pts", (10,), (10,), (3,))
 
 

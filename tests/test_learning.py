@@ -53,7 +53,8 @@ def test_win_probabilities_beat_a_coin_and_need_nothing_from_their_own_day(spark
     known = winners.games_with_venue(team_games).where(F.col("game_date") <= today)
     unplayed = known.withColumns({name: F.when(is_past, F.col(name)) for name in ("pts_a", "pts_b")})
     ahead = winners.score_games(winners.game_features(unplayed), model).where(~is_past)
-    assert_same_rows(ahead.drop("a_won").toArrow(), predicted.where(F.col("game_date") == today).drop("a_won").toArrow())
+    in_hindsight = predicted.where(F.col("game_date") == today)
+    assert_same_rows(ahead.drop("a_won").toArrow(), in_hindsight.drop("a_won").toArrow())
 
 
 def test_points_forecasts_beat_the_mean_and_need_nothing_from_their_own_day(player_games, warehouse):
@@ -91,7 +92,8 @@ def test_archetypes_are_tight_and_do_not_depend_on_the_layout(spark, player_game
     found = result.to_pandas().set_index(["player_id", "season_id"]).loc[profiles.index]
     scaled = (profiles[STATS] - profiles[STATS].mean()) / profiles[STATS].std(ddof=0)
     assert result.num_rows == len(profiles) and (found.total_min == profiles.minutes).all()
-    assert np.allclose(found.distance, np.linalg.norm(scaled - scaled.groupby(found.archetype).transform("mean"), axis=1))
+    centres = scaled.groupby(found.archetype).transform("mean")
+    assert np.allclose(found.distance, np.linalg.norm(scaled - centres, axis=1))
     assert (found.distance**2).mean() < 2.2
     assert_rows(spark.read.parquet(warehouse.folder("models", "archetype_centres")), "archetype", *zip(range(5)))
     assert_same_rows(player_archetypes(player_games.repartition(7), warehouse).toArrow(), result)
@@ -131,7 +133,7 @@ def test_a_player_without_minutes_or_rebounds_is_estimated_too(player_games):
     earliest = estimate_unrecorded_stats(player_games).join(
         player_games.where("season_id = '21946'"), "player_id", "left_semi"
     )
-    assert_rows(earliest.groupBy("stat").agg(F.expr("sum(estimated) > 0 AS some")), "stat some", ("stl", True), ("blk", True))
+    assert_rows(earliest.where("estimated > 0").select("stat").distinct(), "stat", ("stl",), ("blk",))
 
 
 def test_planted_feed_errors_are_flagged_and_little_else_is(player_games):
@@ -145,8 +147,9 @@ def test_planted_feed_errors_are_flagged_and_little_else_is(player_games):
     assert len(flagged - planted) < 0.001 * player_games.count()
 
 
-def test_a_figure_is_judged_by_the_player_and_impossible_lines_are_left_out(spark):
+def test_a_figure_is_measured_against_the_player_and_impossible_lines_are_left_out(spark):
     star = [{"player_id": 1, "pts": pts} for pts in [38, 42] * 40]
     reserve = [{"player_id": 2, "pts": pts} for pts in [2, 4] * 40 + [40]]
     impossible = [{"player_id": 2, "pts": 90, "fgm": 1, "ftm": 0}]
-    assert_rows(unusual_stat_lines(player_rows(spark, star + reserve + impossible)), "player_id stat value", (2, "pts", 40))
+    flagged = unusual_stat_lines(player_rows(spark, star + reserve + impossible))
+    assert_rows(flagged, "player_id stat value", (2, "pts", 40))

@@ -83,7 +83,7 @@ def test_the_finals_are_the_games_between_the_last_two_teams(spark):
     games = [(1, "A", "C"), (2, "B", "D"), (3, "B", "A"), (4, "A", "B")]
     log = team_rows(spark, [row for game in games for row in playoff_game(*game)])
     assert listed(matchups_of(log)) == [("42024", "A", "B")]
-    assert listed(finals.final_games(log, matchups_of(log)), "game_id") == [("3B",), ("3B",), ("4A",), ("4A",)]
+    assert_rows(finals.final_games(log, matchups_of(log)), "game_id", ("3B",), ("3B",), ("4A",), ("4A",))
 
 
 def test_two_games_on_the_last_date_can_give_a_final_that_never_was(spark):

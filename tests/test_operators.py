@@ -98,9 +98,10 @@ def test_meetings_miss_no_frequent_pair(spark, small_group, min_shared):
     groups = [rng.sample(range(12), rng.randint(1, 6)) for _ in range(30)]
     groups += [rng.sample(range(40), size) for size in (10, 12, 20, 25, 25, 40)]
     shared = Counter(pair for members in groups for pair in itertools.combinations(sorted(members), 2))
-    entries = table(spark, "group member detail", [(n, member, n) for n, group in enumerate(groups) for member in group])
+    entries = table(spark, "group member detail", [(n, who, n) for n, group in enumerate(groups) for who in group])
 
-    found = meetings(entries, min_shared, small_group).where("detail_a = detail_b").groupBy("member_a", "member_b").count()
+    met = meetings(entries, min_shared, small_group)
+    found = met.where("detail_a = detail_b").groupBy("member_a", "member_b").count()
     expected = [(*pair, count) for pair, count in shared.items() if count >= min_shared]
     assert_rows(found.where(F.col("count") >= min_shared), "member_a member_b count", *expected)
 
@@ -113,7 +114,7 @@ def test_a_huge_crowd_of_strangers_is_never_paired_off(spark):
 
 def test_the_search_finds_the_nearest_and_then_the_least_source(spark):
     groups = {"a": [9, 3], "b": [3, 4], "c": [4, 5, 6], "d": [6, 1], "e": [5, 7], "island": [20, 21]}
-    memberships = table(spark, "team member", [(team, member) for team, members in groups.items() for member in members])
+    memberships = table(spark, "team member", [(team, who) for team, members in groups.items() for who in members])
     found = nearest_sources(memberships, "member", ["team"], table(spark, "member", [(9,), (1,), (30,)]))
     expected = [(9, 0, 9), (1, 0, 1), (30, 0, 30), (3, 1, 9), (6, 1, 1), (4, 2, 1), (5, 2, 1), (7, 3, 1)]
     assert_rows(found, "member distance nearest_id", *expected)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from hoopstats.models import leaders, marts, records, standings, streaks
 from hoopstats.operators.joins import lookup
+from hoopstats.quality.checks import check_complete
 from hoopstats.queries import finals, planning, quality
 from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
 from hoopstats.sources.datasets import Dataset
+from hoopstats.sources.feeds import BOX_SCORE_FEED
 from support.rows import day, player_rows
 
 
@@ -75,12 +77,15 @@ def test_top_places_are_limited_before_the_shuffle(spark, folder):
 
 
 def test_the_finals_are_found_without_shuffling_the_log_by_season(spark, folder):
-    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", final_plan(finals.final_player_games(spark, folder)))
+    plan = final_plan(finals.final_player_games(spark, folder))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("query", [quality.check_complete, quality.landed_keys, planning.pending_inputs])
-def test_questions_about_paths_read_no_bodies(spark, folder, query):
-    assert "body" not in final_plan(query(spark, folder))
+def test_questions_about_paths_read_no_bodies(spark, folder):
+    dataset = Dataset(spark, folder)
+    gaps = check_complete(dataset.read(TEAM_GAMES), dataset.landings(BOX_SCORE_FEED))
+    for rows in (gaps, quality.landed_keys(spark, folder), planning.pending_inputs(spark, folder)):
+        assert "body" not in final_plan(rows)
 
 
 def test_filtering_conformed_records_does_not_parse_them_again(spark, folder):
@@ -88,7 +93,7 @@ def test_filtering_conformed_records_does_not_parse_them_again(spark, folder):
         plan = final_plan(planning.reconcile_anchored(spark, folder))
     # A scan lists the filter above it without evaluating it.
     evaluated = re.sub("FileScan.*", "", plan)
-    # Once to judge a body, once to split it into records, and once to read a record's fields.
+    # Once to check a body, once to split it into records, and once to read a record's fields.
     assert evaluated.count("from_json(") == 3
 
 

@@ -73,7 +73,8 @@ def test_player_impact_minimises_each_seasons_error(spark, folder, games):
         design = played.pivot_table("weight", "game_id", "player_id", "sum", fill_value=0)
         impact = ridge(design, games.set_index("game_id").margin)
         for player, own in played.groupby("player_id"):
-            expected[season, player] = pytest.approx((own.game_id.nunique(), own.minutes.sum(), impact[player]), abs=1e-3)
+            figures = (own.game_id.nunique(), own.minutes.sum(), impact[player])
+            expected[season, player] = pytest.approx(figures, abs=1e-3)
     assert {row[:2]: row[2:] for row in listed(analysis.player_impact_ratings(spark, folder))} == expected
 
 
@@ -92,7 +93,7 @@ def test_elo_is_the_same_for_seasons_too_large_for_a_task(spark):
         columns=["season_id", "game_date", "winner", "loser"],
     )
     rows = [
-        {"game_id": str(game.Index), "season_id": game.season_id, "game_date": game.game_date, "team_id": team, "pts": pts}
+        {**game._asdict(), "game_id": str(game.Index), "team_id": team, "pts": pts}
         for game in games.itertuples()
         for team, pts in ((game.winner, 90), (game.loser, 80))
     ]
@@ -104,7 +105,9 @@ def test_separation_equals_repeated_relaxation(spark, folder):
     database = duckdb_over(folder)
     database.sql("CREATE VIEW known AS FROM player_games WHERE player_id IS NOT NULL")
     sides = database.sql("SELECT list(player_id) FROM known WHERE team_id NOTNULL GROUP BY game_id, team_id").fetchall()
-    people = database.sql("SELECT player_id, bool_or(season_id = '22024' AND team_abbreviation = 'BOS') FROM known GROUP BY 1")
+    people = database.sql(
+        "SELECT player_id, bool_or(season_id = '22024' AND team_abbreviation = 'BOS') FROM known GROUP BY 1"
+    )
     best = {player: (0, player) if on_roster else (np.inf, 0) for player, on_roster in people.fetchall()}
     previous = None
     while best != previous:
@@ -128,7 +131,8 @@ def test_distinct_player_estimates_are_close_at_every_level(spark, folder):
 
 
 def test_a_sketch_stays_small_however_many_players_it_covers(spark):
-    summaries = sketches.player_sketches(spark.range(500_000).selectExpr("id AS player_id", "1 AS team_id", "'2' AS season_id"))
+    one_huge_team = spark.range(500_000).selectExpr("id AS player_id", "1 AS team_id", "'2' AS season_id")
+    summaries = sketches.player_sketches(one_huge_team)
     assert len(summaries.first().sketch) < 20_000
     assert sketches.distinct_players(summaries).first().players == pytest.approx(500_000, rel=0.03)
 

@@ -17,7 +17,7 @@ from hoopstats.schemas import PLAYERS, TABLES
 from hoopstats.sources.conform import conform
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, FEEDS, GAME_LOG_FEED, PLAYER_LOG
-from hoopstats.sources.landings import current_files, read_responses
+from hoopstats.sources.landings import current_files, read_responses, select_landings
 from hoopstats.sources.staging import read_jsonl, staged_scope, write_jsonl
 from support.compare import assert_same_rows
 from support.rows import assert_rows, box_file, data_files, day, deliver, frame, listed, log_file, log_record, moment
@@ -27,10 +27,8 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
     max_leaves=6,
 )
-DOCUMENTS = JSON_VALUES | st.fixed_dictionaries(
-    {"LeagueGameLog": JSON_VALUES | st.lists(st.dictionaries(st.text(max_size=3), JSON_VALUES, max_size=3), max_size=3)},
-    optional={"note": JSON_VALUES},
-)
+RECORDS = st.lists(st.dictionaries(st.text(max_size=3), JSON_VALUES, max_size=3), max_size=3)
+DOCUMENTS = JSON_VALUES | st.fixed_dictionaries({"LeagueGameLog": JSON_VALUES | RECORDS}, optional={"x": JSON_VALUES})
 BODIES = st.builds(
     lambda document, cut, tail: json.dumps(document)[:cut] + tail,
     DOCUMENTS,
@@ -61,7 +59,7 @@ def statuses(spark, bodies: list[str]) -> list[tuple]:
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(bodies=st.lists(BODIES, min_size=40, max_size=40))
-def test_a_body_is_judged_as_a_strict_json_parser_would(spark, bodies):
+def test_a_body_is_classified_as_a_strict_json_parser_would(spark, bodies):
     assert statuses(spark, bodies) == [status_by_python(body) for body in bodies]
 
 
@@ -142,7 +140,7 @@ def test_restaging_empties_folders_in_scope_and_leaves_the_others(spark, tmp_pat
         write_jsonl(read_responses(frame(spark, GAME_LOG_FEED, files), GAME_LOG_FEED), str(tmp_path), scope)
 
     stage([log_file([{"N": 1}]), log_file([{"N": 2}], entity="T"), log_file([{"N": 3}], "2023-24")], None)
-    stage([log_file([{"N": 4}])], staged_scope(["2024-25"], None))
+    stage([log_file([{"N": 4}])], staged_scope([2024], None))
     assert_rows(read_jsonl(spark, str(tmp_path)), "season record", ("2024-25", '{"N":4}'), ("2023-24", '{"N":3}'))
 
 
@@ -158,6 +156,16 @@ def test_a_tree_of_json_files_reads_like_a_table_of_landings(spark, tmp_path):
     assert_same_rows(found.toArrow(), frame(spark, BOX_SCORE_FEED, files).toArrow())
 
 
+def test_the_raw_files_of_other_seasons_are_not_opened(spark, tmp_path):
+    paths = [tmp_path / log_file([], season)["path"] for season in ("2023-24", "2024-25")]
+    for path in paths:
+        path.parent.mkdir(parents=True)
+        path.write_text("{}")
+    landings = Dataset(spark, str(tmp_path)).landings(GAME_LOG_FEED)
+    paths[0].unlink()
+    assert_rows(select_landings(landings, GAME_LOG_FEED, [2024]), "body", ("{}",))
+
+
 def test_an_export_with_other_columns_is_noticed(spark, samples, tmp_path):
     for table in TABLES:
         Dataset(spark, str(samples / "sf0.001")).require_declared_columns(table)

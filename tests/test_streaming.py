@@ -13,7 +13,6 @@ from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_GAMES, TEAM_GAMES
 from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, FEEDS, GAME_LOG_FEED
-from hoopstats.sources.warehouse import Warehouse
 from hoopstats.streaming import loads
 from support.compare import assert_same_rows, duckdb_over
 from support.messy import messy_rows

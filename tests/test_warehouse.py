@@ -122,7 +122,8 @@ def test_created_tables_match_their_declarations_and_keep_their_rows(spark, ware
 
 
 def test_a_day_is_stored_as_one_file_however_many_tasks_held_its_rows(spark, warehouse):
-    warehouse.replace_days(PLAYER_GAMES, player_rows(spark, [{"game_date": day(n % 2)} for n in range(40)]).repartition(8))
+    scattered = player_rows(spark, [{"game_date": day(n % 2)} for n in range(40)]).repartition(8)
+    warehouse.replace_days(PLAYER_GAMES, scattered)
     root = Path(warehouse.table_folder(PLAYER_GAMES))
     folders = sorted(str(file.parent.relative_to(root)) for file in data_files(str(root)))
     assert folders == ["era=A2000/game_date=2024-10-31", "era=A2000/game_date=2024-11-01"]
