@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +42,7 @@ def estimate_unrecorded_stats(player_games: DataFrame, stats: Sequence[str] = ("
 
     def fit(task: tuple[str, Sequence[str]]) -> LinearModel:
         stat, predictors = task[0], [name for name in task[1] if name != task[0]]
-        estimator = LinearRegression(labelCol=stat, weightCol=f"{stat}_games", regParam=1e-3, solver="normal")
-        return LinearModel.fit(estimator, seasons.dropna(subset=[stat, *predictors]), predictors)
+        return LinearModel.least_squares(seasons.dropna(subset=[stat, *predictors]), predictors, stat, f"{stat}_games")
 
     tasks = list(itertools.product(stats, PREDICTOR_SETS))
     models = dict(zip(tasks, in_parallel(player_games.sparkSession, fit, tasks)))

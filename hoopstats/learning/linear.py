@@ -1,4 +1,4 @@
-"""Linear models that MLlib fits and a plain column expression applies."""
+"""Linear models: fitted on the cluster, saved as a few numbers, and applied as a column expression."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.sources import storage
 from hoopstats.sources.warehouse import Warehouse
 
+# Keeps least squares solvable when a feature is constant or repeats another.
+_PENALTY = 1e-6
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -25,14 +28,32 @@ class LinearModel:
     metrics: dict[str, float | None] = field(default_factory=dict)
 
     @classmethod
-    def fit(
-        cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str]
-    ) -> LinearModel:
-        """Fit on all ``rows``. Without any, the model predicts 0."""
+    def least_squares(cls, rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> LinearModel:
+        """Fit by weighted least squares. Without rows the model predicts 0.
+
+        One aggregate sums the products of all pairs of columns, and only that small matrix is solved outside Spark.
+        """
+        columns = ["1", *features, label]
+        upper = np.triu_indices(len(columns))
+        sums = rows.selectExpr(*(f"sum(double({weight}) * {columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
+        if not sums[0]:
+            return cls({})
+        moments = np.zeros((len(columns), len(columns)))
+        moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+        means = moments[0, 1:]
+        covariance = moments[1:, 1:] - np.outer(means, means)
+        weights = np.linalg.solve(covariance[:-1, :-1] + _PENALTY * np.eye(len(features)), covariance[:-1, -1])
+        return cls(dict(zip(features, weights.tolist())), float(means[-1] - weights @ means[:-1]))
+
+    @classmethod
+    def log_odds(cls, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+        """Fit the log odds of a boolean column by logistic regression without an intercept; 0 without rows."""
         if rows.isEmpty():
             return cls({})
-        fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-        return cls(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+        labelled = rows.withColumn("label", F.col(label).cast("double"))
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+        fitted = LogisticRegression(fitIntercept=False, regParam=0.01, tol=1e-5).fit(vectors)
+        return cls(dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def prediction(self) -> Column:
         """The intercept plus the weighted features; null if a feature is."""

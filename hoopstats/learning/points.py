@@ -6,7 +6,6 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +62,7 @@ def forecast_player_points(player_games: DataFrame, cutoff: date, warehouse: War
     """
     features = checkpointed(line_features(player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")))
     training = features.where(F.col("game_date") < cutoff)
-    model = LinearModel.fit(LinearRegression(labelCol="pts", regParam=1e-3, solver="normal"), training, FEATURES)
+    model = LinearModel.least_squares(training, FEATURES, "pts")
 
     scored = score_lines(features.where(F.col("game_date") >= cutoff), model)
     training_mean = training.select(F.zeroifnull(F.avg("pts"))).first()[0]

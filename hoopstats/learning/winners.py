@@ -6,7 +6,6 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -86,8 +85,7 @@ def predict_game_winner(team_games: DataFrame, cutoff: date, warehouse: Warehous
     intercept, so which team has the lesser id makes no difference.
     """
     features = checkpointed(game_features(games_with_venue(team_games)))
-    training = features.where(F.col("game_date") < cutoff).withColumn("label", F.col("a_won").cast("double"))
-    model = LinearModel.fit(LogisticRegression(fitIntercept=False, regParam=0.01, tol=1e-5), training, FEATURES)
+    model = LinearModel.log_odds(features.where(F.col("game_date") < cutoff), FEATURES, "a_won")
 
     scored = score_games(features.where(F.col("game_date") >= cutoff), model)
     metrics = scored.selectExpr(

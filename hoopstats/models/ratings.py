@@ -77,7 +77,7 @@ def player_impact_ratings(
     games = game_sides(decided_games(team_games).where(in_regular_season())).selectExpr(
         *side, "season_id", "IF(team_id < opponent_id, 1, -1) AS sign", "pts - opponent_pts AS margin"
     )
-    appearances = checkpointed(lookup(minutes, games, side, "inner"))
+    appearances = checkpointed(lookup(minutes, games.hint("merge"), side, "inner"))
     terms = appearances.selectExpr(
         "season_id AS `group`",
         "game_id AS equation",
