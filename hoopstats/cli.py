@@ -8,36 +8,48 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstats.jobs import build, game_logs, maintenance, nightly, register, sync
 from hoopstats.learning import archetypes, points, winners
+from hoopstats.plans.model_graph import MODELS
 from hoopstats.quality import suite
 from hoopstats.queries.index import all_queries
 from hoopstats.runtime import build_session
 from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
-from hoopstats.sources import catalog
+from hoopstats.sources import catalog, storage
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, FEEDS, GAME_LOG_FEED, REGISTER_FEED, Feed
-from hoopstats.sources.quarantine import InvalidRecords
+from hoopstats.sources.quarantine import LoadRefused
 from hoopstats.sources.warehouse import LayeredWarehouse, Warehouse
 from hoopstats.streaming import live, loads
 
 
 @dataclass(frozen=True)
 class Run:
-    """A session and the parsed arguments of one command."""
+    """The parsed arguments of one command, and what they name."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(dict(setting.split("=", 1) for setting in self.args.conf))
+
     @property
     def warehouse(self) -> Warehouse:
         if self.args.history:
             return LayeredWarehouse(self.spark, self.args.warehouse, Dataset(self.spark, self.args.history))
         return Warehouse(self.spark, self.args.warehouse)
 
+    @property
+    def loaded_warehouse(self) -> Warehouse:
+        """The warehouse, for a command that would quietly work on nothing if its root were mistyped."""
+        if not (self.args.history or storage.exists(self.spark, self.warehouse.root)):
+            raise FileNotFoundError(f"there is no warehouse at {self.warehouse.root}")
+        return self.warehouse
+
     @property
     def source(self) -> Dataset:
         return Dataset(self.spark, self.args.source)
@@ -48,7 +60,10 @@ class Run:
 
 def _years(text: str) -> range:
     first, _, last = text.partition(":")
-    return range(int(first), int(last or first) + 1)
+    years = range(int(first), int(last or first) + 1)
+    if not years:
+        raise argparse.ArgumentTypeError("the first season must not come after the last")
+    return years
 
 
 def _show_actions(plan: DataFrame, *by: str) -> None:
@@ -112,14 +127,14 @@ def _nightly(run: Run) -> None:
 def _sync_box_scores(run: Run) -> None:
     """Load the new and changed days of both box-score tables."""
     args, landings = run.args, run.landings(BOX_SCORE_FEED)
-    report = sync.sync_box_scores(landings, run.warehouse, args.seasons, args.strict, args.allow_gaps)
+    report = sync.sync_box_scores(landings, run.loaded_warehouse, args.seasons, args.strict, args.allow_gaps)
     _show_actions(report.actions, "entity")
 
 
 def _sync_detail(run: Run) -> None:
     """Reload the days of the detail table that disagree with the player log."""
     args, landings = run.args, run.landings(DETAIL_FEED)
-    _show_actions(sync.sync_player_detail(landings, run.warehouse, args.seasons, args.strict, args.allow_empty))
+    _show_actions(sync.sync_player_detail(landings, run.loaded_warehouse, args.seasons, args.strict, args.allow_empty))
 
 
 def _screen(run: Run) -> None:
@@ -131,29 +146,31 @@ def _screen(run: Run) -> None:
 
 def _dedupe(run: Run) -> None:
     """Publish a copy of the player log with one row per player and game."""
-    maintenance.dedupe_player_games(run.warehouse.read(PLAYER_GAMES), run.warehouse, run.args.database)
+    maintenance.dedupe_player_games(run.loaded_warehouse.read(PLAYER_GAMES), run.warehouse, run.args.database)
 
 
 def _build_models(run: Run) -> None:
     """Build and publish the analytic models."""
-    report = build.build_models(run.warehouse, run.warehouse, run.args.models, run.args.database, run.args.store_views)
+    warehouse = run.loaded_warehouse
+    report = build.build_models(warehouse, warehouse, run.args.models, run.args.database, run.args.store_views)
     print(f"published: {', '.join(sorted(report.published))}")
     report.require_success()
 
 
 def _test(run: Run) -> None:
     """Run the uniqueness and not-null tests on the warehouse's tables."""
-    suite.require_passed(suite.table_verdicts(run.warehouse))
+    suite.require_passed(suite.table_verdicts(run.loaded_warehouse))
 
 
 def _check_complete(run: Run) -> None:
     """Check that every game of the team log has a landed box-score file."""
-    suite.require_passed(suite.box_score_gaps(run.warehouse.read(TEAM_GAMES), run.landings(BOX_SCORE_FEED)).verdicts)
+    gaps = suite.box_score_gaps(run.loaded_warehouse.read(TEAM_GAMES), run.landings(BOX_SCORE_FEED))
+    suite.require_passed(gaps.verdicts)
 
 
 def _train(run: Run) -> None:
     """Fit and save the win, points and archetype models, holding out the games from --day on."""
-    warehouse, cutoff = run.warehouse, run.args.day
+    warehouse, cutoff = run.loaded_warehouse, run.args.day
     player_games = warehouse.read(PLAYER_GAMES)
     results = {
         "game_predictions": winners.predict_game_winner(warehouse.read(TEAM_GAMES), cutoff, warehouse),
@@ -164,6 +181,17 @@ def _train(run: Run) -> None:
         catalog.publish_table(warehouse, name, rows, run.args.database)
 
 
+def _predict(run: Run) -> None:
+    """Score the games from --day on with the saved win and points models."""
+    warehouse, since = run.loaded_warehouse, run.args.day
+    results = {
+        "game_predictions": winners.predict_with_saved_model(warehouse.read(TEAM_GAMES), since, warehouse),
+        "points_forecasts": points.forecast_with_saved_model(warehouse.read(PLAYER_GAMES), since, warehouse),
+    }
+    for name, rows in results.items():
+        catalog.publish_table(warehouse, name, rows, run.args.database)
+
+
 _STREAMS: dict[str, Callable[[Dataset, Warehouse, str | None], object]] = {
     "game-days": lambda source, *rest: loads.stream_game_days(source.stream_landings(GAME_LOG_FEED), *rest),
     "box-scores": lambda source, warehouse, every: loads.stream_box_scores(
@@ -204,13 +232,13 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--history": {"help": "folder of exported tables that the warehouse starts from; pass it on every run"},
     "--database": {"help": "catalog database in which to register tables"},
-    "--strict": {"action": "store_true", "help": "fail, loading nothing, if any record is invalid"},
+    "--strict": {"action": "store_true", "help": "load nothing rather than leave out a record or a file"},
     "--seasons": {"type": _years, "metavar": "FIRST[:LAST]", "help": "start years of the seasons (default: all)"},
     "--day": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
     "--first-day": {"type": date.fromisoformat, "default": game_logs.FIRST_SCHEDULED_DAY, "metavar": "YYYY-MM-DD"},
     "--allow-gaps": {"action": "store_true", "help": "go on although some games have no file"},
     "--allow-empty": {"action": "store_true", "help": "empty a day to reload for which nothing is staged"},
-    "--models": {"nargs": "+", "help": "build only these and the models that they read"},
+    "--models": {"nargs": "+", "choices": list(MODELS), "metavar": "MODEL", "help": "only these and their inputs"},
     "--store-views": {"action": "store_true", "help": "store the views as tables, so that they outlast the session"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running and look for new files this often, e.g. "1 minute"'},
     "--output": {"help": "new folder for the whole result as Parquet (default: show the first rows)"},
@@ -223,8 +251,8 @@ _TARGET = ("--warehouse", "--history")
 _LOAD = ("--source", *_TARGET, "--strict")
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
-    "create-tables": (_create_tables, (*_TARGET, "--database")),
-    "import-tables": (_import_tables, ("--source", *_TARGET)),
+    "create-tables": (_create_tables, ("--warehouse", "--database")),
+    "import-tables": (_import_tables, ("--source", "--warehouse")),
     "refresh-players": (_refresh_players, _LOAD),
     "player-history": (_player_history, ("--source", *_TARGET, "--database")),
     "backfill": (_backfill, (*_LOAD, "--seasons")),
@@ -241,6 +269,7 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
     "test": (_test, _TARGET),
     "check-complete": (_check_complete, ("--source", *_TARGET)),
     "train": (_train, (*_TARGET, "--day", "--database")),
+    "predict": (_predict, (*_TARGET, "--day", "--database")),
     "stream": (_stream, ("stream", "--source", *_TARGET, "--every")),
     "queries": (_queries, ()),
     "query": (_query, ("query", "--source", "--output")),
@@ -252,7 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, history=None)
         for argument in (*arguments, "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -264,8 +293,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("hoopstats").setLevel(logging.INFO)
     try:
-        args.action(Run(build_session(dict(setting.split("=", 1) for setting in args.conf)), args))
-    except (InvalidRecords, suite.CheckFailed, build.BuildFailed) as refusal:
+        args.action(Run(args))
+    except (LoadRefused, suite.CheckFailed, build.BuildFailed, FileNotFoundError) as refusal:
         print(f"hoopstats: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,7 @@
 """Loading the player and team game logs from their landed season snapshots.
 
 ``years`` limits a job to the seasons that start in those years. ``strict`` makes it refuse to load anything if any
-record is invalid; otherwise such records are quarantined and the rest is loaded.
+record is invalid or any file has no readable version; otherwise those are quarantined and the rest is loaded.
 """
 
 from __future__ import annotations

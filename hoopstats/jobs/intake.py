@@ -15,7 +15,8 @@ from hoopstats.sources import storage
 from hoopstats.sources.conform import checked_records, valid
 from hoopstats.sources.deliveries import Delivery
 from hoopstats.sources.feeds import Feed, Target
-from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refuse_invalid
+from hoopstats.sources.landings import lost_files
+from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refuse_invalid, refuse_lost
 from hoopstats.sources.staging import ALL, STAGED_KEYS, read_jsonl, staged_scope, write_jsonl
 from hoopstats.sources.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def intake(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> It
     """Stage and check a delivery, and yield the valid, typed rows of each of its feed's targets.
 
     Invalid records and unreadable files go to the quarantine, replacing earlier entries for the same seasons. With
-    ``strict``, ``InvalidRecords`` is then raised if any record is invalid.
+    ``strict``, ``LoadRefused`` is then raised if any record is invalid or any file has no readable landing.
     """
     feed, staged = delivery.feed, stage(warehouse, delivery)
     with ExitStack() as stack:
@@ -58,6 +59,7 @@ def intake(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> It
         storage.overwrite_partitions(refused, quarantine, STAGED_KEYS, _scope(delivery))
         if strict:
             refuse_invalid(invalid)
+            refuse_lost(lost_files(delivery.landings, feed))
         yield {target: valid(rows) for target, rows in checked.items()}
 
 

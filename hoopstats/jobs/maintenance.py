@@ -64,7 +64,7 @@ def dedupe_player_games(player_games: DataFrame, warehouse: Warehouse, database:
 def quarantine_records(landings: Landings, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Check the current files of several feeds without loading them; store and return the invalid records.
 
-    With ``strict``, ``InvalidRecords`` is raised once they are stored, so this can guard the loads that follow.
+    With ``strict``, ``LoadRefused`` is raised once they are stored, so this can guard the loads that follow.
     """
     stored = stored_at(find_invalid_records(landings), warehouse.folder("quarantine", "screening"))
     if strict:

@@ -35,7 +35,8 @@ class LinearModel:
         """
         columns = ["1", *features, label]
         upper = np.triu_indices(len(columns))
-        sums = rows.selectExpr(*(f"sum(double({weight}) * {columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
+        products = (f"sum(double({weight}) * {columns[i]} * {columns[j]})" for i, j in zip(*upper))
+        sums = rows.selectExpr(*products).first()
         if not sums[0]:
             return cls({})
         moments = np.zeros((len(columns), len(columns)))

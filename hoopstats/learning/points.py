@@ -54,13 +54,23 @@ def score_lines(features: DataFrame, model: LinearModel) -> DataFrame:
     return features.select("game_id", "player_id", "game_date", "pts", forecast.alias("predicted_pts"))
 
 
+def _scoring_lines(player_games: DataFrame) -> DataFrame:
+    return player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")
+
+
+def forecast_with_saved_model(player_games: DataFrame, since: date, warehouse: Warehouse) -> DataFrame:
+    """Forecast the lines from ``since`` on with the model that :func:`forecast_player_points` saved."""
+    features = line_features(_scoring_lines(player_games)).where(F.col("game_date") >= since)
+    return score_lines(features, LinearModel.load(warehouse, MODEL_NAME))
+
+
 def forecast_player_points(player_games: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Fit a linear regression to the scoring lines before ``cutoff``, and forecast all later ones.
 
     The model is saved as ``MODEL_NAME``, with its root mean squared error on those later lines, next to the
     error of always forecasting the training mean.
     """
-    features = checkpointed(line_features(player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")))
+    features = checkpointed(line_features(_scoring_lines(player_games)))
     training = features.where(F.col("game_date") < cutoff)
     model = LinearModel.least_squares(training, FEATURES, "pts")
 

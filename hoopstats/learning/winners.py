@@ -78,6 +78,12 @@ def score_games(features: DataFrame, model: LinearModel) -> DataFrame:
     return features.withColumn("p_a_wins", bounded).drop(*FEATURES)
 
 
+def predict_with_saved_model(team_games: DataFrame, since: date, warehouse: Warehouse) -> DataFrame:
+    """Score the games from ``since`` on with the model that :func:`predict_game_winner` saved."""
+    features = game_features(games_with_venue(team_games)).where(F.col("game_date") >= since)
+    return score_games(features, LinearModel.load(warehouse, MODEL_NAME))
+
+
 def predict_game_winner(team_games: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Fit a logistic regression to the games before ``cutoff``, and score all later ones.
 

@@ -107,8 +107,7 @@ def rolling_form(player_games: DataFrame, games: int = 10, days: int = 7) -> Dat
     """Per game played: mean points over the last ``games`` games, minutes in the ``days`` days before, and rest."""
 
     def measures(player: WindowSpec) -> dict[str, Column]:
-        by_game = player.orderBy(*GAME_ORDER)
-        by_day = player.orderBy(F.unix_date("game_date"))
+        by_game, by_day = player.orderBy("day", "game_id"), player.orderBy("day")
 
         # Two growing frames hold no rows in memory, whereas a sliding frame would hold all those of its days.
         def minutes_until(offset: int) -> Column:
@@ -120,6 +119,6 @@ def rolling_form(player_games: DataFrame, games: int = 10, days: int = 7) -> Dat
             "rest_days": F.datediff("game_date", F.lag("game_date").over(by_game)).cast("bigint"),
         }
 
-    lines = played_lines(player_games, "game_date", "pts")
+    lines = played_lines(player_games, "game_date", "pts").withColumn("day", F.unix_date("game_date"))
     form = with_lookback(lines, ["player_id"], GAME_ORDER, measures, max_rows=max(games - 1, 1), max_days=days)
-    return form.drop("min")
+    return form.drop("min", "day")

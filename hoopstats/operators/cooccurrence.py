@@ -30,15 +30,16 @@ def meetings(entries: DataFrame, min_shared: int, small_group: int = SMALL_GROUP
     eligible = lookup(entries, regulars, ["member"], "left_semi")
     crowds = checkpointed(eligible.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small_group))
     if crowds.isEmpty():
-        return _pair_up(eligible)
+        return _within_small_groups(eligible)
 
-    in_small = _pair_up(lookup(eligible, crowds, ["group"], "left_anti"))
+    in_small = _within_small_groups(lookup(eligible, crowds, ["group"], "left_anti"))
     crowded = checkpointed(lookup(eligible, crowds, ["group"], "inner"))
     # Prefix filter (Chaudhuri, Ganti and Kaushik, 2006): of ``min_shared`` shared crowds, the smallest is not among
     # the ``min_shared - 1`` largest crowds of either member. Those can be left out when looking for new pairs.
     largest = top_places(crowded, ["member"], [F.desc("size"), "group"], min_shared - 1)
-    in_smaller_crowds = _pair_up(crowded.join(largest, ["member", "group"], "left_anti"))
-    candidates = in_small.unionByName(in_smaller_crowds).select("member_a", "member_b").distinct()
+    prefixes = crowded.join(largest, ["member", "group"], "left_anti")
+    in_prefixes = _side(prefixes, "a").join(_side(prefixes, "b"), "group").where("member_a < member_b")
+    candidates = in_small.unionByName(in_prefixes.drop("group")).select("member_a", "member_b").distinct()
     in_crowds = candidates.join(_side(crowded, "a"), "member_a").join(_side(crowded, "b"), ["member_b", "group"])
     return in_small.unionByName(in_crowds.drop("group"))
 
@@ -47,6 +48,14 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
     return entries.select("group", F.col("member").alias(f"member_{side}"), F.col("detail").alias(f"detail_{side}"))
 
 
-def _pair_up(entries: DataFrame) -> DataFrame:
-    both = _side(entries, "a").join(_side(entries, "b").hint("merge"), "group")
-    return both.where("member_a < member_b").drop("group")
+def _within_small_groups(entries: DataFrame) -> DataFrame:
+    groups = entries.groupBy("group").agg(F.expr("sort_array(collect_list(struct(member, detail))) AS present"))
+    # Groups with the same least member tend to share others. Bringing them together lets the caller's aggregate
+    # combine most meetings of a pair before they are shuffled.
+    return (
+        groups.selectExpr("present", "present[0].member AS least")
+        .hint("rebalance", "least")
+        .selectExpr("present", "posexplode(present) AS (place, a)")
+        .selectExpr("a", "explode(slice(present, place + 2, size(present))) AS b")
+        .selectExpr("a.member AS member_a", "a.detail AS detail_a", "b.member AS member_b", "b.detail AS detail_b")
+    )

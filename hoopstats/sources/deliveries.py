@@ -24,12 +24,14 @@ class Delivery:
     """Everything that a feed has for the seasons that start in ``years``, or for all seasons if that is None.
 
     Attributes:
+        landings: The landings of those seasons.
         records: The records of the current files, valid or not.
         unreadable: Quarantine rows, with the ``season`` and ``entity`` of each landing if it has one.
     """
 
     feed: Feed
     years: Collection[int] | None
+    landings: DataFrame
     records: DataFrame
     unreadable: DataFrame
 
@@ -39,7 +41,7 @@ def snapshot_delivery(landings: DataFrame, feed: Feed, years: Collection[int] |
     landings = select_landings(landings, feed, years)
     entity = F.coalesce(*(F.when(path_key(ENTITY_KEY) == target.path_code, target.entity) for target in feed.targets))
     unreadable = unreadable_files(landings, feed).withColumns({"season": path_key("season"), "entity": entity})
-    return Delivery(feed, years, read_responses(landings, feed), unreadable)
+    return Delivery(feed, years, landings, read_responses(landings, feed), unreadable)
 
 
 def box_score_delivery(landings: DataFrame, team_games: DataFrame, years: Collection[int] | None = None) -> Delivery:
@@ -49,9 +51,10 @@ def box_score_delivery(landings: DataFrame, team_games: DataFrame, years: Collec
     if years is not None:
         landings = lookup(landings, games.where(in_seasons(years)), ["file_id"], "left_semi")
     records = dated_records(current_files(landings, feed).join(games, "file_id"), feed)
-    unreadable = lookup(unreadable_files(landings, feed).withColumn("file_id", file_id(feed)), games, ["file_id"])
+    dated = lookup(unreadable_files(landings, feed).withColumn("file_id", file_id(feed)), games, ["file_id"])
     folders = {"season": season_label(season_start("game_date")), "entity": F.lit(None).cast("string")}
-    return Delivery(feed, years, records, unreadable.withColumns(folders).drop(*games.columns))
+    unreadable = dated.withColumns(folders).drop(*games.columns)
+    return Delivery(feed, years, landings, records, unreadable)
 
 
 def game_calendar(team_games: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def current_files(landings: DataFrame, feed: Feed) -> DataFrame:
     return greatest_per_key(versions, ["file_id"], VERSION)
 
 
+def lost_files(landings: DataFrame, feed: Feed) -> DataFrame:
+    """A ``path`` of each file that has landed, but never readably."""
+    versions = landings.groupBy(file_id(feed).alias("file_id"))
+    files = versions.agg(F.max("path").alias("path"), F.max(record_count(feed)).alias("records"))
+    return files.where("records IS NULL").select("path")
+
+
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of readable files.
 

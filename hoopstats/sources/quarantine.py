@@ -14,8 +14,8 @@ QUARANTINE_DDL = (
 )
 
 
-class InvalidRecords(Exception):
-    """A strict load met records that do not fit their table."""
+class LoadRefused(Exception):
+    """A strict load met a record or a file that it would have had to leave out."""
 
 
 def invalid_records(checked: DataFrame, feed: Feed, target: Target, *also: str) -> DataFrame:
@@ -51,7 +51,13 @@ def unreadable_files(landings: DataFrame, feed: Feed) -> DataFrame:
 
 
 def refuse_invalid(quarantined: DataFrame) -> None:
-    """Raise :class:`InvalidRecords` if the quarantine rows include a record."""
+    """Raise :class:`LoadRefused` if the quarantine rows include a record."""
     example = quarantined.where(F.col("position").isNotNull()).select("path", "position", "errors").first()
     if example:
-        raise InvalidRecords(f"record {example.position} of {example.path} is invalid: {', '.join(example.errors)}")
+        raise LoadRefused(f"record {example.position} of {example.path} is invalid: {', '.join(example.errors)}")
+
+
+def refuse_lost(files: DataFrame) -> None:
+    """Raise :class:`LoadRefused` if there is any file without a readable landing."""
+    if example := files.first():
+        raise LoadRefused(f"{example.path} has no readable version")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoopstats.functions.labels import text_array
 from hoopstats.functions.seasons import on_days
-from hoopstats.operators.joins import lookup
+from hoopstats.operators.joins import lookup, off_dates_of
 from hoopstats.schemas import Table
 from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
@@ -147,7 +147,7 @@ class LayeredWarehouse(Warehouse):
         own = super().read_with_era(table)
         if self._is_replaced(table):
             return own
-        inherited = self._history.read(table).join(self._replaced_days(table).read(), "game_date", "left_anti")
+        inherited = off_dates_of(self._history.read(table), self._replaced_days(table).read())
         return own.unionByName(with_era(inherited, table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:

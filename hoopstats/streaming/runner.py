@@ -46,7 +46,8 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, every:
 
 def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, False).aggregate([]).to_batches()
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

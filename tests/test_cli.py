@@ -7,6 +7,7 @@ import pytest
 from hoopstats.cli import main
 from hoopstats.schemas import PLAYER_GAMES
 from hoopstats.sources.feeds import BOX_SCORE_FEED, GAME_LOG_FEED
+from support.compare import assert_same_rows
 from support.rows import assert_rows, box_file, day, deliver, log_file, log_record
 
 
@@ -31,6 +32,8 @@ def test_a_nightly_run_can_start_from_an_export(spark, tmp_path, folders, wareho
 
 
 def test_refusals_end_with_status_one_and_say_why(folders, warehouse, capsys):
+    assert main(["test", "--warehouse", warehouse.root]) == 1
+    assert "there is no warehouse" in capsys.readouterr().err
     assert main(["load-day", *folders, "--day", str(day(2)), "--strict"]) == 1
     assert "missing:GAME_ID" in capsys.readouterr().err
     assert main(["test", "--warehouse", warehouse.root]) == 0
@@ -42,6 +45,26 @@ def test_refusals_end_with_status_one_and_say_why(folders, warehouse, capsys):
     assert "not_null team_games(team_id)" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("mistake", [["backfill", "--seasons", "2024:2020"], ["load-day", "--day", "2024-02-30"]])
+def test_senseless_arguments_are_rejected(folders, mistake):
+    with pytest.raises(SystemExit, match="2"):
+        main([*mistake, *folders])
+
+
+def test_saved_models_repeat_the_predictions_of_their_training_run(spark, samples, warehouse):
+    def published() -> list:
+        names = ("game_predictions", "points_forecasts")
+        return [spark.read.parquet(warehouse.folder("models", name)).toArrow() for name in names]
+
+    arguments = ["--warehouse", warehouse.root, "--history", str(samples / "sf0.001"), "--day", "2023-10-01"]
+    assert main(["train", *arguments]) == 0
+    after_training = published()
+    assert main(["predict", *arguments]) == 0
+    for found, expected in zip(published(), after_training):
+        assert found.num_rows
+        assert_same_rows(found, expected)
+
+
 def test_a_query_can_be_listed_and_saved(spark, tmp_path, folders, capsys):
     assert main(["queries"]) == 0
     assert "total_pts" in capsys.readouterr().out

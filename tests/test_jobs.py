@@ -20,7 +20,7 @@ from hoopstats.queries.index import expected_sql
 from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED, REGISTER_FEED
-from hoopstats.sources.quarantine import InvalidRecords
+from hoopstats.sources.quarantine import LoadRefused
 from hoopstats.sources.warehouse import Warehouse
 from support.compare import duckdb_over
 from support.rows import (
@@ -85,15 +85,23 @@ def test_strict_loads_refuse_invalid_records_and_write_no_table(spark, warehouse
     warehouse.replace(PLAYERS, frame(spark, PLAYERS, [{"person_id": 1}]))
     body = {"CommonAllPlayers": [{"PERSON_ID": 2}, {}]}
     snapshot = frame(spark, REGISTER_FEED, [landing("players/init-0.json", body)])
-    with pytest.raises(InvalidRecords, match="record 1 of players/init-0.json is invalid: missing:PERSON_ID"):
+    with pytest.raises(LoadRefused, match="record 1 of players/init-0.json is invalid: missing:PERSON_ID"):
         register.refresh_players(snapshot, warehouse, strict=True)
-    with pytest.raises(InvalidRecords):
+    with pytest.raises(LoadRefused):
         maintenance.quarantine_records({REGISTER_FEED: snapshot}, warehouse, strict=True)
     assert_rows(warehouse.read(PLAYERS), "person_id", (1,))
     register.refresh_players(snapshot, warehouse)
     assert_rows(warehouse.read(PLAYERS), "person_id", (2,))
 
 
+def test_a_strict_load_does_not_take_an_error_response_for_a_day_without_games(spark, warehouse):
+    good, error = log_file([log_record(day(1), 1)]), log_file('{"error": 1}', hour=1)
+    game_logs.load_game_day(logs(spark, good, error), warehouse, day(1), strict=True)
+    with pytest.raises(LoadRefused, match="data-0.json has no readable version"):
+        game_logs.load_game_day(logs(spark, error), warehouse, day(1), strict=True)
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,))
+
+
 def test_a_snapshot_that_lost_its_records_empties_the_day(spark, warehouse):
     files = [log_file([log_record(day(1), 1), log_record(day(2), 2)])]
     game_logs.backfill_game_logs(logs(spark, *files), warehouse)
