@@ -19,7 +19,7 @@ SEASON_TYPES = {"regular": REGULAR_SEASON, "playoffs": PLAYOFFS}
 
 # Facts are stored in two shards: before the pivot year, and from it on.
 ERA_PIVOT = 2000
-ERAS = ("B2000", "A2000")
+ERAS = (f"B{ERA_PIVOT}", f"A{ERA_PIVOT}")
 
 
 def season_start(day: Column | str, start_month: int = START_MONTH) -> Column:
@@ -54,15 +54,14 @@ def season_type_name(word: Column) -> Column:
     return F.try_element_at(names, word)
 
 
-def era_of_year(year: Column) -> Column:
+def era_of_year(year: Column, pivot: int = ERA_PIVOT) -> Column:
     """The shard that a season's start year, or a calendar year, belongs to."""
-    before, after = ERAS
-    return F.when(year < ERA_PIVOT, before).otherwise(after)
+    return F.when(year < pivot, f"B{pivot}").otherwise(f"A{pivot}")
 
 
-def era_of_day(day: Column | str, by: Literal["season", "year"]) -> Column:
+def era_of_day(day: Column | str, by: Literal["season", "year"], pivot: int = ERA_PIVOT) -> Column:
     """The shard that a date belongs to. The two rules differ from January to September of the pivot year."""
-    return era_of_year(season_start(day) if by == "season" else F.year(day))
+    return era_of_year(season_start(day) if by == "season" else F.year(day), pivot)
 
 
 def in_seasons(years: Iterable[int] | None) -> Column:

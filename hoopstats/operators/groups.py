@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hoopstats.runtime import checkpointed
 
-# Narrow rows that one task can hold in about a hundred megabytes.
-TASK_ROWS = 1_000_000
+# Narrow rows that one task can hold and work on in about half a gigabyte.
+TASK_ROWS = 4_000_000
 
 Solver = Callable[[DataFrame], DataFrame]
 

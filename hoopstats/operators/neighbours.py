@@ -54,6 +54,7 @@ class Grid:
         return index, node
 
     def cell_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell that holds each point."""
         return self.within(points, np.zeros(len(points)))[1]
 
 

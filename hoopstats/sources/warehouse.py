@@ -35,10 +35,12 @@ class DayLog:
         self._folder = folder
 
     def add(self, days: Collection[date]) -> None:
+        """Record ``days``: all of them or, if the write is stopped, none."""
         listed = F.explode(text_array(day.isoformat() for day in days).cast("array<date>"))
         self._spark.range(1, numPartitions=1).select(listed.alias("game_date")).write.parquet(self._folder, "append")
 
     def read(self) -> DataFrame:
+        """The recorded days as ``game_date``, each as often as it was added."""
         return storage.read_folder(self._spark, self._folder, "game_date date")
 
 
@@ -53,12 +55,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        if not self.root or set(self.root) & set("*?[]{}\\"):
+            raise ValueError(f"a warehouse root must name one folder of its own, not {root!r}")
 
     def folder(self, *parts: str) -> str:
         """A location below the root."""
         return "/".join([self.root, *parts])
 
     def table_folder(self, table: Table) -> str:
+        """Where a table's files are."""
         return self.folder("tables", table.name)
 
     def read(self, table: Table) -> DataFrame:

@@ -84,6 +84,7 @@ class LiveTable:
         self._bucket = bucket
 
     def read(self) -> DataFrame:
+        """The table as it is now, without ``bucket``."""
         return storage.read_folder(self._spark, self._folder, self._ddl)
 
     def update(self, rows: DataFrame) -> None:

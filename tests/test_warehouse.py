@@ -13,7 +13,7 @@ from hoopstats.jobs.maintenance import import_tables
 from hoopstats.schemas import PLAYER_GAMES, PLAYERS, TABLES
 from hoopstats.sources import catalog, storage
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.warehouse import LayeredWarehouse
+from hoopstats.sources.warehouse import LayeredWarehouse, Warehouse
 from support.compare import assert_same_rows
 from support.rows import assert_rows, data_files, day, deliver, frame, listed, player_rows
 from support.stops import Stop
@@ -42,6 +42,12 @@ def points(warehouse) -> list[int]:
     return sorted(pts for (pts,) in listed(warehouse.read(PLAYER_GAMES), "pts"))
 
 
+@pytest.mark.parametrize("root", ["", "/", "/data/*", "/data/{a,b}"])
+def test_a_root_that_could_reach_other_folders_is_refused(spark, root):
+    with pytest.raises(ValueError, match="one folder of its own"):
+        Warehouse(spark, root)
+
+
 def test_every_table_comes_back_as_it_was_imported(spark, samples, warehouse):
     export = Dataset(spark, str(samples / "sf0.001"))
     import_tables(export, warehouse)
