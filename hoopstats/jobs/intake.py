@@ -54,7 +54,7 @@ def intake(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> It
     with ExitStack() as stack:
         checked = {target: stack.enter_context(cached(checked_records(staged, target))) for target in feed.targets}
         invalid = union_all(invalid_records(rows, feed, target, *STAGED_KEYS) for target, rows in checked.items())
-        refused = invalid.unionByName(delivery.unreadable.fillna(ALL, STAGED_KEYS))
+        refused = storage.gathered_by(invalid.unionByName(delivery.unreadable.fillna(ALL, STAGED_KEYS)), *STAGED_KEYS)
         quarantine = warehouse.folder("quarantine", feed.folder)
         storage.overwrite_partitions(refused, quarantine, STAGED_KEYS, _scope(delivery))
         if strict:

@@ -69,15 +69,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in shared scratch space, and return that table.
 
     The result survives the loss of any executor and has no lineage. Being Parquet, it also lets later steps read
-    only some columns, and lets Spark choose join strategies from its real size.
+    only some columns, and lets Spark choose join strategies from its real size. It belongs to the session of
+    ``rows``, unless another ``reader`` is given.
     """
     folder = scratch_folder(rows.sparkSession, "checkpoint")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -62,15 +62,21 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>))").limit(0)
 
 
-def read_folder(spark: SparkSession, folder: str, ddl: str, file_format: str = "parquet", **options: str) -> DataFrame:
-    """Read a folder with declared columns, partition columns included. A missing folder holds no rows."""
-    empty = no_rows(spark, ddl)
-    if not exists(spark, folder):
+def read_folder(
+    spark: SparkSession, folder: str, ddl: str, file_format: str = "parquet", scope: str | None = None, **options: str
+) -> DataFrame:
+    """Read a folder with declared columns, partition columns included. A missing folder holds no rows.
+
+    With the glob ``scope``, only the partitions that match it are listed.
+    """
+    empty, location = no_rows(spark, ddl), f"{folder}/{scope}" if scope else folder
+    file_system, path = _resolve(spark, location)
+    if not file_system.globStatus(path):
         return empty
     # Left alone, Spark starts one listing task per partition folder.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.load(folder, file_format, ddl, **options).selectExpr(*empty.columns)
+        return spark.read.load(location, file_format, ddl, basePath=folder, **options).selectExpr(*empty.columns)
 
 
 def stored_at(rows: DataFrame, folder: str) -> DataFrame:
@@ -79,11 +85,18 @@ def stored_at(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_partitions(rows: DataFrame, folder: str, keys: Sequence[str], mode: str, **options: str) -> None:
-    """Write Parquet under ``key=value`` folders, with few files per folder and several tasks for a large one."""
+def write_partitions(
+    rows: DataFrame, folder: str, keys: Sequence[str], mode: str, file_format: str = "parquet", **options: str
+) -> None:
+    """Write under ``key=value`` folders. Every task writes a file into each folder that it has rows for."""
     # A file costs about the same however small it is, so even a small write is worth spreading over all cores.
     with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        rows.hint("rebalance", *keys).write.options(**options).parquet(folder, mode, list(keys))
+        rows.write.save(folder, file_format, mode, list(keys), **options)
+
+
+def gathered_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Lay rows out for writing: one task, and so one file, per key, except that a large key gets several."""
+    return rows.hint("rebalance", *keys)
 
 
 def overwrite_partitions(
@@ -97,10 +110,7 @@ def overwrite_partitions(
     spark = rows.sparkSession
     old_files = matching(spark, f"{folder}/{scope}/[^_.]*") if scope else []
     witnesses = {file.rpartition("/")[0]: file for file in old_files}
-    if file_format == "parquet":
-        write_partitions(rows, folder, keys, "overwrite", partitionOverwriteMode="dynamic")
-    else:
-        rows.write.save(folder, file_format, "overwrite", list(keys), partitionOverwriteMode="dynamic")
+    write_partitions(rows, folder, keys, "overwrite", file_format, partitionOverwriteMode="dynamic")
     for partition, old_file in witnesses.items():
         if exists(spark, old_file):
             no_rows(spark, rows.drop(*keys).schema.toNullable().toDDL()).write.save(partition, file_format, "overwrite")

@@ -121,13 +121,14 @@ class Warehouse:
         self.recover(table)
         folder = self.table_folder(table)
         if table.is_fact:
-            storage.write_partitions(with_era(rows, table), folder, _PARTITIONS, mode, partitionOverwriteMode="static")
+            by_day = storage.gathered_by(with_era(rows, table), *_PARTITIONS)
+            storage.write_partitions(by_day, folder, _PARTITIONS, mode, partitionOverwriteMode="static")
         else:
             rows.selectExpr(*table.columns).write.parquet(folder, mode)
 
     def _swap_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         if days:
-            chosen = with_era(rows, table).where(on_days(days))
+            chosen = storage.gathered_by(with_era(rows, table).where(on_days(days)), *_PARTITIONS)
             scope = f"era=*/game_date={storage.any_of(days)}"
             storage.overwrite_partitions(chosen, self.table_folder(table), _PARTITIONS, scope)
         log.info("%s: %d days replaced", table.name, len(days))

@@ -14,12 +14,14 @@ from hoopstats.functions.stat_lines import in_regular_season, played, triple_dou
 from hoopstats.models.streaks import RESULT_ORDER, TEAM_SEASON, current_streaks, regular_season_results
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.quality.landed import Landings
+from hoopstats.runtime import checkpointed
 from hoopstats.sources import storage
 from hoopstats.sources.landings import record_count
 from hoopstats.sources.warehouse import Warehouse
-from hoopstats.streaming.runner import LiveTable, append_to_table, distinct_rows, run_stream
+from hoopstats.streaming.runner import append_to_table, distinct_rows, run_stream
+from hoopstats.streaming.tables import BatchHistory, LiveTable
 
-BUCKETS = 256
+BUCKETS = 64
 # Ids are issued in order, so the players who are active together share few runs of this many ids.
 _ID_RUN = 4096
 _HOUR = 3600
@@ -94,17 +96,16 @@ def stream_current_streaks(team_games: DataFrame, warehouse: Warehouse, every: s
     per team. Each batch recomputes the teams and seasons that it mentions, reading only those seasons.
     """
     name = "current_streaks"
-    folder = warehouse.folder("streams", name, "results")
     bucket = F.pmod(F.xxhash64("season_id"), BUCKETS)
+    results = BatchHistory(warehouse, name, "results", _RESULTS_DDL, bucket)
     standings = LiveTable(warehouse, name, _STREAKS_DDL, TEAM_SEASON, bucket)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.sortWithinPartitions(*TEAM_SEASON).write.parquet(f"{folder}/batch={batch_id}", "overwrite")
-        results = storage.read_folder(warehouse.spark, folder, f"{_RESULTS_DDL}, batch bigint")
-        touched = results.where(F.col("batch") == batch_id).select(*TEAM_SEASON).distinct()
-        first, last = touched.agg(F.min("season_id"), F.max("season_id")).first()
-        nearby = results.where(F.col("season_id").between(first, last))
-        standings.update(current_streaks(lookup(nearby, touched, TEAM_SEASON, "left_semi")))
+    def apply(rows: DataFrame, batch: int) -> None:
+        # A stateful stream's own session does not split hot keys, so the batch is handed to the warehouse's.
+        results.write(storage.gathered_by(checkpointed(rows, warehouse.spark), "season_id"), batch)
+        touched = results.read(batches=[batch]).select("bucket", *TEAM_SEASON).distinct()
+        seasons = results.read(buckets=touched.agg(F.collect_set("bucket")).first()[0])
+        standings.update(current_streaks(lookup(seasons, touched, TEAM_SEASON, "left_semi")))
 
     arrivals = regular_season_results(team_games).where("season_id IS NOT NULL").select(*TEAM_SEASON, *RESULT_ORDER)
     run_stream(distinct_rows(arrivals).writeStream.foreachBatch(apply), warehouse, name, every)

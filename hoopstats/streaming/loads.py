@@ -7,11 +7,13 @@ stream rebuilds whole days from the files that it has seen, so it should be the
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import era_of_day
+from hoopstats.functions.seasons import era_of_day, season_of, season_start
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import cached, in_parallel
 from hoopstats.schemas import TEAM_GAMES
@@ -25,22 +27,28 @@ from hoopstats.sources.landings import VERSION, current_files, file_records
 from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refused_files, unreadable_files
 from hoopstats.sources.warehouse import Warehouse, distinct_days
 from hoopstats.streaming.runner import run_stream
+from hoopstats.streaming.tables import BatchHistory
 
-_FILE_DDL = "file_id string, landed_at timestamp, path string, batch bigint"
-_CHECK_DDL = "position bigint, errors array<string>, record string"
+_FILE_DDL = "file_id string, landed_at timestamp, path string"
+_DAY_DDL = "file_id string, game_date date"
+_RECORD_DDL = f"{_FILE_DDL}, position bigint, errors array<string>, record string, era string"
+
+
+def _quarantine(warehouse: Warehouse, feed: Feed) -> BatchHistory:
+    return BatchHistory(warehouse, feed.folder, "quarantine", QUARANTINE_DDL)
 
 
 class _StreamLoad(ABC):
     """Applies batches of one feed's landings to its tables.
 
-    The files that a batch accepts, and their records, are stored under the batch's number and never changed by a
-    later batch. The affected days are rebuilt from these stores alone, so repeating a batch is harmless.
+    The files that a batch accepts, their records and the days that these fall on are kept under the batch's number,
+    and no later batch changes them. Days are rebuilt from that history alone, so repeating a batch is harmless.
     """
 
-    feed: Feed
-
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, feed: Feed):
         self.warehouse = warehouse
+        self.feed = feed
+        self._files = BatchHistory(warehouse, feed.folder, "files", f"{_FILE_DDL}, replaces bigint")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         """Add to the batch's newest files whatever :meth:`records` needs, and a ``refusal`` that is null if none."""
@@ -51,58 +59,57 @@ class _StreamLoad(ABC):
         """One target's records in accepted files, each with the ``era`` to store it in."""
 
     def run(self, landings: DataFrame, every: str | None) -> None:
-        run_stream(landings.writeStream.foreachBatch(self.apply), self.warehouse, self.feed.folder, every)
+        run_stream(landings.writeStream.foreachBatch(self._apply), self.warehouse, self.feed.folder, every)
 
-    def apply(self, landings: DataFrame, batch: int) -> None:
-        spark, feed = self.warehouse.spark, self.feed
+    def _apply(self, landings: DataFrame, batch: int) -> None:
+        feed = self.feed
         arrived = current_files(landings, feed).join(self._versions(batch - 1), "file_id", "left")
         newer = arrived.where(F.isnull("version") | (F.struct(*VERSION) > F.col("version")))
         with cached(self.prepare(newer)) as files:
-            accepted = files.where("refusal IS NULL")
-            self._write("files", batch, accepted.select("file_id", *VERSION, F.col("batch").alias("replaces")))
-            invalid = in_parallel(spark, lambda target: self._load(target, accepted, batch), feed.targets)
+            accepted = files.where("refusal IS NULL").withColumnRenamed("batch", "replaces")
+            self._files.write(accepted.select("file_id", *VERSION, "replaces"), batch)
+            load = partial(self._load, accepted, batch)
+            invalid = in_parallel(self.warehouse.spark, load, feed.targets)
             refused = refused_files(files.where("refusal IS NOT NULL"), feed, F.col("refusal"))
-            self._write("quarantine", batch, union_all([*invalid, refused, unreadable_files(landings, feed)]))
+            rejects = union_all([*invalid, refused, unreadable_files(landings, feed)])
+            _quarantine(self.warehouse, feed).write(rejects, batch)
 
-    def _load(self, target: Target, files: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's records of one target, rebuild the affected days, and return the quarantine rows."""
+    def _load(self, files: DataFrame, batch: int, target: Target) -> DataFrame:
+        """Keep a batch's records of one target, rebuild the affected days, and return the quarantine rows."""
         table = target.table
-        checked = checked_records(self.records(files, target), target)
-        # Sorted files let later batches skip the days that they do not need.
-        self._write(table.name, batch, checked.sortWithinPartitions("game_date"))
-        stored = self._read(table.name, f"{_FILE_DDL}, {_CHECK_DDL}, era string, {table.ddl}")
-
-        accepted = self._read("files", f"{_FILE_DDL}, replaces bigint").where(F.col("batch") == batch)
-        old_and_new = accepted.select("file_id", F.explode(F.array("replaces", "batch")).alias("batch"))
-        days = distinct_days(valid(stored).join(old_and_new, ["batch", "file_id"], "left_semi"))
-        current = lookup(valid(stored), self._versions(batch), ["batch", "file_id"], "left_semi")
+        ddl = f"{_RECORD_DDL}, {table.ddl}"
+        history = BatchHistory(self.warehouse, self.feed.folder, table.name, ddl, season_start("game_date"))
+        history.write(storage.gathered_by(checked_records(self.records(files, target), target), "game_date"), batch)
+        added = history.read(batches=[batch])
+
+        days = self._affected_days(valid(added), batch, target)
+        candidates = valid(history.read(buckets={season_of(day) for day in days}))
+        current = lookup(candidates, self._versions(batch), ["batch", "file_id"], "left_semi")
         self.warehouse.replace_days(table, current, days)
-        return invalid_records(stored.where(F.col("batch") == batch), self.feed, target)
+        return invalid_records(added, self.feed, target)
+
+    def _affected_days(self, added: DataFrame, batch: int, target: Target) -> list[date]:
+        """The days on which the batch's files have records, or had them in the versions that they replace."""
+        index = BatchHistory(self.warehouse, self.feed.folder, f"{target.entity}_days", _DAY_DDL)
+        index.write(added.select("file_id", "game_date").distinct(), batch)
+        versions = self._files.read(batches=[batch]).selectExpr("file_id", "explode(array(replaces, batch)) AS batch")
+        batches = versions.agg(F.collect_set("batch")).first()[0]
+        return distinct_days(index.read(batches=batches).join(versions, ["batch", "file_id"], "left_semi"))
 
     def _versions(self, batch: int) -> DataFrame:
         """The ``version`` of each file that is current after a batch, and the ``batch`` that brought it."""
-        files = self._read("files", _FILE_DDL).where(F.col("batch") <= batch)
+        files = self._files.read().where(F.col("batch") <= batch)
         return files.groupBy("file_id").agg(F.max(F.struct(*VERSION)).alias("version"), F.max("batch").alias("batch"))
 
-    def _read(self, store: str, ddl: str) -> DataFrame:
-        return storage.read_folder(self.warehouse.spark, self.warehouse.folder("streams", self.feed.folder, store), ddl)
-
-    def _write(self, store: str, batch: int, rows: DataFrame) -> None:
-        rows.write.parquet(self.warehouse.folder("streams", self.feed.folder, store, f"batch={batch}"), "overwrite")
-
 
 class _GameLogLoad(_StreamLoad):
-    feed = GAME_LOG_FEED
-
     def records(self, files: DataFrame, target: Target) -> DataFrame:
         return with_snapshot_era(file_records(files, self.feed.only(target)))
 
 
 class _BoxScoreLoad(_StreamLoad):
-    feed = BOX_SCORE_FEED
-
     def __init__(self, warehouse: Warehouse, games: TableSource):
-        super().__init__(warehouse)
+        super().__init__(warehouse, BOX_SCORE_FEED)
         self._games = games
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ class _BoxScoreLoad(_StreamLoad):
 
 def stream_game_days(landings: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep both game logs current. A newer landing replaces all rows of its path, and a day left bare is emptied."""
-    _GameLogLoad(warehouse).run(landings, every)
+    _GameLogLoad(warehouse, GAME_LOG_FEED).run(landings, every)
 
 
 def stream_box_scores(landings: DataFrame, warehouse: Warehouse, games: TableSource, every: str | None = None) -> None:
@@ -128,5 +135,5 @@ def stream_box_scores(landings: DataFrame, warehouse: Warehouse, games: TableSou
 
 
 def read_stream_quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Everything that the stream of a feed has refused."""
-    return storage.read_folder(warehouse.spark, warehouse.folder("streams", feed.folder, "quarantine"), QUARANTINE_DDL)
+    """Everything that the stream of a feed has refused, with the number of the ``batch``."""
+    return _quarantine(warehouse, feed).read().drop("bucket")

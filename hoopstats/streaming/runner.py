@@ -1,16 +1,14 @@
-"""Running a stream, and the pieces that the streams share."""
+"""Running a stream from its saved progress, and removing repeats from it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hoopstats.runtime import cached, default_settings, is_single_machine, ship_with_tasks
-from hoopstats.sources import storage
+from hoopstats.runtime import default_settings, is_single_machine, ship_with_tasks
 from hoopstats.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
@@ -64,44 +62,3 @@ def append_to_table(rows: DataFrame, warehouse: Warehouse, name: str, every: str
     folder = warehouse.folder("live", name)
     run_stream(rows.writeStream.format("parquet").option("path", folder), warehouse, name, every)
     return warehouse.spark.read.schema(rows.schema).parquet(folder)
-
-
-class LiveTable:
-    """The Parquet table ``live/<name>``, which holds the latest row of each key.
-
-    It is partitioned by the whole number ``bucket``, which must follow from the key and take few values. An update
-    rewrites only the buckets that it touches, and has the same effect however often it is repeated.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, ddl: str, keys: Sequence[str], bucket: Column):
-        self._warehouse = warehouse
-        self._spark = warehouse.spark
-        self._name = name
-        self._folder = warehouse.folder("live", name)
-        self._journal = storage.Journal(warehouse.spark, warehouse.folder("journal", name))
-        self._ddl = ddl
-        self._keys = list(keys)
-        self._bucket = bucket
-
-    def read(self) -> DataFrame:
-        """The table as it is now, without ``bucket``."""
-        return storage.read_folder(self._spark, self._folder, self._ddl)
-
-    def update(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have distinct keys without nulls."""
-        self._journal.recover(self._replace_buckets)
-        stored = storage.read_folder(self._spark, self._folder, f"{self._ddl}, bucket bigint")
-        with cached(rows.withColumn("bucket", self._bucket.cast("bigint"))) as updates:
-            touched = [row.bucket for row in updates.select("bucket").distinct().collect()]
-            if touched:
-                kept = stored.where(F.col("bucket").isin(touched)).join(updates, self._keys, "left_anti")
-                self._journal.commit(kept.unionByName(updates), self._replace_buckets)
-
-    def follow(self, aggregate: DataFrame, every: str | None = None) -> DataFrame:
-        """Keep the table equal to a streaming aggregate with the same keys, and return it."""
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.update(batch))
-        run_stream(writer, self._warehouse, self._name, every)
-        return self.read()
-
-    def _replace_buckets(self, rows: DataFrame) -> None:
-        storage.overwrite_partitions(rows, self._folder, ["bucket"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ INPUTS = {
 APPEND_ONLY = ("stream_game_results", "stream_triple_double_alerts")
 
 
+def writes_an_output_table(rows, folder, *_) -> bool:
+    return "/streams/" not in folder
+
+
 @pytest.mark.parametrize("name", INPUTS)
 def test_shuffled_deliveries_and_a_stop_give_the_batch_answer(spark, tmp_path, warehouse, monkeypatch, name):
     monkeypatch.setattr(streams, "empty_warehouse", lambda _: warehouse)
@@ -43,7 +48,7 @@ def test_shuffled_deliveries_and_a_stop_give_the_batch_answer(spark, tmp_path, w
     for source in INPUTS[name]:
         deliver(folder, source, everything[source][1::2] + everything[source][:20])
     if name not in APPEND_ONLY:
-        with stopped_at(storage, "overwrite_partitions", after=True):
+        with stopped_at(storage, "overwrite_partitions", writes_an_output_table, after=True):
             query(spark, str(folder))
 
     found = query(spark, str(folder)).toArrow()
@@ -70,6 +75,19 @@ def test_a_new_snapshot_rewrites_only_its_days_and_empties_those_it_drops(spark,
     assert_rows(refused, "reason", ("bad:PTS",), ("malformed",))
 
 
+def test_a_batch_does_not_read_the_records_of_other_seasons(spark, tmp_path, warehouse):
+    landed = Dataset(spark, str(tmp_path))
+    deliver(tmp_path, GAME_LOG_FEED, [log_file([log_record(date(2020, 1, 1), 1)], "2019-20")])
+    loads.stream_game_days(landed.stream_landings(GAME_LOG_FEED), warehouse)
+    # The damage is made up for the test: reading the old season's kept records would now fail.
+    (kept,) = data_files(warehouse.folder("streams", "game_logs", "player_games"))
+    kept.write_text("damaged")
+
+    deliver(tmp_path, GAME_LOG_FEED, [log_file([log_record(day(1), 2)])])
+    loads.stream_game_days(landed.stream_landings(GAME_LOG_FEED), warehouse)
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (2,))
+
+
 def test_the_file_of_an_unknown_game_is_quarantined_until_it_lands_again(spark, tmp_path, warehouse):
     landed = Dataset(spark, str(tmp_path))
     deliver(tmp_path, TEAM_GAMES, [{"game_id": "01"}])
