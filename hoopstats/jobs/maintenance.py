@@ -21,6 +21,7 @@ from hoopstats.sources.warehouse import Warehouse
 
 # Of several rows for one player and game, the greatest in these columns is kept.
 _PREFERENCE = ("game_date", "pts", "min")
+_BROADCAST_KEYS = 1000
 
 
 def import_tables(source: TableSource, warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> None:
@@ -41,15 +42,20 @@ def dedupe_player_games(player_games: DataFrame, warehouse: Warehouse, database:
     not changed.
     """
     key, columns = list(PLAYER_GAMES.key), PLAYER_GAMES.columns
-    # Few keys are repeated. They are found from the key columns alone, and only their rows are compared in full.
-    repeated = checkpointed(check_unique(player_games, key))
-    versions = checkpointed(lookup(player_games, repeated, key, "left_semi").groupBy(*columns).count())
+    # The repeated keys are found from the key columns alone, and only their rows are compared in full.
+    known = player_games.where("player_id IS NOT NULL")
+    repeated = checkpointed(check_unique(known, key))
+    # The rows of the most repeated keys are set apart by a broadcast, so that they never go through a shuffle join.
+    floods = F.broadcast(repeated.orderBy(F.desc("row_count"), *key).limit(_BROADCAST_KEYS))
+    flooded, rest = lookup(known, floods, key, "left_semi"), lookup(known, floods, key, "left_anti")
+    contested = flooded.unionByName(lookup(rest, repeated, key, "left_semi"))
+    versions = checkpointed(contested.groupBy(*columns).count())
 
     line = F.struct(*_PREFERENCE, *(name for name in columns if name not in (*key, *_PREFERENCE)))
     best = versions.groupBy(*key).agg(
         F.max(line).alias("kept"), F.sum("count").alias("copies"), F.count("*").alias("versions")
     )
-    single = lookup(player_games.where("player_id IS NOT NULL"), repeated, key, "left_anti")
+    single = lookup(rest, repeated, key, "left_anti")
     repaired = single.selectExpr(*columns, "1L AS copies", "1L AS versions").unionByName(
         best.select(*key, "kept.*", "copies", "versions")
     )

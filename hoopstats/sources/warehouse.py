@@ -103,7 +103,7 @@ class Warehouse:
         self.recover(table)
         key = list(table.key)
         stored, updates = self.read_with_era(table), with_era(updates, table)
-        outdated = lookup(stored, updates, key, "left_semi")
+        outdated = lookup(stored.select(*key, "game_date").distinct(), updates, key, "left_semi")
         old_days, replaced = outdated.agg(F.collect_set("game_date"), F.count_distinct(*key)).first()
         days = {*old_days, *distinct_days(updates)}
         merged = lookup(stored.where(on_days(days)), updates, key, "left_anti").unionByName(updates)

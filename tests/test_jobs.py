@@ -195,6 +195,12 @@ def test_a_repair_keeps_whole_rows_and_accounts_for_all_others(spark, warehouse)
     assert_rows(again, "player_id pts copies", (1, 9, 1), (2, None, 1))
 
 
+def test_a_repair_handles_more_repeated_keys_than_it_broadcasts(spark, warehouse):
+    lines = [{"player_id": player, "pts": pts} for player in range(1500) for pts in range(1 + player % 4)]
+    repaired = maintenance.dedupe_player_games(player_rows(spark, lines, game_id="1", game_date=day(1)), warehouse)
+    assert_rows(repaired, "player_id pts copies", *((player, player % 4, 1 + player % 4) for player in range(1500)))
+
+
 def test_all_models_are_published_with_the_rows_of_their_sql(spark, samples):
     database, sql = duckdb_over(samples / "sf0.001"), expected_sql()
     expected = [
