@@ -28,19 +28,13 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _dates(dated: DataFrame) -> DataFrame:
-    """The calendar bounds the number of distinct dates, so they can be broadcast."""
-    return F.broadcast(dated.select(F.col("game_date").alias("_date")).distinct())
-
-
 def on_dates_of(rows: DataFrame, dated: DataFrame) -> DataFrame:
-    """The rows whose ``game_date`` occurs in ``dated``, without shuffling ``rows``."""
-    return rows.join(_dates(dated), F.expr("game_date = _date"), "left_semi")
+    """The rows whose ``game_date`` occurs in ``dated``.
 
-
-def off_dates_of(rows: DataFrame, dated: DataFrame) -> DataFrame:
-    """The rows whose ``game_date`` does not occur in ``dated``, without shuffling ``rows``."""
-    return rows.join(_dates(dated), F.expr("game_date = _date"), "left_anti")
+    The calendar bounds the number of distinct dates, so they are broadcast and ``rows`` is not shuffled.
+    """
+    dates = F.broadcast(dated.select(F.col("game_date").alias("_date")).distinct())
+    return rows.join(dates, F.expr("game_date = _date"), "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstats.functions.labels import text_array
-from hoopstats.functions.seasons import on_days
-from hoopstats.operators.joins import lookup, off_dates_of
+from hoopstats.functions.seasons import ERAS, on_days
+from hoopstats.operators.joins import lookup
 from hoopstats.schemas import Table
 from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
@@ -137,13 +137,15 @@ class Warehouse:
 class LayeredWarehouse(Warehouse):
     """A warehouse that starts out holding the tables of a read-only export, without copying them.
 
-    Loads write below ``root`` as usual. A day that has been replaced is read from there, and every other day still
-    from the export. That lets daily jobs take over a history of any size at once.
+    A day that has a folder below ``root`` is read from there, and every other day still from the export. That lets
+    daily jobs take over a history of any size at once. Rows appended to a day of the export are kept apart, so that
+    they do not hide it.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Dataset):
         super().__init__(spark, root)
         self._history = history
+        self._additions = Warehouse(spark, self.folder("history", "appended"))
 
     def read(self, table: Table) -> DataFrame:
         own = super().read(table)
@@ -153,23 +155,34 @@ class LayeredWarehouse(Warehouse):
         own = super().read_with_era(table)
         if self._is_replaced(table):
             return own
-        inherited = off_dates_of(self._history.read(table), self._replaced_days(table).read())
-        return own.unionByName(with_era(inherited, table))
+        inherited = with_era(self._history.read(table), table).unionByName(self._additions.read_with_era(table))
+        return own.unionByName(inherited.where(~on_days(self._own_days(table))))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         super().replace(table, rows)
         storage.write_text(self.spark, self._replaced_marker(table), "replaced")
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        if not table.is_fact or self._is_replaced(table):
+            super().append(table, rows)
+            return
+        own_days = self._own_days(table)
+        self._additions.append(table, rows.where(~on_days(own_days)))
+        if own_days:
+            super().append(table, rows.where(on_days(own_days)))
+
     def _swap_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         super()._swap_days(table, rows, days)
-        if days:
-            self._replaced_days(table).add(days)
+        for day in set(days) - self._own_days(table):
+            # A day without rows needs a folder too. Which era it is in makes no difference.
+            storage.make_folder(self.spark, f"{self.table_folder(table)}/era={ERAS[-1]}/game_date={day}")
 
-    def _replaced_days(self, table: Table) -> DayLog:
-        return DayLog(self.spark, self.folder("taken_over", table.name, "days"))
+    def _own_days(self, table: Table) -> set[date]:
+        folders = storage.matching(self.spark, f"{self.table_folder(table)}/era=*/game_date=*")
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
 
     def _replaced_marker(self, table: Table) -> str:
-        return self.folder("taken_over", table.name, "whole")
+        return self.folder("history", "replaced", table.name)
 
     def _is_replaced(self, table: Table) -> bool:
         return storage.exists(self.spark, self._replaced_marker(table))

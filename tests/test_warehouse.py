@@ -16,7 +16,7 @@ from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.warehouse import LayeredWarehouse, Warehouse
 from support.compare import assert_same_rows
 from support.rows import assert_rows, data_files, day, deliver, frame, listed, player_rows
-from support.stops import Stop
+from support.stops import Stop, stopped_at
 
 OLD_DAY = date(1999, 11, 1)
 STORED = [
@@ -71,10 +71,10 @@ def test_by_default_only_days_with_rows_are_replaced_in_whichever_era(spark, sto
 
 
 def test_appending_keeps_stored_files_and_replacing_keeps_no_row(spark, stocked):
-    before = data_files(stocked.table_folder(PLAYER_GAMES))
+    before = data_files(stocked.root)
     stocked.append(PLAYER_GAMES, player_rows(spark, STORED[:2]))
     assert points(stocked) == [1, 1, 2, 2, 3, 4]
-    assert before < data_files(stocked.table_folder(PLAYER_GAMES))
+    assert before < data_files(stocked.root)
     stocked.replace(PLAYER_GAMES, player_rows(spark, STORED[-1:]))
     assert points(stocked) == [4]
 
@@ -83,6 +83,20 @@ def test_appending_keeps_stored_files_and_replacing_keeps_no_row(spark, stocked)
     assert stocked.read(PLAYERS).isEmpty()
 
 
+def test_a_stop_right_after_a_write_never_shows_old_and_new_rows_together(spark, stocked):
+    with stopped_at(storage, "overwrite_partitions", after=True):
+        stocked.replace_days(PLAYER_GAMES, player_rows(spark, [{"game_date": day(1), "pts": 20}]))
+    assert points(stocked) == [1, 4, 20]
+
+
+def test_appends_and_replacements_of_the_same_days_apply_in_order(spark, stocked):
+    stocked.replace_days(PLAYER_GAMES, player_rows(spark, []), [day(1)])
+    stocked.append(PLAYER_GAMES, player_rows(spark, [{"pts": 10}, {"pts": 20}]))
+    assert points(stocked) == [1, 4, 10, 20]
+    stocked.replace_days(PLAYER_GAMES, player_rows(spark, [{"game_date": day(2), "pts": 30}]), [day(1), day(2)])
+    assert points(stocked) == [1, 30]
+
+
 def test_a_merge_follows_a_key_to_its_new_day(spark, stocked):
     updates = player_rows(spark, [{"game_id": "c", "pts": 40}, {"game_id": "new", "pts": 50}], game_date=day(1))
     assert stocked.merge(PLAYER_GAMES, updates) == 1
