@@ -48,7 +48,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @functools.cache

@@ -45,11 +45,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         return file.readAllBytes().decode()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create or replace a small file."""
     file_system, path = _resolve(spark, location)
     with closing(file_system.create(path)) as file:
-        file.write(text.encode())
+        file.write(content)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, location, text.encode())
 
 
 def any_of(values: Iterable[object] | None) -> str:
