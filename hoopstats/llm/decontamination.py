@@ -1,9 +1,15 @@
-"""Removing passages of benchmark items from training text."""
+"""Removing passages of benchmark items from training text.
+
+Tasks build generalised suffix automata of the normalised items, and every executor maps them into memory. The corpus
+is then streamed through them in a single pass, without a shuffle.
+"""
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.llm.arrays import covered, run_sums
-from hoopstats.llm.frames import columns_except, in_slices, total_bytes, with_fields
-from hoopstats.llm.suffix_automaton import SuffixAutomaton
+from hoopstats.llm.frames import column, columns_except, in_slices, total_bytes, with_fields
+from hoopstats.llm.mapped import MAX_MAPPED_BYTES, MappedTable, map_on_executors
+from hoopstats.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from hoopstats.llm.words import LETTER_OR_DIGIT, SPANS, Words
-from hoopstats.runtime import checkpointed
 
-_RESULTS = ("n_words", "n_hit", "spans", "item_ids")
+_RESULTS = {"n_words": "long", "n_hit": "long", "spans": SPANS, "item_ids": "array<string>"}
 
 
 def decontaminate(
@@ -27,6 +33,7 @@ def decontaminate(
     min_coverage: float = 1.0,
     text: str = "text",
     automaton_bytes: int = 4 << 20,
+    max_bytes: int = MAX_MAPPED_BYTES,
 ) -> DataFrame:
     """Cut every passage that matches ``min_words`` words of a benchmark item in a row, or ``min_coverage`` of it.
 
@@ -34,12 +41,13 @@ def decontaminate(
     with A-Z lower-cased, so case and punctuation hide nothing. With the default coverage, an item of fewer than
     ``min_words`` words must match whole. Matches are judged on the input, not on what is left.
 
-    Each text is streamed through a suffix automaton of the items, which travels to the tasks; the corpus is not
-    shuffled. An automaton covers about ``automaton_bytes`` of items. A larger benchmark takes several passes.
+    One automaton covers about ``automaton_bytes`` of items, which bounds the task that builds it and does not change
+    the result. Automata of more than ``max_bytes`` in all are refused; the default holds some 500 MB of items.
 
     A null or empty text is returned as it is, and such an item matches nothing. A text of any length is read whole.
     Each row is judged alone, so repeated rows get the same result. An item id is listed once however often it
-    occurs, and a null one as the empty string.
+    occurs, and a null one as the empty string. Without items nothing is cut, and no rows give no rows. Other columns
+    pass through, unless they have the name of a result.
 
     Returns:
         Every row, with ``text`` cut, ``n_words`` of the input, ``n_hit`` words removed, their ``spans``, and the
@@ -48,64 +56,42 @@ def decontaminate(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
-    passes = max(1, math.ceil(total_bytes(items, "text") / automaton_bytes))
-
-    found = docs.select(
-        F.struct(*columns_except(docs, _RESULTS)).alias("row"),
-        F.array().cast(SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    fields = f"text string, n_words long, n_hit long, spans {SPANS}, item_ids array<string>"
-    for number in range(passes):
-        if number:
-            found = checkpointed(found.select("row", "spans", "item_ids"))
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        scanner = _Scanner(share.toArrow(), min_words, min_coverage)
-        found = with_fields(found, in_slices(scanner, fields, F.col("row")[text], F.col("spans"), F.col("item_ids")))
-    kept = found.schema["row"].dataType.names
-    restored = (F.col("text") if name.lower() == text.lower() else F.col("row")[name] for name in kept)
-    return found.select(*restored, *_RESULTS).toDF(*kept, *_RESULTS)
-
-
-class _Scanner:
-    """Adds the matches of some items to those found so far."""
-
-    def __init__(self, items: pa.Table, min_words: int, min_coverage: float):
-        words = _normalised(items["text"].combine_chunks())
-        coded = words.strings().dictionary_encode()
-        windows = np.minimum(np.ceil(words.counts * min_coverage).astype(int), min_words)
-        sequences = [coded.indices[start:end].to_pylist() for start, end in itertools.pairwise(words.bounds)]
-        self._vocabulary = coded.dictionary
-        self._item_ids = items["item_id"].to_pylist()
-        self._shortest = windows[windows > 0].min(initial=min_words)
-        self._automaton = SuffixAutomaton(sequences, windows.tolist())
-
-    def __call__(self, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> dict[str, object]:
-        words = _normalised(texts)
-        tokens = pc.index_in(words.strings(), self._vocabulary).fill_null(-1).to_numpy()
-        matched = [set(ids) for ids in item_ids.to_pylist()]
-        lengths = np.zeros(len(words), np.int64)
-        for row, start, end in self._stretches(words, tokens):
-            lengths[start:end], items = self._automaton.matches(tokens[start:end].tolist())
-            matched[row].update(self._item_ids[item] for item in items)
-
-        ends = np.flatnonzero(lengths) + 1
-        hit = covered(len(words), ends - lengths[ends - 1], ends)
-        before = np.repeat(words.bounds[:-1], spans.value_lengths())
-        hit |= covered(len(words), *(before + edge.to_numpy() for edge in spans.flatten().flatten()))
-        texts, spans = words.cut(hit)
-        item_ids = pa.array(map(sorted, matched), pa.list_(pa.string()))
-        return dict(zip(("text", *_RESULTS), (texts, words.counts, run_sums(hit, words.bounds), spans, item_ids)))
-
-    def _stretches(self, words: Words, tokens: np.ndarray) -> list[list[int]]:
-        """The row, start and end of each stretch worth streaming.
-
-        A word that no item has sends the automaton back to its root, so the stretches between such words are
-        independent, and one shorter than every window cannot match.
-        """
-        starts, ends = words.runs(tokens >= 0)
-        rows = np.searchsorted(words.bounds, starts, side="right") - 1
-        return np.column_stack([rows, starts, ends])[ends - starts >= self._shortest].tolist()
+    n_automata = max(1, math.ceil(total_bytes(items, "text") / automaton_bytes))
+    build = functools.partial(_automaton_table, min_words, min_coverage)
+    automata = map_on_executors(items, F.xxhash64("item_id", "text"), n_automata, build, max_bytes)
+
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in {text: "string", **_RESULTS}.items())
+    found = with_fields(docs, in_slices(functools.partial(_scan, list(automata.values()), text), fields, column(text)))
+    return found.select(*columns_except(docs, _RESULTS), *_RESULTS)
+
+
+def _automaton_table(min_words: int, min_coverage: float, items: pa.Table) -> pa.Table:
+    """One row with the arrays of the items' automaton, the ``words`` behind its tokens, and the ``item_ids``."""
+    words = _normalised(items["text"].combine_chunks())
+    coded = words.strings().dictionary_encode()
+    sequences = [coded.indices[start:end].to_pylist() for start, end in itertools.pairwise(words.bounds)]
+    windows = np.minimum(np.ceil(words.counts * min_coverage).astype(int), min_words)
+    arrays = SuffixAutomaton.of(sequences, windows.tolist())._asdict()
+    arrays |= {"words": coded.dictionary, "item_ids": items["item_id"].combine_chunks()}
+    return pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
+
+
+def _scan(automata: Sequence[MappedTable], text: str, texts: pa.Array) -> dict[str, object]:
+    words = _normalised(texts)
+    coded = words.strings().dictionary_encode()
+    hit, matched = np.zeros(len(words), bool), [set() for _ in range(len(texts))]
+    for table in map(MappedTable.open, automata):
+        automaton = SuffixAutomaton(*(table[name].values.to_numpy() for name in SuffixAutomaton._fields))
+        tokens = pc.index_in(coded.dictionary, table["words"].values).fill_null(UNKNOWN).take(coded.indices)
+        found = automaton.matches(tokens.to_numpy(), words.bounds)
+        ends = np.flatnonzero(found.longest) + 1
+        hit |= covered(len(words), ends - found.longest[ends - 1], ends)
+        for row, item_id in zip(found.texts, table["item_ids"].values.take(found.items).to_pylist()):
+            matched[row].add(item_id)
+
+    kept, spans = words.cut(hit)
+    item_ids = pa.array(map(sorted, matched), pa.list_(pa.string()))
+    return dict(zip((text, *_RESULTS), (kept, words.counts, run_sums(hit, words.bounds), spans, item_ids)))
 
 
 def _normalised(texts: pa.Array) -> Words:

@@ -2,76 +2,121 @@
 
 from __future__ import annotations
 
-import itertools
-from array import array
-from bisect import bisect_left
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+
+from hoopstats.llm.arrays import ranges
+
+# The id of a token that no item has.
+UNKNOWN = -1
 _ROOT = 0
+_LANE_TOKENS = 256
+
+
+class Matches(NamedTuple):
+    """For each token the length of the ``longest`` window that ends there, or 0; and which texts hold which items."""
 
+    longest: np.ndarray
+    texts: np.ndarray
+    items: np.ndarray
 
-class SuffixAutomaton:
+
+class SuffixAutomaton(NamedTuple):
     """Recognises every substring of several items, and reports their windows in a stream of tokens.
 
-    A window of item ``i`` is any ``windows[i]`` of its tokens in a row. All tables are flat arrays, of about 60
-    bytes per token of the items, so that the automaton is cheap to send to tasks.
+    It consists of flat arrays, of about 80 bytes per token of the items, which can be mapped from a file.
+
+    Attributes:
+        lengths: By state, the length of the longest string that it recognises.
+        links: By state, the state of the longest suffix that it does not recognise.
+        marked_above: By state, the nearest state up those links that recognises a window, or else the root.
+        edges: ``state << 32 | token`` of all transitions, ascending. ``targets`` has where they lead.
+        marks: ``state << 32 | length`` of all windows, ascending. ``mark_items`` has whose they are.
+        windows: By item, the length of its windows.
     """
 
-    def __init__(self, items: Sequence[Sequence[int]], windows: Sequence[int]):
+    lengths: np.ndarray
+    links: np.ndarray
+    marked_above: np.ndarray
+    edges: np.ndarray
+    targets: np.ndarray
+    marks: np.ndarray
+    mark_items: np.ndarray
+    windows: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[Sequence[int]], windows: Sequence[int]) -> SuffixAutomaton:
+        """The automaton in which any ``windows[i]`` tokens in a row of ``items[i]`` are a window."""
         states = _States()
         for item in items:
             states.add(item)
-        self._links, self._lengths = array("i", states.links), array("i", states.lengths)
-        self._first_edge, self._labels, self._targets = _flattened(edges.items() for edges in states.edges)
-
-        marks: list[list[tuple[int, int]]] = [[] for _ in self._links]
-        for number, (item, window) in enumerate(zip(items, windows)):
-            for state in set(self._window_states(item, window)):
-                marks[state].append((window, number))
-        self._first_mark, self._mark_lengths, self._mark_items = _flattened(marks)
-
-        # The nearest state up the suffix links that holds a window; the root if there is none.
-        self._marked_above = array("i", itertools.repeat(_ROOT, len(marks)))
-        for state in sorted(range(1, len(marks)), key=self._lengths.__getitem__):
-            link = self._links[state]
-            self._marked_above[state] = link if marks[link] else self._marked_above[link]
-
-    def matches(self, tokens: Sequence[int]) -> tuple[list[int], set[int]]:
-        """For each token the length of the longest window that ends there, or 0; and the items of all windows."""
-        longest, mark_ranges = [], set()
-        state, length = _ROOT, 0
-        for token in tokens:
-            # ``length`` is that of the longest match with any item which ends here, and ``state`` recognises it.
-            while (target := self._step(state, token)) is None and state != _ROOT:
-                state = self._links[state]
-                length = self._lengths[state]
-            state, length = (_ROOT, 0) if target is None else (target, length + 1)
-
-            window, holder = 0, state
-            while holder != _ROOT:
-                first = self._first_mark[holder]
-                end = bisect_left(self._mark_lengths, length + 1, first, self._first_mark[holder + 1])
-                if first < end:
-                    window = window or self._mark_lengths[end - 1]
-                    mark_ranges.add((first, end))
-                holder = self._marked_above[holder]
-            longest.append(window)
-        return longest, {item for first, end in mark_ranges for item in self._mark_items[first:end]}
-
-    def _step(self, state: int, token: int) -> int | None:
-        end = self._first_edge[state + 1]
-        edge = bisect_left(self._labels, token, self._first_edge[state], end)
-        return self._targets[edge] if edge < end and self._labels[edge] == token else None
-
-    def _window_states(self, item: Sequence[int], window: int) -> Iterator[int]:
-        """The state that recognises each window of one of the automaton's own items."""
-        state = _ROOT
-        for length, token in enumerate(item, 1):
-            state = self._step(state, token)
-            while self._lengths[self._links[state]] >= window:
-                state = self._links[state]
-            if length >= window:
-                yield state
+        marks = {
+            (state, window, number)
+            for number, (item, window) in enumerate(zip(items, windows))
+            for state in states.of_windows(item, window)
+        }
+        marked, marked_above = {state for state, _, _ in marks}, [_ROOT] * len(states.links)
+        for state in sorted(range(1, len(marked_above)), key=states.lengths.__getitem__):
+            link = states.links[state]
+            marked_above[state] = link if link in marked else marked_above[link]
+
+        edges = ((state, *edge) for state, leaving in enumerate(states.edges) for edge in leaving.items())
+        by_state = np.array([states.lengths, states.links, marked_above], np.int64)
+        return cls(*by_state, *_searchable(edges), *_searchable(marks), np.array(windows, np.int64))
+
+    def matches(self, tokens: np.ndarray, bounds: np.ndarray) -> Matches:
+        """The windows in several texts, of which text ``i`` has the tokens from ``bounds[i]`` to ``bounds[i + 1]``."""
+        states, lengths = self._stream(tokens)
+        places = np.flatnonzero(lengths >= self.windows[self.windows > 0].min(initial=len(tokens) + 1))
+        texts = np.searchsorted(bounds, places, side="right") - 1
+        states, lengths = states[places], np.minimum(lengths[places], places - bounds[texts] + 1)
+
+        # The windows that end at a token are suffixes of its longest match, and so lie up that state's links.
+        longest, found = np.zeros(len(tokens), np.int64), [np.empty((3, 0), np.int64)]
+        while len(places):
+            firsts = self.marks.searchsorted(states << 32)
+            ends = self.marks.searchsorted(states << 32 | lengths, side="right")
+            fits = firsts < ends
+            np.maximum.at(longest, places[fits], self.marks[ends[fits] - 1] & 0xFFFFFFFF)
+            found.append(np.unique(np.stack([texts, firsts, ends - firsts])[:, fits], axis=1))
+            states = self.marked_above[states]
+            places, texts, states, lengths = np.stack([places, texts, states, lengths])[:, states != _ROOT]
+        texts, firsts, sizes = np.hstack(found)
+        return Matches(longest, np.repeat(texts, sizes), self.mark_items[ranges(firsts, sizes)])
+
+    def _stream(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token the state and the length of the longest match that ends there.
+
+        The stream is cut into lanes that advance side by side. Each takes a run-up of the longest window, so only
+        matches that are longer than every window can come out too short.
+        """
+        run_up = int(self.windows.max(initial=0))
+        lane = max(_LANE_TOKENS, run_up)
+        n_lanes = math.ceil(len(tokens) / lane)
+        padded = np.pad(tokens, (run_up, n_lanes * lane - len(tokens)), constant_values=UNKNOWN)
+        now, trail = np.zeros((2, n_lanes), np.int64), np.empty((2, n_lanes, run_up + lane), np.int64)
+        for step in range(run_up + lane):
+            self._advance(*now, padded[step::lane][:n_lanes])
+            trail[:, :, step] = now
+        return trail[:, :, run_up:].reshape(2, n_lanes * lane)[:, : len(tokens)]
+
+    def _advance(self, states: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> None:
+        """Extend each lane's match by its token, after shortening it along the suffix links as far as need be."""
+        known = tokens != UNKNOWN
+        states[~known], lengths[~known] = _ROOT, 0
+        lanes = np.flatnonzero(known)
+        while len(lanes):
+            wanted = states[lanes] << 32 | tokens[lanes]
+            edge = self.edges.searchsorted(wanted)
+            fits = self.edges[edge] == wanted
+            states[lanes[fits]] = self.targets[edge[fits]]
+            lengths[lanes[fits]] += 1
+            lanes = lanes[~fits & (states[lanes] != _ROOT)]
+            states[lanes] = self.links[states[lanes]]
+            lengths[lanes] = self.lengths[states[lanes]]
 
 
 class _States:
@@ -87,6 +132,16 @@ class _States:
         for token in item:
             last = self._successor(last, token) if token in self.edges[last] else self._extend(last, token)
 
+    def of_windows(self, item: Sequence[int], window: int) -> Iterator[int]:
+        """The state that recognises each window of an item that has been added."""
+        state = _ROOT
+        for length, token in enumerate(item, 1):
+            state = self.edges[state][token]
+            while self.lengths[self.links[state]] >= window:
+                state = self.links[state]
+            if length >= window:
+                yield state
+
     def _new(self, edges: dict[int, int], link: int, length: int) -> int:
         self.edges.append(edges)
         self.links.append(link)
@@ -115,10 +170,8 @@ class _States:
         return clone
 
 
-def _flattened(pairs_by_state: Iterable[Iterable[tuple[int, int]]]) -> tuple[array, array, array]:
-    """Where each state's sorted pairs begin, and the first and the second members of all pairs."""
-    firsts, members = array("i", [0]), array("i")
-    for pairs in pairs_by_state:
-        members.extend(itertools.chain.from_iterable(sorted(pairs)))
-        firsts.append(len(members) // 2)
-    return firsts, members[::2], members[1::2]
+def _searchable(triples: Iterable[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys made of the first two members, closed by one that is above all; and the third members."""
+    high, low, values = np.fromiter(triples, (np.int64, 3)).T
+    order = np.lexsort((values, low, high))
+    return np.append((high << 32 | low)[order], np.iinfo(np.int64).max), values[order]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import string
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.llm.arrays import ranges
 from hoopstats.llm.frames import column, in_slices, with_fields
-from hoopstats.runtime import checkpointed, scratch_folder
-from hoopstats.sources.storage import write_bytes
+from hoopstats.llm.mapped import MAX_MAPPED_BYTES, MappedTable, map_on_executors
+from hoopstats.runtime import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 # The seed of Spark's xxhash64, which deals the entries out to their shards.
@@ -45,9 +43,9 @@ def url_path(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of an index by shard. They are registered with the Spark application that built them."""
+    """The sorted entries of each shard that has any. They are mapped in the Spark application that built them."""
 
-    files: Mapping[int, str]
+    shards: Mapping[int, MappedTable]
     n_shards: int
     longest_key: int
 
@@ -77,8 +75,8 @@ class RuleIndex:
         """The stored ``field`` of each key, or None. A digest only counts once the stored string confirms it."""
         digests, strings = _digests(keys), pa.array(keys, pa.string())
         found = [None] * len(keys)
-        for shard, name in self.files.items():
-            entries = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+        for shard, table in self.shards.items():
+            entries = table.open()
             stored = entries["digest"].to_numpy()
             asking = np.flatnonzero(digests % self.n_shards == shard)
             firsts = stored.searchsorted(digests[asking], "left")
@@ -90,7 +88,7 @@ class RuleIndex:
         return found
 
 
-def build_rule_index(rules: DataFrame, shard_bytes: int = 32 << 20, max_bytes: int = 8 << 30) -> RuleIndex:
+def build_rule_index(rules: DataFrame, shard_bytes: int = 32 << 20, max_bytes: int = MAX_MAPPED_BYTES) -> RuleIndex:
     """Index rules of ``host``, ``path`` and ``verdict``, in shared scratch space.
 
     Tasks sort the shards, of about ``shard_bytes`` each. Every executor keeps a copy on its disk, so an index of
@@ -99,7 +97,6 @@ def build_rule_index(rules: DataFrame, shard_bytes: int = 32 << 20, max_bytes: i
     A null path is empty, and fits every path. A rule that could fit no URL is ignored, as is one without a host. If
     the same rule both allows and blocks, it blocks; so does one whose verdict is null or anything but ``allow``.
     """
-    spark = rules.sparkSession
     cleaned = rules.select(
         _lower_ascii(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
@@ -113,18 +110,8 @@ def build_rule_index(rules: DataFrame, shard_bytes: int = 32 << 20, max_bytes: i
     size, longest = entries.agg(F.sum(F.octet_length("key") + _BYTES_BESIDE_KEY), F.max(F.length("key"))).first()
     if size is None:
         return RuleIndex({}, 1, 0)
-    if size > max_bytes:
-        raise ValueError(f"The index would take {size} bytes on every executor; max_bytes is {max_bytes}")
-
     n_shards = math.ceil(size / shard_bytes)
-    dealt = entries.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
-    shards = dealt.groupBy("shard").applyInArrow(_sorted_shard, "shard long, content binary")
-    folder, files = scratch_folder(spark, "url-rules"), {}
-    for shard, content in shards.toLocalIterator():
-        files[shard] = f"url-rules-{uuid.uuid4().hex}.arrow"
-        write_bytes(spark, f"{folder}/{files[shard]}", content)
-        spark.sparkContext.addFile(f"{folder}/{files[shard]}")
-    return RuleIndex(files, n_shards, longest)
+    return RuleIndex(map_on_executors(entries, F.xxhash64("key"), n_shards, _by_digest, max_bytes), n_shards, longest)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: str = ALLOW) -> DataFrame:
@@ -132,7 +119,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: st
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. It is written as host and path
     together; the longest wins, and of equally long ones that with the longer host. Without a rule the verdict is
-    ``default``, also for a null, empty or malformed URL. Each row is judged alone, whatever its length.
+    ``default``, also for a null, empty or malformed URL. Each row is judged alone, whatever its length, so repeated
+    rows get the same verdict and no rows give no rows. Other columns pass through, unless they have one of the four
+    names.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -150,10 +139,5 @@ def _digests(keys: Sequence[str]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(key.encode(), _SEED) for key in keys], np.uint64).view(np.int64)
 
 
-def _sorted_shard(entries: pa.Table) -> pa.Table:
-    """A shard's entries in the order of their digests, as an uncompressed Arrow file, which can be mapped as it is."""
-    ordered = entries.append_column("digest", [_digests(entries["key"].to_pylist())]).drop_columns("shard")
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, ordered.schema) as file:
-        file.write_table(ordered.sort_by("digest").combine_chunks())
-    return pa.table({"shard": entries["shard"][:1], "content": [content.getvalue().to_pybytes()]})
+def _by_digest(entries: pa.Table) -> pa.Table:
+    return entries.append_column("digest", [_digests(entries["key"].to_pylist())]).sort_by("digest")

@@ -6,13 +6,16 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from corpora import ODD_TEXTS, by_id, documents, executed_plan, prose, table, with_clashing_columns
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hoopstats.llm import suffix_automaton
+from hoopstats.llm.arrays import bounds_of
 from hoopstats.llm.decontamination import decontaminate
-from hoopstats.llm.suffix_automaton import SuffixAutomaton
+from hoopstats.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from support.rows import assert_rows
 
 ITEMS = "item_id long, text string"
@@ -34,21 +37,32 @@ def occurrences(tokens: list, items: list[list], windows: list[int]) -> list[tup
     ]
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(sized=st.lists(st.tuples(TOKENS, st.integers(1, 5)), max_size=5), tokens=st.lists(st.integers(0, 3)))
-def test_the_automaton_reports_every_window_and_no_other(sized, tokens):
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    sized=st.lists(st.tuples(TOKENS, st.integers(1, 5)), max_size=5),
+    texts=st.lists(st.lists(st.integers(UNKNOWN, 3)), max_size=3),
+)
+def test_the_automaton_reports_every_window_and_no_other(sized, texts):
     items, windows = [item for item, _ in sized], [size for _, size in sized]
-    found = occurrences(tokens, items, windows)
-    longest = [max((end - start for _, start, end in found if end == at + 1), default=0) for at in range(len(tokens))]
-    assert SuffixAutomaton(items, windows).matches(tokens) == (longest, {item for item, _, _ in found})
+    longest, held = [], set()
+    for number, text in enumerate(texts):
+        spans = occurrences(text, items, windows)
+        longest += [max((end - at for _, at, end in spans if end == n + 1), default=0) for n in range(len(text))]
+        held |= {(number, item) for item, _, _ in spans}
+
+    tokens, sizes = np.array(sum(texts, []), np.int64), np.array([len(text) for text in texts], np.int64)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_automaton, "_LANE_TOKENS", 3)
+        found = SuffixAutomaton.of(items, windows).matches(tokens, bounds_of(sizes))
+    assert (found.longest.tolist(), set(zip(found.texts, found.items))) == (longest, held)
 
 
 @pytest.mark.parametrize(("coverage", "automaton_bytes"), [(1.0, 10**6), (0.5, 10**6), (1.0, 300)])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, coverage, automaton_bytes):
+def test_hits_equal_brute_force_with_one_automaton_or_several(spark, coverage, automaton_bytes):
     rng = random.Random(7)
     items = [prose(n, size, 300) for n, size in enumerate([2, 5, 9, 10, 11, 12, 14, 25, 25, 30, 30, 40])] + ODD_TEXTS
-    quoted = (rng.choice(items[:12])[rng.randrange(12) :] for _ in range(60))
-    texts = [f"{prose(-n, 30, 300)}. {quote.upper().replace(' ', ', ', 3)}! {items[n % 3]}" for n, quote in enumerate(quoted)]
+    quoted = (rng.choice(items[:12])[rng.randrange(12) :].upper().replace(" ", ", ", 3) for _ in range(60))
+    texts = [f"{prose(-n, 30, 300)}. {quote}! {items[n % 3]}" for n, quote in enumerate(quoted)]
     texts += [*ODD_TEXTS, items[3][:20], items[3][20:], prose("clean", 50)]
     benchmark = table(spark, ITEMS, enumerate(items))
     found = by_id(decontaminate(documents(spark, texts), benchmark, 10, coverage, automaton_bytes=automaton_bytes))
@@ -76,6 +90,13 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_cut_without_a_shuffle(spark
 def test_repeated_rows_odd_ids_clashing_names_and_empty_tables(spark):
     docs = with_clashing_columns(table(spark, "doc_id long, text string", [(None, "a b c")] * 2))
     items = table(spark, ITEMS, [(None, "a"), (7, "a"), (7, "a"), (7, "c")])
-    assert_rows(decontaminate(docs, items).selectExpr("*", "string(item_ids) AS listed"), "text listed row", *[(" b ", "[, 7]", "mine")] * 2)
+    found = decontaminate(docs, items).selectExpr("*", "string(item_ids) AS listed")
+    assert_rows(found, "text listed row", *[(" b ", "[, 7]", "mine")] * 2)
+    assert_rows(decontaminate(docs, table(spark, ITEMS, [(1, None), (2, "?")])), "n_hit", (0,), (0,))
     assert_rows(decontaminate(docs, items.limit(0)), "text n_hit", *[("a b c", 0)] * 2)
     assert decontaminate(docs.limit(0), items).isEmpty()
+
+
+def test_a_benchmark_too_large_for_the_executors_is_refused(spark):
+    with pytest.raises(ValueError, match="max_bytes"):
+        decontaminate(documents(spark, ["a"]), table(spark, ITEMS, [(1, "a")]), max_bytes=10)
