@@ -1,17 +1,22 @@
 """Runs of integers in NumPy, and packing them into binary cells.
 
 A run is the stretch ``values[bounds[i]:bounds[i + 1]]``. Shuffling one packed run per sender and receiver, instead
-of one row per value, takes about two bytes for a value where a row takes twenty.
+of one row per value, takes about two bytes for a value where a row takes twenty. With more receivers than a sender
+has values, the runs shrink to one value each and cost what a row would.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
+# Cells are compressed from this size on, and padded to it, so that a cell's size tells whether it is.
+_LONG_CELL = 32
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs of these sizes."""
@@ -37,6 +42,19 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth, out=depth)[:-1] > 0
 
 
+def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Runs of bytes as an Arrow array, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def byte_runs(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings of an Arrow array, and their bounds. Null is empty."""
+    strings = strings.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, strings.offset + len(strings) + 1)[strings.offset :]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit integers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -62,15 +80,16 @@ def pack(values: np.ndarray, bounds: np.ndarray, ascending: bool = False) -> pa.
         data[places] = values.astype(np.uint8) | (more.view(np.uint8) << 7)
         values, places = values[more] >> 7, places[more] + 1
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(data[start:end]) for start, end in itertools.pairwise(offsets[bounds])], pa.binary())
+    cells = _recode_long(binary_array(data, offsets[bounds]), lambda cell: compress(cell).ljust(_LONG_CELL))
+    return cells.cast(pa.binary())
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The values, unsigned, and the bounds of packed runs."""
-    runs = list(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()))
-    data = np.frombuffer(b"".join(runs), np.uint8)
+    whole = cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells
+    data, cell_bounds = byte_runs(_recode_long(whole, zstandard.ZstdDecompressor().decompress))
     offsets = np.flatnonzero(np.insert(data <= 0x7F, 0, True))
-    bounds = np.searchsorted(offsets, bounds_of(np.fromiter(map(len, runs), np.int64)))
+    bounds = np.searchsorted(offsets, cell_bounds)
     digits = data[offsets[:-1]]
     values, longer = (digits & 0x7F).astype(np.uint64), np.flatnonzero(digits > 0x7F)
     for place in range(1, 10):
@@ -83,6 +102,11 @@ def unpack(cells: pa.Array | pa.ChunkedArray, ascending: bool = False) -> tuple[
     return values, bounds
 
 
+def _recode_long(cells: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    is_long = pc.greater_equal(pc.binary_length(cells), _LONG_CELL)
+    return pc.replace_with_mask(cells, is_long, pa.array(map(recode, cells.filter(is_long).to_pylist()), cells.type))
+
+
 class Deal:
     """The entries of one sender, dealt out to the shards that they belong to, in their own order within a shard."""
 

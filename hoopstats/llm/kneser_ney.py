@@ -61,14 +61,14 @@ class LanguageModel:
         """Every row, with ``n_words`` and ``perplexity`` in the place of ``text``.
 
         The perplexity covers all words and the end mark, and is null for a text without words. Rows are dealt by
-        ``key`` into blocks of about ``block_bytes`` of text; what is shuffled are their word ids.
+        ``key`` and text into blocks of about ``block_bytes`` of text; what is shuffled are their word ids.
         """
         scorer, coder = self.scorer, self.scorer.coder
         parallelism = docs.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(total_bytes(docs, text) / block_bytes), parallelism)
         results = StructType.fromDDL("n_words long, perplexity double")
         blocks = docs.select(
-            F.pmod(F.xxhash64(column(key)), F.lit(n_blocks)).alias("block"),
+            F.pmod(F.xxhash64(column(key), column(text)), F.lit(n_blocks)).alias("block"),
             in_slices(coder.packed_ids, "ids binary", column(text))["ids"].alias("ids"),
             F.struct(*columns_except(docs, [text, *results.names])).alias("others"),
         )

@@ -1,6 +1,6 @@
 """Removing passages that occur earlier in the corpus, with a count-min sketch as a prefilter.
 
-Documents are dealt by id into blocks of a few megabytes. That is the only shuffle of text; three passes read it.
+Documents are dealt by hash into blocks of a few megabytes. That is the only shuffle of text; three passes read it.
 
 1. Each block counts its windows in a count-min sketch. The sketch is as wide as the corpus is large, so that its
    error rate is the same at every size, and is never whole in one place: blocks send the counters that they touched
@@ -31,6 +31,7 @@ from hoopstats.llm.words import SPANS, Words
 # Counters stop here: it only matters whether a window repeats, not how often.
 _REPEATED = 2
 _ROLLING_BASE = 0x9E3779B97F4A7C15
+_TIE_BITS = 31
 _ADDRESS = "block long, shard long"
 _RESULTS = f"n_words long, n_removed long, spans {SPANS}"
 
@@ -50,11 +51,13 @@ def remove_repeated_passages(
     on the input, not on what is left. Words are parted by ASCII white space and compared as they are.
 
     The sketch has ``sketch_depth`` rows of ``counters_per_byte`` counters for each byte of the corpus; the defaults
-    let through about 2% of the unique windows of prose. These and ``block_bytes`` change the cost, not the result.
-    The chance that any two different windows of 100 TB share a digest is about 1e-12.
+    let through about 2% of the unique windows of prose. A task needs some fifty times ``block_bytes`` of memory, and
+    larger blocks pack the shuffles better. These settings change the cost, not the result. The chance that any two
+    different windows of 100 TB share a digest is about 1e-12.
 
     A null or empty text, or one shorter than a window, is returned as it is. A text of any length is handled whole,
-    in one task. Rows that share a key are ordered by text, so a repeated row is a later copy. Null keys come last.
+    in one task. Rows that share a key are ordered by a hash of their text, and a repeated row is a later copy. Null
+    keys come last. No rows give no rows. Other columns pass through, unless they have the name of a result.
 
     Returns:
         Every row, with ``text`` cut, ``n_words`` of the input, ``n_removed``, and the word ``spans`` removed.
@@ -66,8 +69,11 @@ def remove_repeated_passages(
     layout = _Layout(window, n_blocks, sketch_depth, max(1, math.ceil(size * counters_per_byte)))
     results = StructType.fromDDL(_RESULTS)
 
+    # Blocks are ranges of the hash that breaks ties, so the order of tied rows does not depend on their number.
+    tie = F.shiftrightunsigned(F.xxhash64(column(key), column(text)), 64 - _TIE_BITS)
     blocks = docs.select(
-        F.pmod(F.xxhash64(column(key)), F.lit(n_blocks)).alias("block"),
+        F.shiftright(tie * n_blocks, _TIE_BITS).alias("block"),
+        tie.alias("tie"),
         F.coalesce(column(key).cast("long"), F.lit(2**63 - 1)).alias("id"),
         column(text).cast("string").alias("text"),
         F.struct(*columns_except(docs, [text, *results.names])).alias("others"),
@@ -123,7 +129,7 @@ class _Layout:
         phrases = block.words.phrases(starts, starts + self.window)
         high, low = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "S16").view(np.uint64).reshape(-1, 2).T
         ids = block.ids[np.searchsorted(block.words.bounds, starts, side="right") - 1]
-        settled = _all_but_earliest(high, low, ids, starts)
+        settled = _all_but_earliest(high, low, ids)
         deal = Deal(np.where(settled, self.n_blocks + block.number, high % self.n_blocks))
         evidence = {"high": high, "low": low, "id": ids}
         return pa.table(
@@ -139,9 +145,10 @@ class _Layout:
         """Group a shard's windows by digest, and tell each block which of its own are not the earliest."""
         if parts["shard"][0].as_py() >= self.n_blocks:
             return parts.select(["block", "start"])
+        parts = parts.sort_by("block")
         high, low, ids = (unpack(parts[name])[0] for name in ("high", "low", "id"))
         starts, bounds = unpack(parts["start"], ascending=True)
-        later = _all_but_earliest(high, low, ids.view(np.int64), starts)
+        later = _all_but_earliest(high, low, ids.view(np.int64))
         deal = Deal(np.repeat(parts["block"].to_numpy(), np.diff(bounds))[later])
         return pa.table({"block": deal.shards, "start": deal.pack(starts[later], ascending=True)})
 
@@ -177,15 +184,15 @@ class _Block:
     """A block's rows in a fixed order, so that every pass and every retry numbers their words alike."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+        self.rows = rows.sort_by([(name, "ascending") for name in ("id", "tie", "text")])
         self.number = rows["block"][0].as_py()
         self.ids = self.rows["id"].to_numpy()
         self.words = Words(self.rows["text"].combine_chunks())
 
 
-def _all_but_earliest(high: np.ndarray, low: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which windows share both halves of their digest with one of a smaller id, or the same id and a smaller start."""
-    order = np.lexsort((starts, ids, low, high))
+def _all_but_earliest(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows share both halves of their digest with one of a smaller id, or of the same id and listed before."""
+    order = np.lexsort((ids, low, high))
     later = np.zeros(len(order), bool)
     later[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
     return later

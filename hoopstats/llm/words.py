@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopstats.llm.arrays import bounds_of, covered, ranges
+from hoopstats.llm.arrays import binary_array, bounds_of, byte_runs, covered, ranges
 
 # What words are made of: anything but ASCII white space, or only letters, digits and everything beyond ASCII.
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -36,7 +36,7 @@ class Words:
     def __init__(self, texts: pa.Array, made_of: str = NOT_SPACE, fold_case: bool = False):
         self._is_null = texts.is_null()
         self._fold_case = fold_case
-        self._data, self._offsets = _buffers(texts.cast(pa.large_binary()).fill_null(b""))
+        self._data, self._offsets = byte_runs(texts)
         classes = bytes(re.match(made_of, chr(byte)) is not None for byte in range(256))
         self._in_word = np.frombuffer(self._data.tobytes().translate(classes), bool)
         self._starts, self._ends = _runs(self._in_word, self._offsets)
@@ -49,7 +49,7 @@ class Words:
     def strings(self) -> pa.Array:
         """The bytes of each word."""
         data = self._data[self._in_word].tobytes()
-        return _binary(data.lower() if self._fold_case else data, bounds_of(self._ends - self._starts))
+        return binary_array(data.lower() if self._fold_case else data, bounds_of(self._ends - self._starts))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
@@ -64,7 +64,7 @@ class Words:
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words of each half-open, non-empty span, joined by one space."""
         nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
-        data, offsets = _buffers(pc.binary_join_element_wise(self.strings(), nothing, space))
+        data, offsets = byte_runs(pc.binary_join_element_wise(self.strings(), nothing, space))
         return map(data.tobytes().__getitem__, map(slice, offsets[starts].data, (offsets[ends] - 1).data))
 
     def runs(self, flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +80,8 @@ class Words:
         run_bounds = np.searchsorted(firsts, self.bounds)
         starts, ends = self._starts[firsts], self._ends[afters - 1]
         kept = self._data[~covered(len(self._data), starts, ends)]
-        texts = _binary(kept, self._offsets - bounds_of(ends - starts)[run_bounds]).cast(pa.binary()).view(pa.string())
+        kept_bounds = self._offsets - bounds_of(ends - starts)[run_bounds]
+        texts = binary_array(kept, kept_bounds).cast(pa.binary()).view(pa.string())
         before = np.repeat(self.bounds[:-1], np.diff(run_bounds))
         spans = pa.StructArray.from_arrays([firsts - before, afters - before], ["start", "end"])
         return pc.if_else(self._is_null, None, texts), pa.ListArray.from_arrays(run_bounds, spans)
@@ -92,14 +93,3 @@ def _runs(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarra
     continues[1:-1] = flags[1:] & flags[:-1]
     continues[borders] = False
     return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
-
-
-def _buffers(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings, and their bounds."""
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64, strings.offset + len(strings) + 1)[strings.offset :]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])

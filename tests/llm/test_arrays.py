@@ -12,10 +12,11 @@ from hoopstats.llm.arrays import Deal, bounds_of, pack, unpack
 from hoopstats.llm.words import Words
 
 steady = settings(deadline=None, derandomize=True, database=None)
+RUNS = st.lists(st.integers(0, 2**64 - 1), max_size=9) | st.lists(st.just(7), min_size=30, max_size=34)
 
 
 @steady
-@given(runs=st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=5), max_size=5), ascending=st.booleans())
+@given(runs=st.lists(RUNS, max_size=5), ascending=st.booleans())
 def test_packed_runs_come_back_unchanged(runs, ascending):
     values = np.array([value for run in runs for value in sorted(run)], np.uint64)
     bounds = bounds_of(np.array([len(run) for run in runs], np.int64))

@@ -61,6 +61,13 @@ def test_ids_decide_what_is_earlier_and_a_repeated_row_is_a_later_copy(spark):
     assert_rows(found, "doc_id text", (None, ""), (2**62, ""), (-5, "a b"), (7, "c d"), (7, ""), (None, "e f"))
 
 
+def test_rows_of_one_key_are_spread_over_blocks_and_keep_their_order(spark):
+    docs = table(spark, "doc_id long, text string", [(None, f"a b {n}") for n in range(200)])
+    few, many = (remove_repeated_passages(docs, window=2, block_bytes=size) for size in (10**6, 50))
+    (first,) = few.where("n_removed = 0").collect()
+    assert many.where("n_removed = 0").collect() == [first]
+
+
 def test_other_columns_pass_through_and_namesakes_of_results_are_replaced(spark):
     moment = datetime(2020, 1, 1, tzinfo=UTC)
     docs = with_clashing_columns(documents(spark, ["a b a b"])).withColumn("seen", F.lit(moment))
@@ -78,7 +85,7 @@ def test_texts_are_read_and_shuffled_once_for_all_three_passes(spark, samples):
 def test_the_sketch_keeps_nearly_all_unique_windows_out_of_the_exact_pass():
     text = prose("unique", 20_000, vocabulary=10**6)
     layout = substrings._Layout(window=20, n_blocks=4, depth=2, width=len(text))
-    block = pa.table({"block": [0], "id": [0], "text": [text]})
+    block = pa.table({"block": [0], "tie": [0], "id": [0], "text": [text]})
     sketch = layout.sketch(block)
     merged = pa.concat_tables(layout.merge_sketches(sketch.filter(pc.field("shard") == shard)) for shard in range(4))
     assert len(unpack(layout.suspects(block, merged)["start"])[0]) < 0.04 * 20_000
