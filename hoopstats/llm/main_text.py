@@ -36,11 +36,12 @@ class LineBlocks:
     def main_text(self, html: str) -> str:
         """The lines from each surge to the next dive, joined by newlines."""
         profile = list(self._profile(page_lines(html)))
-        kept = (profile[start:end] for start, end in self._regions([length for _, length in profile]))
-        return "\n".join(text for region in kept for text, _ in region if text)
+        spans = self._regions([length for _, length in profile])
+        regions = [[line for line, _ in profile[start:end] if line] for start, end in spans]
+        return "\n".join(line.text for region in _of_the_article(regions) for line in region)
 
-    def _profile(self, lines: Sequence[Line]) -> Iterator[tuple[str, int]]:
-        """Each line, blank ones included, with the length that it adds to the sums.
+    def _profile(self, lines: Sequence[Line]) -> Iterator[tuple[Line | None, int]]:
+        """Each line, or None for a blank one, with the length that it adds to the sums.
 
         Within an article everything counts and the layout leaves no blank lines. Elsewhere the text of links adds
         nothing, and neither does anything outside the article or main element of a page that has one.
@@ -50,12 +51,12 @@ class LineBlocks:
         previous_article = 0
         for line in lines:
             blanks = self.window if line.article != previous_article else 0 if line.article else line.gap
-            yield from itertools.repeat(("", 0), min(blanks, self.window))
+            yield from itertools.repeat((None, 0), min(blanks, self.window))
             previous_article = line.article
             if (has_main and not line.in_main) or (has_article and not line.article):
-                yield "", 0
+                yield None, 0
             else:
-                yield line.text, len(line.text) - (0 if line.article else line.link_chars)
+                yield line, len(line.text) - (0 if line.article else line.link_chars)
 
     def _regions(self, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
         """From the foot of each surge, where the sum left zero, to the last line that counts before its dive."""
@@ -71,12 +72,26 @@ class LineBlocks:
                 foot, surged = last + 1, False
 
 
+def _of_the_article(regions: list[list[Line]]) -> list[list[Line]]:
+    """Leave out running text beside the article that no markup gives away, such as unnamed comments.
+
+    Where a region holds the headline, the article goes on only in the slots of that region and of the largest.
+    """
+    titled = [region for region in regions if any(line.is_headline and not line.in_main for line in region)]
+    if not titled:
+        return regions
+    largest = max(regions, key=lambda region: sum(len(line.text) for line in region))
+    slots = {line.slot for region in (*titled, largest) for line in region}
+    return [region for region in regions if any(line.slot in slots for line in region)]
+
+
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html: str = "html") -> DataFrame:
     """Add the main ``text`` of each page, one block per line, and its number of code points ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     The text is empty for a null or empty page and for one that has nothing else. Each page is read alone and whole,
-    in linear time, so repeated rows give the same text and nothing is shuffled.
+    in linear time, so repeated rows give the same text, no rows give no rows and nothing is shuffled. Other columns
+    pass through, unless they have one of the two names.
     """
 
     def extract(htmls: pa.Array) -> dict[str, pa.Array]:

@@ -28,6 +28,8 @@ _FURNITURE_NAME = re.compile(
 _HARMLESS_NAME = re.compile(r"(has|no|with|without|category|tag)[-_]|(article|entry|post|story)[-_]+header")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python's parser raises on a decimal reference of thousands of digits. Eight significant ones are already too many.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,8 @@ class Line:
         gap: How many containers begin or end, or were removed, since the line before.
         article: Which of the page's ``article`` elements holds it, counted from 1; or 0.
         in_main: Whether a ``main`` element holds it.
+        is_headline: Whether an ``h1`` element holds it.
+        slot: The same number for all lines whose containers, from the outside in, have the same tags and classes.
     """
 
     text: str
@@ -47,16 +51,19 @@ class Line:
     gap: int
     article: int
     in_main: bool
+    is_headline: bool
+    slot: int
 
 
 def page_lines(html: str) -> list[Line]:
     """The blocks of a page in order, without scripts, styles, hidden elements and whatever is marked as furniture.
 
-    Unclosed and stray tags are tolerated, and a page may break off anywhere.
+    Unclosed and stray tags are tolerated, and a page may break off anywhere. As in a browser, a tag or comment that
+    is still open at the end is dropped.
     """
     stripper = _Stripper()
-    stripper.feed(html)
-    stripper.close()
+    # The parser is not closed, because it would then search an open tag again from each of its characters.
+    stripper.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "\n")
     stripper.end_line()
     return stripper.lines
 
@@ -67,6 +74,8 @@ class _Stripper(HTMLParser):
         self.lines: list[Line] = []
         self._stack: list[str] = []
         self._open = Counter()
+        self._slots = [0]
+        self._slot_numbers: dict[tuple[int, str, str], int] = {}
         # The depths in the stack of the outermost elements whose content is left out, if any.
         self._unseen_at: int | None = None
         self._furniture_at: int | None = None
@@ -100,6 +109,9 @@ class _Stripper(HTMLParser):
         self._articles += tag == "article" and not self._open[tag]
         self._stack.append(tag)
         self._open[tag] += 1
+        if tag in _CONTAINERS:
+            path = self._slots[-1], tag, attributes.get("class", "")
+            self._slots.append(self._slot_numbers.setdefault(path, len(self._slot_numbers) + 1))
 
     def handle_endtag(self, tag: str) -> None:
         self._border(tag)
@@ -111,6 +123,8 @@ class _Stripper(HTMLParser):
                 self.end_line()
             closed = self._stack.pop()
             self._open[closed] -= 1
+            if closed in _CONTAINERS:
+                self._slots.pop()
             if self._unseen_at == len(self._stack):
                 self._unseen_at = None
             if self._furniture_at == len(self._stack):
@@ -122,11 +136,16 @@ class _Stripper(HTMLParser):
             if self._open["a"]:
                 self._link_texts.append(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Whatever begins with ``<![`` is a comment in HTML. Python's parser raises on most of it."""
+        return self.parse_bogus_comment(start, report)
+
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             link_chars = min(len(" ".join(" ".join(self._link_texts).split())), len(text))
             article = self._articles if self._open["article"] else 0
-            self.lines.append(Line(text, link_chars, self._gap, article, self._open["main"] > 0))
+            in_main, is_headline = self._open["main"] > 0, self._open["h1"] > 0
+            self.lines.append(Line(text, link_chars, self._gap, article, in_main, is_headline, self._slots[-1]))
             self._gap = 0
         self._texts, self._link_texts = [], []
 

@@ -17,6 +17,7 @@ from support.rows import assert_rows
 main_text = LineBlocks().main_text
 ONE, TWO, NOISE = prose(1, 120), prose(2, 90), prose(3, 300)
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}</a>' for n in range(9))
+SOUP = [*"<>/ x&\"'=", *"<p> </p> <div> </div> <h1> <nav> <main> <![ <!-- <? &#".split(), "9" * 5000]
 
 
 def test_sample_pages_give_exactly_their_articles(spark, samples):
@@ -34,6 +35,15 @@ def test_without_any_telling_markup_the_distribution_alone_finds_the_text():
     assert main_text(page) == f"Title\n{ONE}\nYes.\nA source\n{TWO}\nThe end."
 
 
+def test_unnamed_prose_elsewhere_in_the_layout_is_not_the_article():
+    def box(kind: str, content: str) -> str:
+        return f'<div class="{kind}"><div>{content}</div></div>'
+
+    aside, comment = box("c1", prose(4, 70)), box("c3", prose(5, 80))
+    page = aside + box("c2", f"<h1>Title</h1><p>{ONE}") + aside + box("c2", TWO) + comment * 2
+    assert main_text(page) == f"Title\n{ONE}\n{TWO}"
+
+
 def test_text_that_surges_again_after_a_dive_is_kept():
     assert main_text(f"<p>{ONE}<ul>{LINKS}</ul><p>{TWO}<ul>{LINKS}</ul><p>Imprint") == f"{ONE}\n{TWO}"
 
@@ -66,12 +76,17 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/ x&\"'=", "<p>", "</p>", "<![", "<!--", "<?", "&#", "9" * 5000, "<nav>", "<main>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_lines(soup):
     text = main_text("".join(soup))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+def test_markup_that_trips_a_plain_parser():
+    assert main_text(f"a<![x[ ]]>b &#{'0' * 5000}233; &#{'9' * 5000};") == "ab é \N{REPLACEMENT CHARACTER}"
+    assert main_text("text" + "<a " * 100_000) == main_text("text" + "<!--" * 100_000) == "text"
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = [None, "", f"<nav>{ONE}</nav>", "plain", "plain", "<div>" * 50_000 + "<p>word" * 50_000]
     rows = with_clashing_columns(table(spark, "html string", zip(pages))).withColumn("text", F.lit(1))
