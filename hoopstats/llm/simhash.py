@@ -1,11 +1,13 @@
 """Grouping near copies by SimHash fingerprints.
 
-Two fingerprints that differ in at most ``d`` bits agree on at least one of ``d + 1`` blocks of bits. Distinct
-fingerprints are therefore joined on each block, and the Hamming distance is verified within those buckets.
-
-The argument holds again inside a bucket. One that is too crowded, because the corpus is large or one text has very
-many variants, is split on ``d + 1`` blocks of the bits in which its members still differ, until all are small. No
-link is lost, and a bucket returns at most one link per member instead of its pairs.
+Cut into any number of blocks of bits, two fingerprints that differ in at most ``d`` bits agree on all but ``d`` of
+them. Distinct fingerprints are therefore joined on each choice of that many blocks, and the Hamming distance is
+verified within those buckets. A larger corpus gets more blocks, and so longer keys: with ``d = 4``, there are 5 keys
+of one block each up to a million fingerprints, and 35 of three blocks each for thirty billion.
+
+The argument holds again inside a bucket. One that is still too crowded, because one text has very many variants, is
+split on ``d + 1`` blocks of the bits in which its members differ, until all are small. No link is lost, and a bucket
+returns at most one link per member instead of its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.llm.arrays import ranges
@@ -25,6 +27,7 @@ from hoopstats.llm.components import component_roots
 from hoopstats.llm.frames import column, in_slices, with_fields
 from hoopstats.llm.words import Words
 from hoopstats.operators.joins import lookup, union_all
+from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.runtime import checkpointed
 
 SEED = 42
@@ -53,7 +56,7 @@ def near_duplicate_groups(
 
     Texts of any length are read whole. Those without words share fingerprint 0 and link like any others. Repeated
     rows and keys are returned as often as they came. A null key names no group, unless the group has no other.
-    Other columns are ignored.
+    No rows give no rows. Other columns are ignored, whatever their names.
 
     Returns:
         For every row: ``key``, ``fingerprint``, and ``component_id``, the least key of its group.
@@ -73,14 +76,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least key of each of ``near_duplicate_groups``.
 
-    A key stands for one document: of rows that share one, that with the least text stays.
+    Exactly one row of each group stays. Null keys come last, and a hash of the text decides between rows that share
+    a key. All texts without words form one group. No column is added or replaced, and no rows give no rows.
     """
-    groups = near_duplicate_groups(docs, shingle, max_distance, key, text).toDF("id", "fingerprint", "component_id")
-    # A join on wrapped keys matches nulls and still shares the window's partitioning, so texts are shuffled once.
-    leaders = groups.where("id <=> component_id").select(F.struct("id").alias("key")).distinct()
-    rows = docs.select(F.struct(column(key).alias("id")).alias("key"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row")[text].asc_nulls_last()))
-    return rows.withColumn("place", place).where("place = 1").join(leaders, "key").select("row.*")
+    identity = F.struct(column(key).isNull(), column(key).alias("key"), F.xxhash64(column(text))).alias("id")
+    groups = near_duplicate_groups(docs.select(identity, column(text).alias("text")), shingle, max_distance, "id")
+    leaders = groups.where("id = component_id").select("id").distinct()
+    # Repeats of a row are thinned out before the shuffle, and the join needs no other, so texts move once.
+    rows = greatest_per_key(docs.select(identity, F.struct("*").alias("row")), ["id"], ["id"])
+    return rows.join(leaders, "id").select("row.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 512) -> DataFrame:
@@ -91,8 +95,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 5
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must not be negative, and bucket_size must be at least 2 ** max_distance")
     n_blocks = max_distance + 1
-    first_masks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
-    signed = F.lit(np.array(first_masks, np.uint64).view(np.int64))
+    signed = F.lit(np.array(_key_masks(fingerprints.count(), max_distance, bucket_size), np.uint64).view(np.int64))
     to_split = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), signed.alias("masks"))
     measures = F.expr("count(*) AS size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     settled = []
@@ -110,6 +113,15 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 5
     return shared.mapInArrow(functools.partial(_spanning_links, max_distance), "a long, b long")
 
 
+def _key_masks(n_fingerprints: int, max_distance: int, bucket_size: int) -> list[int]:
+    """The bits of each join key, for the fewest blocks at which evenly spread fingerprints half fill a bucket."""
+    for n_blocks in range(max_distance + 1, 65):
+        if n_fingerprints >> (64 * (n_blocks - max_distance) // n_blocks) <= bucket_size // 2:
+            break
+    blocks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
+    return list(map(sum, itertools.combinations(blocks, n_blocks - max_distance)))
+
+
 def _block_masks(varying: Column, blocks: int) -> Column:
     """The set bits of ``varying``, dealt in turn to ``blocks`` masks."""
     every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")

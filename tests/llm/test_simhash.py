@@ -33,7 +33,8 @@ def least_reachable(nodes, links) -> dict:
 
 
 def close_pairs(prints: dict, distance: int) -> list[tuple]:
-    return [(a, b) for a, b in itertools.combinations(prints, 2) if ((prints[a] ^ prints[b]) & MASK).bit_count() <= distance]
+    pairs = itertools.combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & MASK).bit_count() <= distance]
 
 
 def test_fingerprints_and_groups_equal_brute_force(spark):
@@ -56,6 +57,14 @@ def test_splitting_crowded_buckets_loses_no_link(spark, distance, bucket_size):
     assert least_reachable(prints, links) == least_reachable(prints, close_pairs(prints, distance))
 
 
+def test_keys_of_several_blocks_find_every_planted_neighbour(spark):
+    rng = random.Random(8)
+    originals = [rng.getrandbits(63) for _ in range(20_000)]
+    planted = {frozenset([value, value ^ sum(1 << bit for bit in rng.sample(range(63), 4))]) for value in originals}
+    links = close_links(table(spark, "fingerprint long", zip(itertools.chain(*planted))), 4, bucket_size=16)
+    assert set(map(frozenset, listed(links.distinct()))) == planted
+
+
 def test_a_dense_crowd_gives_a_few_links_per_member_and_not_its_pairs(spark):
     crowd = [sum(bits) for bits in itertools.combinations([1 << bit for bit in range(40)], 2)]
     assert close_links(table(spark, "fingerprint long", zip(crowd)), 4).count() <= 5 * len(crowd)
