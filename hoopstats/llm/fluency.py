@@ -30,7 +30,8 @@ def classify_quality(
     by all its documents instead, so it is not rejected for being unknown. A null language is one of its own.
 
     A null or empty text has no perplexity and is not kept. A text of any length is scored whole, and one exactly at
-    the limit is kept. Repeated rows are returned as often as they came. Other columns are ignored.
+    the limit is kept. Repeated rows are returned as often as they came. No rows give no rows, and without trusted
+    text every document with words is kept. Other columns are ignored, whatever their names.
 
     Returns:
         For every row: ``doc_id, lang, n_words, perplexity, max_perplexity, kept``.

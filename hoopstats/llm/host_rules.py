@@ -95,7 +95,8 @@ def apply_quality_rules(
 
     A document is ``kept`` unless it fails a base rule or its host is blocked. A null or empty text fails the base
     rules, a text of any length is measured whole, and a value exactly at a limit passes. A document without a host
-    is judged alone. Repeated rows count, and are returned, as often as they came. Other columns are ignored.
+    is judged alone. Repeated rows count, and are returned, as often as they came. No rows give no rows. Other columns
+    are ignored, whatever their names.
 
     Returns:
         For every row: ``key``, the columns of ``with_text_measures``, ``base_failed``, those of ``host_verdicts``,

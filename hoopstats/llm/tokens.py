@@ -24,7 +24,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add the ``token_ids`` of each text and their number ``n_tokens``. No begin or end token is added.
 
     Each row is encoded alone and whole, however long its text, so repeated rows get the same ids. Of pairs with the
-    same rank the leftmost merges first. A null text counts as empty, and bytes that are not UTF-8 as U+FFFD.
+    same rank the leftmost merges first. A null text counts as empty, and bytes that are not UTF-8 as U+FFFD. An empty
+    table stays empty, and columns with the two names are replaced.
     """
     valid = F.make_valid_utf8(column(text))
     return with_fields(docs, in_slices(functools.partial(_encode, vocabulary), _ENCODED, valid))
@@ -62,7 +63,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add ``n_tokens``, as ``encode`` would, without building the ids.
 
     Pre-tokens among the ``whole_tokens`` count as one at once, and only the rest are merged. Each row is counted
-    alone and whole, however long its text. A null or empty text has 0 tokens.
+    alone and whole, however long its text. A null or empty text has 0 tokens, and repeated rows have the same
+    number. An empty table stays empty, and a column named ``n_tokens`` is replaced.
     """
     count = functools.partial(_count, vocabulary, whole_tokens(vocabulary))
     return with_fields(docs, in_slices(count, "n_tokens long", F.make_valid_utf8(column(text))))
