@@ -8,6 +8,7 @@ name; only the three columns that the last stage adds replace their namesakes.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from hoopstats.llm.queries import RANK_FILE, table, tokenizer_path
 from hoopstats.llm.simhash import drop_near_duplicates
 from hoopstats.llm.substrings import remove_repeated_passages
 from hoopstats.llm.vocabulary import read_rank_file
-from hoopstats.runtime import checkpointed
+from hoopstats.runtime import build_session, checkpointed
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +79,16 @@ def _edited(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], n_cut: str)
         values["n_chars"] = F.when(untouched, values["n_chars"]).otherwise(F.length("text"))
     remaining = result.where(untouched | (F.col(n_cut) < F.col("n_words")))
     return remaining.select(*(value.alias(name) for name, value in values.items()))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("source", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
