@@ -132,7 +132,14 @@ class _Coder:
         return sequence, ranges(firsts, sizes + 1)
 
     def deal(self, grams: np.ndarray) -> Deal:
-        return Deal(scrambled(grams) % self.n_shards)
+        """The n-grams of one context share a shard, where they are neighbours and so pack tightly.
+
+        The word of rank ``r`` is at most ``1 / r`` of the text, and its contexts are spread over that part of the
+        shards.
+        """
+        contexts, words = np.divmod(grams, 1 << _ID_BITS)
+        spread = self.n_shards // (contexts % (1 << _ID_BITS) + 1) + 1
+        return Deal((scrambled(contexts) + words % spread) % self.n_shards)
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Partial counts of the longest n-grams."""
