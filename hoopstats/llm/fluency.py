@@ -12,6 +12,8 @@ from hoopstats.runtime import checkpointed
 
 # One trusted text in so many is left out of training, to show what perplexity good but unseen text has.
 HELD_OUT_ONE_IN = 5
+# Each text is forgiven this much surprise in all, in nats: about that of one unknown word.
+FORGIVEN_SURPRISE = 16
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -27,7 +29,8 @@ def classify_quality(
     A Kneser-Ney model of the given ``order`` learns from all documents whose ``doc_id`` is in ``trusted``, but for a
     held-out part. That part is chosen by text, so that copies fall on one side. The limit of each ``lang`` is
     ``margin`` times the ``quantile`` of its held-out perplexities. A language with no held-out document is measured
-    by all its documents instead, so it is not rejected for being unknown. A null language is one of its own.
+    by all its documents instead, so it is not rejected for being unknown. A null language is one of its own. One rare
+    word can decide the perplexity of a very short text, so each text's limit is raised by ``FORGIVEN_SURPRISE``.
 
     A null or empty text has no perplexity and is not kept. A text of any length is scored whole, and one exactly at
     the limit is kept. Repeated rows are returned as often as they came. No rows give no rows, and without trusted
@@ -41,9 +44,10 @@ def classify_quality(
     scores = checkpointed(model.perplexities(docs))
     of_trusted = _quantiles(having_key(scores.where("held_out"), trusted, "doc_id"), quantile, "of_trusted")
     limits = lookup(_quantiles(scores, quantile, "of_all"), of_trusted, ["lang"])
-    limits = checkpointed(limits.select("lang", (margin * F.coalesce("of_trusted", "of_all")).alias("max_perplexity")))
-    kept = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)).alias("kept")
-    return lookup(scores, limits, ["lang"]).select("doc_id", "lang", "n_words", "perplexity", "max_perplexity", kept)
+    limits = checkpointed(limits.select("lang", (margin * F.coalesce("of_trusted", "of_all")).alias("limit")))
+    limit = F.col("limit") * F.exp(FORGIVEN_SURPRISE / (F.col("n_words") + 1))
+    verdict = limit.alias("max_perplexity"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept")
+    return lookup(scores, limits, ["lang"]).select("doc_id", "lang", "n_words", "perplexity", *verdict)
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings: float) -> DataFrame:

@@ -64,8 +64,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, training):
     texts = [*TRAINING[:5], *ODD_TEXTS, "w1 " * 9, prose("new", 50, 200), prose("long", 20_000, 200)]
     model = kneser_ney.train(documents(spark, training), order, shard_words=300)
     found = by_id(model.perplexities(documents(spark, texts), block_bytes=1000))
-    expected = TextbookModel(training, order)
-    assert [row["perplexity"] for row in found] == pytest.approx([expected.perplexity(text) for text in texts], rel=1e-5)
+    expected = list(map(TextbookModel(training, order).perplexity, texts))
+    assert [row["perplexity"] for row in found] == pytest.approx(expected, rel=1e-5)
     assert [row["n_words"] for row in found] == [len(words_of(text)) for text in texts]
 
 
@@ -97,7 +97,7 @@ def test_each_language_has_its_own_limit_and_odd_rows_a_defined_verdict(spark, m
     sizes = {"plain": 20, None: 3000}
     good = [(n, lang, prose(n, 200, sizes[lang])) for n, lang in zip(range(120), itertools.cycle(sizes))]
     rich = prose("rich", 200, 3000)
-    kept = [(200, None, rich), (200, None, rich), (None, None, rich), (201, "unknown", "q r s t")]
+    kept = [(200, None, rich), (200, None, rich), (None, None, rich), (201, "unknown", "q r s t"), (202, "plain", "q")]
     rejected = [(300, "plain", rich), (301, "plain", "w1 " * 200), (302, "plain", None), (303, None, " ")]
     docs = with_clashing_columns(table(spark, "doc_id long, lang string, text string", good + kept + rejected))
     trusted = table(spark, "doc_id long", zip([*range(120), 5, 999]))
