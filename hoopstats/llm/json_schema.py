@@ -12,6 +12,22 @@ _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
+def parsed(text: Column) -> Column:
+    """A JSON text as a variant, or null unless all of it is one value.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element of an
+    array, and counts as whole only if its own hash, which it cannot contain, comes out as the second.
+    """
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def first(elements: Column) -> Column:
+        is_whole = F.try_variant_get(elements, "$[1]", "long") == seal
+        return F.when(is_whole, F.try_variant_get(elements, "$[0]", "variant"))
+
+    return let(pair, first)
+
+
 def violations(document: Column, schema: Column) -> Column:
     """Where a JSON text breaks the schema in another, as an array of ``<keyword> at <path>``.
 
@@ -20,7 +36,7 @@ def violations(document: Column, schema: Column) -> Column:
     Others are ignored. Text that is null, is not JSON or repeats a key gives ``malformed JSON`` or
     ``malformed schema``.
     """
-    value, rules = F.try_parse_json(document), F.try_parse_json(schema)
+    value, rules = parsed(document), parsed(schema)
 
     def progress(nodes: Column, found: Column) -> Column:
         return F.struct(nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found"))
