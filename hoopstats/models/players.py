@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.models.base import PROFILE_STATS, played_lines, season_profiles
-from hoopstats.operators.cooccurrence import meetings
+from hoopstats.operators.cooccurrence import frequent_pairs
 from hoopstats.operators.graph import nearest_sources
 from hoopstats.operators.neighbours import nearest_neighbours
-from hoopstats.runtime import checkpointed
 
 
 def teammate_pairs(player_games: DataFrame, min_games: int = 20) -> DataFrame:
@@ -20,18 +19,15 @@ def teammate_pairs(player_games: DataFrame, min_games: int = 20) -> DataFrame:
         "player_id AS member",
         "struct(game_date, wl = 'W' AS won, coalesce(pts, 0) AS pts) AS detail",
     )
-    return (
-        meetings(entries, min_games)
-        .groupBy(F.col("member_a").alias("player_a"), F.col("member_b").alias("player_b"))
-        .agg(
-            F.count("*").alias("games"),
-            F.expr("count_if(detail_a.won AND detail_b.won) AS wins"),
-            F.expr("sum(detail_a.pts + detail_b.pts) AS combined_pts"),
-            F.min("detail_a.game_date").alias("first_date"),
-            F.max("detail_a.game_date").alias("last_date"),
-        )
-        .where(F.col("games") >= min_games)
+    pairs = frequent_pairs(
+        entries,
+        min_games,
+        wins=("sum", "IF(detail_a.won AND detail_b.won, 1L, 0L)"),
+        combined_pts=("sum", "detail_a.pts + detail_b.pts"),
+        first_date=("min", "detail_a.game_date"),
+        last_date=("max", "detail_a.game_date"),
     )
+    return pairs.withColumnsRenamed({"member_a": "player_a", "member_b": "player_b", "shared": "games"})
 
 
 def teammate_separation(player_games: DataFrame, team: str = "BOS", season_id: str = "22024") -> DataFrame:
@@ -41,8 +37,7 @@ def teammate_separation(player_games: DataFrame, team: str = "BOS", season_id: s
     """
     known = player_games.where(F.col("player_id").isNotNull())
     roster = known.where((F.col("season_id") == season_id) & (F.col("team_abbreviation") == team))
-    sides = checkpointed(known.where(F.col("team_id").isNotNull()).select("player_id", "game_id", "team_id"))
-    reached = nearest_sources(sides, "player_id", ["game_id", "team_id"], roster)
+    reached = nearest_sources(known.where(F.col("team_id").isNotNull()), "player_id", ["game_id", "team_id"], roster)
     return known.select("player_id").distinct().join(reached, "player_id", "left")
 
 

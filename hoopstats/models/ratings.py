@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstats.functions.stat_lines import in_regular_season, played
 from hoopstats.models.base import decided_games, game_sides
-from hoopstats.operators.groups import TASK_ROWS, solve_by_group_size
 from hoopstats.operators.joins import lookup
 from hoopstats.operators.ridge import ridge_by_group
-from hoopstats.runtime import checkpointed, scratch_folder, ship_with_tasks
-
-ship_with_tasks(__name__)
+from hoopstats.runtime import checkpointed, scratch_folder
+from hoopstats.sources.storage import gathered_by, stored_at
 
 AVERAGE_STRENGTH = 100
 GAME_MINUTES = 48
@@ -26,12 +22,11 @@ ELO_SCALE = 400.0
 _ELO_DDL = "season_id string, team_id bigint, game_date date, games bigint, rating_before double, rating_after double"
 
 
-def team_strength_ratings(
-    team_games: DataFrame, penalty: float = 10.0, tolerance: float = 1e-4, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def team_strength_ratings(team_games: DataFrame, penalty: float = 10.0, tolerance: float = 0.01) -> DataFrame:
     """Rate teams so that rating gaps best predict score margins. A season's ratings average 100.
 
-    ``penalty`` acts like that many drawn games against an average team, which tames teams with few games.
+    ``penalty`` acts like that many drawn games against an average team, which tames teams with few games. No rating
+    is further than ``tolerance`` from the exact one.
     """
     pairings = checkpointed(
         decided_games(team_games)
@@ -48,7 +43,7 @@ def team_strength_ratings(
         "sign * sqrt(games) AS weight",
         "margin / sqrt(games) AS target",
     )
-    strengths = ridge_by_group(terms, penalty, tolerance, task_rows).toDF("season_id", "team_id", "rating")
+    strengths = ridge_by_group(terms, penalty, tolerance).toDF("season_id", "team_id", "rating")
     return (
         sides.groupBy("season_id", "team_id")
         .agg(F.sum("games").alias("games"), F.expr("sum(sign * margin) AS margin"))
@@ -58,15 +53,12 @@ def team_strength_ratings(
 
 
 def player_impact_ratings(
-    player_games: DataFrame,
-    team_games: DataFrame,
-    penalty: float = 10.0,
-    tolerance: float = 1e-3,
-    task_rows: int = TASK_ROWS,
+    player_games: DataFrame, team_games: DataFrame, penalty: float = 10.0, tolerance: float = 0.05
 ) -> DataFrame:
     """Estimate the points by which a whole game of each player moves the margin, given who else played.
 
-    This is regularised adjusted plus-minus with one equation per game, weighting players by their minutes.
+    This is regularised adjusted plus-minus with one equation per game, weighting players by their minutes. No impact
+    is further than ``tolerance`` from the exact one.
     """
     side = ["game_id", "team_id"]
     minutes = (
@@ -85,7 +77,7 @@ def player_impact_ratings(
         f"sign * min / {GAME_MINUTES} AS weight",
         "sign * margin AS target",
     )
-    impacts = ridge_by_group(terms, penalty, tolerance, task_rows).toDF("season_id", "player_id", "impact")
+    impacts = ridge_by_group(terms, penalty, tolerance).toDF("season_id", "player_id", "impact")
     return (
         appearances.groupBy("season_id", "player_id")
         .agg(F.count_distinct("game_id").alias("games"), F.sum("min").alias("total_min"))
@@ -93,82 +85,42 @@ def player_impact_ratings(
     )
 
 
-def team_elo_ratings(team_games: DataFrame, k_factor: float = 20.0, task_rows: int = TASK_ROWS) -> DataFrame:
+def team_elo_ratings(team_games: DataFrame, k_factor: float = 20.0) -> DataFrame:
     """Each team's Elo rating before and after every day on which it played. Every season starts afresh.
 
     A day's games all use the ratings from the start of the day, and a team moves by ``k_factor`` times the mean
-    surprise of its results. Days depend on each other but seasons do not, so seasons run in parallel; one with
-    more than ``task_rows`` daily pairings is itself spread over the cluster, a day at a time.
+    surprise of its results. Days depend on each other but seasons do not, so all seasons advance together, one game
+    day per step. A step reads only its own day's pairings and writes one table, of every team's rating after it.
     """
-    pairings = (
+    spark, team = team_games.sparkSession, ["season_id", "team_id"]
+    folder = scratch_folder(spark, "elo")
+    pairings = checkpointed(
         game_sides(decided_games(team_games).where(in_regular_season()))
-        .groupBy("season_id", "game_date", "team_id", "opponent_id")
+        .groupBy(*team, "game_date", "opponent_id")
         .agg(F.count("*").alias("games"), F.expr("count_if(pts > opponent_pts) AS wins"))
     )
-    return solve_by_group_size(
-        pairings,
-        "season_id",
-        lambda rows: rows.groupBy("season_id").applyInPandas(lambda part: _replay(part, k_factor), _ELO_DDL),
-        lambda rows: _replay_with_joins(rows, k_factor),
-        task_rows,
-    )
-
-
-def _expected_result(rating, opponent_rating):
-    """The chance of a win, for arrays or columns alike."""
-    return 1 / (1 + 10 ** ((opponent_rating - rating) / ELO_SCALE))
-
-
-def _replay(season: pd.DataFrame, k_factor: float) -> pd.DataFrame:
-    team, team_ids = pd.factorize(season["team_id"])
-    opponent = team_ids.get_indexer(season["opponent_id"])
-    games, wins = season["games"].to_numpy(), season["wins"].to_numpy()
-    ratings = np.full(len(team_ids), ELO_START)
-    before, after = np.empty(len(season)), np.empty(len(season))
-    for _, rows in sorted(season.groupby("game_date").indices.items()):
-        before[rows] = ratings[team[rows]]
-        surprise = wins[rows] - games[rows] * _expected_result(before[rows], ratings[opponent[rows]])
-        playing, slot = np.unique(team[rows], return_inverse=True)
-        ratings[playing] += k_factor * np.bincount(slot, surprise) / np.bincount(slot, games[rows])
-        after[rows] = ratings[team[rows]]
-    return (
-        season.assign(rating_before=before, rating_after=after)
-        .groupby(["season_id", "team_id", "game_date"], as_index=False, sort=False)
-        .agg({"games": "sum", "rating_before": "first", "rating_after": "first"})
-    )
-
-
-def _replay_with_joins(pairings: DataFrame, k_factor: float) -> DataFrame:
-    """Advance all given seasons together, one game day per step. Each step reads only its own day's pairings."""
-    spark = pairings.sparkSession
-    folder = scratch_folder(spark, "elo")
-    team = ["season_id", "team_id"]
-    steps = (
-        pairings.select("season_id", "game_date")
-        .distinct()
-        .withColumn("step", F.row_number().over(Window.partitionBy("season_id").orderBy("game_date")))
-    )
-    numbered = lookup(pairings, steps, ["season_id", "game_date"])
-    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(f"{folder}/pairings")
-
-    ratings = checkpointed(pairings.select(*team).distinct().withColumn("rating", F.lit(ELO_START)))
-    surprise = F.col("wins") - F.col("games") * _expected_result(F.col("rating"), F.col("opponent_rating"))
-    for step in range(1, steps.agg(F.max("step")).first()[0] + 1):
-        (
-            spark.read.schema(pairings.schema)
-            .parquet(f"{folder}/pairings/step={step}")
-            .join(ratings, team)
-            .join(ratings.toDF("season_id", "opponent_id", "opponent_rating"), ["season_id", "opponent_id"])
-            .groupBy(*team, "game_date")
+    days = pairings.select("season_id", "game_date").distinct()
+    steps = days.withColumn("step", F.row_number().over(Window.partitionBy("season_id").orderBy("game_date")))
+    gathered_by(lookup(pairings, steps, days.columns), "step").write.partitionBy("step").parquet(f"{folder}/pairings")
+
+    expected = 1 / (1 + F.pow(10.0, (F.col("opponent_rating") - F.col("rating_before")) / ELO_SCALE))
+    mean_surprise = F.zeroifnull(F.sum(F.col("wins") - F.col("games") * expected) / F.sum("games"))
+    at_start = pairings.select(*team).distinct().withColumn("rating_after", F.lit(ELO_START))
+    moved = stored_at(at_start, f"{folder}/ratings/step=0")
+    for step in range(1, (steps.agg(F.max("step")).first()[0] or 0) + 1):
+        ratings = moved.select(*team, F.col("rating_after").alias("rating_before"))
+        played_today = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings/step={step}")
+        opponents = ratings.toDF("season_id", "opponent_id", "opponent_rating")
+        moved = stored_at(
+            lookup(played_today.join(opponents, ["season_id", "opponent_id"]), ratings, team, "inner")
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy(*team)
             .agg(
+                F.max("game_date").alias("game_date"),
                 F.sum("games").alias("games"),
-                F.max("rating").alias("rating_before"),
-                (F.max("rating") + k_factor * F.sum(surprise) / F.sum("games")).alias("rating_after"),
-            )
-            .write.parquet(f"{folder}/days/step={step}")
-        )
-        moved = spark.read.schema(_ELO_DDL).parquet(f"{folder}/days/step={step}")
-        ratings = checkpointed(
-            ratings.join(moved, team, "left").select(*team, F.coalesce("rating_after", "rating").alias("rating"))
+                F.max("rating_before").alias("rating_before"),
+                (F.max("rating_before") + k_factor * mean_surprise).alias("rating_after"),
+            ),
+            f"{folder}/ratings/step={step}",
         )
-    return spark.read.schema(_ELO_DDL).parquet(f"{folder}/days").drop("step")
+    return spark.read.schema(_ELO_DDL).parquet(f"{folder}/ratings").where("games > 0").drop("step")

@@ -5,57 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.operators.joins import lookup
+from hoopstats.operators.joins import lookup, union_all
 from hoopstats.operators.ranking import top_places
 from hoopstats.runtime import checkpointed
 
-SMALL_GROUP = 24
+_PAIR = ["member_a", "member_b"]
 
 
-def meetings(entries: DataFrame, min_shared: int, small_group: int = SMALL_GROUP) -> DataFrame:
-    """Every meeting of every two members who share at least ``min_shared`` groups.
+def frequent_pairs(entries: DataFrame, min_shared: int, block: int = 256, **figures: tuple[str, str]) -> DataFrame:
+    """The pairs of members who share at least ``min_shared`` groups, with figures over all their meetings.
 
-    Members in too few groups are dropped first. Groups of at most ``small_group`` members then give a bounded
-    number of meetings per entry. Crowded groups are only probed for pairs that can still reach the threshold.
+    This is an exact prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Of ``min_shared`` shared groups, the smallest
+    is not among the ``min_shared - 1`` largest groups of either member. So pairs are sought only in each member's
+    other groups, its prefix, and its largest groups are then probed just for the pairs that were found.
 
     Args:
         entries: One row per non-null ``group`` and ``member``, with any ``detail``.
+        block: A group is cut into blocks of about so many members, and a task pairs two blocks at a time.
+        figures: For each figure ``sum``, ``min`` or ``max``, and SQL on a meeting's ``detail_a`` and ``detail_b``.
 
     Returns:
-        ``member_a`` (the lesser), ``detail_a``, ``member_b`` and ``detail_b``, once per shared group. Pairs below
-        the threshold may appear too, with some of their meetings, so count the rows and filter.
+        ``member_a`` (the lesser), ``member_b``, the number of groups ``shared``, and the figures.
     """
+    figures = {"shared": ("sum", "1L"), **figures}
+    of_meeting = [*_PAIR, *(f"{value} AS {name}" for name, (_, value) in figures.items())]
+    totals = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in figures.items()]
+
     entries = checkpointed(entries)
-    regulars = entries.groupBy("member").count().where(F.col("count") >= min_shared)
-    eligible = lookup(entries, regulars, ["member"], "left_semi")
-    crowds = checkpointed(eligible.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small_group))
-    if crowds.isEmpty():
-        return _within_small_groups(eligible)
-
-    in_small = _within_small_groups(lookup(eligible, crowds, ["group"], "left_anti"))
-    crowded = checkpointed(lookup(eligible, crowds, ["group"], "inner"))
-    # Prefix filter (Chaudhuri, Ganti and Kaushik, 2006): of ``min_shared`` shared crowds, the smallest is not among
-    # the ``min_shared - 1`` largest crowds of either member. Those can be left out when looking for new pairs.
-    largest = top_places(crowded, ["member"], [F.desc("size"), "group"], min_shared - 1)
-    prefixes = crowded.join(largest, ["member", "group"], "left_anti")
-    in_prefixes = _side(prefixes, "a").join(_side(prefixes, "b"), "group").where("member_a < member_b")
-    candidates = in_small.unionByName(in_prefixes.drop("group")).select("member_a", "member_b").distinct()
-    in_crowds = candidates.join(_side(crowded, "a"), "member_a").join(_side(crowded, "b"), ["member_b", "group"])
-    return in_small.unionByName(in_crowds.drop("group"))
+    sized = lookup(entries, entries.groupBy("group").agg(F.count("*").alias("size")), ["group"])
+    largest = checkpointed(top_places(sized, ["member"], [F.desc("size"), "group"], min_shared - 1))
+    prefixes = checkpointed(sized.join(largest, ["member", "group"], "left_anti"))
+    found = checkpointed(_meetings(prefixes, block).selectExpr(*of_meeting).groupBy(*_PAIR).agg(*totals))
+
+    def probed(side: str, other: str, others: DataFrame) -> DataFrame:
+        wanted = found.select(*_PAIR).join(_side(largest, side), f"member_{side}")
+        return wanted.join(_side(others, other), [f"member_{other}", "group"]).selectExpr(*of_meeting)
+
+    everything = union_all([found, probed("a", "b", entries), probed("b", "a", prefixes)])
+    return everything.groupBy(*_PAIR).agg(*totals).where(F.col("shared") >= min_shared)
 
 
 def _side(entries: DataFrame, side: str) -> DataFrame:
     return entries.select("group", F.col("member").alias(f"member_{side}"), F.col("detail").alias(f"detail_{side}"))
 
 
-def _within_small_groups(entries: DataFrame) -> DataFrame:
-    groups = entries.groupBy("group").agg(F.expr("sort_array(collect_list(struct(member, detail))) AS present"))
-    # Groups with the same least member tend to share others. Bringing them together lets the caller's aggregate
+def _meetings(entries: DataFrame, block: int) -> DataFrame:
+    """Every two entries of a group. Each two blocks of a group form a tile, and tiles are spread over the tasks."""
+    n_blocks = F.ceil(F.col("size") / block)
+    tiles = (
+        entries.withColumn("own", F.pmod(F.xxhash64("member"), n_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .agg(F.expr("sort_array(collect_list(struct(member, detail, own))) AS present"))
+    )
+    # Tiles with the same least member tend to share others. Bringing them together lets the caller's aggregate
     # combine most meetings of a pair before they are shuffled.
     return (
-        groups.selectExpr("present", "present[0].member AS least")
+        tiles.selectExpr("present", "low = high AS is_one_block", "present[0].member AS least")
         .hint("rebalance", "least")
-        .selectExpr("present", "posexplode(present) AS (place, a)")
-        .selectExpr("a", "explode(slice(present, place + 2, size(present))) AS b")
+        .selectExpr("present", "is_one_block", "posexplode(present) AS (place, a)")
+        .selectExpr("a", "is_one_block", "explode(slice(present, place + 2, size(present))) AS b")
+        .where("is_one_block OR a.own != b.own")
         .selectExpr("a.member AS member_a", "a.detail AS detail_a", "b.member AS member_b", "b.detail AS detail_b")
     )

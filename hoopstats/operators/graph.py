@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopstats.operators.joins import lookup
 from hoopstats.runtime import checkpointed
 
 
@@ -14,22 +15,22 @@ def nearest_sources(memberships: DataFrame, member: str, group: Sequence[str], s
     """For every member that a source can reach: the fewest links, and the least source at that ``distance``.
 
     The search goes breadth first from members to their groups and on to those groups' members, until it finds
-    nobody new. It never forms the pairs within a group, so each step is linear in ``memberships``. Every step
-    reads them again, so they should be a stored table. Neither frame may hold nulls.
+    nobody new. It never forms the pairs within a group. Members that have been reached and groups that have been
+    passed through are dropped as it goes, so each step reads only what is left. Neither frame may hold nulls.
 
     Returns:
         ``member, distance, nearest_id``.
     """
+    nearest, is_reached = F.min("nearest_id").alias("nearest_id"), F.col("nearest_id").isNotNull()
+    remaining = checkpointed(memberships.select(member, *group).distinct())
     frontier = checkpointed(sources.select(member, F.col(member).alias("nearest_id")).distinct())
     reached = frontier.withColumn("distance", F.lit(0).cast("bigint"))
     distance = 0
     while not frontier.isEmpty():
         distance += 1
-        nearest = F.min("nearest_id").alias("nearest_id")
-        groups = checkpointed(memberships.join(frontier, member).groupBy(*group).agg(nearest))
-        neighbours = memberships.join(groups, list(group)).groupBy(member).agg(nearest)
-        # Links go both ways, so a neighbour that was seen before is at most two steps behind.
-        behind = reached.where(F.col("distance") >= distance - 2)
-        frontier = checkpointed(neighbours.join(behind, member, "left_anti"))
+        entered = lookup(remaining, frontier, [member], "inner").groupBy(*group).agg(nearest)
+        beyond = checkpointed(lookup(lookup(remaining, frontier, [member], "left_anti"), entered, group))
+        frontier = checkpointed(beyond.where(is_reached).groupBy(member).agg(nearest))
+        remaining = beyond.where(~is_reached).drop("nearest_id")
         reached = reached.unionByName(frontier.withColumn("distance", F.lit(distance).cast("bigint")))
     return reached.select(member, "distance", "nearest_id")

@@ -1,110 +1,114 @@
-"""Many sparse ridge regressions at once, by preconditioned conjugate gradients (Hestenes and Stiefel, 1952)."""
+"""Many sparse ridge regressions at once, by preconditioned conjugate gradients.
+
+The terms are laid out once by unknown and once by equation, and stay there; an iteration moves only vectors. The
+steps are in the order of Chronopoulos and Gear (1989), which needs one set of sums and one stored table for each.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoopstats.operators.groups import TASK_ROWS, solve_by_group_size
 from hoopstats.operators.joins import lookup
-from hoopstats.runtime import checkpointed, ship_with_tasks
+from hoopstats.runtime import cached, checkpointed
 
-ship_with_tasks(__name__)
+_UNKNOWN = ["group", "unknown"]
 
 
-def ridge_by_group(terms: DataFrame, penalty: float, tolerance: float, task_rows: int = TASK_ROWS) -> DataFrame:
+def ridge_by_group(terms: DataFrame, penalty: float, tolerance: float, task_terms: int = 200_000) -> DataFrame:
     """In each group, minimise the squared errors of the equations plus ``penalty`` times the squared unknowns.
 
     Args:
         terms: One row per term of an equation: ``group, equation, unknown, weight`` and the equation's ``target``.
         penalty: Positive. No eigenvalue of the system is below it, which turns a residual into an error bound.
         tolerance: The greatest distance allowed between a group's solution and the exact one.
-        task_rows: Groups with more terms than this are solved with joins instead of inside a task.
+        task_terms: About so many terms go to one task. An unknown or equation with more is cut into shares.
 
     Returns:
         ``group, unknown, value``.
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
-    max_square_residual = (penalty * tolerance) ** 2
-    schema = terms.select("group", "unknown", F.col("weight").cast("double").alias("value")).schema.toNullable()
-
-    def in_task(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("group").applyInPandas(lambda part: _solve(part, penalty, max_square_residual), schema)
-
-    def distributed(rows: DataFrame) -> DataFrame:
-        return _solve_with_joins(rows, penalty, max_square_residual)
-
-    return solve_by_group_size(terms, "group", in_task, distributed, task_rows)
-
-
-def _solve(terms: pd.DataFrame, penalty: float, max_square_residual: float) -> pd.DataFrame:
-    equation, _ = pd.factorize(terms["equation"])
-    unknown, names = pd.factorize(terms["unknown"])
-    weight = terms["weight"].to_numpy(float)
-
-    diagonal = np.bincount(unknown, weight**2) + penalty
-    value = np.zeros(len(names))
-    residual = np.bincount(unknown, weight * terms["target"].to_numpy(float))
-    direction = residual / diagonal
-    energy = residual @ direction
-    while residual @ residual > max_square_residual:
-        fitted = np.bincount(equation, weight * direction[unknown])
-        image = np.bincount(unknown, weight * fitted[equation]) + penalty * direction
-        step = energy / (direction @ image)
-        value += step * direction
-        residual -= step * image
-        previous, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous * direction
-    return pd.DataFrame({"group": terms["group"].iloc[0], "unknown": names, "value": value})
-
-
-def _per_group(numbers: dict[object, float]) -> Column:
-    """Each row's number by its group; 0 for a group that is not listed."""
-    listed = F.create_map(*(F.lit(item) for pair in numbers.items() for item in pair))
-    return F.coalesce(F.try_element_at(listed, F.col("group")), F.lit(0.0))
-
-
-def _solve_with_joins(terms: DataFrame, penalty: float, max_square_residual: float) -> DataFrame:
-    """The iteration of :func:`_solve` with the vectors in a table. Only a few sums per group leave the executors."""
-    by_unknown, by_equation = ["group", "unknown"], ["group", "equation"]
-    state = checkpointed(
-        terms.groupBy(*by_unknown).agg(
-            (F.expr("sum(weight * weight)") + penalty).alias("diagonal"),
-            F.expr("sum(weight * target) AS residual"),
-            F.lit(0.0).alias("value"),
-            F.lit(0.0).alias("direction"),
-        )
+    terms = checkpointed(_with_shares(terms, task_terms))
+    tasks = max(math.ceil(terms.count() / task_terms), 1)
+    state = terms.groupBy(*_UNKNOWN).agg(
+        F.max("unknown_shares").alias("shares"),
+        (F.expr("sum(weight * weight)") + penalty).alias("diagonal"),
+        F.expr("sum(weight * target) AS residual"),
+        *(F.lit(0.0).alias(name) for name in ("value", "direction", "effect", "last_energy", "step")),
+        F.lit(True).alias("unsolved"),
     )
-    previous: dict[object, float] = {}
-    while True:
-        norms = state.groupBy("group").agg(
-            F.expr("sum(residual * residual) AS square"), F.expr("sum(residual * residual / diagonal) AS energy")
-        )
-        energy = dict(norms.where(F.col("square") > max_square_residual).drop("square").collect())
-        if not energy:
-            return state.select("group", "unknown", "value")
-
-        carry = _per_group({group: energy[group] / previous.get(group, np.inf) for group in energy})
-        state = state.withColumn("direction", F.expr("residual / diagonal") + carry * F.col("direction"))
-        unsolved = terms.where(F.col("group").isin(list(energy)))
-        fitted = (
-            lookup(unsolved, state.select(*by_unknown, "direction"), by_unknown)
-            .groupBy(*by_equation)
-            .agg(F.expr("sum(weight * direction) AS fitted"))
-        )
-        image = lookup(unsolved, fitted, by_equation).groupBy(*by_unknown).agg(F.expr("sum(weight * fitted) AS image"))
-        state = checkpointed(
-            state.join(image, by_unknown, "left").withColumn(
-                "image", F.coalesce("image", F.lit(0.0)) + penalty * F.col("direction")
+    with cached(_laid_out(terms, "unknown", tasks)) as columns, cached(_laid_out(terms, "equation", tasks)) as rows:
+        # Spark relies on the layout of a cached table only once it has been filled.
+        columns.union(rows).count()
+        while True:
+            trial = state.where("unsolved").withColumn("entry", F.expr("residual / diagonal"))
+            image = _product(rows, _product(columns, trial, "unknown", "equation"), "equation", "unknown")
+            progress = Observation()
+            state = checkpointed(
+                state.join(image.drop("shares").hint("shuffle_hash"), _UNKNOWN, "left")
+                .withColumn("image", F.zeroifnull("entry") + penalty * F.expr("residual / diagonal"))
+                .drop("entry")
+                .observe(progress, F.count_if("unsolved").alias("unsolved"))
             )
-        )
+            if not progress.get["unsolved"]:
+                return state.select(*_UNKNOWN, "value")
+            state = _stepped(state, (penalty * tolerance) ** 2)
+
+
+def _with_shares(terms: DataFrame, task_terms: int) -> DataFrame:
+    """Add the numbers of shares into which each term's unknown and its equation are cut."""
+    shared = terms
+    for key in ("unknown", "equation"):
+        sizes = terms.groupBy("group", key).agg(F.ceil(F.count("*") / task_terms).alias(f"{key}_shares"))
+        shared = lookup(shared, sizes, ["group", key])
+    return shared
+
 
-        curvature = dict(state.groupBy("group").agg(F.expr("sum(direction * image)")).collect())
-        step = _per_group({group: energy[group] / curvature[group] for group in energy})
-        state = state.withColumns(
-            {"value": F.col("value") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
-        ).drop("image")
-        previous = energy
+def _laid_out(terms: DataFrame, key: str, tasks: int) -> DataFrame:
+    share = F.pmod(F.xxhash64("unknown", "equation"), F.col(f"{key}_shares"))
+    return terms.drop("target").withColumn("share", share).repartition(tasks, "group", key, "share")
+
+
+def _product(layout: DataFrame, vector: DataFrame, key: str, result_key: str) -> DataFrame:
+    """Multiply the terms, as laid out by ``key``, by a vector that has an ``entry`` and ``shares`` for each key."""
+    copies = vector.select("group", key, "entry", F.expr("explode(sequence(0, shares - 1)) AS share"))
+    return (
+        layout.join(copies.hint("shuffle_hash"), ["group", key, "share"])
+        .groupBy("group", result_key)
+        .agg(F.expr("sum(weight * entry) AS entry"), F.max(f"{result_key}_shares").alias("shares"))
+    )
+
+
+def _stepped(state: DataFrame, max_square_residual: float) -> DataFrame:
+    """Move each unsolved group along its next direction, whose ``effect`` on the residual follows from ``image``."""
+    sums = state.groupBy("group").agg(
+        (F.expr("sum(residual * residual)") > max_square_residual).alias("unsolved"),
+        F.expr("sum(residual * residual / diagonal) AS energy"),
+        F.expr("sum(image * residual / diagonal) AS curvature"),
+    )
+    kept = ["`group`", "`unknown`", "shares", "diagonal", "unsolved"]
+    return (
+        lookup(state.drop("unsolved"), sums, ["group"])
+        .withColumn("carry", F.expr("IF(step = 0, 0, energy / last_energy)"))
+        .selectExpr(
+            *kept,
+            "value",
+            "residual",
+            "energy",
+            "residual / diagonal + carry * direction AS direction",
+            "image + carry * effect AS effect",
+            "IF(unsolved, energy / (curvature - IF(step = 0, 0, carry * energy / step)), 0) AS step",
+        )
+        .selectExpr(
+            *kept,
+            "value + step * direction AS value",
+            "residual - step * effect AS residual",
+            "energy AS last_energy",
+            "direction",
+            "effect",
+            "step",
+        )
+    )

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hoopstats.operators.cooccurrence import meetings
+from hoopstats.operators.cooccurrence import frequent_pairs
 from hoopstats.operators.graph import nearest_sources
 from hoopstats.operators.joins import lookup
 from hoopstats.operators.neighbours import nearest_neighbours
@@ -92,24 +92,23 @@ def test_lookback_equals_a_window_over_the_whole_key(events, max_rows, max_days)
     assert_same_rows(found.toArrow(), events.withColumns(measures(Window.partitionBy("key"))).toArrow())
 
 
-@pytest.mark.parametrize(("small_group", "min_shared"), [(100, 4), (6, 4), (1, 4), (6, 1)])
-def test_meetings_miss_no_frequent_pair(spark, small_group, min_shared):
+@pytest.mark.parametrize(("block", "min_shared"), [(100, 4), (6, 4), (1, 4), (6, 1)])
+def test_no_frequent_pair_and_none_of_its_meetings_is_missed(spark, block, min_shared):
     rng = random.Random(5)
     groups = [rng.sample(range(12), rng.randint(1, 6)) for _ in range(30)]
     groups += [rng.sample(range(40), size) for size in (10, 12, 20, 25, 25, 40)]
     shared = Counter(pair for members in groups for pair in itertools.combinations(sorted(members), 2))
     entries = table(spark, "group member detail", [(n, who, n) for n, group in enumerate(groups) for who in group])
 
-    met = meetings(entries, min_shared, small_group)
-    found = met.where("detail_a = detail_b").groupBy("member_a", "member_b").count()
-    expected = [(*pair, count) for pair, count in shared.items() if count >= min_shared]
-    assert_rows(found.where(F.col("count") >= min_shared), "member_a member_b count", *expected)
+    found = frequent_pairs(entries, min_shared, block, agreeing=("sum", "IF(detail_a = detail_b, 1L, 0L)"))
+    expected = [(*pair, count, count) for pair, count in shared.items() if count >= min_shared]
+    assert_rows(found, "member_a member_b shared agreeing", *expected)
 
 
 def test_a_huge_crowd_of_strangers_is_never_paired_off(spark):
     members = spark.range(100_000).toDF("member")
     entries = members.selectExpr("explode(array(-1L, member DIV 2)) AS `group`", "member", "0 AS detail")
-    assert meetings(entries, min_shared=2).count() == 100_000
+    assert frequent_pairs(entries, min_shared=2).count() == 50_000
 
 
 def test_the_search_finds_the_nearest_and_then_the_least_source(spark):
@@ -120,9 +119,9 @@ def test_the_search_finds_the_nearest_and_then_the_least_source(spark):
     assert_rows(found, "member distance nearest_id", *expected)
 
 
-def test_ridge_solutions_in_tasks_and_with_joins_are_exact(spark):
+def test_ridge_solutions_are_exact_also_where_unknowns_and_equations_are_cut_into_shares(spark):
     rng = np.random.default_rng(7)
-    shapes = {"small": (5, 3), "large": (30, 3), "solved_sooner": (40, 1), "already_solved": (30, 2)}
+    shapes = {"small": (5, 3), "long": (30, 3), "wide": (2, 30), "solved_sooner": (40, 1), "already_solved": (30, 2)}
     terms, expected = [], {}
     for group, shape in shapes.items():
         weights, targets = rng.normal(size=shape), rng.normal(size=shape[0]) * (group != "already_solved") * 20
@@ -130,7 +129,7 @@ def test_ridge_solutions_in_tasks_and_with_joins_are_exact(spark):
         exact = np.linalg.solve(weights.T @ weights + 2 * np.eye(shape[1]), weights.T @ targets)
         expected |= {(group, unknown): value for unknown, value in enumerate(exact)}
 
-    found = ridge_by_group(table(spark, "group equation unknown weight target", terms), 2.0, 1e-6, task_rows=20)
+    found = ridge_by_group(table(spark, "group equation unknown weight target", terms), 2.0, 1e-6, task_terms=20)
     assert {(group, unknown): value for group, unknown, value in listed(found)} == pytest.approx(expected, abs=1e-6)
 
 
