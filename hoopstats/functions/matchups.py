@@ -16,10 +16,10 @@ def matchup_text(team: Column, venue: str, rival: Column) -> Column:
     return F.concat(team, F.lit(venue), rival)
 
 
-def matchup_spellings(one: Column, other: Column) -> Column:
-    """The distinct texts under which either team may log a game between the two."""
-    sides = ((one, other), (other, one))
-    return F.array_distinct(F.array(*(matchup_text(a, venue, b) for a, b in sides for venue in (HOME, AWAY))))
+def matchup_spellings_sql(one: str, other: str) -> str:
+    """SQL for the distinct texts under which either team may log a game between the two."""
+    texts = (f"{a} || '{venue}' || {b}" for a, b in ((one, other), (other, one)) for venue in (HOME, AWAY))
+    return f"array_distinct(array({', '.join(texts)}))"
 
 
 def at_home() -> Column:

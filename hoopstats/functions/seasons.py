@@ -21,6 +21,12 @@ SEASON_TYPES = {"regular": REGULAR_SEASON, "playoffs": PLAYOFFS}
 ERA_PIVOT = 2000
 ERAS = (f"B{ERA_PIVOT}", f"A{ERA_PIVOT}")
 
+# SQL for ``season_id`` 42023 as 2023-24. Null unless the id is a type digit and a four-digit year.
+SEASON_ID_LABEL = (
+    r"IF(season_id RLIKE r'^[0-9]{5}\z', "
+    "printf('%s-%02d', substr(season_id, 2), (int(substr(season_id, 2)) + 1) % 100), NULL)"
+)
+
 
 def season_start(day: Column | str, start_month: int = START_MONTH) -> Column:
     """The year in which the season of a date starts."""
@@ -33,19 +39,19 @@ def season_label(start_year: Column) -> Column:
     return F.concat(start_year.cast("string"), F.lit("-"), F.lpad(end_year.cast("string"), 2, "0"))
 
 
-def season_id_label(season_id: str = "season_id") -> Column:
-    """``42023`` as ``2023-24``. Null unless the id is a type digit and a four-digit year."""
-    return F.when(F.col(season_id).rlike(r"^[0-9]{5}\z"), season_label(F.substring(season_id, 2, 4)))
-
-
 def label_start(label: Column | str) -> Column:
     """``2023-24`` as ``2023``."""
     return F.substring_index(label, "-", 1).try_cast("bigint")
 
 
-def playoff_season_id(season_id: Column) -> Column:
-    """The id of a season's playoffs, whose type digit is 4."""
-    return F.concat(F.lit("4"), F.substr(season_id, F.lit(2)))
+def season_ids(label: Column | str) -> Column:
+    """``2023-24`` as the ids of its regular season and its playoffs, ``22023`` and ``42023``."""
+    return F.array(*(F.concat(F.lit(kind), label_start(label).cast("string")) for kind in "24"))
+
+
+def logged_season() -> Column:
+    """The start year of a game-log row's season: that of its ``season_id``, or without one that of its date."""
+    return F.coalesce(F.substr("season_id", F.lit(2)).try_cast("bigint"), season_start("game_date"))
 
 
 def season_type_name(word: Column) -> Column:
@@ -71,8 +77,13 @@ def in_seasons(years: Iterable[int] | None) -> Column:
 
 def on_days(days: Iterable[date]) -> Column:
     """A filter on ``game_date`` with literal dates, which prunes day partitions before any file is opened."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"game_date IN ({literals})") if literals else F.lit(False)
+    return F.expr(on_days_sql(days))
+
+
+def on_days_sql(days: Iterable[date]) -> str:
+    """:func:`on_days` as SQL."""
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
+    return f"game_date IN ({literals})" if literals else "false"
 
 
 def season_of(day: date) -> int:

@@ -1,4 +1,4 @@
-"""Conditions and measures on one row of a game log."""
+"""Conditions and measures on one row of a game log, as columns and, where views need them, as SQL."""
 
 from __future__ import annotations
 
@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import PLAYOFFS, REGULAR_SEASON
 
+IN_REGULAR_SEASON = f"season_type = '{REGULAR_SEASON}'"
+IN_PLAYOFFS = f"season_type = '{PLAYOFFS}'"
+PLAYED = "min > 0"
+
 _CLOCK = r"^([0-9]{1,3})(?:\.0+)?:([0-9]{2})\z"
 
 
 def in_regular_season() -> Column:
     """The row is of a regular-season game."""
-    return F.col("season_type") == REGULAR_SEASON
+    return F.expr(IN_REGULAR_SEASON)
 
 
 def in_playoffs() -> Column:
     """The row is of a playoff game."""
-    return F.col("season_type") == PLAYOFFS
+    return F.expr(IN_PLAYOFFS)
 
 
 def played() -> Column:
     """The player was on the floor. Logs also list players with zero, negative or unknown minutes."""
-    return F.col("min") > 0
+    return F.expr(PLAYED)
 
 
-def triple_double(min_pts: int = 10) -> Column:
+def triple_double_sql(min_pts: int = 10) -> str:
     """At least ``min_pts`` points, ten rebounds and ten assists. Steals and blocks do not count."""
-    return (F.col("pts") >= min_pts) & (F.col("reb") >= 10) & (F.col("ast") >= 10)
+    return f"pts >= {min_pts:d} AND reb >= 10 AND ast >= 10"
 
 
 def impossibilities() -> dict[str, Column]:
@@ -46,10 +50,9 @@ def clock_seconds(clock: str) -> Column:
     return minutes * 60 + seconds
 
 
-def per_game(total: Column, games: Column) -> Column:
+def per_game_sql(total: str, games: str) -> str:
     """``total / games`` to two decimals, halves away from zero; null without games.
 
     The arithmetic is on integers, because a half such as 41 / 40 has no exact binary form.
     """
-    hundredths = F.call_function("div", F.abs(total) * 200 + games, F.nullif(games * 2, F.lit(0)))
-    return F.when(total < 0, -hundredths).otherwise(hundredths) / 100
+    return f"IF({total} < 0, -1, 1) * ((abs({total}) * 200 + {games}) DIV nullif({games} * 2, 0)) / 100"

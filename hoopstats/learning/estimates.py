@@ -2,65 +2,86 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopstats.functions.labels import labels_where
 from hoopstats.functions.stat_lines import in_regular_season, played
 from hoopstats.learning.linear import LinearModel
 from hoopstats.models.base import player_lines, player_totals
 from hoopstats.operators.ranking import with_rank
 from hoopstats.runtime import checkpointed, in_parallel
 
-# The per-game figures to estimate from, best first. The earliest seasons lack minutes and rebounds as well.
-PREDICTOR_SETS = (("pts", "ast", "pf", "fta", "reb", "min"), ("pts", "ast", "pf", "fta"))
+# The per-game figures to estimate from. The earliest seasons lack some of these as well.
+PREDICTORS = ("pts", "ast", "pf", "fta", "reb", "min")
+LEAGUE_AVERAGE = "league average"
 
 
 def estimate_unrecorded_stats(player_games: DataFrame, stats: Sequence[str] = ("stl", "blk")) -> DataFrame:
     """A regular-season career leaderboard per statistic, in which games without a figure are estimated.
 
-    A season's per-game figure is regressed on the player's other per-game figures, over all seasons that have it.
-    Unknown minutes count as a game played.
+    A season's per-game figure is estimated from those of the ``PREDICTORS`` that the player's season has, by a
+    regression over all seasons that have them and the figure. With none to go by it is the league average. The
+    regression is on square roots, so an estimate cannot be negative. Unknown minutes count as a game played.
 
     Returns:
         Per ``stat`` and player: the ``recorded`` sum (null if never recorded), the ``estimated`` sum over the
-        ``unrecorded_games``, their ``total`` as a whole number, its ``rank``, and the ``recorded_rank`` to compare.
+        ``unrecorded_games``, what the least informed part of it was ``estimated_from``, their ``total`` as a whole
+        number, its ``rank``, and the ``recorded_rank`` to compare. Where no season at all records the statistic,
+        ``estimated`` and ``total`` are null.
     """
-    figures = list(dict.fromkeys(itertools.chain(stats, *PREDICTOR_SETS)))
+    figures = list(dict.fromkeys([*stats, *PREDICTORS]))
     lines = player_lines(player_games.where(in_regular_season()), "season_id", "player_name", *figures)
     seasons = checkpointed(
         player_totals(
             lines.where(played() | F.isnull("min")),
             ["player_id", "season_id"],
-            games=F.count("*"),
-            **{f"{name}_sum": F.sum(name) for name in figures},
-            **{f"{name}_games": F.count(name) for name in figures},
-        ).selectExpr("*", *(f"try_divide({name}_sum, {name}_games) AS {name}" for name in figures))
+            games="count(*)",
+            **{f"{name}_sum": f"sum({name})" for name in figures},
+            **{f"{name}_games": f"count({name})" for name in figures},
+        ).selectExpr("*", *(f"IF({name}_sum >= 0, sqrt({name}_sum / {name}_games), NULL) {name}" for name in figures))
     )
 
-    def fit(task: tuple[str, Sequence[str]]) -> LinearModel:
-        stat, predictors = task[0], [name for name in task[1] if name != task[0]]
-        return LinearModel.least_squares(seasons.dropna(subset=[stat, *predictors]), predictors, stat, f"{stat}_games")
-
-    tasks = list(itertools.product(stats, PREDICTOR_SETS))
-    models = dict(zip(tasks, in_parallel(player_games.sparkSession, fit, tasks)))
-
     def career(stat: str) -> Column:
-        rate = F.coalesce(*(models[stat, predictors].prediction() for predictors in PREDICTOR_SETS))
         unrecorded = F.col("games") - F.col(f"{stat}_games")
+        estimate = F.when(unrecorded > 0, _estimate(seasons, seasons.where(unrecorded > 0), stat))
         return F.struct(
             F.sum(f"{stat}_sum").alias("recorded"),
             F.sum(unrecorded).alias("unrecorded_games"),
-            F.sum(unrecorded * F.greatest(rate, F.lit(0.0))).alias("estimated"),
+            F.when(F.sum(unrecorded) > 0, F.sum(unrecorded * estimate["rate"])).otherwise(0.0).alias("estimated"),
+            F.min_by(estimate["basis"], estimate["strength"]).alias("estimated_from"),
         ).alias(stat)
 
     careers = checkpointed(
         seasons.groupBy("player_id")
-        .agg(F.max("name").alias("name"), *map(career, stats))
+        .agg(F.max("name").alias("name"), *in_parallel(seasons.sparkSession, career, stats))
         .unpivot(["player_id", "name"], list(stats), "stat", "career")
         .select("stat", "player_id", "name", "career.*")
         .withColumn("total", F.expr("coalesce(recorded, 0) + bigint(rint(estimated))"))
     )
     return with_rank(with_rank(careers, "total", ["stat"]), "recorded", ["stat"], name="recorded_rank")
+
+
+def _estimate(seasons: DataFrame, lacking: DataFrame, stat: str) -> Column:
+    """For a season that is ``lacking`` a figure: its ``rate`` per game, the ``basis``, and that one's ``strength``.
+
+    One model is fitted for each combination of predictors that those seasons have, of which there are at most 64.
+    """
+    known = labels_where({name: F.col(name).isNotNull() for name in PREDICTORS if name != stat})
+    combinations = {(), *(tuple(names) for (names,) in lacking.select(known).distinct().collect())}
+
+    def fit(names: Sequence[str]) -> LinearModel:
+        return LinearModel.least_squares(seasons.dropna(subset=[stat, *names]), names, stat, f"{stat}_games")
+
+    weakest_first = sorted(combinations, key=lambda names: (len(names), names))
+    estimate = F.lit(None).cast("struct<rate: double, basis: string, strength: int>")
+    for strength, model in enumerate(in_parallel(seasons.sparkSession, fit, weakest_first)):
+        if model.variance is not None:
+            # The mean of a square is the square of the mean plus the variance.
+            rate = F.greatest(model.prediction(), F.lit(0.0)) ** 2 + model.variance
+            basis = F.lit(", ".join(model.weights) or LEAGUE_AVERAGE)
+            fitted = F.struct(rate.alias("rate"), basis.alias("basis"), F.lit(strength).alias("strength"))
+            estimate = F.when(model.prediction().isNotNull(), fitted).otherwise(estimate)
+    return estimate

@@ -21,11 +21,15 @@ _PENALTY = 1e-6
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight per feature column, an intercept, and how well they did on held-out rows."""
+    """A weight per feature column, an intercept, and how well they did on held-out rows.
+
+    ``variance`` is that of the errors on the training rows of a least-squares fit, if it had any.
+    """
 
     weights: dict[str, float]
     intercept: float = 0.0
     metrics: dict[str, float | None] = field(default_factory=dict)
+    variance: float | None = None
 
     @classmethod
     def least_squares(cls, rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> LinearModel:
@@ -44,7 +48,8 @@ class LinearModel:
         means = moments[0, 1:]
         covariance = moments[1:, 1:] - np.outer(means, means)
         weights = np.linalg.solve(covariance[:-1, :-1] + _PENALTY * np.eye(len(features)), covariance[:-1, -1])
-        return cls(dict(zip(features, weights.tolist())), float(means[-1] - weights @ means[:-1]))
+        intercept, variance = means[-1] - weights @ means[:-1], covariance[-1, -1] - weights @ covariance[:-1, -1]
+        return cls(dict(zip(features, weights.tolist())), float(intercept), variance=max(float(variance), 0.0))
 
     @classmethod
     def log_odds(cls, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:

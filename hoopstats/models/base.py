@@ -4,36 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopstats.functions.sql import Select
 from hoopstats.functions.stat_lines import in_regular_season, played
-from hoopstats.operators.ranking import top_places
+from hoopstats.operators.joins import lookup
+from hoopstats.runtime import checkpointed
 
 PROFILE_STATS = ("pts", "reb", "ast", "stl", "blk")
 PODIUM = (1, 2, 3)
 
 
-def player_totals(rows: DataFrame, keys: Sequence[str] = ("player_id",), **sums: Column) -> DataFrame:
-    """Sums and counts per key, with the greatest spelling of the player's name as ``name``.
+@Select
+def player_totals(rows: str, keys: Sequence[str] = ("player_id",), where: str = "true", **sums: str) -> str:
+    """Sums and counts, given as SQL, per key, with the greatest spelling of the player's name as ``name``.
 
     Spark must sort its input to take the maximum of a string. Summing per spelling first keeps the pass over the
     log in a hash aggregate, and leaves the sort to a few rows per player.
     """
-    per_spelling = rows.groupBy(*keys, "player_name").agg(*(total.alias(name) for name, total in sums.items()))
-    return per_spelling.groupBy(*keys).agg(
-        F.max("player_name").alias("name"), *(F.sum(name).alias(name) for name in sums)
-    )
+    key = ", ".join(keys)
+    return f"""
+        SELECT {key}, max(player_name) AS name, {", ".join(f"sum({name}) AS {name}" for name in sums)}
+        FROM (
+            SELECT {key}, player_name, {", ".join(f"{total} AS {name}" for name, total in sums.items())}
+            FROM {rows} WHERE {where} GROUP BY {key}, player_name
+        )
+        GROUP BY {key}"""
 
 
-def podiums(rows: DataFrame, stats: Sequence[str]) -> DataFrame:
-    """The three names with the greatest sum of each statistic, as ``stat, place, player_name, total``.
+@Select
+def podiums(rows: str, stats: Sequence[str], where: str = "true") -> str:
+    """The three names with the greatest sum of each statistic, as ``player_name, stat, total, place``.
 
-    Namesakes merge, and ties go to the lesser name.
+    Namesakes merge, and ties go to the lesser name. Each task keeps only its own top three before the shuffle.
     """
-    sums = rows.groupBy("player_name").agg(*(F.sum(stat).alias(stat) for stat in stats))
-    order = [F.desc_nulls_last("total"), F.asc_nulls_last("player_name")]
-    return top_places(sums.unpivot("player_name", list(stats), "stat", "total"), ["stat"], order, len(PODIUM))
+    return f"""
+        SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY stat ORDER BY total DESC, player_name NULLS LAST) AS place
+            FROM (
+                SELECT player_name, {", ".join(f"sum({stat}) AS {stat}" for stat in stats)}
+                FROM {rows} WHERE {where} GROUP BY player_name
+            )
+            UNPIVOT INCLUDE NULLS (total FOR stat IN ({", ".join(stats)}))
+        )
+        WHERE place <= {len(PODIUM)}"""
 
 
 def player_lines(player_games: DataFrame, *columns: str) -> DataFrame:
@@ -47,6 +62,23 @@ def played_lines(player_games: DataFrame, *columns: str) -> DataFrame:
     return player_lines(player_games, "min", *columns).where(played())
 
 
+def coded_played_lines(player_games: DataFrame, texts: Sequence[str], *numbers: str) -> DataFrame:
+    """:func:`played_lines` without a sort of the log, for text columns that take few different values.
+
+    Spark must sort its input to take the maximum of a string. So the texts are exchanged for numbers of the same
+    order, and back again afterwards. The list of them is stored, and Spark broadcasts it if it is small.
+    """
+    distinct = player_games.select(F.explode(F.array(*texts)).alias("text")).dropna().distinct()
+    codes = checkpointed(distinct.orderBy("text").withColumn("code", F.monotonically_increasing_id()))
+
+    def exchanged(rows: DataFrame, old: str, new: str) -> DataFrame:
+        for name in texts:
+            rows = lookup(rows, codes.withColumnRenamed(old, name), [name]).drop(name).withColumnRenamed(new, name)
+        return rows
+
+    return exchanged(played_lines(exchanged(player_games, "text", "code"), *texts, *numbers), "code", "text")
+
+
 def season_profiles(player_games: DataFrame, min_minutes: int = 100) -> DataFrame:
     """Each player's regular season as ``total_min`` and the ``PROFILE_STATS`` per 36 minutes.
 
@@ -92,6 +124,23 @@ def decided_games(team_games: DataFrame) -> DataFrame:
     )
 
 
+def unplayed_games(team_games: DataFrame) -> DataFrame:
+    """The games of exactly two teams that have no points at all, as ``game_id, game_date, team_a, team_b``."""
+    sides = team_games.where("team_id IS NOT NULL").groupBy("game_id", "team_id")
+    return (
+        sides.agg(F.max("game_date").alias("game_date"), F.max("pts").alias("pts"))
+        .groupBy("game_id")
+        .agg(
+            F.expr("count(*) = 2 AND count(pts) = 0 AS is_fixture"),
+            F.max("game_date").alias("game_date"),
+            F.min("team_id").alias("team_a"),
+            F.max("team_id").alias("team_b"),
+        )
+        .where("is_fixture")
+        .drop("is_fixture")
+    )
+
+
 def game_sides(games: DataFrame) -> DataFrame:
     """Each of the :func:`decided_games` once per team, as ``team_id, opponent_id, pts, opponent_pts``."""
     return games.selectExpr(

@@ -2,98 +2,112 @@
 
 The logs do not say which playoff games are finals. The finalists are taken to be the winner and the loser on each
 season's last playoff date, and the finals to be that season's playoff games between the two.
+
+All of these are published as views, and so are written as a ``Select``: pass DataFrames to get a DataFrame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from hoopstats.functions.matchups import matchup_spellings
-from hoopstats.functions.seasons import season_id_label
-from hoopstats.functions.stat_lines import in_playoffs, per_game, played
+from hoopstats.functions.matchups import matchup_spellings_sql
+from hoopstats.functions.seasons import SEASON_ID_LABEL
+from hoopstats.functions.sql import Select, literal
+from hoopstats.functions.stat_lines import IN_PLAYOFFS, PLAYED, per_game_sql
 from hoopstats.models.base import PODIUM, player_totals, podiums
-from hoopstats.operators.joins import on_dates_of, union_all
-from hoopstats.operators.ranking import sorted_with_copies
 
 FINALS_STATS = ("pts", "ast", "reb", "blk", "stl", "fgm", "fg3m", "ftm")
 
+_SPELLINGS = matchup_spellings_sql("winner", "loser")
+_GAMES = f"count_if({PLAYED})"
+
 
-def final_game_dates(team_games: DataFrame) -> DataFrame:
+@Select
+def final_game_dates(team_games: str) -> str:
     """The last playoff date of each season id."""
-    playoffs = team_games.where(in_playoffs())
-    return playoffs.groupBy("season_id").agg(F.max("game_date").alias("final_game_date")).orderBy("season_id")
+    return f"""
+        SELECT season_id, max(game_date) AS final_game_date
+        FROM {team_games} WHERE {IN_PLAYOFFS}
+        GROUP BY season_id ORDER BY season_id"""
 
 
-def final_matchups(team_games: DataFrame, final_dates: DataFrame) -> DataFrame:
-    """The ``winner`` and ``loser`` on each of the :func:`final_game_dates`.
+@Select
+def final_matchups(team_games: str, final_dates: str) -> str:
+    """The ``winner`` and ``loser`` on each of the :func:`final_game_dates`, whose number the calendar bounds.
 
     If several games share the date, each is the greatest abbreviation with that result; without one it is ``''``.
     """
-    return (
-        on_dates_of(team_games, final_dates.select(F.col("final_game_date").alias("game_date")))
-        .groupBy("game_date")
-        .agg(
-            F.max("season_id").alias("season_id"),
-            F.expr("max(IF(wl = 'W', team_abbreviation, '')) AS winner"),
-            F.expr("max(IF(wl = 'L', team_abbreviation, '')) AS loser"),
-        )
-        .orderBy("season_id", "game_date")
-        .drop("game_date")
-    )
-
-
-def _spelled(matchups: DataFrame) -> DataFrame:
-    return matchups.select("season_id", matchup_spellings(F.col("winner"), F.col("loser")).alias("spellings"))
-
-
-def series_rows(game_log: DataFrame, matchups: DataFrame) -> DataFrame:
+    return f"""
+        SELECT /*+ BROADCAST(dates) */
+               max(season_id) AS season_id,
+               max(IF(wl = 'W', team_abbreviation, '')) AS winner,
+               max(IF(wl = 'L', team_abbreviation, '')) AS loser
+        FROM {team_games}
+        LEFT SEMI JOIN (SELECT DISTINCT final_game_date FROM {final_dates}) dates ON game_date = final_game_date
+        GROUP BY game_date ORDER BY season_id, game_date"""
+
+
+@Select
+def series_rows(game_log: str, matchups: str) -> str:
     """The rows of a player or team log that belong to one of the :func:`final_matchups`.
 
     There is at most one matchup per calendar day, so they are broadcast and the log is not shuffled.
     """
-    wanted = _spelled(matchups).select("season_id", F.explode_outer("spellings").alias("matchup"))
-    return game_log.where(in_playoffs()).join(F.broadcast(wanted), wanted.columns)
+    return f"""
+        SELECT /*+ BROADCAST(wanted) */ log.*
+        FROM {game_log} log
+        JOIN (SELECT season_id, explode_outer({_SPELLINGS}) AS matchup FROM {matchups}) wanted
+            ON log.season_id = wanted.season_id AND log.matchup = wanted.matchup
+        WHERE {IN_PLAYOFFS}"""
 
 
-def final_games(game_log: DataFrame, matchups: DataFrame, newest_first: bool = False) -> DataFrame:
+@Select
+def final_games(game_log: str, matchups: str, newest_first: bool = False) -> str:
     """The :func:`series_rows`, and one row of nulls for each matchup that has none; optionally sorted by season."""
-    matched = series_rows(game_log, matchups)
-    # These are a subset of the broadcast spellings.
-    seen = matched.selectExpr("season_id AS seen_season", "matchup AS seen_matchup").distinct()
-    is_seen = F.expr("season_id = seen_season AND array_contains(spellings, seen_matchup)")
-    unmatched = _spelled(matchups).join(F.broadcast(seen), is_seen, "left_anti")
-    rows = union_all([matched.withColumn("series", F.col("season_id")), unmatched.selectExpr("season_id AS series")])
-    if newest_first:
-        # A sort samples its input first. Shuffling the few matched rows spares it another scan of the log.
-        rows = sorted_with_copies(rows.hint("rebalance"), F.desc("series"), "game_id")
-    return rows.selectExpr(*game_log.columns)
-
-
-def active_finals_veterans(
-    finals: DataFrame, player_games: DataFrame, min_games: int = 10, season_id: str = "22024"
-) -> DataFrame:
+    matched = series_rows.sql(game_log, matchups)
+    # The spellings that were seen are a subset of the broadcast ones.
+    rows = f"""
+        SELECT *, season_id AS series FROM ({matched})
+        UNION ALL
+        SELECT /*+ BROADCAST(seen) */ blank.*, finals.season_id
+        FROM {matchups} finals
+        LEFT ANTI JOIN (SELECT DISTINCT season_id, matchup FROM ({matched})) seen
+            ON finals.season_id = seen.season_id AND array_contains({_SPELLINGS}, seen.matchup)
+        LEFT JOIN (SELECT * FROM {game_log} LIMIT 0) blank ON false"""
+    if not newest_first:
+        return f"SELECT * EXCEPT (series) FROM ({rows})"
+    # A sort samples its input first; shuffling the few matched rows spares it another scan of the log. Breaking
+    # ties by task spreads the copies of a row.
+    return f"""
+        SELECT * EXCEPT (series) FROM (SELECT /*+ REBALANCE */ * FROM ({rows}))
+        ORDER BY series DESC, game_id, spark_partition_id()"""
+
+
+@Select
+def active_finals_veterans(finals: str, player_games: str, min_games: int = 10, season_id: str = "22024") -> str:
     """Players with at least ``min_games`` finals games whose name appears in the given season.
 
     The match is by name, so a retired namesake of an active player is listed too.
     """
-    veterans = player_totals(finals, games=F.count_if(played())).where(F.col("games") >= min_games)
-    in_season = player_games.where((F.col("season_id") == season_id) & F.col("player_id").isNotNull())
-    names = in_season.select(F.col("player_name").alias("name")).distinct()
-    return veterans.join(names, "name", "left_semi").select("name", "games").distinct().orderBy(F.desc("games"), "name")
-
-
-def finals_shot_volume(finals: DataFrame, min_fga: int = 150) -> DataFrame:
+    return f"""
+        SELECT DISTINCT name, games
+        FROM ({player_totals.sql(finals, games=_GAMES)})
+        LEFT SEMI JOIN (
+            SELECT DISTINCT player_name FROM {player_games}
+            WHERE season_id = {literal(season_id)} AND player_id IS NOT NULL
+        ) ON name = player_name
+        WHERE games >= {min_games:d} ORDER BY games DESC, name"""
+
+
+@Select
+def finals_shot_volume(finals: str, min_fga: int = 150) -> str:
     """Players who tried at least ``min_fga`` field goals in one final series."""
-    return (
-        player_totals(finals, ["player_id", "season_id"], total_fga=F.sum("fga"), games=F.count_if(played()))
-        .where(F.col("total_fga") >= min_fga)
-        .orderBy(F.desc("total_fga"), "season_id", "player_id")
-        .select(season_id_label().alias("season"), "name", "total_fga", "games")
-    )
+    return f"""
+        SELECT {SEASON_ID_LABEL} AS season, name, total_fga, games
+        FROM ({player_totals.sql(finals, ["player_id", "season_id"], total_fga="sum(fga)", games=_GAMES)})
+        WHERE total_fga >= {min_fga:d} ORDER BY total_fga DESC, season_id, player_id"""
 
 
-def finals_leaders(finals: DataFrame) -> DataFrame:
+@Select
+def finals_leaders(finals: str) -> str:
     """One row with the all-time top three names in eight finals statistics.
 
     A place that nobody takes shows ``''`` and 0. Without any finals every column is null.
@@ -104,22 +118,20 @@ def finals_leaders(finals: DataFrame) -> DataFrame:
             holds = f"stat = '{stat}' AND place = {place}"
             cells.append(f"max(IF({holds}, player_name, '')) AS top{place}_{stat}")
             cells.append(f"max(IF({holds}, total, 0)) AS {stat}{place}")
-    return podiums(finals, FINALS_STATS).selectExpr(*cells)
+    return f"SELECT {', '.join(cells)} FROM ({podiums.sql(finals, FINALS_STATS)})"
 
 
-def team_finals_ppg(finals: DataFrame, team: str = "BOS", k: int = 15) -> DataFrame:
+@Select
+def team_finals_ppg(finals: str, team: str = "BOS", k: int = 15) -> str:
     """One team's top ``k`` players by points per finals game played. Those who never played come last, with null."""
-    rows = finals.where(F.col("team_abbreviation") == team)
-    return (
-        player_totals(rows, pts=F.sum("pts"), games=F.count_if(played()))
-        .withColumn("ppg", per_game(F.col("pts"), F.col("games")))
-        .orderBy(F.desc("ppg"), F.asc_nulls_last("player_id"))
-        .limit(k)
-        .select("name", "ppg")
-    )
+    totals = player_totals.sql(finals, where=f"team_abbreviation = {literal(team)}", pts="sum(pts)", games=_GAMES)
+    return f"""
+        SELECT name, {per_game_sql("pts", "games")} AS ppg FROM ({totals})
+        ORDER BY ppg DESC, player_id NULLS LAST LIMIT {k:d}"""
 
 
-def team_finals_threes(finals: DataFrame, team: str = "BOS") -> DataFrame:
+@Select
+def team_finals_threes(finals: str, team: str = "BOS") -> str:
     """All of one team's finals players by threes made."""
-    totals = player_totals(finals.where(F.col("team_abbreviation") == team), total_fg3m=F.sum("fg3m"))
-    return totals.withColumnRenamed("name", "player_name").orderBy(F.desc("total_fg3m"), "player_id")
+    totals = player_totals.sql(finals, where=f"team_abbreviation = {literal(team)}", total_fg3m="sum(fg3m)")
+    return f"SELECT player_id, name AS player_name, total_fg3m FROM ({totals}) ORDER BY total_fg3m DESC, player_id"

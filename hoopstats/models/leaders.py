@@ -1,7 +1,8 @@
 """Leaderboards over careers, seasons, franchises and date ranges.
 
 These models take the log as it is: a repeated row counts each time, and rows without a player id form one group
-unless a model says otherwise. Models that group by name merge namesakes.
+unless a model says otherwise. Models that group by name merge namesakes. Those that are published as views are
+written as a ``Select``: pass a DataFrame to get a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.functions.stat_lines import in_playoffs, in_regular_season, played, triple_double
+from hoopstats.functions.sql import Select
+from hoopstats.functions.stat_lines import IN_PLAYOFFS, IN_REGULAR_SEASON, PLAYED, triple_double_sql
 from hoopstats.models.base import PODIUM, player_totals, podiums
 from hoopstats.operators.joins import lookup
 from hoopstats.operators.ranking import top_ranks, with_rank
@@ -30,12 +32,13 @@ def _leaderboard(totals: DataFrame, value: str) -> DataFrame:
 
 def career_leaderboard(player_games: DataFrame, stat: Column | str) -> DataFrame:
     """Rank all players by their career regular-season total of a column or expression."""
-    return _leaderboard(player_totals(player_games.where(in_regular_season()), total=F.sum(stat)), "total")
+    rows = player_games.withColumn("figure", F.col(stat) if isinstance(stat, str) else stat)
+    return _leaderboard(player_totals(rows, where=IN_REGULAR_SEASON, total="sum(figure)"), "total")
 
 
 def career_leaderboards(player_games: DataFrame, stats: Sequence[str] = LEADERBOARD_STATS) -> DataFrame:
     """:func:`career_leaderboard` for several statistics from one pass over the log, told apart by ``stat``."""
-    totals = player_totals(player_games.where(in_regular_season()), **{stat: F.sum(stat) for stat in stats})
+    totals = player_totals(player_games, where=IN_REGULAR_SEASON, **{stat: f"sum({stat})" for stat in stats})
     ranked = with_rank(totals.unpivot(["player_id", "name"], list(stats), "stat", "total"), "total", ["stat"])
     return ranked.select("stat", "rank", F.col("player_id").alias("id"), "name", "total")
 
@@ -47,59 +50,56 @@ def one_leaderboard(leaderboards: DataFrame, stat: str) -> DataFrame:
 
 def total_triple_doubles(player_games: DataFrame) -> DataFrame:
     """Rank the players who have any regular-season triple-doubles by their number."""
-    rows = player_games.where(in_regular_season() & triple_double())
-    return _leaderboard(player_totals(rows, triple_double_count=F.count("*")), "triple_double_count")
+    rows = player_games.where(IN_REGULAR_SEASON).where(triple_double_sql())
+    return _leaderboard(player_totals(rows, triple_double_count="count(*)"), "triple_double_count")
 
 
-def career_threes(player_games: DataFrame, k: int = 20) -> DataFrame:
+@Select
+def career_threes(player_games: str, k: int = 20) -> str:
     """The top ``k`` players by regular-season threes. Here any known, non-zero ``min`` counts as a game."""
-    totals = player_totals(
-        player_games.where(in_regular_season()),
-        total_fg3m=F.sum("fg3m"),
-        total_games_played=F.count_if(F.col("min") != 0),
-        total_minutes_played=F.sum("min"),
-    )
-    best = totals.orderBy(F.desc("total_fg3m"), F.asc_nulls_last("player_id")).limit(k)
-    return best.select(F.col("name").alias("player_name"), "total_fg3m", "total_games_played", "total_minutes_played")
+    sums = {"total_fg3m": "sum(fg3m)", "total_games_played": "count_if(min != 0)", "total_minutes_played": "sum(min)"}
+    return f"""
+        SELECT name AS player_name, {", ".join(sums)}
+        FROM ({player_totals.sql(player_games, where=IN_REGULAR_SEASON, **sums)})
+        ORDER BY total_fg3m DESC, player_id NULLS LAST LIMIT {k:d}"""
 
 
-def big_three_games(player_games: DataFrame, made: int = 5) -> DataFrame:
+@Select
+def big_three_games(player_games: str, made: int = 5) -> str:
     """Count every player's games with at least ``made`` threes, in the regular season and the playoffs."""
-    rows = player_games.where(in_regular_season() | in_playoffs())
-    totals = player_totals(rows, total_fg3m_over_5_time_games=F.count_if(F.col("fg3m") >= made))
-    return totals.orderBy(F.desc("total_fg3m_over_5_time_games"), "player_id")
+    totals = player_totals.sql(
+        player_games,
+        where=f"{IN_REGULAR_SEASON} OR {IN_PLAYOFFS}",
+        total_fg3m_over_5_time_games=f"count_if(fg3m >= {made:d})",
+    )
+    return f"{totals} ORDER BY total_fg3m_over_5_time_games DESC, player_id"
 
 
-def efficient_playoff_games(player_games: DataFrame, pts: int = 25, pct: float = 0.5, k: int = 20) -> DataFrame:
+@Select
+def efficient_playoff_games(player_games: str, pts: int = 25, pct: float = 0.5, k: int = 20) -> str:
     """The top ``k`` names by playoff games with at least ``pts`` points and a field-goal share of at least ``pct``."""
-    return (
-        player_games.where(in_playoffs())
-        .groupBy("player_name")
-        .agg(F.count_if((F.col("pts") >= pts) & (F.col("fg_pct") >= pct)).alias("games"))
-        .orderBy(F.desc("games"), F.asc_nulls_last("player_name"))
-        .limit(k)
-    )
+    return f"""
+        SELECT player_name, count_if(pts >= {pts:d} AND fg_pct >= {float(pct)}D) AS games
+        FROM {player_games} WHERE {IN_PLAYOFFS}
+        GROUP BY player_name ORDER BY games DESC, player_name NULLS LAST LIMIT {k:d}"""
 
 
-def playoff_triple_doubles(player_games: DataFrame, min_count: int = 10) -> DataFrame:
+@Select
+def playoff_triple_doubles(player_games: str, min_count: int = 10) -> str:
     """Names with at least ``min_count`` playoff triple-doubles, with their playoff games played."""
-    return (
-        player_games.where(in_playoffs())
-        .groupBy(F.col("player_name").alias("name"))
-        .agg(F.count_if(triple_double()).alias("triple_double"), F.count_if(played()).alias("games"))
-        .where(F.col("triple_double") >= min_count)
-        .orderBy(F.desc("triple_double"), "name")
-    )
+    return f"""
+        SELECT player_name AS name, count_if({triple_double_sql()}) AS triple_double, count_if({PLAYED}) AS games
+        FROM {player_games} WHERE {IN_PLAYOFFS}
+        GROUP BY player_name HAVING triple_double >= {min_count:d} ORDER BY triple_double DESC, name"""
 
 
-def period_leaders(
-    player_games: DataFrame, first_day: date = date(2021, 1, 20), last_day: date = date(2025, 1, 20)
-) -> DataFrame:
+@Select
+def period_leaders(player_games: str, first_day: date = date(2021, 1, 20), last_day: date = date(2025, 1, 20)) -> str:
     """One row with the top three names in five statistics over the regular-season games of a date range.
 
     Both days are included. A place that nobody takes is null.
     """
-    rows = player_games.where(in_regular_season() & F.col("game_date").between(first_day, last_day))
+    in_period = f"{IN_REGULAR_SEASON} AND game_date BETWEEN DATE'{first_day:%F}' AND DATE'{last_day:%F}'"
     cells = []
     for stat, title in _LEADER_TITLES.items():
         for place in PODIUM:
@@ -107,27 +107,26 @@ def period_leaders(
             suffix = "" if place == 1 else place
             cells.append(f"max(player_name) {holder} AS top_{title}{suffix}")
             cells.append(f"max(total) {holder} AS total_{stat}{suffix}")
-    return podiums(rows, list(_LEADER_TITLES)).selectExpr(*cells)
+    return f"SELECT {', '.join(cells)} FROM ({podiums.sql(player_games, list(_LEADER_TITLES), in_period)})"
 
 
-def high_scoring_seasons(player_games: DataFrame, pts: int = 2000, k: int = 20) -> DataFrame:
+@Select
+def high_scoring_seasons(player_games: str, pts: int = 2000, k: int = 20) -> str:
     """The top ``k`` names by regular seasons with at least ``pts`` points."""
-    return (
-        player_games.where(in_regular_season())
-        .groupBy("player_name", "season_id")
-        .agg(F.sum("pts").alias("pts"))
-        .groupBy("player_name")
-        .agg(F.count_if(F.col("pts") >= pts).alias("total_2000_cnt"))
-        .orderBy(F.desc("total_2000_cnt"), F.asc_nulls_last("player_name"))
-        .limit(k)
-    )
+    return f"""
+        SELECT player_name, count_if(pts >= {pts:d}) AS total_2000_cnt
+        FROM (
+            SELECT player_name, sum(pts) AS pts
+            FROM {player_games} WHERE {IN_REGULAR_SEASON} GROUP BY player_name, season_id
+        )
+        GROUP BY player_name ORDER BY total_2000_cnt DESC, player_name NULLS LAST LIMIT {k:d}"""
 
 
 def season_leaders(player_games: DataFrame, stats: Sequence[str] = LEADERBOARD_STATS, k: int = 10) -> DataFrame:
     """The known players ranked ``k`` or better in each season id and statistic, among those with a positive total."""
     keys = ["player_id", "season_id"]
     known = player_games.where("player_id IS NOT NULL AND season_id IS NOT NULL")
-    totals = player_totals(known, keys, **{stat: F.sum(stat) for stat in stats})
+    totals = player_totals(known, keys, **{stat: f"sum({stat})" for stat in stats})
     positive = totals.unpivot([*keys, "name"], list(stats), "stat", "total").where("total > 0")
     leaders = top_ranks(positive, "total", ["season_id", "stat"], k)
     return leaders.select("season_id", "stat", "player_id", "name", "total", "rank")
@@ -135,15 +134,15 @@ def season_leaders(player_games: DataFrame, stats: Sequence[str] = LEADERBOARD_S
 
 def franchise_leaders(player_games: DataFrame, k: int = 10) -> DataFrame:
     """Each team id's top ``k`` regular-season scorers, with their share of all points its known players scored."""
-    rows = player_games.where(in_regular_season()).where(
+    rows = player_games.where(IN_REGULAR_SEASON).where(
         "team_id IS NOT NULL AND player_id IS NOT NULL AND pts IS NOT NULL"
     )
     keys = ["player_id", "team_id"]
-    totals = player_totals(rows, keys, total=F.sum("pts"))
+    totals = player_totals(rows, keys, total="sum(pts)")
     team_totals = totals.groupBy("team_id").agg(F.sum("total").alias("team_total"))
     leaders = checkpointed(lookup(top_ranks(totals, "total", ["team_id"], k), team_totals, ["team_id"]))
     # Counting distinct games shuffles a row per game, so it is done for the leaders only.
-    appearances = lookup(rows.where(played()), leaders, keys, "left_semi")
+    appearances = lookup(rows.where(PLAYED), leaders, keys, "left_semi")
     games = appearances.groupBy(*keys).agg(F.count_distinct("game_id").alias("games"))
     return leaders.join(games, keys, "left").selectExpr(
         "team_id",

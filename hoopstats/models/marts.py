@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopstats.functions.matchups import at_home, opponent
 from hoopstats.functions.seasons import START_MONTH, season_label, season_start
 from hoopstats.functions.stat_lines import clock_seconds
-from hoopstats.models.base import played_lines, player_lines
+from hoopstats.models.base import coded_played_lines, player_lines
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.operators.ranking import greatest_per_key
 
@@ -49,7 +49,7 @@ def player_season_stats(player_games: DataFrame) -> DataFrame:
     Each figure uses the games played that recorded everything it needs. ``ts_pct`` is true shooting: points per
     two shooting attempts, where a free throw is 0.44 of an attempt.
     """
-    lines = played_lines(player_games, "season_id", "pts", "reb", "ast", "fgm", "fga", "fta")
+    lines = coded_played_lines(player_games, ["season_id"], "pts", "reb", "ast", "fgm", "fga", "fta")
     shots_known = F.expr("fgm IS NOT NULL AND fga IS NOT NULL")
     scoring_known = F.expr("pts IS NOT NULL AND fga IS NOT NULL AND fta IS NOT NULL")
     return (
@@ -76,7 +76,7 @@ def player_season_stats(player_games: DataFrame) -> DataFrame:
 def player_opponent_splits(player_games: DataFrame) -> DataFrame:
     """Each player's games, wins and scoring against each opponent, at home and away."""
     return (
-        played_lines(player_games, "matchup", "wl", "pts")
+        coded_played_lines(player_games, ["matchup", "wl"], "pts")
         .withColumns({"opponent": opponent(), "venue": F.when(at_home(), "home").otherwise("away")})
         .where(F.col("opponent").isNotNull())
         .groupBy("player_id", "opponent", "venue")

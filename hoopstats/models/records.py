@@ -7,50 +7,66 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import playoff_season_id, season_id_label
-from hoopstats.functions.stat_lines import in_playoffs, in_regular_season, played, triple_double
+from hoopstats.functions.seasons import SEASON_ID_LABEL
+from hoopstats.functions.sql import Select, literal
+from hoopstats.functions.stat_lines import IN_PLAYOFFS, IN_REGULAR_SEASON, PLAYED, triple_double_sql
 from hoopstats.models.base import player_lines, player_totals
-from hoopstats.operators.joins import lookup
-from hoopstats.operators.ranking import sorted_with_copies, with_rank
+from hoopstats.operators.joins import lookup, on_dates_of
+from hoopstats.operators.ranking import with_rank
 from hoopstats.operators.sequences import with_running_totals
+from hoopstats.runtime import checkpointed
 
 RECORD_STATS = ("pts", "reb", "ast", "fg3m")
 
+# A side of a game as one of four million numbers, so that any set of them is small enough to broadcast.
+_SIDE_HASH = f"xxhash64(game_id, team_id) & {2**22 - 1}"
 
-def teammate_triple_doubles(player_games: DataFrame, pts: int = 20, min_rows: int = 2) -> DataFrame:
+
+@Select
+def teammate_triple_doubles(player_games: str, pts: int = 20, min_rows: int = 2) -> str:
     """The triple-doubles with at least ``pts`` points of every side that had ``min_rows`` of them in one game.
 
-    Rows are counted, not players. If a side's rows disagree on the date, those of the latest date are shown.
+    Rows are counted, not players. If a side's rows disagree on the date, those of the latest date are shown. The
+    sides are found from the triple-doubles alone, and only rows that share a hash with one are grouped for the date.
     """
-    rows = player_games.where(F.col("team_id").isNotNull())
-    sides = (
-        rows.groupBy("game_id", "team_id")
-        .agg(F.count_if(triple_double(pts)).alias("feats"), F.max("game_date").alias("game_date"))
-        .where(F.col("feats") >= min_rows)
-    )
-    shown = "game_date season_type matchup team_abbreviation player_name pts ast reb blk stl min".split()
-    feats = lookup(rows.where(triple_double(pts)), sides, ["game_id", "team_id", "game_date"], "left_semi")
-    return sorted_with_copies(feats, "game_date", "game_id", "player_name").select(*shown)
-
-
-def rookie_playoff_points(player_games: DataFrame, min_pts: int = 85, since: str = "42000") -> DataFrame:
+    feats = f"{player_games} WHERE team_id IS NOT NULL AND {triple_double_sql(pts)}"
+    return f"""
+        SELECT game_date, season_type, matchup, team_abbreviation, player_name, pts, ast, reb, blk, stl, min
+        FROM (SELECT * FROM {feats})
+        LEFT SEMI JOIN (
+            SELECT /*+ BROADCAST(wanted) */ game_id, team_id, max(game_date) AS game_date
+            FROM {player_games}
+            LEFT SEMI JOIN (
+                SELECT DISTINCT {_SIDE_HASH} AS side
+                FROM {feats} GROUP BY game_id, team_id HAVING count(*) >= {min_rows:d}
+            ) wanted ON side = {_SIDE_HASH}
+            GROUP BY game_id, team_id HAVING count_if({triple_double_sql(pts)}) >= {min_rows:d}
+        ) USING (game_id, team_id, game_date)
+        ORDER BY game_date, game_id, player_name, spark_partition_id()"""
+
+
+@Select
+def rookie_playoff_points(player_games: str, min_pts: int = 85, since: str = "42000") -> str:
     """Players who scored at least ``min_pts`` in the playoffs of their first regular season.
 
     ``since`` is the earliest playoff season id to report; first seasons are looked up over all history.
     """
-    keys = ["player_id", "season_id"]
-    known = player_games.where(F.col("player_id").isNotNull())
-    seasons = known.where(in_regular_season()).select(*keys).distinct()
-    debuts = seasons.groupBy("player_id").agg(playoff_season_id(F.min("season_id")).alias("season_id"))
-    playoffs = known.where(in_playoffs() & (F.col("season_id") >= since))
-    return (
-        player_totals(playoffs, keys, total=F.sum("pts"), game=F.count_if(played()))
-        .where(F.col("total") >= min_pts)
-        .join(debuts, keys, "left_semi")
-        .withColumn("season", season_id_label())
-        .orderBy("season", "player_id")
-        .select("season", F.col("name").alias("player_name"), "total", "game")
+    playoffs = player_totals.sql(
+        player_games,
+        ["player_id", "season_id"],
+        where=f"{IN_PLAYOFFS} AND season_id >= {literal(since)}",
+        total="sum(pts)",
+        game=f"count_if({PLAYED})",
     )
+    return f"""
+        SELECT {SEASON_ID_LABEL} AS season, name AS player_name, total, game
+        FROM ({playoffs})
+        LEFT SEMI JOIN (
+            SELECT player_id, '4' || substr(min(season_id), 2) AS season_id
+            FROM (SELECT DISTINCT player_id, season_id FROM {player_games} WHERE {IN_REGULAR_SEASON})
+            GROUP BY player_id
+        ) USING (player_id, season_id)
+        WHERE total >= {min_pts:d} ORDER BY season, player_id"""
 
 
 def dominant_playoff_runs(
@@ -58,12 +74,12 @@ def dominant_playoff_runs(
 ) -> DataFrame:
     """Single playoff runs in which a player reached all four totals."""
     totals = player_totals(
-        player_games.where(in_playoffs()),
+        player_games.where(IN_PLAYOFFS),
         ["season_id", "player_id"],
-        total_points=F.sum("pts"),
-        total_rebounds=F.sum("reb"),
-        total_assists=F.sum("ast"),
-        total_steals=F.sum("stl"),
+        total_points="sum(pts)",
+        total_rebounds="sum(reb)",
+        total_assists="sum(ast)",
+        total_steals="sum(stl)",
     )
     return totals.withColumnRenamed("name", "player_name").where(
         (F.col("total_points") >= pts)
@@ -97,25 +113,24 @@ def career_milestones(player_games: DataFrame, step: int = 500) -> DataFrame:
 def record_progression(player_games: DataFrame, stats: Sequence[str] = RECORD_STATS) -> DataFrame:
     """Every day on which a single-game record of a season type was broken, by whom, and how long it stood.
 
-    The log is first reduced to each day's best line, so the windows see one row per calendar day.
+    The records follow from each day's greatest values, so the windows see one row per calendar day. Only the days on
+    which one fell are read again, to find who set it.
     """
-    # Flipping the bits reverses the order, so one minimum finds the greatest value and then the least ids.
-    best_lines = [
-        F.expr(f"min(struct(~{stat} AS flipped, player_id, game_id)) FILTER (WHERE {stat} IS NOT NULL) AS {stat}")
-        for stat in stats
-    ]
-    daily_best = (
-        player_games.where(F.col("player_id").isNotNull())
-        .groupBy("game_date", "season_type")
-        .agg(*best_lines)
-        .unpivot(["game_date", "season_type"], list(stats), "stat", "best")
-        .where("best IS NOT NULL")
-        .selectExpr("season_type", "stat", "game_date", "~best.flipped AS record", "best.player_id", "best.game_id")
-    )
+    known, day = player_games.where(F.col("player_id").isNotNull()), ["season_type", "game_date"]
     by_day = Window.partitionBy("season_type", "stat").orderBy("game_date")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        daily_best.withColumn("previous_record", F.max("record").over(earlier_days))
+    records = checkpointed(
+        known.groupBy(*day)
+        .agg(*(F.max(stat).alias(stat) for stat in stats))
+        .unpivot(day, list(stats), "stat", "record")
+        .where("record IS NOT NULL")
+        .withColumn("previous_record", F.max("record").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
         .where("previous_record IS NULL OR record > previous_record")
         .withColumn("days_held", F.datediff(F.lead("game_date").over(by_day), "game_date").cast("bigint"))
     )
+    lines = on_dates_of(known, records).unpivot([*day, "player_id", "game_id"], list(stats), "stat", "record")
+    return (
+        lookup(lines, records, [*day, "stat", "record"], "inner")
+        .groupBy(*records.columns)
+        .agg(F.min(F.struct("player_id", "game_id")).alias("holder"))
+        .select("season_type", "stat", "game_date", "record", "holder.*", "previous_record", "days_held")
+    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import season_id_label
-from hoopstats.functions.stat_lines import in_regular_season
+from hoopstats.functions.seasons import SEASON_ID_LABEL
+from hoopstats.functions.sql import Select
+from hoopstats.functions.stat_lines import IN_REGULAR_SEASON, in_regular_season
 from hoopstats.models.base import played_lines
 from hoopstats.operators.joins import lookup
 from hoopstats.operators.ranking import top_places
@@ -22,21 +23,22 @@ def regular_season_results(team_games: DataFrame) -> DataFrame:
     return team_games.where(in_regular_season() & F.col("team_id").isNotNull() & F.col("wl").isin("W", "L"))
 
 
-def opening_win_streaks(team_games: DataFrame) -> DataFrame:
+@Select
+def opening_win_streaks(team_games: str) -> str:
     """How many rows each team logged in each regular season before its first loss.
 
     Only an ``L`` ends the streak, so an unknown result extends it. A team that lost its opener has no row.
     """
-    rows = team_games.where(in_regular_season()).withColumn("game", F.struct(*GAME_ORDER))
-    first_losses = rows.where("wl = 'L'").groupBy(*TEAM_SEASON).agg(F.min("game").alias("first_loss"))
-    return (
-        lookup(rows.where("wl IS DISTINCT FROM 'L'"), first_losses, TEAM_SEASON)
-        .where("first_loss IS NULL OR game < first_loss")
-        .groupBy(*TEAM_SEASON, "team_name")
-        .agg(F.count("*").alias("opening_win_streak"))
-        .orderBy(F.desc("opening_win_streak"), *TEAM_SEASON)
-        .select(season_id_label().alias("season"), "team_id", "team_name", "opening_win_streak")
-    )
+    rows = f"(SELECT *, struct({', '.join(GAME_ORDER)}) AS game FROM {team_games} WHERE {IN_REGULAR_SEASON})"
+    return f"""
+        SELECT {SEASON_ID_LABEL} AS season, team_id, team_name, count(*) AS opening_win_streak
+        FROM {rows}
+        LEFT JOIN (
+            SELECT season_id AS loss_season, team_id AS loser, min(game) AS first_loss
+            FROM {rows} WHERE wl = 'L' GROUP BY season_id, team_id
+        ) ON season_id <=> loss_season AND team_id <=> loser
+        WHERE wl IS DISTINCT FROM 'L' AND (first_loss IS NULL OR game < first_loss)
+        GROUP BY season_id, team_id, team_name ORDER BY opening_win_streak DESC, season_id, team_id"""
 
 
 def longest_win_streaks(team_games: DataFrame) -> DataFrame:

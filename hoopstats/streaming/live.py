@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.matchups import at_home, away
-from hoopstats.functions.stat_lines import in_regular_season, played, triple_double
+from hoopstats.functions.stat_lines import in_regular_season, played, triple_double_sql
 from hoopstats.models.streaks import RESULT_ORDER, TEAM_SEASON, current_streaks, regular_season_results
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.quality.landed import Landings
@@ -84,7 +84,7 @@ def stream_triple_double_alerts(
     """Append to ``triple_double_alerts`` when two teammates both have a ``pts``-point triple-double in one game."""
     side = ["game_id", "game_date", "team_id"]
     known = player_games.where("player_id IS NOT NULL AND team_id IS NOT NULL")
-    feats = distinct_rows(known.where(triple_double(pts)).select(*side, "player_id"))
+    feats = distinct_rows(known.where(triple_double_sql(pts)).select(*side, "player_id"))
     alerts = feats.toDF(*side, "player_a").join(feats.toDF(*side, "player_b"), side).where("player_a < player_b")
     return append_to_table(alerts, warehouse, "triple_double_alerts", every)
 

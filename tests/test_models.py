@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import era_of_day, label_of, season_id_label, season_of
-from hoopstats.models import finals, leaders, marts, records, streaks
+from hoopstats.functions.seasons import SEASON_ID_LABEL, era_of_day, label_of, season_of
+from hoopstats.models import finals, leaders, marts, records, standings, streaks
 from hoopstats.queries.index import all_queries
-from support.rows import assert_rows, day, listed, player_rows, team_rows
+from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYERS, TEAM_ADVANCED
+from support.rows import assert_rows, day, frame, listed, player_rows, team_rows
 
 PLAYOFFS = {"season_type": "Playoffs", "season_id": "42024"}
 FEAT = {"pts": 20, "reb": 10, "ast": 10}
@@ -24,6 +25,13 @@ def playoff_game(number: int, winner: str, loser: str) -> list[dict]:
     ]
 
 
+def results(spark, *games: tuple[int, int], **shared):
+    """A team log in which, on one day after another, the first team of each pair beats the second 90 to 80."""
+    sides = [(n, team, pts) for n, game in enumerate(games, 1) for team, pts in zip(game, (90, 80))]
+    rows = [{"game_id": str(n), "game_date": day(n), "team_id": team, "pts": pts} for n, team, pts in sides]
+    return team_rows(spark, rows, **shared)
+
+
 def matchups_of(team_games):
     return finals.final_matchups(team_games, finals.final_game_dates(team_games))
 
@@ -42,7 +50,7 @@ def test_seasons_turn_in_october_and_eras_differ_in_early_2000(spark):
 
 def test_only_five_digits_make_a_season_label(spark):
     rows = team_rows(spark, [{"season_id": text} for text in ("41999", "4199", "4199x", "41999\n", None)])
-    assert listed(rows.select(season_id_label())) == [("1999-00",), (None,), (None,), (None,), (None,)]
+    assert listed(rows.selectExpr(SEASON_ID_LABEL)) == [("1999-00",), (None,), (None,), (None,), (None,)]
 
 
 def test_tied_totals_share_a_rank_and_unknown_totals_come_last(spark):
@@ -139,6 +147,124 @@ def test_only_a_loss_ends_an_opening_streak(spark):
     assert listed(streaks.opening_win_streaks(rows), "team_id", "opening_win_streak") == [(3, 3), (1, 2)]
 
 
+def test_a_later_row_of_the_side_hides_its_triple_doubles(spark):
+    rows = [{**FEAT, "game_date": day(1)}] * 2 + [{"game_date": day(2)}]
+    assert records.teammate_triple_doubles(player_rows(spark, rows, game_id="1", team_id=1)).isEmpty()
+
+
+def test_namesakes_reach_2000_points_together_and_names_without_a_season_fill_the_list(spark):
+    lines = [(1, "B", "22001", 1000), (2, "B", "22001", 1000), (1, "B", "22002", 1999), (3, None, None, 0)]
+    rows = [dict(zip(("player_id", "player_name", "season_id", "pts"), line)) for line in lines]
+    rows += [{"player_name": "A"}, {**PLAYOFFS, "player_name": "C", "pts": 5000}]
+    assert listed(leaders.high_scoring_seasons(player_rows(spark, rows))) == [("B", 1), ("A", 0), (None, 0)]
+
+
+def test_season_leaders_keep_ties_at_the_cut_and_leave_out_empty_totals(spark):
+    rows = [{"player_id": player, "pts": pts} for player, pts in [(1, 5), (1, 4), (2, 7), (3, 7), (4, 6), (None, 99)]]
+    found = leaders.season_leaders(player_rows(spark, [*rows, {**PLAYOFFS, "pts": 0, "ast": 1}], min=0), k=2)
+    regular = [("22024", "pts", *place) for place in [(1, 9, 1), (2, 7, 2), (3, 7, 2)]]
+    assert_rows(found, "season_id stat player_id total rank", *regular, ("42024", "ast", 1, 1, 1))
+
+
+def test_a_franchise_share_counts_all_players_and_games_count_once(spark):
+    rows = [{"game_id": "1", "pts": 30}] * 2 + [{"pts": 15, "min": 0}, {"player_id": 2, "pts": 25}]
+    found = leaders.franchise_leaders(player_rows(spark, [*rows, {"team_id": 2, "pts": 0}], team_id=1), k=1)
+    assert_rows(found, "team_id player_id total games share", (1, 1, 75, 1, 0.75), (2, 1, 0, 1, None))
+
+
+def test_150_shots_must_come_in_one_series(spark):
+    lines = [("41999", 100, 30), ("41999", 50, 0), ("42000", 149, 30), ("4200", 151, 30)]
+    rows = player_rows(spark, [dict(zip(("season_id", "fga", "min"), line)) for line in lines], player_name="A")
+    assert listed(finals.finals_shot_volume(rows)) == [(None, "A", 151, 1), ("1999-00", "A", 150, 1)]
+
+
+def test_players_without_threes_stay_among_a_teams_shooters(spark):
+    rows = [{"player_id": player, "fg3m": made} for player, made in [(1, None), (2, 0), (None, 1), (None, 2)]]
+    rows.append({"fg3m": 9, "team_abbreviation": "bos"})
+    found = finals.team_finals_threes(player_rows(spark, rows, team_abbreviation="BOS"))
+    assert listed(found, "player_id", "total_fg3m") == [(None, 3), (2, 0), (1, None)]
+
+
+def test_a_dominant_run_reaches_all_four_totals(spark):
+    half = {**PLAYOFFS, "pts": 300, "reb": 100, "ast": 88, "stl": 20}
+    second_halves = {1: {"ast": 87}, 2: {"ast": 86}, 3: {"stl": None}, 4: {"season_type": "Regular Season"}}
+    rows = [{"player_id": player, **part} for player, second in second_halves.items() for part in ({}, second)]
+    assert listed(records.dominant_playoff_runs(player_rows(spark, rows, **half))) == [
+        ("42024", 1, None, 600, 200, 175, 40)
+    ]
+
+
+def test_a_record_must_be_beaten_and_goes_to_the_least_id_of_the_day(spark):
+    lines = [(1, 5, 10), (1, 4, 10), (1, 3, 9), (2, 1, 10), (3, None, 99), (8, 7, 11)]
+    rows = [{"game_date": day(number), "player_id": player, "pts": pts} for number, player, pts in lines]
+    found = records.record_progression(player_rows(spark, [*rows, {**PLAYOFFS, "game_date": day(8), "pts": 2}]))
+    expected = [(10, 4, "0002", None, 7), (11, 7, "0006", 10, None), (2, 1, "0007", None, None)]
+    assert_rows(found, "record player_id game_id previous_record days_held", *expected)
+
+
+def test_standings_share_ranks_and_ignore_games_with_two_scores(spark):
+    log = results(spark, (1, 2), (2, 3), (4, 3), (3, 1))
+    second_score = team_rows(spark, [{"game_id": "4", "game_date": day(4), "pts": 70}])
+    assert_rows(
+        standings.season_standings(log.union(log).union(second_score)),
+        "team_id wins losses win_pct points_for points_against rank",
+        (1, 1, 0, 1.0, 90, 80, 1),
+        (4, 1, 0, 1.0, 90, 80, 1),
+        (2, 1, 1, 0.5, 170, 170, 3),
+        (3, 0, 2, 0.0, 160, 180, 4),
+    )
+
+
+def test_a_series_is_in_the_round_of_the_team_that_has_played_fewer(spark):
+    log = results(spark, (2, 1), (2, 1), (3, 4), (2, 3), (3, 2), (5, 2), **PLAYOFFS)
+    expected = [(1, 2, 0, 2, 2, 1), (3, 4, 1, 0, 3, 1), (2, 3, 1, 1, None, 2), (2, 5, 0, 1, 5, 1)]
+    assert_rows(standings.playoff_series(log), "team_a team_b wins_a wins_b winner_id playoff_round", *expected)
+
+
+def test_the_mart_takes_each_greatest_value_and_neither_loses_nor_multiplies_a_line(spark):
+    def source(table, *rows):
+        return frame(spark, table, [{"game_id": "1", "player_id": 1, "person_id": 1, **row} for row in rows])
+
+    mart = marts.player_game_mart(
+        player_rows(spark, [{"pts": 5}, {"pts": 7}, {"player_id": 2}, {"player_id": None}], game_id="1"),
+        source(PLAYER_DETAIL, {"pfd": 1}, {"pfd": 3}, {"player_id": 9, "pfd": 9}),
+        source(PLAYER_ADVANCED, {"min": "33.000000:27"}, {"min": "1000:00"}, {"player_id": 2, "min": "DNP"}),
+        source(PLAYERS, {"display_first_last": "Al"}, {"display_first_last": "al"}),
+    )
+    assert_rows(mart, "player_id pts pfd box_seconds register_name", (1, 7, 3, 2007, "al"), (2, None, None, None, None))
+
+
+def test_each_season_figure_uses_the_lines_that_have_all_it_needs(spark):
+    lines = [
+        {"game_id": "1", "pts": 20, "fgm": 4, "fga": 10, "fta": 25},
+        {"game_id": "1", "pts": 21, "season_id": "22023"},
+        {"pts": 9, "fga": 10},
+        {"pts": 50, "min": 0},
+        {"pts": 50, "season_id": None},
+    ]
+    assert listed(marts.player_season_stats(player_rows(spark, lines))) == [
+        (1, "22024", 2, 60, 15.0, None, None, 0.4, 0.5)
+    ]
+
+
+def test_splits_need_a_well_formed_matchup_and_take_the_greater_of_two(spark):
+    lines = [("1", "A vs. B", "W", 10), ("1", "A @ C", "L", 5), ("2", "A vs. B", None, None), ("3", "A @ b", "L", 7)]
+    rows = [dict(zip(("game_id", "matchup", "wl", "pts"), line)) for line in [*lines, ("4", "A@B", "W", 1)]]
+    found = marts.player_opponent_splits(player_rows(spark, rows))
+    assert_rows(found, "opponent venue games wins ppg best_pts", ("B", "home", 2, 1, 10, 10), ("b", "away", 1, 0, 7, 7))
+
+
+def test_the_rating_off_the_floor_is_what_the_player_leaves_of_the_teams(spark):
+    def box_scores(table, *lines):
+        columns = ("game_id", "player_id", "poss", "net_rating")
+        return frame(spark, table, [{"team_id": 1, **dict(zip(columns, line))} for line in lines])
+
+    players = [("1", 1, 60, 20.0), ("1", 1, 10, 99.0), ("2", 1, 20, -20.0), ("3", 1, 50, 0.0), ("1", 2, 100, 10.0)]
+    teams = [("1", None, 100, 10.0), ("2", None, 100, 4.0)]
+    found = marts.on_off_ratings(box_scores(PLAYER_ADVANCED, *players), box_scores(TEAM_ADVANCED, *teams))
+    assert_rows(found, "player_id on_poss off_poss on_net off_net", (1, 80, 120, 10.0, 5.0), (2, 100, 0, 10.0, None))
+
+
 @pytest.mark.parametrize(
     ("name", "column", "descending"),
     [

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopstats.models import leaders, marts, records, standings, streaks
+from hoopstats.operators import graph, ridge
 from hoopstats.operators.joins import lookup
 from hoopstats.quality.checks import check_complete
 from hoopstats.queries import finals, planning, quality
@@ -16,6 +18,7 @@ from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED
 from support.rows import day, player_rows
+from support.stops import stopped_at
 
 
 @contextmanager
@@ -33,7 +36,7 @@ def settings(spark, values: dict[str, str]):
 @pytest.fixture
 def folder(spark, samples):
     """The smallest sample, planned as if no table were small enough to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
         yield str(samples / "sf0.001")
 
 
@@ -60,7 +63,7 @@ def final_plan(rows) -> str:
 )
 def test_the_log_is_scanned_once_and_stays_in_the_jvm(spark, folder, model, table):
     plan = final_plan(model(Dataset(spark, folder).read(table)))
-    assert plan.count("FileScan") == 1
+    assert len(re.findall(f"FileScan .*{Path(folder).name}", plan)) == 1
     assert "video_available" not in plan
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
@@ -81,6 +84,46 @@ def test_the_finals_are_found_without_shuffling_the_log_by_season(spark, folder)
     assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("model", [marts.player_season_stats, marts.player_opponent_splits])
+def test_lines_are_reduced_without_sorting_the_log(spark, samples, model):
+    plan = final_plan(model(Dataset(spark, str(samples / "sf0.001")).read(PLAYER_GAMES)))
+    assert "Sort" not in plan
+
+
+def test_only_the_days_of_a_record_are_searched_for_its_holder(spark, folder):
+    above_scan = final_plan(records.record_progression(Dataset(spark, folder).read(PLAYER_GAMES))).split("FileScan")[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+def test_only_sides_with_triple_doubles_are_grouped_for_their_date(spark, folder):
+    plan = final_plan(records.teammate_triple_doubles(Dataset(spark, folder).read(PLAYER_GAMES), pts=10, min_rows=1))
+    assert re.search("BroadcastHashJoin .*xxhash64.* LeftSemi", plan.split("partial_max")[1].split("FileScan")[0]), plan
+    assert plan.count("PushedFilters: [IsNotNull(pts)") == 2
+
+
+def test_the_search_for_teammates_reads_less_at_every_step(spark, monkeypatch):
+    stored, checkpointed = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    chain = spark.range(3).selectExpr("id AS team", "explode(array(id, id, id + 1)) AS member")
+    graph.nearest_sources(chain, "member", ["team"], chain.where("member = 0"))
+    assert [rows.count() for rows in stored if "team" in rows.columns] == [6, 5, 3, 1, 0]
+
+
+def test_an_iteration_of_the_ratings_shuffles_no_terms(spark, monkeypatch):
+    products, product = [], ridge._product
+    monkeypatch.setattr(ridge, "_product", lambda *operands: products.append(product(*operands)) or products[-1])
+    terms = spark.sql("SELECT 0 AS `group`, id AS equation, id % 2 AS `unknown`, 1D weight, 1D target FROM range(9)")
+
+    def check_plans(*_) -> bool:
+        for plan in map(final_plan, products):
+            join, _, between = plan.split("InMemoryTableScan")[0].rpartition("ShuffledHashJoin")
+            assert join and "Exchange" not in between
+        return len(products) == 2
+
+    with stopped_at(ridge, "_stepped", check_plans):
+        ridge.ridge_by_group(terms, penalty=1, tolerance=0.1, task_terms=4)
+
+
 def test_questions_about_paths_read_no_bodies(spark, folder):
     dataset = Dataset(spark, folder)
     gaps = check_complete(dataset.read(TEAM_GAMES), dataset.landings(BOX_SCORE_FEED))
