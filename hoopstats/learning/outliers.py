@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import season_start
-from hoopstats.functions.stat_lines import impossibilities, played
+from hoopstats.functions.stat_lines import impossibilities
 from hoopstats.operators.joins import lookup
 from hoopstats.runtime import checkpointed
 
-SCREENED_STATS = ("pts", "reb", "ast", "stl", "blk")
+SCREENED_STATS = tuple("fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk tov pf pts plus_minus".split())
 
 # A player's rate is taken as if it also covered this many minutes at the league's rate of that season.
 _PRIOR_MINUTES = 36
+# What a game counts as where its minutes are unknown, and the most that can be logged as no minutes.
+_NOMINAL_MINUTES = 24.0
+_UNLOGGED_MINUTES = 0.5
+# One player counts as scattering at most this much, so that wild figures cannot hide in the scatter that they cause.
+_MAX_SCATTER = 15
 
 
 def unusual_stat_lines(
@@ -24,30 +29,45 @@ def unusual_stat_lines(
     """One row per line and ``stat`` whose ``value`` lies at least ``threshold`` deviations from the ``expected`` one.
 
     The expectation is the line's minutes times the player's rate in the *other* games of that season, so a wild
-    figure cannot vouch for itself. ``score`` is the signed deviance residual of a Poisson count, scaled by how
-    much that statistic scatters in that season and by how little is known of the player. Lines that break an
-    arithmetic rule are left to the data tests, and exact repeats are scored once.
+    figure cannot vouch for itself. A line of zero minutes is allowed half a minute. Where the minutes are unknown,
+    as in the earliest seasons, the line is held against the player's figures per game instead. Lines without a
+    player id are held against each other, and ``plus_minus`` is judged by its size.
+
+    ``score`` is the signed deviance residual of a Poisson count, scaled by how much that statistic scatters in that
+    season and by how little is known of the player. Lines that break an arithmetic rule are left to the data tests,
+    and exact repeats are scored once.
     """
     possible = ~F.greatest(*impossibilities().values()).eqNullSafe(True)
-    shown, player_season = ["game_id", "player_id", "game_date", "min"], ["player_id", "season_start"]
-    screened = player_games.where(played() & F.col("player_id").isNotNull() & possible).select(*shown, *stats)
+    shown, yardstick = ["game_id", "player_id", "game_date", "min"], ["player_id", "season_start", "per_minute"]
+    figures = (F.abs(stat).alias(stat) if stat == "plus_minus" else stat for stat in stats)
+    screened = player_games.where(possible).select(*shown, *figures)
     lines = checkpointed(screened.distinct().withColumn("season_start", season_start("game_date")))
 
-    players = checkpointed(lines.groupBy(*player_season).agg(*map(_player_sums, stats)))
-    league = players.groupBy("season_start").agg(*map(_league_norms, stats))
-    # There is one league row per calendar year.
-    informed = lookup(lines, players.join(F.broadcast(league), "season_start"), player_season)
+    both_ways = f"stack(2, true, double(min), false, {_NOMINAL_MINUTES}D) AS (per_minute, minutes)"
+    evidence = lines.selectExpr("*", both_ways).where("minutes > 0")
+    players = checkpointed(evidence.groupBy(*yardstick).agg(*map(_player_sums, stats)))
+    league = players.groupBy(*yardstick[1:]).agg(*map(_league_norms, stats))
+    minutes = f"nvl2(min, greatest(min, {_UNLOGGED_MINUTES}D), {_NOMINAL_MINUTES}D) AS minutes"
+    timed = lines.selectExpr("*", "min IS NOT NULL AS per_minute", minutes)
+    # There are two league rows per calendar year.
+    informed = lookup(timed, players, yardstick).join(F.broadcast(league), yardstick[1:])
 
     cases = (f"struct({stat} AS value, player_{stat} AS player, league_{stat} AS league) AS {stat}" for stat in stats)
+    # A line of zero minutes is no part of the player's sums, so there is nothing to take out of them.
+    others = {
+        "other_minutes": F.expr("zeroifnull(player.minutes) - IF(min <=> 0, 0, minutes)"),
+        "other_total": F.expr("zeroifnull(player.total) - IF(min <=> 0, 0, value)"),
+    }
     deviance = "2 * (IF(value > 0, value * ln(try_divide(value, expected)), 0) - value + expected)"
-    score = f"sign(value - expected) * sqrt(abs({deviance}) / league.scatter / (1 + min / evidence))"
+    score = f"sign(value - expected) * sqrt(abs({deviance}) / league.scatter / (1 + minutes / evidence))"
     return (
-        informed.selectExpr(*shown, *cases)
-        .unpivot(shown, list(stats), "stat", "figures")
-        .select(*shown, "stat", "figures.*")
+        informed.selectExpr(*shown, "minutes", *cases)
+        .unpivot([*shown, "minutes"], list(stats), "stat", "figures")
+        .select(*shown, "minutes", "stat", "figures.*")
         .where("value >= 0 AND league.rate > 0")
-        .withColumn("evidence", F.expr(f"player.minutes - min + {_PRIOR_MINUTES}"))
-        .withColumn("expected", F.expr(f"min * (player.total - value + {_PRIOR_MINUTES} * league.rate) / evidence"))
+        .withColumns(others)
+        .withColumn("evidence", F.col("other_minutes") + _PRIOR_MINUTES)
+        .withColumn("expected", F.expr(f"minutes * (other_total + {_PRIOR_MINUTES} * league.rate) / evidence"))
         .selectExpr(*shown, "stat", "value", "expected", f"{score} AS score")
         .where(F.abs("score") >= threshold)
     )
@@ -56,8 +76,8 @@ def unusual_stat_lines(
 def _player_sums(stat: str) -> Column:
     counted = f"FILTER (WHERE {stat} >= 0)"
     return F.expr(
-        f"""struct(count(*) {counted} AS games, sum(min) {counted} AS minutes, sum({stat}) {counted} AS total,
-                   sum(pow({stat}, 2) / min) {counted} AS squares) AS player_{stat}"""
+        f"""struct(count(*) {counted} AS games, sum(minutes) {counted} AS minutes, sum({stat}) {counted} AS total,
+                   sum(pow({stat}, 2) / minutes) {counted} AS squares) AS player_{stat}"""
     )
 
 
@@ -65,7 +85,8 @@ def _league_norms(stat: str) -> Column:
     """The rate per minute, and Pearson's estimate of the variance within players over that of a Poisson count."""
     sums = F.col(f"player_{stat}")
     own_rate = sums.total / sums.minutes
-    scatter = F.try_divide(F.sum(sums.squares - sums.total * own_rate), F.sum((sums.games - 1) * own_rate))
+    observed, by_chance = sums.squares - sums.total * own_rate, (sums.games - 1) * own_rate
+    scatter = F.try_divide(F.sum(F.least(observed, _MAX_SCATTER * by_chance)), F.sum(by_chance))
     return F.struct(
         (F.sum(sums.total) / F.sum(sums.minutes)).alias("rate"), F.greatest(scatter, F.lit(1.0)).alias("scatter")
     ).alias(f"league_{stat}")

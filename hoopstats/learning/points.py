@@ -54,13 +54,11 @@ def score_lines(features: DataFrame, model: LinearModel) -> DataFrame:
     return features.select("game_id", "player_id", "game_date", "pts", forecast.alias("predicted_pts"))
 
 
-def _scoring_lines(player_games: DataFrame) -> DataFrame:
-    return player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")
-
-
 def forecast_with_saved_model(player_games: DataFrame, since: date, warehouse: Warehouse) -> DataFrame:
-    """Forecast the lines from ``since`` on with the model that :func:`forecast_player_points` saved."""
-    features = line_features(_scoring_lines(player_games)).where(F.col("game_date") >= since)
+    """Forecast the lines from ``since`` on, played or not, with the model of :func:`forecast_player_points`."""
+    is_wanted = F.col("game_date") >= since
+    lines = player_lines(player_games, "game_date", "pts").where(is_wanted | F.col("pts").isNotNull())
+    features = line_features(lines).where(is_wanted)
     return score_lines(features, LinearModel.load(warehouse, MODEL_NAME))
 
 
@@ -70,7 +68,7 @@ def forecast_player_points(player_games: DataFrame, cutoff: date, warehouse: War
     The model is saved as ``MODEL_NAME``, with its root mean squared error on those later lines, next to the
     error of always forecasting the training mean.
     """
-    features = checkpointed(line_features(_scoring_lines(player_games)))
+    features = checkpointed(line_features(player_lines(player_games, "game_date", "pts").where("pts IS NOT NULL")))
     training = features.where(F.col("game_date") < cutoff)
     model = LinearModel.least_squares(training, FEATURES, "pts")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoopstats.functions.matchups import at_home, away
 from hoopstats.functions.seasons import season_start
 from hoopstats.learning.linear import LinearModel
-from hoopstats.models.base import decided_games, game_sides
+from hoopstats.models.base import decided_games, game_sides, unplayed_games
 from hoopstats.operators.joins import lookup
 from hoopstats.runtime import checkpointed
 from hoopstats.sources.warehouse import Warehouse
@@ -28,12 +28,18 @@ _LONG_DAYS = 730
 _LEAST_CHANCE = 1e-6
 
 
-def games_with_venue(team_games: DataFrame) -> DataFrame:
-    """The decided games with ``venue``: 1 if ``team_a`` is at home, -1 if it is away, 0 if the log does not tell."""
+def games_with_venue(team_games: DataFrame, with_fixtures: bool = False) -> DataFrame:
+    """The decided games with ``venue``: 1 if ``team_a`` is at home, -1 if it is away, 0 if the log does not tell.
+
+    ``with_fixtures`` adds the games that have no points yet.
+    """
+    games = decided_games(team_games)
+    if with_fixtures:
+        games = games.unionByName(unplayed_games(team_games), allowMissingColumns=True)
     venues = team_games.groupBy("game_id", F.col("team_id").alias("team_a")).agg(
         F.max(F.when(at_home(), 1).when(away(), -1)).alias("venue")
     )
-    return decided_games(team_games).join(venues, ["game_id", "team_a"]).fillna(0, ["venue"])
+    return games.join(venues, ["game_id", "team_a"]).fillna(0, ["venue"])
 
 
 def game_features(games: DataFrame) -> DataFrame:
@@ -79,8 +85,8 @@ def score_games(features: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def predict_with_saved_model(team_games: DataFrame, since: date, warehouse: Warehouse) -> DataFrame:
-    """Score the games from ``since`` on with the model that :func:`predict_game_winner` saved."""
-    features = game_features(games_with_venue(team_games)).where(F.col("game_date") >= since)
+    """Score the games from ``since`` on, played or not, with the model that :func:`predict_game_winner` saved."""
+    features = game_features(games_with_venue(team_games, with_fixtures=True)).where(F.col("game_date") >= since)
     return score_games(features, LinearModel.load(warehouse, MODEL_NAME))
 
 

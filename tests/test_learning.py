@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hoopstats.functions.seasons import in_seasons
 from hoopstats.learning import points, winners
 from hoopstats.learning.archetypes import player_archetypes
-from hoopstats.learning.estimates import estimate_unrecorded_stats
+from hoopstats.learning.estimates import PREDICTORS, estimate_unrecorded_stats
 from hoopstats.learning.linear import LinearModel
 from hoopstats.learning.outliers import unusual_stat_lines
 from hoopstats.models.base import PROFILE_STATS, player_lines
 from hoopstats.models.players import similar_player_seasons
+from hoopstats.runtime import checkpointed
 from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
 from hoopstats.sources.datasets import Dataset
 from support.compare import assert_same_rows, duckdb_over
@@ -112,21 +114,33 @@ def test_similar_seasons_are_the_true_nearest(player_games, profiles):
         assert distances[key] == pytest.approx(sorted(np.linalg.norm(others - vector.to_numpy(), axis=1))[:5])
 
 
-def test_estimates_of_hidden_seasons_beat_the_league_average(player_games):
-    is_hidden = F.year("game_date") < 2021
-    complete = player_games.where("season_type = 'Regular Season' AND min > 0").dropna(subset=["player_id", *STATS])
-    complete = complete.dropDuplicates(["game_id", "player_id"])
-    masked = complete.withColumns({stat: F.when(~is_hidden, F.col(stat)) for stat in ("stl", "blk")})
+@pytest.mark.parametrize(
+    ("also_hidden", "error_share"),
+    [((), 0.8), *(((name,), 1.0) for name in PREDICTORS), (PREDICTORS, 1.001)],
+    ids=lambda value: " ".join(value) if isinstance(value, tuple) else "",
+)
+def test_estimates_of_hidden_seasons_are_no_worse_than_the_league_average(player_games, also_hidden, error_share):
+    is_hidden = F.col("season_id") < "22020"
+    complete = player_games.where("season_type = 'Regular Season' AND min > 0")
+    complete = checkpointed(complete.dropna(subset=["player_id", "season_id", *STATS]).dropDuplicates(PLAYER_GAMES.key))
+    masked = complete.withColumns({name: F.when(~is_hidden, F.col(name)) for name in ("stl", "blk", *also_hidden)})
     found = estimate_unrecorded_stats(masked).toArrow().to_pandas()
     hidden, shown = (complete.where(part).toArrow().to_pandas() for part in (is_hidden, ~is_hidden))
 
     for stat, board in found.set_index("player_id").groupby("stat"):
         truth = hidden.groupby("player_id")[stat].agg(["sum", "size"])
         assert (board.unrecorded_games[truth.index] == truth["size"]).all()
-        assert (board.estimated.drop(truth.index) == 0).all()
+        assert (board.estimated[truth.index] > 0).all() and (board.estimated.drop(truth.index) == 0).all()
+        assert not any(set(also_hidden) & set(basis.split(", ")) for basis in board.estimated_from[truth.index])
         assert (board["rank"] == board.total.rank(method="min", ascending=False)).all()
         error = (board.estimated[truth.index] - truth["sum"]).abs().mean()
-        assert error < 0.8 * (truth["size"] * shown[stat].mean() - truth["sum"]).abs().mean()
+        assert error < error_share * (truth["size"] * shown[stat].mean() - truth["sum"]).abs().mean()
+
+
+def test_a_statistic_that_no_season_records_is_unknown_and_not_zero(spark):
+    found = estimate_unrecorded_stats(player_rows(spark, [{"stl": 4}, {"player_id": 2, "min": None}]))
+    expected = [("stl", 4, "league average"), ("blk", None, None)]
+    assert_rows(found.where("player_id = 2"), "stat total estimated_from", *expected)
 
 
 def test_a_player_without_minutes_or_rebounds_is_estimated_too(player_games):
@@ -136,17 +150,37 @@ def test_a_player_without_minutes_or_rebounds_is_estimated_too(player_games):
     assert_rows(earliest.where("estimated > 0").select("stat").distinct(), "stat", ("stl",), ("blk",))
 
 
-def test_planted_feed_errors_are_flagged_and_little_else_is(player_games):
-    # The corruption is made up for the test: a slipped digit in the assists of a few lines.
-    slipped = F.expr("min > 0 AND ast BETWEEN 3 AND 4 AND pmod(xxhash64(game_id, player_id), 100) = 0")
-    planted = {(row.game_id, row.player_id, "ast") for row in player_games.where(slipped).collect()}
-    corrupted = player_games.withColumn("ast", F.when(slipped, F.col("ast") * 10).otherwise(F.col("ast")))
-    flagged = {(row.game_id, row.player_id, row.stat) for row in unusual_stat_lines(corrupted).collect()}
+@pytest.mark.parametrize(
+    ("seasons", "lines", "stat", "garbled"),
+    [
+        (range(2022, 2025), "min > 0 AND ast BETWEEN 3 AND 4", "ast", "ast * 10"),
+        (range(1946, 1951), "min IS NULL AND fta >= 0", "fta", "fta + 40"),
+    ],
+    ids=["a slipped digit", "seasons without minutes"],
+)
+def test_planted_feed_errors_are_flagged_and_little_else_is(spark, samples, seasons, lines, stat, garbled):
+    player_games = Dataset(spark, str(samples / "sf0.1")).read(PLAYER_GAMES).where(in_seasons(seasons))
+    # The corruption is made up for the test.
+    chosen = player_games.where(lines).orderBy(F.xxhash64(*PLAYER_GAMES.key)).limit(30)
+    planted = {(row.game_id, row.player_id, stat) for row in chosen.collect()}
+    is_planted = F.concat_ws(" ", *PLAYER_GAMES.key).isin([f"{game} {player}" for game, player, _ in planted])
+    figure = F.when(is_planted, F.expr(garbled)).otherwise(F.col(stat))
+    found = unusual_stat_lines(player_games.withColumn(stat, figure))
+    # The sample has real errors of its own: whole games' figures on lines of zero minutes.
+    flagged = {(row.game_id, row.player_id, row.stat) for row in found.where("min IS DISTINCT FROM 0").collect()}
     assert len(planted) > 20
     assert len(flagged & planted) >= 0.9 * len(planted)
     assert len(flagged - planted) < 0.001 * player_games.count()
 
 
+def test_a_wild_line_is_flagged_whatever_its_minutes(spark):
+    usual = [(2, 12), (4, 12)] * 40
+    odd = [(90, 12), (90, None), (90, 0), (8, 0), (8, None), (8, 12), (0, 0)]
+    careers = [[*usual, line] for line in odd] + [usual] * 60
+    rows = [{"player_id": n, "pts": pts, "min": minutes} for n, lines in enumerate(careers) for pts, minutes in lines]
+    assert_rows(unusual_stat_lines(player_rows(spark, rows, game_date=day(1))), "value min", *odd[:4])
+
+
 def test_a_figure_is_measured_against_the_player_and_impossible_lines_are_left_out(spark):
     star = [{"player_id": 1, "pts": pts} for pts in [38, 42] * 40]
     reserve = [{"player_id": 2, "pts": pts} for pts in [2, 4] * 40 + [40]]
