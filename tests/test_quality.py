@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
+from hoopstats.jobs.register import player_history
 from hoopstats.plans.reconcile import reconcile_anchored, reconcile_staged
 from hoopstats.plans.worklists import pending_inputs, season_grid
-from hoopstats.quality.checks import check_game_pairs, check_not_null, check_unique
-from hoopstats.quality.identity import recover_player_ids
+from hoopstats.quality.checks import check_game_pairs, check_not_null, check_stat_lines, check_team_totals, check_unique
+from hoopstats.quality.coverage import correction_diff, feed_coverage
+from hoopstats.quality.identity import namesake_report, recover_player_ids
+from hoopstats.quality.landed import feed_field_profile
 from hoopstats.quality.suite import box_score_gaps
-from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED
-from support.rows import assert_rows, box_file, day, frame, landing, listed, player_rows, team_rows
+from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS
+from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED, REGISTER_FEED
+from support.rows import assert_rows, box_file, day, frame, landing, listed, log_file, player_rows, team_rows
 
 
 def rows_per_day(spark, counts):
@@ -55,6 +59,88 @@ def test_an_id_is_proposed_only_for_a_single_candidate(spark):
     assert_rows(recover_player_ids(rows), "candidates proposed_id", (1, 1), (2, None), (0, None))
 
 
+def test_a_line_is_reported_for_each_rule_it_breaks_and_unknown_figures_break_none(spark):
+    lines = {
+        "sound": {"pts": 7, "fgm": 3, "ftm": 1, "reb": 5, "oreb": 1, "fg3a": 0, "min": 0},
+        "twice": {"pts": 8, "fgm": 3, "ftm": 1, "min": -1},
+        "boards": {"reb": 5, "oreb": 1, "dreb": 3},
+        "threes": {"fgm": 1, "fg3m": 2},
+    }
+    found = check_stat_lines(player_rows(spark, [{"game_id": game, **line} for game, line in lines.items()] * 2))
+    expected = [("twice", "points"), ("twice", "minutes"), ("boards", "rebounds"), ("threes", "shots")]
+    assert_rows(found, "game_id rule", *expected * 2)
+
+
+def test_repeated_player_rows_spoil_a_team_total_and_repeated_team_rows_do_not(spark):
+    def scores(**by_game: list) -> list[dict]:
+        return [{"game_id": game, "team_id": 1, "pts": pts} for game, points in by_game.items() for pts in points]
+
+    players = player_rows(spark, scores(sound=[4, 5, None], doubled=[9, 9], blank=[None], zero=[0], alone=[1]))
+    teams = team_rows(spark, scores(sound=[9, 9, 8], doubled=[9], blank=[None], zero=[None], empty=[9]))
+    assert_rows(
+        check_team_totals(players, teams),
+        "game_id problem team_pts player_pts player_rows",
+        ("doubled", "differs", 9, 18, 2),
+        ("zero", "differs", None, 0, 1),
+        ("alone", "no_team", None, 1, 1),
+        ("empty", "no_players", 9, None, 0),
+    )
+
+
+def test_shared_names_and_second_spellings_are_reported(spark):
+    people = [(1, "Al"), (1, "Al"), (1, "Al "), (2, "Al"), (3, "Bo"), (3, None), (None, "Bo")]
+    rows = player_rows(spark, [{"player_id": person, "player_name": name} for person, name in people])
+    assert_rows(
+        namesake_report(rows.union(rows)),
+        "player_id player_name ids_with_name names_of_id games first_date last_date",
+        (1, "Al", 2, 2, 2, day(1), day(2)),
+        (1, "Al ", 1, 2, 1, day(3), day(3)),
+        (2, "Al", 2, 1, 1, day(4), day(4)),
+    )
+
+
+def test_coverage_needs_game_and_player_together(spark):
+    def lines(*keys: tuple) -> list[dict]:
+        return [{"game_id": game, "player_id": player} for game, player in keys] * 2
+
+    found = feed_coverage(
+        player_rows(spark, [*lines(("1", 1), ("1", 2), ("2", 1), ("2", None)), {"season_id": None, "player_id": 5}]),
+        frame(spark, PLAYER_DETAIL, lines(("1", 1), ("2", 2))),
+        frame(spark, PLAYER_ADVANCED, []),
+        frame(spark, PLAYERS, [{"person_id": 1}] * 2),
+    )
+    columns = "season_id appearances with_detail with_advanced with_register"
+    assert_rows(found, columns, ("22024", 3, 1, 0, 2), (None, 1, 0, 0, 0))
+
+
+def test_corrections_are_found_only_on_landed_days_and_repeats_are_none(spark):
+    def lines(*points: tuple, **shared) -> list[dict]:
+        return [{"game_date": day(1), "player_id": player, "pts": pts, **shared} for player, pts in points]
+
+    landed = player_rows(spark, lines((1, 5), (1, 5), (2, None), (3, 1), (None, 1)), game_id="1")
+    loaded = player_rows(spark, lines((1, 5), (2, None), (2, 0), (4, 1)) + lines((5, 1), game_date=day(2)), game_id="1")
+    expected = [(2, "changed", 1, 2), (3, "added", 1, 0), (4, "removed", 0, 1)]
+    assert_rows(correction_diff(landed, loaded, PLAYER_GAMES), "player_id change landed_rows loaded_rows", *expected)
+
+
+def test_the_field_profile_tells_null_from_absent_in_current_files_only(spark):
+    files = [log_file([{"OLD": 1}], entity="T"), log_file([{"PTS": 1}, {"PTS": None}, {"pts": 1}], entity="T", hour=1)]
+    found = feed_field_profile({GAME_LOG_FEED: frame(spark, GAME_LOG_FEED, files * 2)})
+    expected = [("team_games", "2024-25", *field) for field in [("PTS", 2, 1, 1, True), ("pts", 1, 0, 2, False)]]
+    assert_rows(found, "target season field present nulls absent declared", *expected)
+
+
+def test_a_players_version_lasts_until_a_tracked_field_changes(spark):
+    snapshots = [[{"TEAM_ID": 7}], [{"TEAM_ID": 7, "TO_YEAR": "2025"}], [], [{"TEAM_ID": 8}, {}], [{"TEAM_ID": 7}]]
+    files = [
+        landing("players/init-0.json", {"CommonAllPlayers": [{"PERSON_ID": 1, **state} for state in states]}, hour)
+        for hour, states in enumerate(snapshots)
+    ]
+    history = player_history(frame(spark, REGISTER_FEED, files * 2))
+    hours = history.selectExpr("*", "hour(valid_from) AS since", "hour(valid_to) AS until")
+    assert_rows(hours, "version team_id since until", (1, 7, 0, 3), (2, None, 3, 4), (3, 7, 4, None))
+
+
 def test_staged_counts_create_and_replace_but_never_empty_a_day(spark):
     cases = [(5, 0, "create"), (5, 5, "skip"), (5, 3, "replace"), (0, 3, "skip"), (0, 0, "skip")]
     staged, loaded, actions = zip(*cases)
