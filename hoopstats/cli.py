@@ -1,4 +1,4 @@
-"""Load, check and analyse basketball game logs. Exits with 1 when a check, a strict load or a build fails."""
+"""Load, check and analyse basketball game logs. Exits with 1 when a check or a build fails or a load is refused."""
 
 from __future__ import annotations
 
@@ -7,23 +7,27 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopstats.jobs import build, game_logs, maintenance, nightly, register, sync
+from hoopstats.jobs import build, game_logs, maintenance, nightly, rebuild, register, snapshots, staging, sync
+from hoopstats.jobs.intake import LoadRules
+from hoopstats.jobs.steps import StepsFailed
 from hoopstats.learning import archetypes, points, winners
+from hoopstats.operators.joins import union_all
 from hoopstats.plans.model_graph import MODELS
 from hoopstats.quality import suite
+from hoopstats.quality.landed import Landings
 from hoopstats.queries.index import all_queries
 from hoopstats.runtime import build_session
-from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
-from hoopstats.sources import catalog, storage
+from hoopstats.schemas import GAME_LOGS, PLAYER_GAMES, TEAM_GAMES
+from hoopstats.sources import catalog
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, FEEDS, GAME_LOG_FEED, REGISTER_FEED, Feed
 from hoopstats.sources.quarantine import LoadRefused
-from hoopstats.sources.warehouse import LayeredWarehouse, Warehouse
+from hoopstats.sources.warehouse import Warehouse
 from hoopstats.streaming import live, loads
 
 
@@ -37,19 +41,26 @@ class Run:
     def spark(self) -> SparkSession:
         return build_session(dict(setting.split("=", 1) for setting in self.args.conf))
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        if self.args.history:
-            return LayeredWarehouse(self.spark, self.args.warehouse, Dataset(self.spark, self.args.history))
-        return Warehouse(self.spark, self.args.warehouse)
+        return Warehouse.open(self.spark, self.args.warehouse, self.args.history)
 
     @property
     def loaded_warehouse(self) -> Warehouse:
         """The warehouse, for a command that would quietly work on nothing if its root were mistyped."""
-        if not (self.args.history or storage.exists(self.spark, self.warehouse.root)):
+        if not Warehouse.exists(self.spark, self.warehouse.root):
             raise FileNotFoundError(f"there is no warehouse at {self.warehouse.root}")
         return self.warehouse
 
+    @property
+    def database(self) -> str:
+        """The catalog database, for a command that cannot do without one."""
+        return self.args.database or "hoopstats"
+
+    @property
+    def rules(self) -> LoadRules:
+        return LoadRules(self.args.strict, self.args.allow_lost_files)
+
     @property
     def source(self) -> Dataset:
         return Dataset(self.spark, self.args.source)
@@ -57,6 +68,9 @@ class Run:
     def landings(self, feed: Feed) -> DataFrame:
         return self.source.landings(feed)
 
+    def landings_of(self, feeds: Sequence[Feed] = FEEDS) -> Landings:
+        return {feed: self.landings(feed) for feed in feeds}
+
 
 def _years(text: str) -> range:
     first, _, last = text.partition(":")
@@ -66,13 +80,36 @@ def _years(text: str) -> range:
     return years
 
 
+def _time(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _show_actions(plan: DataFrame, *by: str) -> None:
     plan.groupBy(*by, "action").count().withColumnRenamed("count", "days").orderBy(*by, "action").show()
 
 
 def _create_tables(run: Run) -> None:
-    """Register the warehouse's tables in a catalog database, or add newly loaded days to it."""
-    catalog.create_tables(run.warehouse, run.args.database or "hoopstats")
+    """Register the warehouse's tables in a catalog database, which later loads keep current."""
+    run.warehouse.register(run.database)
+
+
+def _rebuild(run: Run) -> None:
+    """Load every table and publish every model from the landed files alone."""
+    rebuild.rebuild_warehouse(run.landings_of(), run.warehouse, run.database, run.args.allow_gaps).require_success()
+
+
+def _stage(run: Run) -> None:
+    """Stage the landings of all feeds that no earlier run has handled."""
+    for feed, report in staging.stage_new_landings(run.landings_of(), run.warehouse, run.args.before).items():
+        print(f"{feed.name}: {report}")
+
+
+def _load_snapshots(run: Run) -> None:
+    """Judge all snapshots of the game logs and the register, then load the sound ones."""
+    landings = run.landings_of(snapshots.SNAPSHOT_FEEDS)
+    verdicts = snapshots.load_checked_snapshots(landings, run.warehouse, run.args.go_on)
+    verdicts.orderBy("table_name", "season").show(1000)
 
 
 def _import_tables(run: Run) -> None:
@@ -82,7 +119,7 @@ def _import_tables(run: Run) -> None:
 
 def _refresh_players(run: Run) -> None:
     """Replace the player register with the landed snapshot."""
-    register.refresh_players(run.landings(REGISTER_FEED), run.warehouse, run.args.strict)
+    register.refresh_players(run.landings(REGISTER_FEED), run.warehouse, run.rules)
 
 
 def _player_history(run: Run) -> None:
@@ -92,55 +129,54 @@ def _player_history(run: Run) -> None:
 
 def _backfill(run: Run) -> None:
     """Load whole seasons of both game logs."""
-    game_logs.backfill_game_logs(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.args.strict)
+    game_logs.backfill_game_logs(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.rules)
 
 
 def _append(run: Run) -> None:
     """Append whole seasons to both game logs without looking for repeats."""
-    game_logs.append_game_logs(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.args.strict)
+    game_logs.append_game_logs(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.rules)
 
 
 def _upsert(run: Run) -> None:
     """Merge landed player records into the game log by game and player."""
-    game_logs.upsert_player_games(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.args.strict)
+    game_logs.upsert_player_games(run.landings(GAME_LOG_FEED), run.warehouse, run.args.seasons, run.rules)
 
 
 def _load_day(run: Run) -> None:
     """Replace one day of both game logs."""
-    game_logs.load_game_day(run.landings(GAME_LOG_FEED), run.warehouse, run.args.day, run.args.strict)
+    game_logs.load_game_day(run.landings(GAME_LOG_FEED), run.warehouse, run.args.day, run.rules)
 
 
 def _catch_up(run: Run) -> None:
     """Load every unfinished day from --first-day through --day."""
     args = run.args
-    game_logs.catch_up_game_days(run.landings(GAME_LOG_FEED), run.warehouse, args.first_day, args.day, args.strict)
+    game_logs.catch_up_game_days(run.landings(GAME_LOG_FEED), run.warehouse, args.first_day, args.day, run.rules)
 
 
 def _nightly(run: Run) -> None:
     """Reload the player log from --first-day through --day, and rebuild the career points table."""
     args = run.args
     landings = run.landings(GAME_LOG_FEED)
-    table = nightly.nightly_refresh(landings, run.warehouse, args.day, args.first_day, args.strict, args.database)
+    table = nightly.nightly_refresh(landings, run.warehouse, args.day, args.first_day, run.rules, args.database)
     table.orderBy("rank", "id").show(truncate=False)
 
 
 def _sync_box_scores(run: Run) -> None:
     """Load the new and changed days of both box-score tables."""
     args, landings = run.args, run.landings(BOX_SCORE_FEED)
-    report = sync.sync_box_scores(landings, run.loaded_warehouse, args.seasons, args.strict, args.allow_gaps)
+    report = sync.sync_box_scores(landings, run.loaded_warehouse, args.seasons, run.rules, args.allow_gaps)
     _show_actions(report.actions, "entity")
 
 
 def _sync_detail(run: Run) -> None:
     """Reload the days of the detail table that disagree with the player log."""
     args, landings = run.args, run.landings(DETAIL_FEED)
-    _show_actions(sync.sync_player_detail(landings, run.loaded_warehouse, args.seasons, args.strict, args.allow_empty))
+    _show_actions(sync.sync_player_detail(landings, run.loaded_warehouse, args.seasons, run.rules, args.allow_empty))
 
 
 def _screen(run: Run) -> None:
     """Check all landed records without loading them, and quarantine the invalid ones."""
-    landings = {feed: run.landings(feed) for feed in FEEDS}
-    invalid = maintenance.quarantine_records(landings, run.warehouse, run.args.strict)
+    invalid = maintenance.quarantine_records(run.landings_of(), run.warehouse, run.args.strict)
     print(f"{invalid.count()} records are invalid")
 
 
@@ -151,12 +187,16 @@ def _dedupe(run: Run) -> None:
 
 def _build_models(run: Run) -> None:
     """Build and publish the analytic models."""
-    warehouse = run.loaded_warehouse
-    report = build.build_models(warehouse, warehouse, run.args.models, run.args.database, run.args.store_views)
-    print(f"published: {', '.join(sorted(report.published))}")
+    report = build.build_models(run.loaded_warehouse, run.database, run.args.models)
+    print(f"published: {', '.join(sorted(report.done))}")
     report.require_success()
 
 
+def _describe_models(run: Run) -> None:
+    """List the models in a catalog database, with their descriptions and sizes and whether they are stale."""
+    build.model_catalog(run.spark, run.database).drop("column_names").show(len(MODELS), truncate=False)
+
+
 def _test(run: Run) -> None:
     """Run the uniqueness and not-null tests on the warehouse's tables."""
     suite.require_passed(suite.table_verdicts(run.loaded_warehouse))
@@ -182,11 +222,13 @@ def _train(run: Run) -> None:
 
 
 def _predict(run: Run) -> None:
-    """Score the games from --day on with the saved win and points models."""
+    """Score the games from --day on, played or not, with the saved win and points models."""
     warehouse, since = run.loaded_warehouse, run.args.day
+    sources = [warehouse, Dataset(run.spark, run.args.fixtures)] if run.args.fixtures else [warehouse]
+    players, teams = (union_all(source.read(log) for source in sources) for log in GAME_LOGS)
     results = {
-        "game_predictions": winners.predict_with_saved_model(warehouse.read(TEAM_GAMES), since, warehouse),
-        "points_forecasts": points.forecast_with_saved_model(warehouse.read(PLAYER_GAMES), since, warehouse),
+        "game_predictions": winners.predict_with_saved_model(teams, since, warehouse),
+        "points_forecasts": points.forecast_with_saved_model(players, since, warehouse),
     }
     for name, rows in results.items():
         catalog.publish_table(warehouse, name, rows, run.args.database)
@@ -219,8 +261,8 @@ def _queries(_: Run) -> None:
 
 
 def _query(run: Run) -> None:
-    """Run a ready-made query on a dataset folder."""
-    rows = all_queries()[run.args.query](run.spark, run.args.source)
+    """Run a ready-made query on a dataset folder or, if it only reads tables, on a warehouse."""
+    rows = all_queries()[run.args.query](run.spark, run.args.source or run.loaded_warehouse.root)
     if run.args.output:
         rows.write.parquet(run.args.output)
     else:
@@ -230,16 +272,19 @@ def _query(run: Run) -> None:
 _ARGUMENTS = {
     "--source": {"required": True, "help": "folder of landed files or exported tables; it is only read"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-    "--history": {"help": "folder of exported tables that the warehouse starts from; pass it on every run"},
+    "--history": {"help": "folder of exported tables that the warehouse starts from; it is remembered"},
     "--database": {"help": "catalog database in which to register tables"},
-    "--strict": {"action": "store_true", "help": "load nothing rather than leave out a record or a file"},
+    "--strict": {"action": "store_true", "help": "load nothing rather than leave out an invalid record"},
+    "--allow-lost-files": {"action": "store_true", "help": "go on although a file has no readable version"},
+    "--go-on": {"action": "store_true", "help": "load the sound snapshots although others are refused"},
+    "--before": {"type": _time, "metavar": "TIME", "help": "only what landed before this ISO time (default zone: UTC)"},
+    "--fixtures": {"help": "folder with player_games and team_games rows of games still to be played, without points"},
     "--seasons": {"type": _years, "metavar": "FIRST[:LAST]", "help": "start years of the seasons (default: all)"},
     "--day": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
     "--first-day": {"type": date.fromisoformat, "default": game_logs.FIRST_SCHEDULED_DAY, "metavar": "YYYY-MM-DD"},
     "--allow-gaps": {"action": "store_true", "help": "go on although some games have no file"},
     "--allow-empty": {"action": "store_true", "help": "empty a day to reload for which nothing is staged"},
     "--models": {"nargs": "+", "choices": list(MODELS), "metavar": "MODEL", "help": "only these and their inputs"},
-    "--store-views": {"action": "store_true", "help": "store the views as tables, so that they outlast the session"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running and look for new files this often, e.g. "1 minute"'},
     "--output": {"help": "new folder for the whole result as Parquet (default: show the first rows)"},
     "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
@@ -248,10 +293,13 @@ _ARGUMENTS = {
 }
 
 _TARGET = ("--warehouse", "--history")
-_LOAD = ("--source", *_TARGET, "--strict")
+_LOAD = ("--source", *_TARGET, "--strict", "--allow-lost-files")
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
-    "create-tables": (_create_tables, ("--warehouse", "--database")),
+    "create-tables": (_create_tables, (*_TARGET, "--database")),
+    "rebuild": (_rebuild, ("--source", "--warehouse", "--database", "--allow-gaps")),
+    "stage": (_stage, ("--source", *_TARGET, "--before")),
+    "load-snapshots": (_load_snapshots, ("--source", *_TARGET, "--go-on")),
     "import-tables": (_import_tables, ("--source", "--warehouse")),
     "refresh-players": (_refresh_players, _LOAD),
     "player-history": (_player_history, ("--source", *_TARGET, "--database")),
@@ -263,16 +311,17 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
     "nightly": (_nightly, (*_LOAD, "--first-day", "--day", "--database")),
     "sync-box-scores": (_sync_box_scores, (*_LOAD, "--seasons", "--allow-gaps")),
     "sync-detail": (_sync_detail, (*_LOAD, "--seasons", "--allow-empty")),
-    "screen": (_screen, _LOAD),
+    "screen": (_screen, ("--source", *_TARGET, "--strict")),
     "dedupe": (_dedupe, (*_TARGET, "--database")),
-    "build-models": (_build_models, (*_TARGET, "--models", "--database", "--store-views")),
+    "build-models": (_build_models, (*_TARGET, "--models", "--database")),
+    "describe-models": (_describe_models, ("--database",)),
     "test": (_test, _TARGET),
     "check-complete": (_check_complete, ("--source", *_TARGET)),
     "train": (_train, (*_TARGET, "--day", "--database")),
-    "predict": (_predict, (*_TARGET, "--day", "--database")),
+    "predict": (_predict, (*_TARGET, "--day", "--fixtures", "--database")),
     "stream": (_stream, ("stream", "--source", *_TARGET, "--every")),
     "queries": (_queries, ()),
-    "query": (_query, ("query", "--source", "--output")),
+    "query": (_query, ("query", "--source|--warehouse", "--output")),
 }
 
 
@@ -283,7 +332,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action, history=None)
         for argument in (*arguments, "--conf"):
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            if "|" not in argument:
+                command.add_argument(argument, **_ARGUMENTS[argument])
+                continue
+            either = command.add_mutually_exclusive_group(required=True)
+            for option in argument.split("|"):
+                either.add_argument(option, help=_ARGUMENTS[option]["help"])
     return parser
 
 
@@ -294,7 +348,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hoopstats").setLevel(logging.INFO)
     try:
         args.action(Run(args))
-    except (LoadRefused, suite.CheckFailed, build.BuildFailed, FileNotFoundError) as refusal:
+    except (LoadRefused, suite.CheckFailed, StepsFailed, FileNotFoundError) as refusal:
         print(f"hoopstats: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,80 +1,94 @@
-"""Building and publishing the analytic models."""
+"""Building, publishing and documenting the analytic models."""
 
 from __future__ import annotations
 
-import logging
+import functools
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-from hoopstats.plans.model_graph import MODELS, Model, build_order
-from hoopstats.runtime import checkpointed, in_parallel
+from hoopstats.functions.sql import qualified
+from hoopstats.jobs.steps import StepReport, run_steps
+from hoopstats.plans.model_graph import MODELS, Model, model_needs
+from hoopstats.runtime import checkpointed, in_parallel, small_table
 from hoopstats.schemas import GAME_LOGS
-from hoopstats.sources.catalog import publish_table, publish_view
-from hoopstats.sources.datasets import TableSource
+from hoopstats.sources.catalog import describe_objects, publish_table, publish_view
 from hoopstats.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+_CATALOG_DDL = (
+    "model string, kind string, description string, column_names array<string>, row_count bigint, is_stale boolean"
+)
 
 
-class BuildFailed(Exception):
-    """Some models could not be built."""
-
+def build_models(
+    warehouse: Warehouse, database: str, chosen: Iterable[str] | None = None, models: Mapping[str, Model] = MODELS
+) -> StepReport[int]:
+    """Publish the chosen models, or all, in a catalog database, each after those that it reads.
 
-@dataclass
-class BuildReport:
-    """The published tables and views by name, the models that failed, and those skipped because an input did."""
+    The warehouse's game logs are registered there first. Tables keep their result until the next build; views are
+    kept as SQL and follow later loads. A view is run once in full, so that one which cannot be computed fails here
+    and not for its readers. Earlier results are replaced, and a failure stops only the models that depend on it.
 
-    published: dict[str, DataFrame] = field(default_factory=dict)
-    failed: dict[str, Exception] = field(default_factory=dict)
-    skipped: list[str] = field(default_factory=list)
+    Returns:
+        The number of rows that each published model shows.
+    """
+    spark, intermediates = warehouse.spark, {}
+    warehouse.register(database, GAME_LOGS)
+
+    def read(name: str) -> DataFrame:
+        return intermediates[name] if name in intermediates else spark.table(qualified(database, name))
+
+    def build(name: str) -> int:
+        model = models[name]
+        if model.kind == "view":
+            select = model.build.sql(*(qualified(database, source) for source in model.inputs))
+            return _computed_rows(publish_view(spark, name, select, database, model.description))
+        rows = model.build(*map(read, model.inputs))
+        if model.kind == "table":
+            return publish_table(warehouse, name, rows, database, model.description).count()
+        intermediates[name] = checkpointed(rows)
+        return intermediates[name].count()
+
+    report = run_steps(spark, model_needs(models if chosen is None else chosen, models), build)
+    report.done = {name: count for name, count in report.done.items() if name not in intermediates}
+    return report
 
-    def require_success(self) -> None:
-        """Raise :class:`BuildFailed` if any model failed."""
-        if self.failed:
-            message = f"failed: {', '.join(sorted(self.failed))}; skipped: {', '.join(sorted(self.skipped)) or 'none'}"
-            raise BuildFailed(message) from next(iter(self.failed.values()))
 
+def model_catalog(spark: SparkSession, database: str, models: Mapping[str, Model] = MODELS) -> DataFrame:
+    """Document the models that a database holds, without changing them.
 
-def build_models(
-    source: TableSource,
-    warehouse: Warehouse,
-    chosen: Iterable[str] | None = None,
-    database: str | None = None,
-    store_views: bool = False,
-    models: Mapping[str, Model] = MODELS,
-) -> BuildReport:
-    """Build the chosen models, or all, after those that they read. Independent models are built side by side.
-
-    Earlier results are replaced. A failure stops only the models that depend on the failed one.
-
-    Args:
-        source: Where the game logs are read from.
-        database: A catalog database in which to register the tables.
-        store_views: Store the views as tables too. A view lasts only as long as the session.
+    ``kind``, ``description`` and ``column_names`` come from the catalog. A table ``is_stale`` if building it from
+    the database's game logs would now give other rows; a view never is.
     """
-    built = {table.name: source.read(table) for table in GAME_LOGS}
-    report = BuildReport()
-
-    def publish(name: str, model: Model) -> DataFrame:
-        rows = model.build(*(built[read] for read in model.inputs))
-        if model.kind == "intermediate":
-            return checkpointed(rows)
-        stored = model.kind == "table" or store_views
-        report.published[name] = publish_table(warehouse, name, rows, database) if stored else publish_view(name, rows)
-        return report.published[name]
-
-    def attempt(name: str) -> None:
-        if not all(read in built for read in models[name].inputs):
-            report.skipped.append(name)
-            return
-        try:
-            built[name] = publish(name, models[name])
-        except Exception as error:
-            log.exception("model %s failed", name)
-            report.failed[name] = error
-
-    for layer in build_order(models if chosen is None else chosen, models):
-        in_parallel(warehouse.spark, attempt, layer)
-    return report
+    found = describe_objects(spark, database).where(F.col("table_name").isin(list(models)))
+    published = found.selectExpr("table_name", "IF(type = 'VIEW', 'view', 'table') AS kind", "comment", "columns.name")
+
+    @functools.cache
+    def fresh(name: str) -> DataFrame:
+        if name not in models:
+            return spark.table(qualified(database, name))
+        rows = models[name].build(*map(fresh, models[name].inputs))
+        return checkpointed(rows) if models[name].kind == "intermediate" else rows
+
+    entries = sorted(published.collect())
+    rebuilt = {entry.table_name: fresh(entry.table_name) for entry in entries if entry.kind == "table"}
+
+    def measure(entry: Row) -> tuple:
+        shown = spark.table(qualified(database, entry.table_name))
+        return *entry, shown.count(), entry.kind == "table" and _differ(shown, rebuilt[entry.table_name])
+
+    return small_table(spark, _CATALOG_DDL, in_parallel(spark, measure, entries))
+
+
+def _computed_rows(rows: DataFrame) -> int:
+    """Count the rows while computing every column, which a plain count would skip."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.save(format="noop", mode="overwrite")
+    return seen.get["rows"]
+
+
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    """Whether some row is in one frame more often than in the other."""
+    signed = one.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(-1)))
+    return not signed.groupBy(*one.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0").isEmpty()

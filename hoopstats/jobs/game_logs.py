@@ -1,7 +1,7 @@
 """Loading the player and team game logs from their landed season snapshots.
 
-``years`` limits a job to the seasons that start in those years. ``strict`` makes it refuse to load anything if any
-record is invalid or any file has no readable version; otherwise those are quarantined and the rest is loaded.
+``years`` limits a job to the seasons that start in those years. ``rules`` say what makes it refuse to load anything:
+by default a file without a readable version does, whereas an invalid record is quarantined and the rest is loaded.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import days_between, season_of
-from hoopstats.jobs.intake import intake, with_adjacent_seasons
+from hoopstats.functions.seasons import days_between, label_of, label_start, logged_season, on_days, season_of
+from hoopstats.jobs.intake import Delivery, LoadRules, intake, refuse_absent
 from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.runtime import cached, in_parallel
 from hoopstats.schemas import PLAYER_GAMES
-from hoopstats.sources.deliveries import Delivery, snapshot_delivery
-from hoopstats.sources.eras import with_snapshot_era
+from hoopstats.sources.eras import with_era, with_snapshot_era
 from hoopstats.sources.feeds import GAME_LOG_FEED, PLAYER_LOG, Feed, Target
-from hoopstats.sources.landings import VERSION, path_key
+from hoopstats.sources.landings import VERSION, path_key, select_landings
+from hoopstats.sources.quarantine import invalid_records, refuse_invalid
+from hoopstats.sources.storage import stored_at
 from hoopstats.sources.warehouse import DayLog, Warehouse, distinct_days
 
 log = logging.getLogger(__name__)
@@ -40,40 +42,56 @@ class UpsertReport:
 
 
 def backfill_game_logs(
-    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, rules: LoadRules = LoadRules()
 ) -> None:
-    """Load whole seasons, replacing every day for which they have records."""
-    delivery = snapshot_delivery(landings, GAME_LOG_FEED, years)
-    with intake(warehouse, delivery, strict) as accepted:
+    """Load whole seasons, replacing their rows on every day for which they have records.
+
+    A late final can share a day with the next season. The other season's games stay on such a day: as staged, if an
+    earlier run staged them, and otherwise as stored.
+    """
+    year = label_start(path_key("season"))
+    with intake(warehouse, select_landings(landings, GAME_LOG_FEED, years), GAME_LOG_FEED, rules) as own:
+        staged = own
+        if years is not None:
+            staged = Delivery(own.staging, own.entries.unionByName(own.staging.current().where(~year.isin(*years))))
 
         def load(target: Target) -> None:
-            rows = with_adjacent_seasons(warehouse, delivery, target, accepted[target])
-            warehouse.replace_days(target.table, with_snapshot_era(rows), distinct_days(accepted[target]))
+            table, days = target.table, distinct_days(own.counts(target))
+            rows = with_era(with_snapshot_era(staged.rows(target, days)), table)
+            seasons = staged.counts(target).where(on_days(days)).select(year.alias("year")).distinct()
+            warehouse.recover(table)
+            stored = warehouse.read_with_era(table).where(on_days(days))
+            # There is one row of ``seasons`` per calendar year.
+            others = stored.join(F.broadcast(seasons), logged_season() == F.col("year"), "left_anti")
+            if others.isEmpty():
+                warehouse.replace_days(table, rows, days)
+            else:
+                warehouse.rewrite_days(table, rows.unionByName(others.join(rows, "game_id", "left_anti")), days)
 
-        in_parallel(warehouse.spark, load, accepted)
+        in_parallel(warehouse.spark, load, GAME_LOG_FEED.targets)
 
 
 def append_game_logs(
-    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, rules: LoadRules = LoadRules()
 ) -> None:
     """Add the landed seasons to the stored logs, tagged with the path's own word: ``regular`` or ``playoffs``.
 
     This is the older way to backfill, for tables that use those tags. Running it twice stores everything twice.
     """
-    with intake(warehouse, snapshot_delivery(landings, GAME_LOG_FEED, years), strict) as accepted:
+    with intake(warehouse, select_landings(landings, GAME_LOG_FEED, years), GAME_LOG_FEED, rules) as delivery:
 
         def load(target: Target) -> None:
-            rows = accepted[target].withColumn("season_type", path_key("season_type"))
+            rows = delivery.rows(target).withColumn("season_type", path_key("season_type"))
             warehouse.append(target.table, with_snapshot_era(rows))
 
-        in_parallel(warehouse.spark, load, accepted)
+        in_parallel(warehouse.spark, load, GAME_LOG_FEED.targets)
 
 
 def load_game_days(
     landings: DataFrame,
     warehouse: Warehouse,
     days: Iterable[date],
-    strict: bool = False,
+    rules: LoadRules = LoadRules(),
     feed: Feed = GAME_LOG_FEED,
     progress: DayLog | None = None,
 ) -> None:
@@ -83,50 +101,61 @@ def load_game_days(
     """
     for year, group in itertools.groupby(sorted(days), season_of):
         season_days = list(group)
-        _replace_days(warehouse, snapshot_delivery(landings, feed, [year]), season_days, strict)
+        for target in () if rules.allow_lost_files else feed.targets:
+            stored = warehouse.read(target.table).where(on_days(season_days))
+            snapshot = select_landings(landings, feed.only(target), [year])
+            refuse_absent(snapshot, stored, f"{target.table.name} {label_of(year)}")
+        _replace_days(select_landings(landings, feed, [year]), warehouse, season_days, rules, feed)
         if progress:
             progress.add(season_days)
 
 
-def _replace_days(warehouse: Warehouse, delivery: Delivery, days: list[date], strict: bool) -> None:
-    with intake(warehouse, delivery, strict) as accepted:
+def _replace_days(landings: DataFrame, warehouse: Warehouse, days: list[date], rules: LoadRules, feed: Feed) -> None:
+    with intake(warehouse, landings, feed, rules) as delivery:
 
         def load(target: Target) -> None:
-            warehouse.replace_days(target.table, accepted[target], days)
+            warehouse.replace_days(target.table, delivery.rows(target, days), days)
 
-        in_parallel(warehouse.spark, load, accepted)
+        in_parallel(warehouse.spark, load, feed.targets)
 
 
-def load_game_day(landings: DataFrame, warehouse: Warehouse, day: date, strict: bool = False) -> None:
+def load_game_day(landings: DataFrame, warehouse: Warehouse, day: date, rules: LoadRules = LoadRules()) -> None:
     """The daily job: replace one day of both game logs."""
-    load_game_days(landings, warehouse, [day], strict)
+    load_game_days(landings, warehouse, [day], rules)
 
 
 def catch_up_game_days(
-    landings: DataFrame, warehouse: Warehouse, first_day: date, last_day: date, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, first_day: date, last_day: date, rules: LoadRules = LoadRules()
 ) -> list[date]:
     """Run the daily job for every day of a range that no earlier catch-up has finished. Returns those days."""
     progress = DayLog(warehouse.spark, warehouse.folder("progress", "game_days"))
     unfinished = sorted(set(days_between(first_day, last_day)) - set(distinct_days(progress.read())))
     log.info("%d days from %s through %s are unfinished", len(unfinished), first_day, last_day)
-    load_game_days(landings, warehouse, unfinished, strict, progress=progress)
+    load_game_days(landings, warehouse, unfinished, rules, progress=progress)
     return unfinished
 
 
 def upsert_player_games(
-    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, strict: bool = False
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, rules: LoadRules = LoadRules()
 ) -> UpsertReport:
     """Merge the landed player records into the log by game and player; the newest record of a key wins.
 
     Unlike a load by day, this keeps stored rows that the snapshots lack and follows a game to a corrected date.
-    Records without a player id cannot be matched, and are quarantined.
+    Records without a player id cannot be matched, and go to the ``player_games_upsert`` quarantine.
     """
-    target = PLAYER_LOG.requiring("player_id")
-    with (
-        intake(warehouse, snapshot_delivery(landings, GAME_LOG_FEED.only(target), years), strict) as accepted,
-        cached(greatest_per_key(accepted[target], PLAYER_GAMES.key, [*VERSION, "position"])) as updates,
-    ):
-        keys = updates.count()
-        replaced = warehouse.merge(PLAYER_GAMES, with_snapshot_era(updates))
+    feed = GAME_LOG_FEED.only(PLAYER_LOG)
+    with intake(warehouse, select_landings(landings, feed, years), feed, rules) as delivery:
+        rows = delivery.rows(PLAYER_LOG)
+        fields = F.struct(*(F.col(name).alias(field) for name, field in PLAYER_LOG.fields.items()))
+        as_refused = {"entity": F.lit(PLAYER_LOG.entity), "errors": F.lit(["missing:PLAYER_ID"])}
+        unmatched = rows.where("player_id IS NULL").withColumns({**as_refused, "record": F.to_json(fields)})
+        refused = stored_at(invalid_records(unmatched, feed), warehouse.folder("quarantine", "player_games_upsert"))
+        if rules.strict:
+            refuse_invalid(refused)
+
+        newest = greatest_per_key(rows.where("player_id IS NOT NULL"), PLAYER_GAMES.key, [*VERSION, "position"])
+        with cached(newest) as updates:
+            keys = updates.count()
+            replaced = warehouse.merge(PLAYER_GAMES, with_snapshot_era(updates))
     log.info("%d keys inserted, %d replaced", keys - replaced, replaced)
     return UpsertReport(inserted=keys - replaced, replaced=replaced)

@@ -1,76 +1,75 @@
-"""The first half of every batch load: stage the landed records, check them, and quarantine what does not fit."""
+"""The first half of every batch load: stage what has newly landed, and decide whether the load may go on."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import label_of
-from hoopstats.operators.joins import union_all
+from hoopstats.functions.seasons import on_days
 from hoopstats.runtime import cached
-from hoopstats.sources import storage
-from hoopstats.sources.conform import checked_records, valid
-from hoopstats.sources.deliveries import Delivery
 from hoopstats.sources.feeds import Feed, Target
-from hoopstats.sources.landings import lost_files
-from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refuse_invalid, refuse_lost
-from hoopstats.sources.staging import ALL, STAGED_KEYS, read_jsonl, staged_scope, write_jsonl
+from hoopstats.sources.game_dates import with_game_dates
+from hoopstats.sources.landings import VERSION, file_id
+from hoopstats.sources.quarantine import LoadRefused, refuse_invalid, refuse_lost
+from hoopstats.sources.staging import Staging
 from hoopstats.sources.warehouse import Warehouse
 
 
-def _scope(delivery: Delivery) -> str:
-    """The staging and quarantine folders whose contents a delivery replaces."""
-    return staged_scope(delivery.years, [ALL, *(target.entity for target in delivery.feed.targets)])
+@dataclass(frozen=True)
+class LoadRules:
+    """What makes a load stop with ``LoadRefused``, before it touches a table.
 
+    Attributes:
+        strict: Refuse if any record is invalid, instead of quarantining it and loading the rest.
+        allow_lost_files: Go on although a file has no readable version, or a snapshot has not landed at all. The
+            stored rows that only that file would have brought again are then removed.
+    """
+
+    strict: bool = False
+    allow_lost_files: bool = False
 
-def stage(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Make a delivery the staged contents of its seasons, and return its records as read back."""
-    write_jsonl(delivery.records, warehouse.folder("staging", delivery.feed.folder), _scope(delivery))
-    return read_staged(warehouse, delivery.feed, delivery.years)
 
+@dataclass(frozen=True)
+class Delivery:
+    """The staged files that a load works from, as their ``entries`` in the staging manifest."""
 
-def read_staged(warehouse: Warehouse, feed: Feed, years: Collection[int] | None = None) -> DataFrame:
-    """A feed's staged records, valid or not, of the seasons that start in ``years`` or of all."""
-    staged = read_jsonl(warehouse.spark, warehouse.folder("staging", feed.folder))
-    return staged if years is None else staged.where(F.col("season").isin([label_of(year) for year in years]))
+    staging: Staging
+    entries: DataFrame
 
+    def counts(self, target: Target) -> DataFrame:
+        """How many valid ``records`` of a target each file has per ``game_date``. No record is read."""
+        return self.entries.where((F.col("entity") == target.entity) & (F.col("records") > 0))
 
-def read_quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """What the latest batch load of each of a feed's seasons refused."""
-    return storage.read_folder(warehouse.spark, warehouse.folder("quarantine", feed.folder), QUARANTINE_DDL)
+    def rows(self, target: Target, days: Collection[date] | None = None) -> DataFrame:
+        """A target's valid, typed rows, of some days or of all."""
+        return self.staging.rows(self.entries if days is None else self.entries.where(on_days(days)), target)
 
 
 @contextmanager
-def intake(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> Iterator[dict[Target, DataFrame]]:
-    """Stage and check a delivery, and yield the valid, typed rows of each of its feed's targets.
+def intake(
+    warehouse: Warehouse, landings: DataFrame, feed: Feed, rules: LoadRules, calendar: DataFrame | None = None
+) -> Iterator[Delivery]:
+    """Bring the staging area up to date with ``landings``, apply the rules, and yield their current files.
 
-    Invalid records and unreadable files go to the quarantine, replacing earlier entries for the same seasons. With
-    ``strict``, ``LoadRefused`` is then raised if any record is invalid or any file has no readable landing.
-    """
-    feed, staged = delivery.feed, stage(warehouse, delivery)
-    with ExitStack() as stack:
-        checked = {target: stack.enter_context(cached(checked_records(staged, target))) for target in feed.targets}
-        invalid = union_all(invalid_records(rows, feed, target, *STAGED_KEYS) for target, rows in checked.items())
-        refused = storage.gathered_by(invalid.unionByName(delivery.unreadable.fillna(ALL, STAGED_KEYS)), *STAGED_KEYS)
-        quarantine = warehouse.folder("quarantine", feed.folder)
-        storage.overwrite_partitions(refused, quarantine, STAGED_KEYS, _scope(delivery))
-        if strict:
-            refuse_invalid(invalid)
-            refuse_lost(lost_files(delivery.landings, feed))
-        yield {target: valid(rows) for target, rows in checked.items()}
-
-
-def with_adjacent_seasons(warehouse: Warehouse, delivery: Delivery, target: Target, rows: DataFrame) -> DataFrame:
-    """Add to a delivery's valid rows those that earlier runs staged for the seasons next to its own.
-
-    A late final can share a day with the next season. A load of some seasons needs these rows, or it would drop the
-    other season's games from such a day.
+    Invalid records and unreadable landings go to the quarantine. Box scores need the ``calendar`` that dates them.
     """
-    years = set(delivery.years or ())
-    adjacent = {year + step for year in years for step in (-1, 1)} - years
-    if not adjacent:
-        return rows
-    return rows.unionByName(valid(checked_records(read_staged(warehouse, delivery.feed, adjacent), target)))
+    staging = Staging(warehouse, feed)
+    staging.update(landings)
+    if not rules.allow_lost_files:
+        refuse_lost(staging.lost_files(landings))
+    current = staging.current(among=landings.withColumn("file_id", file_id(feed)))
+    with cached(current if calendar is None else with_game_dates(current, calendar)) as entries:
+        if rules.strict:
+            refuse_invalid(staging.quarantine().join(entries.where("invalid > 0"), list(VERSION), "left_semi"))
+        yield Delivery(staging, entries)
+
+
+def refuse_absent(landings: DataFrame, stored: DataFrame, snapshot: str) -> None:
+    """Refuse to replace ``stored`` rows from a snapshot of which nothing has landed."""
+    if landings.isEmpty() and not stored.isEmpty():
+        raise LoadRefused(f"no file has landed for {snapshot}")

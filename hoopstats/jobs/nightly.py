@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hoopstats.functions.seasons import days_between
 from hoopstats.jobs.game_logs import FIRST_SCHEDULED_DAY, load_game_days
+from hoopstats.jobs.intake import LoadRules
 from hoopstats.models.leaders import career_leaderboard
 from hoopstats.operators.joins import lookup
 from hoopstats.schemas import PLAYER_GAMES
@@ -22,7 +23,7 @@ def nightly_refresh(
     warehouse: Warehouse,
     as_of: date,
     first_day: date = FIRST_SCHEDULED_DAY,
-    strict: bool = False,
+    rules: LoadRules = LoadRules(),
     database: str | None = None,
 ) -> DataFrame:
     """Reload the player log from ``first_day`` through ``as_of``, then publish and return ``career_points``.
@@ -36,7 +37,7 @@ def nightly_refresh(
     if not storage.is_complete(spark, baseline):
         career_leaderboard(warehouse.read(PLAYER_GAMES), "pts").drop("name").write.parquet(baseline, "overwrite")
 
-    load_game_days(landings, warehouse, days_between(first_day, as_of), strict, GAME_LOG_FEED.only(PLAYER_LOG))
+    load_game_days(landings, warehouse, days_between(first_day, as_of), rules, GAME_LOG_FEED.only(PLAYER_LOG))
 
     previous = storage.read_folder(spark, baseline, "id bigint, total bigint, rank bigint")
     current = career_leaderboard(warehouse.read(PLAYER_GAMES), "pts").select("id", "name", "total", "rank")

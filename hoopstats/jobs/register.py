@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopstats.jobs.intake import intake
+from hoopstats.jobs.intake import LoadRules, intake, refuse_absent
 from hoopstats.operators.ranking import greatest_per_key
 from hoopstats.schemas import PLAYERS
 from hoopstats.sources.catalog import publish_table
-from hoopstats.sources.conform import conform, valid
-from hoopstats.sources.deliveries import snapshot_delivery
+from hoopstats.sources.conform import conform
 from hoopstats.sources.feeds import REGISTER, REGISTER_FEED
 from hoopstats.sources.landings import file_records, readable_landings
 from hoopstats.sources.warehouse import Warehouse
@@ -18,10 +17,12 @@ from hoopstats.sources.warehouse import Warehouse
 TRACKED = ("display_first_last", "team_id", "rosterstatus")
 
 
-def refresh_players(landings: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
+def refresh_players(landings: DataFrame, warehouse: Warehouse, rules: LoadRules = LoadRules()) -> None:
     """Replace the whole register with the valid records of the current snapshot files, repeats included."""
-    with intake(warehouse, snapshot_delivery(landings, REGISTER_FEED), strict) as accepted:
-        warehouse.replace(PLAYERS, accepted[REGISTER])
+    if not rules.allow_lost_files:
+        refuse_absent(landings, warehouse.read(PLAYERS), PLAYERS.name)
+    with intake(warehouse, landings, REGISTER_FEED, rules) as delivery:
+        warehouse.replace(PLAYERS, delivery.rows(REGISTER))
 
 
 def player_history(landings: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def player_history(landings: DataFrame) -> DataFrame:
     A version is valid from the landing that first showed it until the next version. Being absent from a snapshot
     changes nothing. Only one record per person and landing time is put in order, however many a snapshot holds.
     """
-    records = valid(conform(file_records(readable_landings(landings, REGISTER_FEED), REGISTER_FEED), REGISTER))
+    records = conform(file_records(readable_landings(landings, REGISTER_FEED), REGISTER_FEED), REGISTER)
     by_landing = Window.partitionBy("person_id").orderBy("landed_at")
     state = F.struct(*TRACKED)
     return (

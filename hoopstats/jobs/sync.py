@@ -1,8 +1,9 @@
 """Bringing the box-score and detail tables up to date by loading only the days whose row counts are off.
 
 Each day is replaced as a whole and the counts are taken afresh on every run, so a restart picks up what a stopped
-run left undone and a second run writes no day. ``years`` limits a run to the days of the seasons that start in those
-years; a routine run needs only the current one. Each run leaves its plan in the warehouse's ``reports`` folder.
+run left undone. The staged counts come from the staging manifest: a run without new landings parses nothing and writes
+no day. ``years`` limits a run to the days of the seasons that start in those years; a routine run needs only the
+current one. Each run leaves its plan in the warehouse's ``reports`` folder.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import in_seasons
-from hoopstats.jobs.intake import intake, with_adjacent_seasons
-from hoopstats.operators.joins import union_all
+from hoopstats.jobs.intake import LoadRules, intake
+from hoopstats.operators.joins import lookup, union_all
 from hoopstats.plans.reconcile import reconcile_anchored, reconcile_staged
 from hoopstats.quality.suite import box_score_gaps, require_passed
 from hoopstats.runtime import in_parallel
 from hoopstats.schemas import PLAYER_DETAIL, PLAYER_GAMES, TEAM_GAMES
-from hoopstats.sources.deliveries import box_score_delivery, snapshot_delivery
-from hoopstats.sources.feeds import DETAIL, DETAIL_FEED, Target
+from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, Target
+from hoopstats.sources.game_dates import game_calendar
+from hoopstats.sources.landings import file_id, select_landings
 from hoopstats.sources.storage import stored_at
 from hoopstats.sources.warehouse import Warehouse, distinct_days
 
@@ -43,48 +45,60 @@ def sync_box_scores(
     landings: DataFrame,
     warehouse: Warehouse,
     years: Collection[int] | None = None,
-    strict: bool = False,
+    rules: LoadRules = LoadRules(),
     allow_gaps: bool = False,
 ) -> BoxScoreReport:
-    """Load the new and changed days of both box-score tables.
+    """Check that every game has a file, then :func:`load_changed_box_scores`.
 
     Raises:
         CheckFailed: A game of the team log has no file and gaps are not allowed. The warehouse is untouched.
     """
-    team_games = warehouse.read(TEAM_GAMES)
-    games = team_games.where(in_seasons(years))
-    gaps = box_score_gaps(games, landings)
+    gaps = box_score_gaps(warehouse.read(TEAM_GAMES).where(in_seasons(years)), landings)
     if not allow_gaps:
         require_passed(gaps.verdicts)
+    return BoxScoreReport(gaps.offenders, load_changed_box_scores(landings, warehouse, years, rules))
 
-    with intake(warehouse, box_score_delivery(landings, team_games, years), strict) as accepted:
+
+def load_changed_box_scores(
+    landings: DataFrame, warehouse: Warehouse, years: Collection[int] | None = None, rules: LoadRules = LoadRules()
+) -> DataFrame:
+    """Load the new and changed days of both box-score tables, and return the action for each entity and day."""
+    feed, team_games = BOX_SCORE_FEED, warehouse.read(TEAM_GAMES)
+    games, calendar = (rows.where(in_seasons(years)) for rows in (team_games, game_calendar(team_games)))
+    if years is not None:
+        landings = lookup(landings.withColumn("file_id", file_id(feed)), calendar, ["file_id"], "left_semi")
+
+    with intake(warehouse, landings.drop("file_id"), feed, rules, calendar) as delivery:
 
         def load(target: Target) -> DataFrame:
-            table, staged = target.table, accepted[target]
-            plan = reconcile_staged(games, staged, warehouse.read(table).where(in_seasons(years)))
+            table = target.table
+            plan = reconcile_staged(games, delivery.counts(target), warehouse.read(table).where(in_seasons(years)))
             plan = stored_at(plan, warehouse.folder("reports", table.name))
-            warehouse.replace_days(table, staged, distinct_days(plan.where("action != 'skip'")))
+            days = distinct_days(plan.where("action != 'skip'"))
+            warehouse.replace_days(table, delivery.rows(target, days), days)
             return plan.select(F.lit(target.entity).alias("entity"), "*")
 
-        return BoxScoreReport(gaps.offenders, union_all(in_parallel(warehouse.spark, load, accepted)))
+        return union_all(in_parallel(warehouse.spark, load, feed.targets))
 
 
 def sync_player_detail(
     landings: DataFrame,
     warehouse: Warehouse,
     years: Collection[int] | None = None,
-    strict: bool = False,
+    rules: LoadRules = LoadRules(),
     allow_empty: bool = False,
 ) -> DataFrame:
     """Reload the days of the detail table whose size differs from the player log's, and return the plan.
 
-    A day to reload for which nothing is staged keeps its rows, unless ``allow_empty`` is set.
+    A day to reload for which nothing is staged keeps its rows, unless ``allow_empty`` is set. The files of the
+    season before are taken too, because a late final can run on into the first days of the next.
     """
-    delivery = snapshot_delivery(landings, DETAIL_FEED, years)
+    with_earlier = None if years is None else {*years, *(year - 1 for year in years)}
     anchor, loaded = (warehouse.read(table).where(in_seasons(years)) for table in (PLAYER_GAMES, PLAYER_DETAIL))
-    with intake(warehouse, delivery, strict) as accepted:
-        staged = with_adjacent_seasons(warehouse, delivery, DETAIL, accepted[DETAIL])
-        plan = stored_at(reconcile_anchored(anchor, staged, loaded), warehouse.folder("reports", PLAYER_DETAIL.name))
+    with intake(warehouse, select_landings(landings, DETAIL_FEED, with_earlier), DETAIL_FEED, rules) as delivery:
+        plan = reconcile_anchored(anchor, delivery.counts(DETAIL), loaded)
+        plan = stored_at(plan, warehouse.folder("reports", PLAYER_DETAIL.name))
         changes = plan.where("action = 'reload'").where("staged > 0 OR loaded > 0" if allow_empty else "staged > 0")
-        warehouse.replace_days(PLAYER_DETAIL, staged, distinct_days(changes))
+        days = distinct_days(changes)
+        warehouse.replace_days(PLAYER_DETAIL, delivery.rows(DETAIL, days), days)
     return plan

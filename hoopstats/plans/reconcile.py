@@ -14,9 +14,15 @@ from hoopstats.operators.joins import union_all
 
 
 def day_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``game_date`` of any of the frames, with each frame's number of rows in a column of its name."""
-    tagged = union_all(rows.select("game_date", F.lit(True).alias(name)) for name, rows in frames.items())
-    return tagged.groupBy("game_date").agg(*(F.count(name).alias(name) for name in frames))
+    """One row per ``game_date`` of any of the frames, with each frame's number of rows in a column of its name.
+
+    A frame may be counted already: each of its rows then stands for as many as its column ``records`` says.
+    """
+    sized = union_all(
+        rows.select("game_date", (F.col("records") if "records" in rows.columns else F.lit(1)).alias(name))
+        for name, rows in frames.items()
+    )
+    return sized.groupBy("game_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in frames))
 
 
 def season_counts(player_detail: DataFrame) -> DataFrame:

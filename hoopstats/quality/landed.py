@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from hoopstats.functions.labels import text_array
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import checkpointed
-from hoopstats.sources.conform import conform
+from hoopstats.sources.conform import checked
 from hoopstats.sources.feeds import ENTITY_KEY, Feed
 from hoopstats.sources.landings import (
     VERSION,
-    current_files,
     file_id,
-    file_records,
     path_key,
     read_responses,
     record_count,
@@ -74,12 +72,9 @@ def audit_landed_files(landings: Landings) -> DataFrame:
 
 def find_invalid_records(landings: Landings) -> DataFrame:
     """Quarantine rows for every record of the current files that does not fit its table."""
-    found = []
-    for feed, rows in landings.items():
-        files = current_files(rows, feed)
-        for target in feed.targets:
-            found.append(invalid_records(conform(file_records(files, feed.only(target)), target), feed, target))
-    return union_all(found)
+    return union_all(
+        invalid_records(checked(read_responses(rows, feed), *feed.targets), feed) for feed, rows in landings.items()
+    )
 
 
 def feed_field_profile(landings: Landings) -> DataFrame:

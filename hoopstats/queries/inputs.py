@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopstats.jobs.intake import LoadRules
 from hoopstats.operators.joins import union_all
 from hoopstats.quality.landed import Landings
 from hoopstats.runtime import scratch_folder
 from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES, Table
-from hoopstats.sources.datasets import Dataset
+from hoopstats.sources.datasets import Dataset, TableSource
 from hoopstats.sources.feeds import FEEDS, Feed, Target
 from hoopstats.sources.warehouse import LayeredWarehouse, Warehouse
 
 # The day that queries take for today unless they are given another. Nothing reads the clock.
 AS_OF = date(2025, 3, 1)
+# A throwaway warehouse has nothing to lose, so its loads go on whatever has landed.
+LENIENT = LoadRules(allow_lost_files=True)
+
+
+def source(spark: SparkSession, folder: str) -> TableSource:
+    """The folder's tables: those of a warehouse if it is the root of one, or else those exported into it."""
+    return Warehouse.open(spark, folder) if Warehouse.exists(spark, folder) else Dataset(spark, folder)
 
 
 def tables(spark: SparkSession, folder: str, *wanted: Table) -> list[DataFrame]:
     """Several of the folder's tables."""
-    return [Dataset(spark, folder).read(table) for table in wanted]
+    return [source(spark, folder).read(table) for table in wanted]
 
 
 def player_log(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``player_games``."""
-    return Dataset(spark, folder).read(PLAYER_GAMES)
+    return source(spark, folder).read(PLAYER_GAMES)
 
 
 def team_log(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``team_games``."""
-    return Dataset(spark, folder).read(TEAM_GAMES)
+    return source(spark, folder).read(TEAM_GAMES)
 
 
 def landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -55,6 +64,11 @@ def stocked_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return LayeredWarehouse(spark, scratch_folder(spark, "warehouse"), Dataset(spark, folder))
 
 
+def new_database() -> str:
+    """A name for the catalog database of a throwaway warehouse."""
+    return f"hoopstats_{uuid.uuid4().hex}"
+
+
 def per_entity(feed: Feed, rows_of: Callable[[Target], DataFrame]) -> DataFrame:
     """The rows of a feed's targets in one frame, told apart by ``entity``."""
     return union_all(rows_of(target).select(F.lit(target.entity).alias("entity"), "*") for target in feed.targets)

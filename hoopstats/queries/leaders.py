@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopstats.jobs.build import build_models
 from hoopstats.models import leaders
 from hoopstats.operators.joins import union_all
 from hoopstats.queries.inputs import empty_warehouse, player_log
+from hoopstats.runtime import checkpointed, in_parallel
 from hoopstats.sources.catalog import publish_table
-from hoopstats.sources.datasets import Dataset
 
 
 def _published_ranking(name: str, rows: DataFrame) -> DataFrame:
@@ -53,10 +52,13 @@ def total_min(spark: SparkSession, folder: str) -> DataFrame:
 
 def career_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The seven career leaderboards, published as one table each and read back together."""
-    names = {stat: f"total_{stat}" for stat in leaders.LEADERBOARD_STATS}
-    report = build_models(Dataset(spark, folder), empty_warehouse(spark), names.values())
-    report.require_success()
-    return union_all(report.published[name].selectExpr(f"'{stat}' AS stat", "*") for stat, name in names.items())
+    warehouse, boards = empty_warehouse(spark), checkpointed(leaders.career_leaderboards(player_log(spark, folder)))
+
+    def publish(stat: str) -> DataFrame:
+        table = publish_table(warehouse, f"total_{stat}", leaders.one_leaderboard(boards, stat))
+        return table.selectExpr(f"'{stat}' AS stat", "*")
+
+    return union_all(in_parallel(spark, publish, leaders.LEADERBOARD_STATS))
 
 
 def total_triple_doubles(spark: SparkSession, folder: str) -> DataFrame:

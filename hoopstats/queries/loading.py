@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import astuple
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstats.jobs import game_logs, nightly, register, sync
+from hoopstats.jobs import game_logs, nightly, register, snapshots, staging, sync
 from hoopstats.jobs.game_logs import FIRST_SCHEDULED_DAY
-from hoopstats.jobs.intake import stage
 from hoopstats.operators.joins import union_all
-from hoopstats.queries.inputs import AS_OF, empty_warehouse, landed, per_entity, stocked_warehouse, team_log
+from hoopstats.queries.inputs import (
+    AS_OF,
+    LENIENT,
+    all_landed,
+    empty_warehouse,
+    landed,
+    per_entity,
+    stocked_warehouse,
+    team_log,
+)
+from hoopstats.runtime import in_parallel, scratch_folder, small_table
 from hoopstats.schemas import PLAYER_DETAIL, PLAYER_GAMES, PLAYERS
-from hoopstats.sources.conform import checked_records, valid
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.deliveries import box_score_delivery, snapshot_delivery
 from hoopstats.sources.feeds import (
     BOX_SCORE_FEED,
     DETAIL,
     DETAIL_FEED,
     ENTITY_KEY,
+    FEEDS,
     GAME_LOG_FEED,
     REGISTER_FEED,
+    Feed,
     Target,
 )
+from hoopstats.sources.game_dates import game_calendar, with_game_dates
 from hoopstats.sources.landings import path_key
+from hoopstats.sources.staging import Staging
+
+# What each of four staging runs sees: the landings before a time, or all.
+STAGING_RUNS = (datetime(2024, 10, 18, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC), None, None)
+_RUN_DDL = (
+    "run bigint, feed string, new_files bigint, replaced_files bigint, kept_files bigint, "
+    "records_written bigint, records_staged bigint"
+)
 
 
 def stage_game_logs(spark: SparkSession, folder: str) -> DataFrame:
     """What staging the game logs leaves in each season's, entity's and season type's files."""
-    staged = stage(empty_warehouse(spark), snapshot_delivery(landed(spark, folder, GAME_LOG_FEED), GAME_LOG_FEED))
+    staged = staging.flatten_seasons(landed(spark, folder, GAME_LOG_FEED), GAME_LOG_FEED, scratch_folder(spark, "flat"))
     return (
         staged.withColumn("fields", F.from_json("record", "map<string, string>"))
         .groupBy("season", path_key(ENTITY_KEY).alias("entity"), "season_type")
@@ -44,22 +64,45 @@ def stage_game_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_box_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged box-score records, dated by their game."""
-    delivery = box_score_delivery(landed(spark, folder, BOX_SCORE_FEED), team_log(spark, folder))
-    staged = stage(empty_warehouse(spark), delivery)
-    rows = union_all(valid(checked_records(staged, target)) for target in BOX_SCORE_FEED.targets)
+    staged = Staging(empty_warehouse(spark), BOX_SCORE_FEED)
+    staged.update(landed(spark, folder, BOX_SCORE_FEED))
+    entries = with_game_dates(staged.current(), game_calendar(team_log(spark, folder)))
+    rows = per_entity(BOX_SCORE_FEED, lambda target: staged.rows(entries, target))
     return rows.select("entity", "game_date", "game_id", "team_id", "player_id", "min", "comment", "poss")
 
 
 def stage_player_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged detail records, with their season type and date."""
-    staged = stage(empty_warehouse(spark), snapshot_delivery(landed(spark, folder, DETAIL_FEED), DETAIL_FEED))
-    return valid(checked_records(staged, DETAIL)).selectExpr(*PLAYER_DETAIL.columns)
+    staged = Staging(empty_warehouse(spark), DETAIL_FEED)
+    staged.update(landed(spark, folder, DETAIL_FEED))
+    return staged.rows(staged.current(), DETAIL).selectExpr(*PLAYER_DETAIL.columns)
+
+
+def stage_new_landings(spark: SparkSession, folder: str, runs: Sequence[datetime | None] = STAGING_RUNS) -> DataFrame:
+    """What each of several staging runs finds new in each feed, and how many records it leaves staged."""
+    warehouse = empty_warehouse(spark)
+
+    def follow(feed: Feed) -> list[tuple]:
+        staged, rows = Staging(warehouse, feed), []
+        for run, before in enumerate(runs, 1):
+            report = staging.stage_new_landings(all_landed(spark, folder, [feed]), warehouse, before)[feed]
+            read_back = union_all(staged.rows(staged.current(), target).select() for target in feed.targets)
+            rows.append((run, feed.name, *astuple(report), read_back.count()))
+        return rows
+
+    return small_table(spark, _RUN_DDL, sorted(row for rows in in_parallel(spark, follow, FEEDS) for row in rows))
+
+
+def load_checked_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every landed snapshot, and the stored rows that it covers before and after the load."""
+    landings = all_landed(spark, folder, snapshots.SNAPSHOT_FEEDS)
+    return snapshots.load_checked_snapshots(landings, stocked_warehouse(spark, folder), go_on=True)
 
 
 def refresh_players(spark: SparkSession, folder: str) -> DataFrame:
     """The register after it has been replaced with the landed snapshot."""
     warehouse = stocked_warehouse(spark, folder)
-    register.refresh_players(landed(spark, folder, REGISTER_FEED), warehouse)
+    register.refresh_players(landed(spark, folder, REGISTER_FEED), warehouse, LENIENT)
     return warehouse.read(PLAYERS)
 
 
@@ -71,7 +114,7 @@ def player_history(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_game_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Both game logs after all landed seasons have been loaded into empty tables."""
     warehouse = empty_warehouse(spark)
-    game_logs.backfill_game_logs(landed(spark, folder, GAME_LOG_FEED), warehouse)
+    game_logs.backfill_game_logs(landed(spark, folder, GAME_LOG_FEED), warehouse, rules=LENIENT)
     rows = per_entity(GAME_LOG_FEED, lambda target: warehouse.read_with_era(target.table))
     return rows.selectExpr("entity", "era", *PLAYER_GAMES.columns)
 
@@ -79,7 +122,7 @@ def backfill_game_logs(spark: SparkSession, folder: str) -> DataFrame:
 def append_game_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and points per season after all landed seasons have been appended to the stored logs."""
     warehouse = stocked_warehouse(spark, folder)
-    game_logs.append_game_logs(landed(spark, folder, GAME_LOG_FEED), warehouse)
+    game_logs.append_game_logs(landed(spark, folder, GAME_LOG_FEED), warehouse, rules=LENIENT)
     return (
         per_entity(GAME_LOG_FEED, lambda target: warehouse.read(target.table))
         .groupBy("entity", "season_id", "season_type")
@@ -90,7 +133,7 @@ def append_game_logs(spark: SparkSession, folder: str) -> DataFrame:
 def load_game_day(spark: SparkSession, folder: str, day: date = FIRST_SCHEDULED_DAY) -> DataFrame:
     """Totals for every day of both logs after one day has been replaced."""
     warehouse = stocked_warehouse(spark, folder)
-    game_logs.load_game_day(landed(spark, folder, GAME_LOG_FEED), warehouse, day)
+    game_logs.load_game_day(landed(spark, folder, GAME_LOG_FEED), warehouse, day, LENIENT)
     return (
         per_entity(GAME_LOG_FEED, lambda target: warehouse.read(target.table))
         .groupBy("entity", "game_date")
@@ -107,7 +150,7 @@ def catch_up_game_days(
 ) -> DataFrame:
     """Rows and points for each day of a range, before and after all its daily loads."""
     dataset, warehouse = Dataset(spark, folder), stocked_warehouse(spark, folder)
-    game_logs.catch_up_game_days(dataset.landings(GAME_LOG_FEED), warehouse, first_day, last_day)
+    game_logs.catch_up_game_days(dataset.landings(GAME_LOG_FEED), warehouse, first_day, last_day, LENIENT)
     calendar = spark.range(1, numPartitions=1).select(
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("game_date")
     )
@@ -133,19 +176,20 @@ def catch_up_game_days(
 def upsert_player_games(spark: SparkSession, folder: str) -> DataFrame:
     """The player log after the landed records have been merged into it."""
     warehouse = stocked_warehouse(spark, folder)
-    game_logs.upsert_player_games(landed(spark, folder, GAME_LOG_FEED), warehouse)
+    game_logs.upsert_player_games(landed(spark, folder, GAME_LOG_FEED), warehouse, rules=LENIENT)
     return warehouse.read(PLAYER_GAMES)
 
 
 def nightly_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The career points table after a nightly run, next to each player's standing before it."""
-    return nightly.nightly_refresh(landed(spark, folder, GAME_LOG_FEED), stocked_warehouse(spark, folder), as_of)
+    warehouse = stocked_warehouse(spark, folder)
+    return nightly.nightly_refresh(landed(spark, folder, GAME_LOG_FEED), warehouse, as_of, rules=LENIENT)
 
 
 def sync_box_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Both box-score tables after a sync that tolerates games without a file."""
     warehouse = stocked_warehouse(spark, folder)
-    sync.sync_box_scores(landed(spark, folder, BOX_SCORE_FEED), warehouse, allow_gaps=True)
+    sync.sync_box_scores(landed(spark, folder, BOX_SCORE_FEED), warehouse, rules=LENIENT, allow_gaps=True)
     shown = "entity era game_date game_id team_id player_id min poss off_rating def_rating usg_pct pie".split()
     return per_entity(BOX_SCORE_FEED, lambda target: warehouse.read_with_era(target.table)).select(*shown)
 
@@ -153,5 +197,5 @@ def sync_box_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sync_player_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The detail table after the days that disagree with the player log have been reloaded."""
     warehouse = stocked_warehouse(spark, folder)
-    sync.sync_player_detail(landed(spark, folder, DETAIL_FEED), warehouse)
+    sync.sync_player_detail(landed(spark, folder, DETAIL_FEED), warehouse, rules=LENIENT)
     return warehouse.read_with_era(PLAYER_DETAIL)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import season_of
 from hoopstats.plans import reconcile, worklists
-from hoopstats.queries.inputs import AS_OF, landed, per_entity, team_log
+from hoopstats.queries.inputs import AS_OF, landed, per_entity, source, team_log
+from hoopstats.runtime import checkpointed
 from hoopstats.schemas import FACTS, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
-from hoopstats.sources.conform import checked_records, valid
+from hoopstats.sources.conform import checked, conform, is_valid
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.deliveries import box_score_delivery
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, GAME_LOG_FEED, Target
-from hoopstats.sources.landings import read_responses
+from hoopstats.sources.game_dates import game_calendar, with_game_dates
+from hoopstats.sources.landings import current_files, file_records, read_responses
 
 
 def pending_inputs(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -31,34 +33,36 @@ def game_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_ids(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The ids of all players, and of those active in the running season."""
-    return worklists.player_ids(Dataset(spark, folder).read(PLAYERS), season_of(as_of))
+    return worklists.player_ids(source(spark, folder).read(PLAYERS), season_of(as_of))
 
 
 def day_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact table's rows per day."""
-    dataset = Dataset(spark, folder)
-    return reconcile.day_counts({f"{table.name}_rows": dataset.read(table) for table in FACTS})
+    return reconcile.day_counts({f"{table.name}_rows": source(spark, folder).read(table) for table in FACTS})
 
 
 def season_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The detail table's rows per season."""
-    return reconcile.season_counts(Dataset(spark, folder).read(PLAYER_DETAIL))
+    return reconcile.season_counts(source(spark, folder).read(PLAYER_DETAIL))
 
 
 def reconcile_staged(spark: SparkSession, folder: str) -> DataFrame:
     """What a box-score sync would do with each day."""
-    dataset = Dataset(spark, folder)
+    dataset, feed = Dataset(spark, folder), BOX_SCORE_FEED
     games = dataset.read(TEAM_GAMES)
-    records = box_score_delivery(dataset.landings(BOX_SCORE_FEED), games).records
+    files = with_game_dates(current_files(dataset.landings(feed), feed), game_calendar(games))
+    valid = checked(file_records(files, feed), *feed.targets).where(is_valid())
+    counts = checkpointed(valid.groupBy("entity", "game_date").agg(F.count("*").alias("records")))
 
     def plan(target: Target) -> DataFrame:
-        return reconcile.reconcile_staged(games, valid(checked_records(records, target)), dataset.read(target.table))
+        staged = counts.where(F.col("entity") == target.entity)
+        return reconcile.reconcile_staged(games, staged, dataset.read(target.table))
 
-    return per_entity(BOX_SCORE_FEED, plan)
+    return per_entity(feed, plan)
 
 
 def reconcile_anchored(spark: SparkSession, folder: str) -> DataFrame:
     """What a detail sync would do with each day."""
     dataset = Dataset(spark, folder)
-    staged = valid(checked_records(read_responses(dataset.landings(DETAIL_FEED), DETAIL_FEED), DETAIL))
+    staged = conform(read_responses(dataset.landings(DETAIL_FEED), DETAIL_FEED), DETAIL)
     return reconcile.reconcile_anchored(dataset.read(PLAYER_GAMES), staged, dataset.read(PLAYER_DETAIL))

@@ -1,19 +1,20 @@
-"""Creating tables, sharding them by era and building the models."""
+"""Creating tables, sharding them by era, and building and documenting the models."""
 
 from __future__ import annotations
 
-import uuid
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstats.jobs import build
+from hoopstats.functions.sql import qualified
+from hoopstats.jobs import build, rebuild
+from hoopstats.jobs.game_logs import FIRST_SCHEDULED_DAY
 from hoopstats.jobs.maintenance import route_eras
 from hoopstats.operators.joins import union_all
 from hoopstats.plans.model_graph import MODELS
-from hoopstats.queries.inputs import empty_warehouse
-from hoopstats.runtime import in_parallel, scratch_folder
+from hoopstats.queries.inputs import all_landed, empty_warehouse, new_database, source, stocked_warehouse
+from hoopstats.runtime import in_parallel, scratch_folder, small_table
 from hoopstats.schemas import FACTS, GAME_LOGS, TABLES
 from hoopstats.sources import catalog
 from hoopstats.sources.datasets import Dataset
@@ -22,16 +23,16 @@ from hoopstats.sources.eras import EraShards
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the eleven tables created in a new database, once the folder's tables are seen to fit them."""
-    dataset, database = Dataset(spark, folder), f"hoopstats_{uuid.uuid4().hex}"
+    dataset, database = Dataset(spark, folder), new_database()
     in_parallel(spark, dataset.require_declared_columns, TABLES)
-    catalog.create_tables(empty_warehouse(spark), database)
+    empty_warehouse(spark).register(database)
     return catalog.describe_tables(spark, database)
 
 
 def route_era(spark: SparkSession, folder: str) -> DataFrame:
     """What each era shard holds after the five facts have been split."""
     shards = EraShards(spark, scratch_folder(spark, "eras"))
-    route_eras(Dataset(spark, folder), shards)
+    route_eras(source(spark, folder), shards)
     rows = union_all(
         shards.read_with_era(table).select(F.lit(table.name).alias("table_name"), "era", "game_id", "game_date")
         for table in FACTS
@@ -45,12 +46,35 @@ def route_era(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of each of the 27 models, built from the era shards of both game logs."""
-    shards = EraShards(spark, scratch_folder(spark, "eras"))
-    route_eras(Dataset(spark, folder), shards, GAME_LOGS)
-    report = build.build_models(shards, empty_warehouse(spark))
-    report.require_success()
-    names = sorted(report.published)
-    sizes = in_parallel(spark, lambda name: report.published[name].count(), names)
-    kinds = [MODELS[name].kind for name in names]
-    return spark.createDataFrame(pa.table({"model": names, "kind": kinds, "row_count": sizes}))
+    """The size of each of the 27 models, once they are published in a new database."""
+    sizes = build.build_models(stocked_warehouse(spark, folder), new_database()).require_success()
+    rows = ((name, MODELS[name].kind, size) for name, size in sorted(sizes.items()))
+    return small_table(spark, "model string, kind string, row_count bigint", rows)
+
+
+def model_catalog(spark: SparkSession, folder: str, built_on: date = FIRST_SCHEDULED_DAY) -> DataFrame:
+    """The models as a new session finds them, when they were built on one day and the later games loaded since."""
+    logs, earlier, database = source(spark, folder), Dataset(spark, scratch_folder(spark, "export")), new_database()
+    is_earlier, warehouse = F.col("game_date") < built_on, stocked_warehouse(spark, earlier.folder)
+    in_parallel(spark, lambda log: logs.read(log).where(is_earlier).write.parquet(earlier.location(log)), GAME_LOGS)
+    build.build_models(warehouse, database).require_success()
+    in_parallel(spark, lambda log: warehouse.append(log, logs.read(log).where(~is_earlier)), GAME_LOGS)
+    return spark.createDataFrame(build.model_catalog(spark.newSession(), database).toArrow())
+
+
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every table and model after a warehouse has been built from the landed files alone."""
+    database = new_database()
+    report = rebuild.rebuild_warehouse(all_landed(spark, folder), empty_warehouse(spark), database, allow_gaps=True)
+    model_sizes = report.require_success()["models"]
+
+    def measure(name: str) -> tuple:
+        rows, kind = spark.table(qualified(database, name)), MODELS[name].kind if name in MODELS else "loaded"
+        days = "count(DISTINCT game_date)" if "game_date" in rows.columns else "NULL"
+        pts = "sum(pts)" if "pts" in rows.columns else "NULL"
+        if days == pts and name in model_sizes:
+            return name, kind, model_sizes[name], None, None
+        return name, kind, *rows.selectExpr("count(*)", days, pts).first()
+
+    measured = in_parallel(spark, measure, [*(table.name for table in TABLES), *sorted(model_sizes)])
+    return small_table(spark, "name string, kind string, row_count bigint, days bigint, pts bigint", measured)

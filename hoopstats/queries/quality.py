@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstats.jobs import maintenance
 from hoopstats.quality import checks, coverage, identity, suite
 from hoopstats.quality import landed as landed_reports
-from hoopstats.queries.inputs import all_landed, empty_warehouse, landed, player_log, tables, team_log
-from hoopstats.runtime import checkpointed
+from hoopstats.queries.inputs import all_landed, empty_warehouse, landed, player_log, source, tables, team_log
+from hoopstats.runtime import checkpointed, small_table
 from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS
-from hoopstats.sources.conform import conform, valid
-from hoopstats.sources.datasets import Dataset
+from hoopstats.sources.conform import conform
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED, PLAYER_LOG
 from hoopstats.sources.landings import read_responses
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that occur more than once, in all six tables."""
-    return suite.repeated_keys(Dataset(spark, folder)).offenders
+    return suite.repeated_keys(source(spark, folder)).offenders
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Game-log rows that lack a value the models rely on."""
-    return suite.missing_values(Dataset(spark, folder)).offenders
+    return suite.missing_values(source(spark, folder)).offenders
 
 
 def data_test_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail for every uniqueness and not-null test."""
-    verdicts = suite.table_verdicts(Dataset(spark, folder))
-    rows = [{**asdict(verdict), "passed": verdict.passed} for verdict in verdicts]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)).drop("note")
+    verdicts = suite.table_verdicts(source(spark, folder))
+    rows = ((found.test, found.table_name, found.column_name, found.failures, found.passed) for found in verdicts)
+    ddl = "test string, table_name string, column_name string, failures bigint, passed boolean"
+    return small_table(spark, ddl, rows)
 
 
 def check_complete(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +76,7 @@ def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Player rows that the landed snapshots add, remove or correct."""
     records = read_responses(landed(spark, folder, GAME_LOG_FEED), GAME_LOG_FEED.only(PLAYER_LOG))
-    rows = checkpointed(valid(conform(records, PLAYER_LOG)).selectExpr(*PLAYER_GAMES.columns))
+    rows = checkpointed(conform(records, PLAYER_LOG).selectExpr(*PLAYER_GAMES.columns))
     return coverage.correction_diff(rows, player_log(spark, folder), PLAYER_GAMES)
 
 

@@ -11,8 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -84,13 +87,21 @@ def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the duration of a block. Lost partitions are computed again."""
-    rows.persist()
+    # Otherwise even a few cached rows keep all the partitions of their shuffle.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def small_table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of a report as a DataFrame. They go through Arrow, so no Python worker has to start for them."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``action`` for several items at once; raise the first error after all have ended."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

@@ -1,87 +1,57 @@
-"""Making warehouse tables and model results available to SQL by name."""
+"""Publishing results under a name, and reading back what the catalog knows of a database."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import ERAS
+from hoopstats.functions.sql import literal, qualified
 from hoopstats.operators.joins import union_all
-from hoopstats.runtime import in_parallel
-from hoopstats.schemas import TABLES, Table
-from hoopstats.sources import storage
-from hoopstats.sources.warehouse import Warehouse
+from hoopstats.sources import ddl, storage
+from hoopstats.sources.warehouse import REQUIRED_PROPERTY, Warehouse
 
-# Parquet tables do not keep NOT NULL, so the required columns are recorded in this table property.
-_REQUIRED_PROPERTY = "hoopstats.required"
 _DESCRIPTION_DDL = (
-    "table_name string, columns array<struct<name: string, type: struct<name: string>>>, "
+    "table_name string, type string, comment string, columns array<struct<name: string, type: struct<name: string>>>, "
     "partition_columns array<string>, table_properties map<string, string>"
 )
 
 
-def _qualified(database: str, name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in (database, name))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_database(warehouse: Warehouse, database: str) -> None:
-    """Create a catalog database for a warehouse, unless it exists."""
-    location = _literal(warehouse.folder("catalog"))
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_literal(database)}) LOCATION {location}")
-
+def publish_table(
+    warehouse: Warehouse, name: str, rows: DataFrame, database: str | None = None, description: str | None = None
+) -> DataFrame:
+    """Store a result below the warehouse's ``models`` folder, replacing an earlier one, and return it as stored.
 
-def create_table(spark: SparkSession, name: str, table: Table, folder: str) -> None:
-    """Declare the external table ``name`` over ``folder``, and pick up whatever has been loaded there."""
-    partitioning = "PARTITIONED BY (game_date)" if table.is_fact else ""
-    storage.make_folder(spark, folder)
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitioning}
-        LOCATION {_literal(folder)} COMMENT {_literal(table.description)}
-        TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{",".join(table.required)}')"""
-    )
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.is_fact else f"REFRESH TABLE {name}")
+    With a ``database``, the table is also registered there, with its ``description``.
+    """
+    folder = warehouse.folder("models", name)
+    if not database:
+        return storage.stored_at(rows, folder)
+    warehouse.create_database(database)
+    rows.write.saveAsTable(qualified(database, name), "parquet", "overwrite", path=folder)
+    if description:
+        warehouse.spark.sql(f"COMMENT ON TABLE {qualified(database, name)} IS {literal(description)}")
+    return warehouse.spark.table(qualified(database, name))
 
 
-def create_tables(warehouse: Warehouse, database: str, tables: Sequence[Table] = TABLES) -> None:
-    """Register the warehouse's tables in a catalog database. Stored rows are kept.
+def publish_view(spark: SparkSession, name: str, select: str, database: str, description: str) -> DataFrame:
+    """Keep a SELECT in a database as a view, which is computed on every read, and return that view."""
+    ddl.create_view(spark, qualified(database, name), select, description)
+    return spark.table(qualified(database, name))
 
-    A fact becomes one table per era, such as ``team_games_b2000``, and a view of both under its plain name. Run
-    this again after a load to add the new days to the catalog.
-    """
-    spark = warehouse.spark
-    create_database(warehouse, database)
 
-    def register(table: Table) -> None:
-        name, folder = _qualified(database, table.name), warehouse.table_folder(table)
-        if not table.is_fact:
-            create_table(spark, name, table, folder)
-            return
-        shards = {era: _qualified(database, f"{table.name}_{era.lower()}") for era in ERAS}
-        for era, shard in shards.items():
-            create_table(spark, shard, table, f"{folder}/era={era}")
-        both = " UNION ALL ".join(f"SELECT {', '.join(table.columns)} FROM {shard}" for shard in shards.values())
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} COMMENT {_literal(table.description)} AS {both}")
-
-    in_parallel(spark, register, tables)
+def describe_objects(spark: SparkSession, database: str) -> DataFrame:
+    """One row per table and view of a database: ``table_name, type, comment, columns`` and so on."""
+    listed = spark.sql(f"SHOW TABLES IN {qualified(database)}").where("NOT isTemporary").collect()
+    reports = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, row.tableName)} AS JSON") for row in listed)
+    described = union_all([storage.no_rows(spark, "json_metadata string"), *reports])
+    return described.select(F.inline(F.array(F.from_json("json_metadata", _DESCRIPTION_DDL))))
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """The columns of the warehouse tables in a database, as the catalog reports them."""
-    listed = spark.sql(f"SHOW TABLES IN IDENTIFIER({_literal(database)})").collect()
-    descriptions = union_all(
-        spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(database, row.tableName)} AS JSON")
-        for row in listed
-        if not row.isTemporary
-    )
     return (
-        descriptions.select(F.inline(F.array(F.from_json("json_metadata", _DESCRIPTION_DDL))))
-        .withColumn("required", F.split(F.try_element_at("table_properties", F.lit(_REQUIRED_PROPERTY)), ","))
+        describe_objects(spark, database)
+        .withColumn("required", F.split(F.try_element_at("table_properties", F.lit(REQUIRED_PROPERTY)), ","))
         .where("required IS NOT NULL")
         .withColumn("field", F.explode("columns"))
         .selectExpr(
@@ -92,22 +62,3 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
             "coalesce(array_contains(partition_columns, field.name), false) AS is_partition",
         )
     )
-
-
-def publish_table(warehouse: Warehouse, name: str, rows: DataFrame, database: str | None = None) -> DataFrame:
-    """Store a result below the warehouse's ``models`` folder, replacing an earlier one, and return it as stored.
-
-    With a ``database``, the table is also registered there.
-    """
-    folder = warehouse.folder("models", name)
-    if not database:
-        return storage.stored_at(rows, folder)
-    create_database(warehouse, database)
-    rows.write.saveAsTable(_qualified(database, name), "parquet", "overwrite", path=folder)
-    return warehouse.spark.table(_qualified(database, name))
-
-
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Offer a result to this session's SQL under ``name``, computed on every read, and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

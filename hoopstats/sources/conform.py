@@ -1,91 +1,96 @@
 """Applying a table's declaration to JSON records.
 
 Spark's own JSON reader ignores unknown fields and missing required ones, and silently nulls values such as
-``12.0`` in an integer column. Here every field is read as text and converted by an explicit rule, and each fault
-is reported.
+``12.0`` in an integer column. Here every field is read as text and judged by an explicit rule, and each fault
+is reported. The values of a valid record then need only a plain cast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopstats.functions.sql import literal
 from hoopstats.sources.feeds import Target
+from hoopstats.sources.landings import numbers_quoted
 
 _NUMBER = r"r'^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 
-# SQL that turns the text ``v`` into each column type, or into null if it does not fit.
-_CONVERSIONS = {
-    "bigint": rf"""CASE
-        WHEN v RLIKE r'^-?[0-9]+(\.0+)?\z' THEN try_cast(substring_index(v, '.', 1) AS bigint)
-        WHEN v RLIKE {_NUMBER} AND v ILIKE '%e%'
-            AND try_cast(v AS double) % 1 = 0 AND try_cast(v AS decimal(38, 18)) % 1 = 0
-            THEN try_cast(try_cast(v AS decimal(38, 18)) AS bigint) END""",
-    "double": f"CASE WHEN v RLIKE {_NUMBER} AND abs(try_cast(v AS double)) < double('inf') THEN double(v) END",
-    "date": r"CASE WHEN v RLIKE r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z' THEN try_cast(v AS date) END",
-    "boolean": "CASE WHEN v IN ('true', '1') THEN true WHEN v IN ('false', '0') THEN false END",
-}
 
+def _fits(text: str, sql_type: str) -> str:
+    """SQL for whether a text that is not null fits a column type."""
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    return {
+        "bigint": rf"""{text} RLIKE r'^-?[0-9]{{1,18}}\z' OR CASE
+            WHEN {text} RLIKE r'^-?[0-9]+(\.0+)?\z' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+            WHEN {text} RLIKE {_NUMBER} AND {text} ILIKE '%e%' AND double({text}) % 1 = 0 AND {exact} % 1 = 0
+                THEN try_cast({exact} AS bigint) END IS NOT NULL""",
+        "double": f"{text} RLIKE {_NUMBER} AND abs(double({text})) < double('inf')",
+        "date": rf"{text} RLIKE r'^(?!0000)[0-9]{{4}}(-[0-9][0-9]){{2}}\z' AND try_cast({text} AS date) IS NOT NULL",
+        "boolean": f"{text} IN ('true', 'false', '1', '0')",
+    }[sql_type]
 
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
 
+def _column_text(target: Target, sql_type: str, field_text: str) -> str:
+    return f"substring_index({field_text}, 'T', 1)" if target.date_has_time and sql_type == "date" else field_text
 
-def _labelled(flags: str, fault: str, fields: Iterable[str]) -> str:
-    """SQL for ``fault:FIELD`` wherever the array ``flags`` is true, and null elsewhere."""
-    labels = _array(f"'{fault}:{name}'" for name in fields)
-    return f"zip_with({flags}, {labels}, (flag, label) -> IF(flag, label, NULL))"
 
+def _errors(target: Target) -> str:
+    """SQL for the faults of the map ``fields``, in one pass over its entries however wide the table is."""
+    types = target.table.types
 
-def conform(records: DataFrame, target: Target) -> DataFrame:
-    """Add the target table's typed columns, and ``errors``, to rows that hold a JSON object in ``record``.
+    def fields_of(columns: Iterable[str]) -> str:
+        return ", ".join(literal(target.fields[name]) for name in columns if name in target.fields)
+
+    fits_its_column = " ".join(
+        f"WHEN field.key IN ({names}) THEN {_fits(_column_text(target, sql_type, 'field.value'), sql_type)}"
+        for sql_type in ("bigint", "double", "date", "boolean")
+        if (names := fields_of(name for name in types if types[name] == sql_type))
+    )
+    required = fields_of(target.table.required)
+    return f"""concat(
+        transform(map_entries(fields), field -> CASE
+            WHEN field.key NOT IN ({fields_of(types)}) THEN 'unknown:' || field.key
+            WHEN field.value IS NULL THEN IF(field.key IN ({required}), 'missing:' || field.key, NULL)
+            WHEN NOT CASE {fits_its_column} ELSE true END THEN 'bad:' || field.key END),
+        transform(array_except(array({required}), map_keys(fields)), name -> 'missing:' || name))"""
+
+
+def checked(records: DataFrame, *targets: Target) -> DataFrame:
+    """Parse the JSON object in ``record`` once, into the map ``fields``, and list its ``errors``.
 
-    ``errors`` is sorted, and empty for a valid record. It lists ``missing:FIELD`` for a required field that is
-    absent or null, ``unknown:FIELD`` for an undeclared field, and ``bad:FIELD`` for a value that does not fit.
+    Each record is held against the target of its ``entity``. ``errors`` is sorted, and empty for a valid record. It
+    has ``missing:FIELD`` for a required field that is absent or null, ``unknown:FIELD`` for an undeclared field, and
+    ``bad:FIELD`` for a value that does not fit.
     """
-    types, fields = target.table.types, target.fields
-    text = {name: f"_fields.`{field}`" for name, field in fields.items()}
-    if target.date_has_time:
-        text["game_date"] = f"substring_index({text['game_date']}, 'T', 1)"
-
-    required = [name for name in fields if name in target.table.required]
-    declared = ", ".join(f"'{field}'" for field in target.declared_fields)
-    faults = [
-        _labelled(_array(f"{text[name]} IS NULL" for name in required), "missing", (fields[name] for name in required)),
-        f"transform(filter(json_object_keys(record), key -> key NOT IN ({declared})), key -> 'unknown:' || key)",
-    ]
-
-    # The columns of one type are converted as one array, which keeps the plan small for tables of any width.
-    values, converted = dict(text), []
-    for sql_type, conversion in _CONVERSIONS.items():
-        names = [name for name in fields if types[name] == sql_type]
-        if names:
-            texts = _array(text[name] for name in names)
-            converted.append(f"transform({texts}, v -> {conversion}) AS _{sql_type}")
-            misfits = f"zip_with({texts}, _{sql_type}, (raw, typed) -> raw IS NOT NULL AND typed IS NULL)"
-            faults.append(_labelled(misfits, "bad", (fields[name] for name in names)))
-            values |= {name: f"_{sql_type}[{index}]" for index, name in enumerate(names)}
-
-    kept = [name for name in records.columns if name not in fields]
-    as_text = ", ".join(f"`{field}` string" for field in target.declared_fields)
-    errors = f"sort_array(array_distinct(array_compact(concat({', '.join(faults)}))))"
+    faults = " ".join(f"WHEN {literal(target.entity)} THEN {_errors(target)}" for target in targets)
+    errors = f"sort_array(array_distinct(array_compact(CASE entity {faults} END)))"
     # Exploding a one-element array is a fence: a later filter cannot copy the expression behind it once per use.
-    return (
-        records.selectExpr(*kept, f"explode(array(from_json(record, '{as_text}'))) AS _fields")
-        .selectExpr("*", *converted)
-        .selectExpr("*", f"explode(array({errors})) AS errors")
-        .selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in values.items()), "errors")
-    )
+    fields = F.explode(F.array(F.from_json(numbers_quoted("record"), "map<string, string>")))
+    return records.withColumn("fields", fields).selectExpr("*", f"explode(array({errors})) AS errors")
+
 
+def is_valid() -> Column:
+    """The :func:`checked` record may be loaded."""
+    return F.array_size("errors") == 0
 
-def checked_records(records: DataFrame, target: Target) -> DataFrame:
-    """:func:`conform` applied to a feed's records of one target. Only invalid records keep their bulky JSON text."""
-    checked = conform(records.where(F.col("entity") == target.entity), target)
-    return checked.withColumn("record", F.expr("IF(array_size(errors) > 0, record, NULL)"))
 
+def typed_columns(target: Target, fields: str = "fields") -> dict[str, str]:
+    """SQL for each column that a valid record fills, from the map or struct ``fields`` of its texts."""
+    columns = {}
+    for name, field in target.fields.items():
+        sql_type = target.table.types[name]
+        text = _column_text(target, sql_type, f"{fields}['{field}']")
+        # A whole number may be written with a fraction of zeros or an exponent.
+        source = f"CAST({text} AS decimal(19))" if sql_type == "bigint" else text
+        columns[name] = f"CAST({source} AS {sql_type})"
+    return columns
 
-def valid(checked: DataFrame) -> DataFrame:
-    """The rows of :func:`conform` that may be loaded."""
-    return checked.where(F.array_size("errors") == 0).drop("record", "errors")
+
+def conform(records: DataFrame, target: Target) -> DataFrame:
+    """A target's valid records, with its table's typed columns in the place of ``record``."""
+    valid = checked(records.where(F.col("entity") == target.entity), target).where(is_valid())
+    kept = [name for name in records.columns if name not in ("record", *target.fields)]
+    return valid.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in typed_columns(target).items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -38,20 +38,28 @@ class Dataset:
     folder: str
     files_per_batch: int = 10_000
 
+    def location(self, table: Table) -> str:
+        """Where a table's files are."""
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared columns."""
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
     def require_declared_columns(self, table: Table) -> None:
         """Raise ``ValueError`` unless a table's files have exactly its declared columns and types."""
-        found = self.spark.read.parquet(f"{self.folder}/{table.name}.parquet").dtypes
+        found = self.spark.read.parquet(self.location(table)).dtypes
         if differing := sorted({name for name, _ in set(found) ^ set(table.types.items())}):
             raise ValueError(f"{table.name} differs from its declaration in {', '.join(differing)}")
 
     def landings(self, feed: Feed) -> DataFrame:
-        """One row per landing of a feed's files: ``path, landed_at, body``."""
+        """One row per landing of a feed's files: ``path, landed_at, body``.
+
+        A raw file of no bytes is a landing too. Spark does not report its time, so it is dated 1970-01-01.
+        """
         if self._has_raw_files(feed):
-            return self._raw_files(self.spark.read, feed)
+            files = self._raw_files(self.spark.read, feed)
+            return files.unionByName(self._empty_files(files, feed))
         return self.spark.read.schema(LANDING_DDL).parquet(f"{self.folder}/{feed.name}.parquet")
 
     def stream(self, table: Table) -> DataFrame:
@@ -78,9 +86,21 @@ class Dataset:
         # Without recursive lookup Spark would take the key=value folders for columns, and ids for numbers.
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
         # A filter on a path taken from the file metadata skips files before they are opened.
-        below_feed = F.substring_index("_metadata.file_path", f"/{feed.folder}/", -1)
         return reader.load(f"{self.folder}/{feed.folder}", "binaryFile", _RAW_FILE_DDL).select(
-            F.concat(F.lit(f"{feed.folder}/"), below_feed).alias("path"),
+            _feed_path("_metadata.file_path", feed),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )
+
+    def _empty_files(self, files: DataFrame, feed: Feed) -> DataFrame:
+        """The files that Spark lists for a scan but does not read. The list is made a table inside the JVM."""
+        names = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+        as_text = self.spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(self.spark._jsparkSession.createDataset(names, as_text).toDF(), self.spark)
+        unread = listed.select(_feed_path("value", feed)).join(files.select("path"), "path", "left_anti")
+        return unread.selectExpr("path", "timestamp_seconds(0) AS landed_at", "'' AS body")
+
+
+def _feed_path(location: str, feed: Feed) -> Column:
+    """The ``path`` of a raw file: its location from the feed's folder on."""
+    return F.concat(F.lit(f"{feed.folder}/"), F.substring_index(location, f"/{feed.folder}/", -1)).alias("path")

@@ -40,10 +40,6 @@ class Target:
     def declared_fields(self) -> list[str]:
         return list(dict.fromkeys(self.fields.values()))
 
-    def requiring(self, *columns: str) -> Target:
-        """This target with more required columns, for a job that cannot use records without them."""
-        return replace(self, table=replace(self.table, required=(*self.table.required, *columns)))
-
 
 @dataclass(frozen=True, eq=False)
 class Feed:

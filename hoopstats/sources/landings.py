@@ -23,6 +23,11 @@ VERSION = ("landed_at", "path")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON parser hands a bare number on through a double. These are the numbers that come out as they were
+# written, unlike 12.50, 1e3 or one of more than 15 digits; and a field that has any other.
+_ROUND_TRIPS = r"-?(?:[0-9]+|(?!0\.000)[0-9]{1,7}\.(?:0|[0-9]{0,7}[1-9]))[\s,}]"
+_FRAGILE_NUMBER = rf'("(?<=[A-Z0-9]")\s*+:\s*+)(?!{_ROUND_TRIPS})(-?[0-9][0-9.eE+-]*)'
+
 
 def path_key(key: str) -> Column:
     """The value of the ``key=value`` folder in ``path``, as text; null if there is none."""
@@ -52,6 +57,12 @@ def _seal() -> Column:
     return F.xxhash64("body").cast("string")
 
 
+def numbers_quoted(text: str, mark: Column | None = None) -> Column:
+    """JSON with quotes, and within them ``mark``, around each field's number that parsing would not leave as it is."""
+    digits = F.lit("$2") if mark is None else F.concat(mark, F.lit("$2"), mark)
+    return F.regexp_replace(text, F.lit(_FRAGILE_NUMBER), F.concat(F.lit('$1"'), digits, F.lit('"')))
+
+
 def record_count(feed: Feed) -> Column:
     """The number of records in ``body``, or null if it is not readable. The records are skipped, not built."""
     arrays = ", ".join(f"{name}: array<struct<>>" for name in feed.arrays)
@@ -85,18 +96,12 @@ def current_files(landings: DataFrame, feed: Feed) -> DataFrame:
     return greatest_per_key(versions, ["file_id"], VERSION)
 
 
-def lost_files(landings: DataFrame, feed: Feed) -> DataFrame:
-    """A ``path`` of each file that has landed, but never readably."""
-    versions = landings.groupBy(file_id(feed).alias("file_id"))
-    files = versions.agg(F.max("path").alias("path"), F.max(record_count(feed)).alias("records"))
-    return files.where("records IS NULL").select("path")
-
-
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of readable files.
 
     ``body`` gives way to ``entity``, ``position`` (from 0 within its array) and ``record``, the record's JSON
-    text. The ``season`` label and the ``season_type`` come from the path, and are null if it has none.
+    text, in which numbers keep their digits. The ``season`` label and the ``season_type`` come from the path, and are
+    null if it has none.
     """
     arrays = ", ".join(f"{name} array<string>" for name in feed.arrays)
     by_entity = []
@@ -106,18 +111,20 @@ def file_records(files: DataFrame, feed: Feed) -> DataFrame:
             records = F.when(path_key(ENTITY_KEY) == target.path_code, records)
         by_entity += [F.lit(target.entity), records]
     kept = [*(name for name in files.columns if name != "body"), "season", "season_type"]
+    bare_again = """replace(replace(record, '"' || mark), mark || '"')"""
     return (
         select_landings(files, feed)
+        .withColumn("mark", F.concat(F.lit("#"), _seal(), F.lit("#")))
         .withColumns(
             {
                 "season": path_key("season"),
                 "season_type": season_type_name(path_key("season_type")),
-                "document": F.from_json("body", arrays),
+                "document": F.from_json(numbers_quoted("body", F.col("mark")), arrays),
             }
         )
-        .select(*kept, F.explode(F.create_map(*by_entity)).alias("entity", "records"))
-        .select(*kept, "entity", F.posexplode("records").alias("position", "record"))
-        .withColumn("position", F.col("position").cast("bigint"))
+        .select(*kept, "mark", F.explode(F.create_map(*by_entity)).alias("entity", "records"))
+        .select(*kept, "mark", "entity", F.posexplode("records").alias("position", "record"))
+        .selectExpr(*kept, "entity", "bigint(position) AS position", f"{bare_again} AS record")
     )
 
 

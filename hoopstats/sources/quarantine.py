@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.sources.feeds import Feed, Target
-from hoopstats.sources.landings import record_count, unreadable_reason
+from hoopstats.sources.conform import is_valid
+from hoopstats.sources.feeds import Feed
 
 QUARANTINE_DDL = (
     "feed string, path string, landed_at timestamp, array_key string, position bigint, "
@@ -15,25 +15,19 @@ QUARANTINE_DDL = (
 
 
 class LoadRefused(Exception):
-    """A strict load met a record or a file that it would have had to leave out."""
+    """A load met a record or a file that it would have had to leave out, and was not allowed to."""
 
 
-def invalid_records(checked: DataFrame, feed: Feed, target: Target, *also: str) -> DataFrame:
-    """Quarantine rows for the conformed records that have errors, followed by their columns named in ``also``."""
-    return checked.where(F.array_size("errors") > 0).select(
-        F.lit(feed.name).alias("feed"),
-        "path",
-        "landed_at",
-        F.lit(target.array).alias("array_key"),
-        "position",
-        "errors",
-        "record",
-        *also,
+def invalid_records(checked: DataFrame, feed: Feed) -> DataFrame:
+    """Quarantine rows for the checked records that have errors."""
+    array = F.coalesce(*(F.when(F.col("entity") == target.entity, target.array) for target in feed.targets))
+    return checked.where(~is_valid()).select(
+        F.lit(feed.name).alias("feed"), "path", "landed_at", array.alias("array_key"), "position", "errors", "record"
     )
 
 
 def refused_files(files: DataFrame, feed: Feed, reason: Column) -> DataFrame:
-    """Quarantine rows for whole landings, once each. ``record`` holds the body, and there is no ``position``."""
+    """Quarantine rows for whole landings. ``record`` holds the body, and there is no ``position``."""
     return files.select(
         F.lit(feed.name).alias("feed"),
         "path",
@@ -42,12 +36,7 @@ def refused_files(files: DataFrame, feed: Feed, reason: Column) -> DataFrame:
         F.lit(None).cast("bigint").alias("position"),
         F.array(reason).alias("errors"),
         F.col("body").alias("record"),
-    ).distinct()
-
-
-def unreadable_files(landings: DataFrame, feed: Feed) -> DataFrame:
-    """Quarantine rows for the landings that are not readable."""
-    return refused_files(landings.where(record_count(feed).isNull()), feed, unreadable_reason())
+    )
 
 
 def refuse_invalid(quarantined: DataFrame) -> None:

@@ -1,44 +1,129 @@
-"""The staging area: a feed's records as JSON lines under ``season=`` and ``entity=`` folders.
+"""The staging area: the valid records of a feed's current files as JSON lines, kept current from run to run.
 
-Each line says where its record came from and holds the record itself, with all its fields and nulls, in ``record``.
-Unlike the landed documents, staged files can be split between tasks.
+A *manifest* lists every landing that has been handled, so a run parses only landings that it does not know. It
+writes their records and refusals to folders of its own, ``run=N``, and counts only once its entries have been added
+to the manifest. The records of a file that a later run replaces stay where they are, but are no longer read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import label_of
-from hoopstats.sources.storage import any_of, overwrite_partitions, read_folder
-
-STAGED_KEYS = ("season", "entity")
-# The folder for rows that have no season, or that belong to no single entity.
-ALL = "all"
+from hoopstats.operators.joins import lookup, union_all
+from hoopstats.operators.ranking import greatest_per_key
+from hoopstats.runtime import cached, in_parallel
+from hoopstats.sources import storage
+from hoopstats.sources.batch_log import BatchLog
+from hoopstats.sources.conform import checked, is_valid, typed_columns
+from hoopstats.sources.feeds import Feed, Target
+from hoopstats.sources.json_lines import read_jsonl, season_folder, season_scope, write_jsonl
+from hoopstats.sources.landings import VERSION, file_id, file_records, record_count, unreadable_reason
+from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refused_files
+from hoopstats.sources.warehouse import Warehouse
 
-_TAGS = {"path": "string", "landed_at": "timestamp", "position": "bigint", "season_type": "string", "game_date": "date"}
-_STAGED_DDL = ", ".join(
-    [*(f"{name} {sql_type}" for name, sql_type in _TAGS.items()), "record string", "season string", "entity string"]
+_LANDING = ["file_id", *VERSION]
+# An entry without an entity stands for a landing. The others count a staged file's records of one entity and day.
+_MANIFEST_DDL = (
+    "file_id string, landed_at timestamp, path string, readable boolean, "
+    "entity string, game_date date, records bigint, invalid bigint"
 )
-_FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def staged_scope(years: Iterable[int] | None, entities: Iterable[str] | None) -> str:
-    """The glob for the folders of some seasons, by start year, and entities; None stands for all."""
-    return f"season={any_of(None if years is None else map(label_of, years))}/entity={any_of(entities)}"
+class Staging:
+    """What a warehouse has staged and refused of one feed."""
+
+    def __init__(self, warehouse: Warehouse, feed: Feed):
+        self.feed = feed
+        self._spark = warehouse.spark
+        self._records = warehouse.folder("staging", feed.folder, "records")
+        self._quarantine = warehouse.folder("quarantine", feed.folder)
+        self._manifest = BatchLog(self._spark, warehouse.folder("staging", feed.folder, "manifest"), _MANIFEST_DDL)
+
+    def last_run(self) -> int:
+        """The number of the last run that had anything to handle; the first is 1."""
+        return self._manifest.last_batch()
+
+    def update(self, landings: DataFrame) -> None:
+        """Handle the landings that no earlier run has: stage those that become current, and quarantine faults.
+
+        Without such landings, no body is read and nothing is written.
+        """
+        run, handled = self.last_run() + 1, self.handled()
+        if run > 1:
+            earliest = landings.join(handled, list(VERSION), "left_anti").agg(F.min(F.unix_micros("landed_at")))
+            if (since := earliest.first()[0]) is None:
+                return
+            # Unlike the join, this filter reaches the scan, so the bodies of older landings are not shuffled.
+            landings = landings.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+
+        new = landings.join(handled, list(VERSION), "left_anti")
+        new = new.withColumns({"file_id": file_id(self.feed), "readable": record_count(self.feed).isNotNull()})
+        with cached(new.selectExpr(*handled.columns, "IF(readable, NULL, body) AS body").distinct()) as judged:
+            versions = union_all([handled, judged.selectExpr(*handled.columns, "true AS is_new")]).where("readable")
+            chosen = greatest_per_key(versions, ["file_id"], VERSION).where("is_new").select(*_LANDING)
+            files = greatest_per_key(lookup(landings, chosen, VERSION, "inner"), ["file_id"], VERSION)
+            self._stage(files, judged, run)
+
+    def handled(self) -> DataFrame:
+        """One row per landing that has been handled: ``file_id, landed_at, path, readable``."""
+        return self._manifest.read().where("entity IS NULL").select(*_LANDING, "readable")
+
+    def current(self, among: DataFrame | None = None, after_run: int | None = None) -> DataFrame:
+        """The manifest's entries for the current files, or for those whose ``file_id`` is ``among`` some rows.
+
+        Each file has an entry without an ``entity``. Its others say how many valid ``records`` and ``invalid`` ones
+        it has for an entity and, if its records name one, a ``game_date``. ``run`` is the run that staged it.
+        """
+        entries = self._manifest.read().withColumnRenamed("batch", "run").where("readable")
+        if among is not None:
+            entries = lookup(entries, among.select("file_id"), ["file_id"], "left_semi")
+        if after_run is not None:
+            entries = entries.where(F.col("run") <= after_run)
+        age = F.rank().over(Window.partitionBy("file_id").orderBy(*map(F.desc, VERSION)))
+        return entries.withColumn("age", age).where("age = 1").drop("age", "readable")
+
+    def lost_files(self, landings: DataFrame) -> DataFrame:
+        """A ``path`` of each file that has no readable version among ``landings``, which must have been handled."""
+        files = self.handled().join(landings.select(*VERSION), list(VERSION), "left_semi").groupBy("file_id")
+        return files.agg(F.expr("max(path) AS path"), F.expr("any(readable) AS usable")).where("NOT usable")[["path"]]
+
+    def rows(self, entries: DataFrame, target: Target) -> DataFrame:
+        """The typed rows of a target that some of the :meth:`current` entries count. Only their folders are read.
 
+        Each row also has the ``path``, ``landed_at`` and ``season`` of its file and its ``position`` there. Records
+        that name no date of their own take the entry's.
+        """
+        entries = entries.where((F.col("entity") == target.entity) & (F.col("records") > 0))
+        (folders,) = entries.agg(F.collect_set(F.format_string("run=%d/season=%s", "run", season_folder()))).first()
+        fields = ", ".join(f"`{field}`: string" for field in target.declared_fields)
+        scope = f"{storage.any_of(folders)}/entity={target.entity}"
+        lines = read_jsonl(self._spark, self._records, scope, f"record struct<{fields}>, run bigint")
 
-def write_jsonl(records: DataFrame, folder: str, scope: str | None = None) -> None:
-    """Stage ``records``, replacing the folders they fall into. Other folders in ``scope`` are emptied."""
-    tags = F.to_json(F.struct(*(name for name in _TAGS if name in records.columns)), _FULL_PRECISION)
-    # The record is spliced in as it is; to_json would quote it as a string.
-    line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(tags, F.lit(2)))
-    lines = records.select(F.coalesce("season", F.lit(ALL)).alias("season"), "entity", line.alias("line"))
-    overwrite_partitions(lines, folder, STAGED_KEYS, scope, "text")
+        typed = (f"{value} AS `{name}`" for name, value in typed_columns(target, "record").items())
+        records = lines.selectExpr("run", "path", "position", "season", "season_type", *typed)
+        place = ["run", "path", *({"game_date"} & set(target.fields))]
+        return lookup(records, entries.select("run", "game_date", *VERSION), place, "inner").drop("run")
 
+    def quarantine(self) -> DataFrame:
+        """Every unreadable landing and every invalid record of a staged file, once, with the ``run`` that met it."""
+        refused = storage.read_folder(self._spark, self._quarantine, f"{QUARANTINE_DDL}, run bigint")
+        return refused.where(F.col("run") <= self.last_run())
 
-def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """All staged files below ``folder`` as one table, with ``record`` as JSON text. A damaged line is an error."""
-    return read_folder(spark, folder, _STAGED_DDL, "json", mode="FAILFAST", **_FULL_PRECISION)
+    def _stage(self, files: DataFrame, judged: DataFrame, run: int) -> None:
+        """Write what a run makes of its files, in place of whatever a stopped attempt at it left, and commit it."""
+        feed = self.feed
+        day = F.expr(typed_columns(feed.targets[0]).get("game_date", "CAST(NULL AS date)"))
+        parsed = checked(file_records(files, feed), *feed.targets).withColumn("game_date", F.when(is_valid(), day))
+        with cached(parsed.drop("fields")) as records:
+            unreadable = refused_files(judged.where("NOT readable"), feed, unreadable_reason())
+            refused = storage.gathered_by(invalid_records(records, feed).unionByName(unreadable))
+            writes = [
+                lambda: write_jsonl(records.where(is_valid()), f"{self._records}/run={run}", season_scope(None)),
+                lambda: refused.write.parquet(f"{self._quarantine}/run={run}", "overwrite"),
+            ]
+            in_parallel(self._spark, lambda write: write(), writes)
+            counts = records.groupBy(*_LANDING, "entity", "game_date").agg(
+                F.count_if(is_valid()).alias("records"), F.count_if(~is_valid()).alias("invalid")
+            )
+            self._manifest.add(union_all([judged.drop("body"), counts.withColumn("readable", F.lit(True))]))

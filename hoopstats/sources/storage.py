@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from hoopstats.runtime import default_settings
+from hoopstats.runtime import default_settings, in_parallel
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -15,6 +17,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its whole path, so that it means the same wherever it is used."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -109,39 +117,18 @@ def overwrite_partitions(
 ) -> None:
     """Replace the partitions that ``rows`` fall into, and no others except those that ``scope`` names.
 
-    Spark's dynamic overwrite leaves a partition alone when there are no new rows for it. Partitions that match the
-    glob ``scope`` are therefore checked afterwards, and emptied if they still hold their old files.
+    Spark's dynamic overwrite leaves a partition alone when there are no new rows for it. The partition folders that
+    match the glob ``scope``, less those that the write is seen to fill, are therefore emptied afterwards.
     """
     spark = rows.sparkSession
-    old_files = matching(spark, f"{folder}/{scope}/[^_.]*") if scope else []
-    witnesses = {file.rpartition("/")[0]: file for file in old_files}
-    write_partitions(rows, folder, keys, "overwrite", file_format, partitionOverwriteMode="dynamic")
-    for partition, old_file in witnesses.items():
-        if exists(spark, old_file):
-            no_rows(spark, rows.drop(*keys).schema.toNullable().toDDL()).write.save(partition, file_format, "overwrite")
-
-
-class Journal:
-    """Makes it safe to rewrite partitions from their own old rows.
-
-    Replacing a partition is not atomic, so a stop at the wrong moment could lose rows that exist nowhere else. The
-    new contents are therefore saved first, and a later run finishes a replacement that was left half done.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._rows = f"{folder}/rows"
-        self._state = f"{folder}/state"
-
-    def commit(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-        """Save ``rows``, then hand the saved copy to ``apply``."""
-        saved = stored_at(rows, self._rows)
-        write_text(self._spark, self._state, "pending")
-        apply(saved)
-        write_text(self._spark, self._state, "applied")
-
-    def recover(self, apply: Callable[[DataFrame], None]) -> None:
-        """Hand the saved rows to ``apply`` again if the last commit did not finish."""
-        if exists(self._spark, self._state) and read_text(self._spark, self._state) == "pending":
-            apply(self._spark.read.parquet(self._rows))
-            write_text(self._spark, self._state, "applied")
+    folders = matching(spark, f"{folder}/{scope}") if scope else []
+    if not folders:
+        write_partitions(rows, folder, keys, "overwrite", file_format, partitionOverwriteMode="dynamic")
+        return
+
+    written, partition = Observation(), F.concat_ws("/", *(F.concat(F.lit(f"{key}="), key) for key in keys))
+    observed = rows.observe(written, F.collect_set(partition).alias("partitions"))
+    write_partitions(observed, folder, keys, "overwrite", file_format, partitionOverwriteMode="dynamic")
+    filled, nothing = set(written.get["partitions"]), no_rows(spark, rows.drop(*keys).schema.toNullable().toDDL())
+    left_over = [found for found in folders if unquote("/".join(found.split("/")[-len(keys) :])) not in filled]
+    in_parallel(spark, lambda found: nothing.write.save(found, file_format, "overwrite"), left_over)

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstats.functions.labels import text_array
-from hoopstats.functions.seasons import ERAS, on_days
+from hoopstats.functions.seasons import ERAS, on_days, on_days_sql
+from hoopstats.functions.sql import qualified
 from hoopstats.operators.joins import lookup
-from hoopstats.schemas import Table
-from hoopstats.sources import storage
+from hoopstats.runtime import in_parallel
+from hoopstats.schemas import TABLES, Table
+from hoopstats.sources import ddl, storage
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.eras import read_eras, with_era
 
 log = logging.getLogger(__name__)
 
+# Parquet tables do not keep NOT NULL, so the catalog has the required columns in this table property.
+REQUIRED_PROPERTY = "hoopstats.required"
 _PARTITIONS = ("era", "game_date")
 
 
@@ -58,6 +62,22 @@ class Warehouse:
         if not self.root or set(self.root) & set("*?[]{}\\"):
             raise ValueError(f"a warehouse root must name one folder of its own, not {root!r}")
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether ``root`` is that of a warehouse which a job has worked on."""
+        return bool(storage.matching(spark, f"{root}/{storage.any_of(['tables', 'staging', 'history'])}"))
+
+    @staticmethod
+    def open(spark: SparkSession, root: str, history: str | None = None) -> Warehouse:
+        """The warehouse at ``root``: layered over the export in ``history``, or over the one it was last given."""
+        plain = Warehouse(spark, root)
+        note = plain.folder("history", "export")
+        if history:
+            storage.write_text(spark, note, storage.absolute(spark, history))
+        if not storage.exists(spark, note):
+            return plain
+        return LayeredWarehouse(spark, root, Dataset(spark, storage.read_text(spark, note)))
+
     def folder(self, *parts: str) -> str:
         """A location below the root."""
         return "/".join([self.root, *parts])
@@ -79,10 +99,12 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all of a table's rows."""
         self._write(table, rows, "overwrite")
+        self._update_catalog(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the stored ones or looking for repeats."""
         self._write(table, rows, "append")
+        self._update_catalog(table)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make each of ``days`` hold exactly its part of ``rows``, even if that is nothing.
@@ -91,6 +113,17 @@ class Warehouse:
         """
         self.recover(table)
         self._swap_days(table, rows, distinct_days(rows) if days is None else days)
+        self._update_catalog(table)
+
+    def rewrite_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
+        """:meth:`replace_days` for rows that come from those days themselves, as read after :meth:`recover`.
+
+        Replacing a day is not atomic, so a stop at the wrong moment could lose rows that exist nowhere else. The
+        rows and the days are therefore saved in a journal first, from which the next write finishes the work.
+        """
+        with_era(rows, table).write.parquet(self.folder("journal", table.name, "rows"), "overwrite")
+        self._note_in_journal(table, *map(str, days), "pending")
+        self.recover(table)
 
     def merge(self, table: Table, updates: DataFrame) -> int:
         """Let each update replace all stored rows with its key, on whatever day, or else insert it.
@@ -107,15 +140,65 @@ class Warehouse:
         old_days, replaced = outdated.agg(F.collect_set("game_date"), F.count_distinct(*key)).first()
         days = {*old_days, *distinct_days(updates)}
         merged = lookup(stored.where(on_days(days)), updates, key, "left_anti").unionByName(updates)
-        self._journal(table).commit(merged, lambda rows: self._swap_days(table, rows, days))
+        self.rewrite_days(table, merged, days)
         return replaced
 
     def recover(self, table: Table) -> None:
-        """Finish a merge that was stopped while it was replacing days."""
-        self._journal(table).recover(lambda rows: self._swap_days(table, rows, distinct_days(rows)))
+        """Carry out the rewrite in the table's journal, unless it is finished."""
+        state = self.folder("journal", table.name, "state")
+        words = storage.read_text(self.spark, state).split() if storage.exists(self.spark, state) else []
+        if words[-1:] == ["pending"]:
+            rows = read_eras(self.spark, table, self.folder("journal", table.name, "rows"))
+            self._swap_days(table, rows, [date.fromisoformat(day) for day in words[:-1]])
+            self._update_catalog(table)
+            self._note_in_journal(table, "applied")
+
+    def create_database(self, database: str) -> None:
+        """Create a catalog database for this warehouse, unless it exists."""
+        ddl.create_database(self.spark, qualified(database), self.folder("catalog"))
+
+    def register(self, database: str, tables: Sequence[Table] = TABLES) -> None:
+        """Offer tables to SQL in a catalog database. Stored rows are kept, and later writes keep the catalog current.
+
+        A fact becomes one table per era, such as ``team_games_b2000``, and a view of all its rows under its own name.
+        """
+
+        def declare(table: Table) -> None:
+            storage.write_text(self.spark, self.folder("registered", table.name, database), "")
+            self._declare(table, database)
 
-    def _journal(self, table: Table) -> storage.Journal:
-        return storage.Journal(self.spark, self.folder("journal", table.name))
+        self.create_database(database)
+        in_parallel(self.spark, declare, tables)
+
+    def _update_catalog(self, table: Table) -> None:
+        for marker in storage.matching(self.spark, self.folder("registered", table.name, "*")):
+            if self.spark.catalog.databaseExists(database := marker.rpartition("/")[2]):
+                self._declare(table, database)
+
+    def _declare(self, table: Table, database: str) -> None:
+        if table.is_fact:
+            self._declare_view(table, database, self._declare_files(table, database, table.name))
+        else:
+            self._declare_files(table, database, table.name)
+
+    def _declare_files(self, table: Table, database: str, name: str) -> list[str]:
+        """Declare a table's own folder under ``name``, with a suffix for each era of a fact. Returns the tables."""
+        folder, required = self.table_folder(table), {REQUIRED_PROPERTY: ",".join(table.required)}
+        folders = {f"{name}_{era.lower()}": f"{folder}/era={era}" for era in ERAS} if table.is_fact else {name: folder}
+        by_day = ["game_date"] if table.is_fact else []
+        for part, location in folders.items():
+            storage.make_folder(self.spark, location)
+            ddl.create_table(
+                self.spark, qualified(database, part), table.ddl, location, table.description, by_day, required
+            )
+        return [qualified(database, part) for part in folders]
+
+    def _declare_view(self, table: Table, database: str, parts: Sequence[str]) -> None:
+        rows = " UNION ALL ".join(f"SELECT {', '.join(table.columns)} FROM {part}" for part in parts)
+        ddl.create_view(self.spark, qualified(database, table.name), rows, table.description)
+
+    def _note_in_journal(self, table: Table, *words: str) -> None:
+        storage.write_text(self.spark, self.folder("journal", table.name, "state"), "\n".join(words))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self.recover(table)
@@ -158,18 +241,28 @@ class LayeredWarehouse(Warehouse):
         inherited = with_era(self._history.read(table), table).unionByName(self._additions.read_with_era(table))
         return own.unionByName(inherited.where(~on_days(self._own_days(table))))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        super().replace(table, rows)
-        storage.write_text(self.spark, self._replaced_marker(table), "replaced")
+    def _declare(self, table: Table, database: str) -> None:
+        """The view leaves out the parts that hold nothing yet; every write declares it again."""
+        own_days, is_replaced, parts = self._own_days(table), self._is_replaced(table), []
+        if own_days or is_replaced or not table.is_fact:
+            parts += self._declare_files(table, database, table.name if table.is_fact else f"{table.name}_loaded")
+        if not is_replaced:
+            inherited = [qualified(database, f"{table.name}_exported")]
+            ddl.create_table(self.spark, inherited[0], table.ddl, self._history.location(table), table.description)
+            if storage.exists(self.spark, self._additions.table_folder(table)):
+                inherited += self._additions._declare_files(table, database, f"{table.name}_appended")
+            parts += [f"{name} WHERE NOT {on_days_sql(own_days)}" for name in inherited]
+        self._declare_view(table, database, parts)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        if not table.is_fact or self._is_replaced(table):
-            super().append(table, rows)
-            return
-        own_days = self._own_days(table)
-        self._additions.append(table, rows.where(~on_days(own_days)))
-        if own_days:
-            super().append(table, rows.where(on_days(own_days)))
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        if mode == "append" and table.is_fact and not self._is_replaced(table):
+            self.recover(table)
+            own_days = self._own_days(table)
+            self._additions.append(table, rows.where(~on_days(own_days)))
+            rows = rows.where(on_days(own_days))
+        super()._write(table, rows, mode)
+        if mode == "overwrite":
+            storage.write_text(self.spark, self._replaced_marker(table), "replaced")
 
     def _swap_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         super()._swap_days(table, rows, days)

@@ -15,20 +15,17 @@ from hoopstats.models.streaks import RESULT_ORDER, TEAM_SEASON, current_streaks,
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.quality.landed import Landings
 from hoopstats.runtime import checkpointed
-from hoopstats.sources import storage
+from hoopstats.sources.batch_log import BatchLog
 from hoopstats.sources.landings import record_count
 from hoopstats.sources.warehouse import Warehouse
 from hoopstats.streaming.runner import append_to_table, distinct_rows, run_stream
-from hoopstats.streaming.tables import BatchHistory, LiveTable
+from hoopstats.streaming.tables import LiveTable
 
-BUCKETS = 64
-# Ids are issued in order, so the players who are active together share few runs of this many ids.
-_ID_RUN = 4096
+_SEASON_BUCKETS = 1024
 _HOUR = 3600
-_MONTH = 30 * 24 * _HOUR
 
 _TOTALS_DDL = "player_id bigint, name string, games bigint, pts bigint, reb bigint, ast bigint, last_date date"
-_RESULTS_DDL = "season_id string, team_id bigint, game_date date, game_id string, wl string"
+_RESULTS_DDL = "season_id string, team_id bigint, game_date date, game_id string, wl string, bucket bigint"
 _STREAKS_DDL = (
     "season_id string, team_id bigint, wins bigint, losses bigint, streak_type string, streak_length bigint, "
     "last_date date"
@@ -59,8 +56,7 @@ def stream_career_totals(player_games: DataFrame, warehouse: Warehouse, every: s
             F.max("game_date").alias("last_date"),
         )
     )
-    bucket = F.expr(f"pmod(player_id DIV {_ID_RUN}, {BUCKETS})")
-    return LiveTable(warehouse, "career_totals", _TOTALS_DDL, ["player_id"], bucket).follow(totals, every)
+    return LiveTable(warehouse, "career_totals", _TOTALS_DDL, ["player_id"]).follow(totals, every)
 
 
 def stream_game_results(team_games: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
@@ -96,16 +92,17 @@ def stream_current_streaks(team_games: DataFrame, warehouse: Warehouse, every: s
     per team. Each batch recomputes the teams and seasons that it mentions, reading only those seasons.
     """
     name = "current_streaks"
-    bucket = F.pmod(F.xxhash64("season_id"), BUCKETS)
-    results = BatchHistory(warehouse, name, "results", _RESULTS_DDL, bucket)
-    standings = LiveTable(warehouse, name, _STREAKS_DDL, TEAM_SEASON, bucket)
+    results = BatchLog(warehouse.spark, warehouse.folder("streams", name, "results"), _RESULTS_DDL, (), ["bucket"])
+    standings = LiveTable(warehouse, name, _STREAKS_DDL, TEAM_SEASON)
 
-    def apply(rows: DataFrame, batch: int) -> None:
+    def apply(rows: DataFrame, _: int) -> None:
         # A stateful stream's own session does not split hot keys, so the batch is handed to the warehouse's.
-        results.write(storage.gathered_by(checkpointed(rows, warehouse.spark), "season_id"), batch)
-        touched = results.read(batches=[batch]).select("bucket", *TEAM_SEASON).distinct()
-        seasons = results.read(buckets=touched.agg(F.collect_set("bucket")).first()[0])
-        standings.update(current_streaks(lookup(seasons, touched, TEAM_SEASON, "left_semi")))
+        added = checkpointed(rows.withColumn("bucket", F.xxhash64("season_id") % _SEASON_BUCKETS), warehouse.spark)
+        results.add(added)
+        seasons = results.read().where(F.col("bucket").isin(added.agg(F.collect_set("bucket")).first()[0]))
+        touched = lookup(seasons, added.select(*TEAM_SEASON).distinct(), TEAM_SEASON, "left_semi")
+        # A batch that was stopped and repeated has added its results twice.
+        standings.update(current_streaks(touched.select(*rows.columns).distinct()))
 
     arrivals = regular_season_results(team_games).where("season_id IS NOT NULL").select(*TEAM_SEASON, *RESULT_ORDER)
     run_stream(distinct_rows(arrivals).writeStream.foreachBatch(apply), warehouse, name, every)
@@ -134,5 +131,4 @@ def stream_landing_health(landings: Landings, warehouse: Warehouse, every: str |
             F.sum("bytes").alias("body_bytes"),
         )
     )
-    bucket = F.expr(f"pmod(unix_seconds(hour_start) DIV {_MONTH}, {BUCKETS})")
-    return LiveTable(warehouse, "landing_health", _HEALTH_DDL, ["feed", "hour_start"], bucket).follow(hours, every)
+    return LiveTable(warehouse, "landing_health", _HEALTH_DDL, ["feed", "hour_start"]).follow(hours, every)

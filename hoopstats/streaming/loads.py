@@ -1,128 +1,39 @@
 """Loading warehouse tables from a stream of landings.
 
 The tables end up as a batch load of the current files would leave them, in whatever order the landings come. A
-stream rebuilds whole days from the files that it has seen, so it should be the only loader of those days.
+stream rebuilds whole days from the files that it has seen, so it should be the only loader of its feed.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from datetime import date
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstats.functions.seasons import era_of_day, season_of, season_start
+from hoopstats.functions.seasons import on_days
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import cached, in_parallel
 from hoopstats.schemas import TEAM_GAMES
-from hoopstats.sources import storage
-from hoopstats.sources.conform import checked_records, valid
+from hoopstats.sources.batch_log import BatchLog
 from hoopstats.sources.datasets import TableSource
-from hoopstats.sources.deliveries import dated_records, game_calendar
 from hoopstats.sources.eras import with_snapshot_era
 from hoopstats.sources.feeds import BOX_SCORE_FEED, GAME_LOG_FEED, Feed, Target
-from hoopstats.sources.landings import VERSION, current_files, file_records
-from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refused_files, unreadable_files
-from hoopstats.sources.warehouse import Warehouse, distinct_days
+from hoopstats.sources.game_dates import game_calendar, with_game_dates
+from hoopstats.sources.landings import VERSION, file_id
+from hoopstats.sources.quarantine import QUARANTINE_DDL, refused_files
+from hoopstats.sources.staging import Staging
+from hoopstats.sources.warehouse import Warehouse
 from hoopstats.streaming.runner import run_stream
-from hoopstats.streaming.tables import BatchHistory
 
-_FILE_DDL = "file_id string, landed_at timestamp, path string"
-_DAY_DDL = "file_id string, game_date date"
-_RECORD_DDL = f"{_FILE_DDL}, position bigint, errors array<string>, record string, era string"
-
-
-def _quarantine(warehouse: Warehouse, feed: Feed) -> BatchHistory:
-    return BatchHistory(warehouse, feed.folder, "quarantine", QUARANTINE_DDL)
-
-
-class _StreamLoad(ABC):
-    """Applies batches of one feed's landings to its tables.
-
-    The files that a batch accepts, their records and the days that these fall on are kept under the batch's number,
-    and no later batch changes them. Days are rebuilt from that history alone, so repeating a batch is harmless.
-    """
-
-    def __init__(self, warehouse: Warehouse, feed: Feed):
-        self.warehouse = warehouse
-        self.feed = feed
-        self._files = BatchHistory(warehouse, feed.folder, "files", f"{_FILE_DDL}, replaces bigint")
-
-    def prepare(self, files: DataFrame) -> DataFrame:
-        """Add to the batch's newest files whatever :meth:`records` needs, and a ``refusal`` that is null if none."""
-        return files.withColumn("refusal", F.lit(None).cast("string"))
-
-    @abstractmethod
-    def records(self, files: DataFrame, target: Target) -> DataFrame:
-        """One target's records in accepted files, each with the ``era`` to store it in."""
-
-    def run(self, landings: DataFrame, every: str | None) -> None:
-        run_stream(landings.writeStream.foreachBatch(self._apply), self.warehouse, self.feed.folder, every)
-
-    def _apply(self, landings: DataFrame, batch: int) -> None:
-        feed = self.feed
-        arrived = current_files(landings, feed).join(self._versions(batch - 1), "file_id", "left")
-        newer = arrived.where(F.isnull("version") | (F.struct(*VERSION) > F.col("version")))
-        with cached(self.prepare(newer)) as files:
-            accepted = files.where("refusal IS NULL").withColumnRenamed("batch", "replaces")
-            self._files.write(accepted.select("file_id", *VERSION, "replaces"), batch)
-            load = partial(self._load, accepted, batch)
-            invalid = in_parallel(self.warehouse.spark, load, feed.targets)
-            refused = refused_files(files.where("refusal IS NOT NULL"), feed, F.col("refusal"))
-            rejects = union_all([*invalid, refused, unreadable_files(landings, feed)])
-            _quarantine(self.warehouse, feed).write(rejects, batch)
-
-    def _load(self, files: DataFrame, batch: int, target: Target) -> DataFrame:
-        """Keep a batch's records of one target, rebuild the affected days, and return the quarantine rows."""
-        table = target.table
-        ddl = f"{_RECORD_DDL}, {table.ddl}"
-        history = BatchHistory(self.warehouse, self.feed.folder, table.name, ddl, season_start("game_date"))
-        history.write(storage.gathered_by(checked_records(self.records(files, target), target), "game_date"), batch)
-        added = history.read(batches=[batch])
-
-        days = self._affected_days(valid(added), batch, target)
-        candidates = valid(history.read(buckets={season_of(day) for day in days}))
-        current = lookup(candidates, self._versions(batch), ["batch", "file_id"], "left_semi")
-        self.warehouse.replace_days(table, current, days)
-        return invalid_records(added, self.feed, target)
-
-    def _affected_days(self, added: DataFrame, batch: int, target: Target) -> list[date]:
-        """The days on which the batch's files have records, or had them in the versions that they replace."""
-        index = BatchHistory(self.warehouse, self.feed.folder, f"{target.entity}_days", _DAY_DDL)
-        index.write(added.select("file_id", "game_date").distinct(), batch)
-        versions = self._files.read(batches=[batch]).selectExpr("file_id", "explode(array(replaces, batch)) AS batch")
-        batches = versions.agg(F.collect_set("batch")).first()[0]
-        return distinct_days(index.read(batches=batches).join(versions, ["batch", "file_id"], "left_semi"))
-
-    def _versions(self, batch: int) -> DataFrame:
-        """The ``version`` of each file that is current after a batch, and the ``batch`` that brought it."""
-        files = self._files.read().where(F.col("batch") <= batch)
-        return files.groupBy("file_id").agg(F.max(F.struct(*VERSION)).alias("version"), F.max("batch").alias("batch"))
-
-
-class _GameLogLoad(_StreamLoad):
-    def records(self, files: DataFrame, target: Target) -> DataFrame:
-        return with_snapshot_era(file_records(files, self.feed.only(target)))
-
-
-class _BoxScoreLoad(_StreamLoad):
-    def __init__(self, warehouse: Warehouse, games: TableSource):
-        super().__init__(warehouse, BOX_SCORE_FEED)
-        self._games = games
-
-    def prepare(self, files: DataFrame) -> DataFrame:
-        dated = files.join(game_calendar(self._games.read(TEAM_GAMES)), "file_id", "left")
-        return dated.withColumn("refusal", F.when(F.isnull("game_date"), "unknown_game"))
-
-    def records(self, files: DataFrame, target: Target) -> DataFrame:
-        return dated_records(files, self.feed.only(target)).withColumn("era", era_of_day("game_date", "year"))
+# The staging run whose version of a file is in the tables, and where its rows are.
+_LOADED_DDL = "file_id string, run bigint, days array<struct<entity: string, game_date: date>>"
 
 
 def stream_game_days(landings: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep both game logs current. A newer landing replaces all rows of its path, and a day left bare is emptied."""
-    _GameLogLoad(warehouse, GAME_LOG_FEED).run(landings, every)
+    writer = landings.writeStream.foreachBatch(lambda batch, _: _load_batch(batch, warehouse, GAME_LOG_FEED))
+    run_stream(writer, warehouse, GAME_LOG_FEED.folder, every)
 
 
 def stream_box_scores(landings: DataFrame, warehouse: Warehouse, games: TableSource, every: str | None = None) -> None:
@@ -131,9 +42,57 @@ def stream_box_scores(landings: DataFrame, warehouse: Warehouse, games: TableSou
     ``games`` has the team log that dates the games; it is read afresh for every batch. The file of a game that it
     does not know is quarantined, and loaded if it lands again once the game is known.
     """
-    _BoxScoreLoad(warehouse, games).run(landings, every)
+    feed = BOX_SCORE_FEED
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(game_calendar(games.read(TEAM_GAMES))) as calendar:
+            _load_batch(batch, warehouse, feed, lambda entries: with_game_dates(entries, calendar))
+            unknown = batch.withColumn("file_id", file_id(feed)).join(calendar, "file_id", "left_anti")
+            _unknown_games(warehouse, feed).add(refused_files(unknown, feed, F.lit("unknown_game")))
+
+    run_stream(landings.writeStream.foreachBatch(apply), warehouse, feed.folder, every)
 
 
 def read_stream_quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Everything that the stream of a feed has refused, with the number of the ``batch``."""
-    return _quarantine(warehouse, feed).read().drop("bucket")
+    """Everything that has been refused of a feed, including the files whose game its stream did not know."""
+    refused = Staging(warehouse, feed).quarantine().drop("run")
+    return refused.unionByName(_unknown_games(warehouse, feed).read().drop("batch"))
+
+
+def _unknown_games(warehouse: Warehouse, feed: Feed) -> BatchLog:
+    return BatchLog(warehouse.spark, warehouse.folder("streams", feed.folder, "unknown_games"), QUARANTINE_DDL, VERSION)
+
+
+def _load_batch(
+    landings: DataFrame,
+    warehouse: Warehouse,
+    feed: Feed,
+    dated: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+) -> None:
+    """Stage a batch, and rebuild the days on which its files have rows or had them in the version loaded before.
+
+    Only the staged folders that hold a current file of those days are read. The files are noted as loaded last of
+    all, so a batch that is stopped and repeated rebuilds the same days.
+    """
+    staging = Staging(warehouse, feed)
+    loaded = BatchLog(warehouse.spark, warehouse.folder("streams", feed.folder, "loaded"), _LOADED_DDL, ["file_id"])
+    staging.update(landings)
+
+    mentioned = landings.select(file_id(feed).alias("file_id")).distinct()
+    days = F.expr("sort_array(collect_set(struct(entity, game_date)) FILTER (WHERE records > 0)) AS days")
+    arrived = dated(staging.current(among=mentioned)).groupBy("file_id", "run").agg(days)
+    before = loaded.read(among=mentioned).selectExpr("file_id", "run AS old_run", "days AS old_days")
+    with cached(arrived.join(before, "file_id", "left").where("NOT (run, days) <=> (old_run, old_days)")) as changed:
+        touched = changed.selectExpr("inline(concat(days, coalesce(old_days, days)))")
+        affected = dict(touched.groupBy("entity").agg(F.collect_set("game_date")).collect())
+        sharing = loaded.history().selectExpr("file_id", "inline(days)").where(on_days(set().union(*affected.values())))
+
+        with cached(dated(staging.current(among=union_all([changed, sharing])))) as entries:
+
+            def rebuild(target: Target) -> None:
+                rows = staging.rows(entries.where(on_days(affected[target.entity])), target)
+                rows = with_snapshot_era(rows) if target.table.era_by == "season" else rows
+                warehouse.replace_days(target.table, rows, affected[target.entity])
+
+            in_parallel(warehouse.spark, rebuild, [target for target in feed.targets if target.entity in affected])
+        loaded.add(changed.select("file_id", "run", "days"))

@@ -1,78 +1,38 @@
-"""Parquet tables that a stream can write to more than once per batch without harm."""
+"""Tables that a stream keeps current by writing only the rows that change."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hoopstats.runtime import cached
-from hoopstats.sources import storage
+from hoopstats.sources.batch_log import BatchLog
 from hoopstats.sources.warehouse import Warehouse
 from hoopstats.streaming.runner import run_stream
 
 
-class BatchHistory:
-    """Rows that a stream keeps from each of its batches, under the batch's number.
-
-    They are also filed by the whole number ``bucket``, which must take few values, so that a later batch lists and
-    reads only the part of the history that it needs.
-    """
-
-    def __init__(self, warehouse: Warehouse, stream: str, name: str, ddl: str, bucket: Column | None = None):
-        self._spark = warehouse.spark
-        self._folder = warehouse.folder("streams", stream, name)
-        self._ddl = f"{ddl}, bucket bigint, batch bigint"
-        self._bucket = F.lit(0) if bucket is None else bucket
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` all that is kept of a batch, in place of whatever an earlier attempt at it wrote."""
-        filed = rows.withColumns({"bucket": self._bucket, "batch": F.lit(batch)})
-        storage.overwrite_partitions(filed, self._folder, ["bucket", "batch"], f"bucket=*/batch={batch}")
-
-    def read(self, buckets: Collection[int] | None = None, batches: Collection[int] | None = None) -> DataFrame:
-        """The rows of some buckets and batches, with both numbers; None stands for all."""
-        scope = f"bucket={storage.any_of(buckets)}/batch={storage.any_of(batches)}"
-        return storage.read_folder(self._spark, self._folder, self._ddl, scope=scope)
-
-
 class LiveTable:
-    """The Parquet table ``live/<name>``, which holds the latest row of each key.
+    """The table ``live/<name>``: Parquet rows, of which the one with the greatest ``batch`` counts for each key.
 
-    It is partitioned by the whole number ``bucket``, which must follow from the key and take few values. An update
-    rewrites only the buckets that it touches, and has the same effect however often it is repeated.
+    An update appends its rows and has the same effect however often it is repeated. Older rows are compacted away
+    now and then, as :class:`BatchLog` describes.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, ddl: str, keys: Sequence[str], bucket: Column):
+    def __init__(self, warehouse: Warehouse, name: str, ddl: str, keys: Sequence[str]):
         self._warehouse = warehouse
-        self._spark = warehouse.spark
         self._name = name
-        self._folder = warehouse.folder("live", name)
-        self._journal = storage.Journal(warehouse.spark, warehouse.folder("journal", name))
-        self._ddl = ddl
-        self._keys = list(keys)
-        self._bucket = bucket
+        self._log = BatchLog(warehouse.spark, warehouse.folder("live", name), ddl, keys)
 
     def read(self) -> DataFrame:
-        """The table as it is now, without ``bucket``."""
-        return storage.read_folder(self._spark, self._folder, self._ddl)
+        """The latest row of each key."""
+        return self._log.read().drop("batch")
 
     def update(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have distinct keys without nulls."""
-        self._journal.recover(self._replace_buckets)
-        stored = storage.read_folder(self._spark, self._folder, f"{self._ddl}, bucket bigint")
-        with cached(rows.withColumn("bucket", self._bucket.cast("bigint"))) as updates:
-            touched = [row.bucket for row in updates.select("bucket").distinct().collect()]
-            if touched:
-                kept = stored.where(F.col("bucket").isin(touched)).join(updates, self._keys, "left_anti")
-                self._journal.commit(kept.unionByName(updates), self._replace_buckets)
+        """Insert or replace ``rows``, which have distinct keys."""
+        self._log.add(rows)
 
     def follow(self, aggregate: DataFrame, every: str | None = None) -> DataFrame:
         """Keep the table equal to a streaming aggregate with the same keys, and return it."""
         writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.update(batch))
         run_stream(writer, self._warehouse, self._name, every)
         return self.read()
-
-    def _replace_buckets(self, rows: DataFrame) -> None:
-        storage.overwrite_partitions(storage.gathered_by(rows, "bucket"), self._folder, ["bucket"])

@@ -5,25 +5,35 @@ from __future__ import annotations
 import pytest
 
 from hoopstats.cli import main
-from hoopstats.schemas import PLAYER_GAMES
-from hoopstats.sources.feeds import BOX_SCORE_FEED, GAME_LOG_FEED
+from hoopstats.queries.inputs import new_database
+from hoopstats.schemas import PLAYER_GAMES, TEAM_GAMES
+from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED, REGISTER_FEED
 from support.compare import assert_same_rows
 from support.rows import assert_rows, box_file, day, deliver, log_file, log_record
 
 
 @pytest.fixture
 def folders(tmp_path, warehouse):
-    records = [log_record(day(1), 7, "01", PLAYER_ID=1), log_record(day(2), 8, "02", PLAYER_ID=1), {}]
+    records = [log_record(day(1), 7, "01", PLAYER_ID=1), log_record(day(2), 8, "02", PLAYER_ID=1, SEASON_ID="2"), {}]
     deliver(tmp_path, GAME_LOG_FEED, [log_file(records), log_file([log_record(day(2), 8, "02")], entity="T")])
     deliver(tmp_path, BOX_SCORE_FEED, [box_file("01", [1])])
+    deliver(tmp_path, DETAIL_FEED, [])
+    deliver(tmp_path, REGISTER_FEED, [])
     deliver(tmp_path, PLAYER_GAMES, [{"player_id": 1, "pts": 100}, {"player_id": 1, "pts": 200}])
     return ["--source", str(tmp_path), "--warehouse", warehouse.root]
 
 
-def test_a_backfill_and_a_build_give_a_leaderboard(spark, folders, warehouse):
+def test_a_backfill_and_a_build_give_a_leaderboard(spark, tmp_path, folders, warehouse, capsys):
+    assert main(["stage", *folders, "--before", "2025-02-01"]) == 0
     assert main(["backfill", *folders, "--seasons", "2023:2024"]) == 0
-    assert main(["build-models", "--warehouse", warehouse.root, "--models", "total_pts"]) == 0
+    database = ["--database", new_database()]
+    assert main(["build-models", "--warehouse", warehouse.root, "--models", "total_pts", *database]) == 0
     assert_rows(spark.read.parquet(warehouse.folder("models", "total_pts")), "rank id total", (1, 1, 15))
+    assert main(["describe-models", *database]) == 0
+    assert "total points" in capsys.readouterr().out
+
+    assert main(["query", "season_leaders", "--warehouse", warehouse.root, "--output", str(tmp_path / "out")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), "stat total", ("pts", 8))
 
 
 def test_a_nightly_run_can_start_from_an_export(spark, tmp_path, folders, warehouse):
@@ -51,7 +61,7 @@ def test_senseless_arguments_are_rejected(folders, mistake):
         main([*mistake, *folders])
 
 
-def test_saved_models_repeat_the_predictions_of_their_training_run(spark, samples, warehouse):
+def test_saved_models_repeat_their_predictions_and_score_unplayed_games(spark, tmp_path, samples, warehouse):
     def published() -> list:
         names = ("game_predictions", "points_forecasts")
         return [spark.read.parquet(warehouse.folder("models", name)).toArrow() for name in names]
@@ -64,6 +74,13 @@ def test_saved_models_repeat_the_predictions_of_their_training_run(spark, sample
         assert found.num_rows
         assert_same_rows(found, expected)
 
+    fixture = {"game_id": "next", "game_date": day(400)}
+    deliver(tmp_path, TEAM_GAMES, [{**fixture, "team_id": 1, "matchup": "A vs. B"}, {**fixture, "team_id": 2}])
+    deliver(tmp_path, PLAYER_GAMES, [{**fixture, "player_id": 1}])
+    assert main(["predict", "--warehouse", warehouse.root, "--day", str(day(400)), "--fixtures", str(tmp_path)]) == 0
+    (game,), (line,) = (table.to_pylist() for table in published())
+    assert (game["a_won"], line["pts"]) == (None, None) and 0 < game["p_a_wins"] < 1 and line["predicted_pts"] > 0
+
 
 def test_a_query_can_be_listed_and_saved(spark, tmp_path, folders, capsys):
     assert main(["queries"]) == 0

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -11,23 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopstats.jobs import game_logs, maintenance, nightly, register, sync
-from hoopstats.jobs.build import BuildFailed, build_models
-from hoopstats.jobs.intake import read_quarantine
-from hoopstats.plans.model_graph import MODELS, build_order
+from hoopstats.jobs.intake import LoadRules
+from hoopstats.jobs.snapshots import load_checked_snapshots
 from hoopstats.quality.suite import CheckFailed
-from hoopstats.queries import publishing
-from hoopstats.queries.index import expected_sql
 from hoopstats.schemas import PLAYER_ADVANCED, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
+from hoopstats.sources import storage
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL_FEED, GAME_LOG_FEED, REGISTER_FEED
 from hoopstats.sources.quarantine import LoadRefused
+from hoopstats.sources.staging import Staging
 from hoopstats.sources.warehouse import Warehouse
-from support.compare import duckdb_over
 from support.rows import (
     assert_rows,
     box_file,
     data_files,
     day,
+    deliver,
     frame,
     landing,
     log_file,
@@ -37,13 +34,15 @@ from support.rows import (
 )
 from support.stops import stopped_at
 
+STRICT, LENIENT = LoadRules(strict=True), LoadRules(allow_lost_files=True)
+
 
 def logs(spark, *files):
     return frame(spark, GAME_LOG_FEED, files)
 
 
 def reasons(warehouse, feed=GAME_LOG_FEED):
-    return read_quarantine(warehouse, feed).withColumn("reason", F.array_join("errors", " "))
+    return Staging(warehouse, feed).quarantine().withColumn("reason", F.array_join("errors", " "))
 
 
 def test_a_stopped_backfill_can_be_run_again(spark, warehouse):
@@ -68,17 +67,19 @@ def test_backfilling_season_by_season_keeps_a_day_that_two_seasons_share(spark,
     assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (2,))
 
 
-def test_the_quarantine_holds_what_the_latest_load_refused(spark, warehouse):
+def test_the_quarantine_holds_each_refusal_once(spark, warehouse):
     files = [log_file([log_record(day(1), 1), log_record(day(1), "n/a")]), *[log_file("<html>", hour=1)] * 2]
     files.append(log_file('{"error": 1}', entity="T"))
-    game_logs.load_game_day(logs(spark, *files), warehouse, day(1))
+    game_logs.load_game_day(logs(spark, *files), warehouse, day(1), LENIENT)
     assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,))
     assert_rows(reasons(warehouse), "position reason", (1, "bad:PTS"), (None, "malformed"), (None, "no_array"))
 
     corrected = log_file([log_record(day(1), 2, PLAYER_ID=1), log_record(day(1), 3)], hour=2)
     report = game_logs.upsert_player_games(logs(spark, *files, corrected), warehouse)
     assert (report.inserted, report.replaced) == (1, 0)
-    assert_rows(reasons(warehouse), "reason", ("missing:PLAYER_ID",), ("malformed",), ("no_array",))
+    assert_rows(reasons(warehouse), "reason", ("bad:PTS",), ("malformed",), ("no_array",))
+    (unmatched,) = spark.read.parquet(warehouse.folder("quarantine", "player_games_upsert")).collect()
+    assert (unmatched.position, unmatched.errors) == (1, ["missing:PLAYER_ID"])
 
 
 def test_strict_loads_refuse_invalid_records_and_write_no_table(spark, warehouse):
@@ -86,7 +87,7 @@ def test_strict_loads_refuse_invalid_records_and_write_no_table(spark, warehouse
     body = {"CommonAllPlayers": [{"PERSON_ID": 2}, {}]}
     snapshot = frame(spark, REGISTER_FEED, [landing("players/init-0.json", body)])
     with pytest.raises(LoadRefused, match="record 1 of players/init-0.json is invalid: missing:PERSON_ID"):
-        register.refresh_players(snapshot, warehouse, strict=True)
+        register.refresh_players(snapshot, warehouse, STRICT)
     with pytest.raises(LoadRefused):
         maintenance.quarantine_records({REGISTER_FEED: snapshot}, warehouse, strict=True)
     assert_rows(warehouse.read(PLAYERS), "person_id", (1,))
@@ -94,12 +95,72 @@ def test_strict_loads_refuse_invalid_records_and_write_no_table(spark, warehouse
     assert_rows(warehouse.read(PLAYERS), "person_id", (2,))
 
 
-def test_a_strict_load_does_not_take_an_error_response_for_a_day_without_games(spark, warehouse):
+def test_an_error_response_is_not_taken_for_a_day_without_games(spark, warehouse):
     good, error = log_file([log_record(day(1), 1)]), log_file('{"error": 1}', hour=1)
-    game_logs.load_game_day(logs(spark, good, error), warehouse, day(1), strict=True)
+    game_logs.load_game_day(logs(spark, good, error), warehouse, day(1), STRICT)
+    with pytest.raises(LoadRefused, match="data-0.json has no readable version"):
+        game_logs.load_game_day(logs(spark, error), warehouse, day(1))
+    game_logs.load_game_day(logs(spark, error), warehouse, day(1), LENIENT)
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,))
+
+
+@pytest.mark.parametrize(("body", "reason"), [('{"error": "busy"}', "no_array"), ("", "malformed")])
+def test_a_broken_raw_file_leaves_the_tables_intact_by_default(spark, tmp_path, warehouse, body, reason):
+    warehouse.append(PLAYER_GAMES, player_rows(spark, [{"pts": 1}]))
+    warehouse.replace(PLAYERS, frame(spark, PLAYERS, [{"person_id": 1}]))
+    for path in (log_file([])["path"], "players/init-0.json"):
+        storage.write_text(spark, str(tmp_path / path), body)
+    landed = Dataset(spark, str(tmp_path))
+
     with pytest.raises(LoadRefused, match="data-0.json has no readable version"):
-        game_logs.load_game_day(logs(spark, error), warehouse, day(1), strict=True)
+        nightly.nightly_refresh(landed.landings(GAME_LOG_FEED), warehouse, day(1))
+    with pytest.raises(LoadRefused, match="init-0.json has no readable version"):
+        register.refresh_players(landed.landings(REGISTER_FEED), warehouse)
     assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,))
+    assert_rows(warehouse.read(PLAYERS), "person_id", (1,))
+    assert_rows(reasons(warehouse), "reason", (reason,))
+
+
+def test_a_snapshot_that_has_not_landed_erases_nothing_by_default(spark, warehouse):
+    warehouse.append(TEAM_GAMES, team_rows(spark, [{"pts": 1}]))
+    only_players = logs(spark, log_file([log_record(day(1))]))
+    with pytest.raises(LoadRefused, match="no file has landed for team_games 2024-25"):
+        game_logs.load_game_day(only_players, warehouse, day(1))
+    assert_rows(warehouse.read(TEAM_GAMES), "pts", (1,))
+
+
+def test_a_backfill_keeps_imported_games_of_another_season_on_a_shared_day(spark, warehouse):
+    stored = [{"season_id": "42023", "pts": 1}, {"season_id": "22024", "pts": 2}, {"season_id": None, "pts": 3}]
+    warehouse.replace(PLAYER_GAMES, player_rows(spark, stored, game_date=day(1)))
+    landings = logs(spark, log_file([log_record(day(1), 4), log_record(day(1), 5, SEASON_ID="21990")]))
+    for _ in range(2):
+        game_logs.backfill_game_logs(landings, warehouse, [2024])
+        assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (4,), (5,))
+
+
+def test_only_sound_snapshots_replace_the_rows_they_cover(spark, warehouse):
+    stored = [
+        {"season_id": "42023", "game_date": day(1), "pts": 1},
+        {"season_id": "42024", "game_date": day(2), "pts": 2},
+        {"season_id": None, "game_date": day(3), "pts": 3, "game_id": "001"},
+    ]
+    warehouse.replace(PLAYER_GAMES, player_rows(spark, stored))
+    files = [log_file([log_record(day(1), 9)] * 3), log_file("", "2023-24"), log_file([{}], entity="T")]
+    landings = {GAME_LOG_FEED: logs(spark, *files), REGISTER_FEED: frame(spark, REGISTER_FEED, [])}
+
+    with pytest.raises(LoadRefused, match="player_games 2023-24 is broken .*data-0.json; team_games 2024-25 is empty"):
+        load_checked_snapshots(landings, warehouse)
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (2,), (3,))
+
+    assert_rows(
+        load_checked_snapshots(landings, warehouse, go_on=True),
+        "table_name season verdict broken_paths rows_before rows_after",
+        ("player_games", "2024-25", "loaded", 0, 2, 3),
+        ("player_games", "2023-24", "broken", 1, 1, 1),
+        ("team_games", "2024-25", "empty", 0, 0, 0),
+    )
+    load_checked_snapshots(landings, warehouse, go_on=True)
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (9,), (9,), (9,))
 
 
 def test_a_snapshot_that_lost_its_records_empties_the_day(spark, warehouse):
@@ -150,9 +211,27 @@ def test_the_box_score_sync_writes_only_days_of_another_size(spark, warehouse):
     stored = [(day(1), 9), (day(2), 2), (day(2), 2), (day(3), 9), (day(4), 4)]
     assert_rows(warehouse.read(PLAYER_ADVANCED), "game_date player_id", *stored)
 
-    written = data_files(warehouse.folder("tables"))
-    assert sync.sync_box_scores(landings, warehouse, allow_gaps=True).actions.where("action != 'skip'").isEmpty()
-    assert data_files(warehouse.folder("tables")) == written
+
+def test_a_second_sync_parses_and_writes_nothing_but_still_sees_a_newer_landing(spark, tmp_path, warehouse):
+    def written() -> set[Path]:
+        return data_files(warehouse.root) - data_files(warehouse.folder("reports"))
+
+    warehouse.append(TEAM_GAMES, team_rows(spark, [{}, {}]))
+    deliver(tmp_path, BOX_SCORE_FEED, [box_file("0001", [1]), box_file("0002", [2])])
+    landed = Dataset(spark, str(tmp_path))
+    sync.sync_box_scores(landed.landings(BOX_SCORE_FEED), warehouse)
+
+    before = written()
+    # The damage is made up for the test: reading a staged record or a landed body would now fail.
+    for staged in data_files(warehouse.folder("staging", "box_scores", "records")):
+        staged.write_text("damaged")
+    untouchable = landed.landings(BOX_SCORE_FEED).withColumn("body", F.raise_error("body").cast("string"))
+    assert sync.sync_box_scores(untouchable, warehouse).actions.where("action != 'skip'").isEmpty()
+    assert written() == before
+
+    deliver(tmp_path, BOX_SCORE_FEED, [box_file("0002", [2, 3], hour=1)])
+    sync.sync_box_scores(landed.landings(BOX_SCORE_FEED), warehouse)
+    assert_rows(warehouse.read(PLAYER_ADVANCED), "player_id", (1,), (2,), (3,))
 
 
 def test_a_box_score_sync_of_one_season_ignores_the_others(spark, warehouse):
@@ -199,38 +278,3 @@ def test_a_repair_handles_more_repeated_keys_than_it_broadcasts(spark, warehouse
     lines = [{"player_id": player, "pts": pts} for player in range(1500) for pts in range(1 + player % 4)]
     repaired = maintenance.dedupe_player_games(player_rows(spark, lines, game_id="1", game_date=day(1)), warehouse)
     assert_rows(repaired, "player_id pts copies", *((player, player % 4, 1 + player % 4) for player in range(1500)))
-
-
-def test_all_models_are_published_with_the_rows_of_their_sql(spark, samples):
-    database, sql = duckdb_over(samples / "sf0.001"), expected_sql()
-    expected = [
-        (name, model.kind, len(database.sql(sql[name]).fetchall()))
-        for name, model in MODELS.items()
-        if model.kind != "intermediate"
-    ]
-    assert [kind for _, kind, _ in expected].count("table") == 9
-    assert_rows(publishing.build_models(spark, str(samples / "sf0.001")), "model kind row_count", *expected)
-
-
-def test_a_chosen_model_comes_after_those_it_reads():
-    layers = [["final_game_dates"], ["final_matchups"], ["final_player_games"], ["finals_leaders"]]
-    assert build_order(["finals_leaders"]) == layers
-    with pytest.raises(ValueError, match="no model named typo"):
-        build_order(["typo"])
-
-
-def test_a_failed_model_stops_only_its_dependants_and_a_rerun_replaces_results(spark, samples, warehouse):
-    source, database = Dataset(spark, str(samples / "sf0.001")), f"league_{uuid.uuid4().hex}"
-    chosen = ["final_team_games", "total_pts"]
-    broken = {**MODELS, "final_matchups": replace(MODELS["final_matchups"], build=lambda log, _: log.select("typo"))}
-
-    report = build_models(source, warehouse, chosen, database, models=broken)
-    assert (list(report.failed), report.skipped) == (["final_matchups"], ["final_team_games"])
-    assert set(report.published) == {"final_game_dates", "total_pts"}
-    with pytest.raises(BuildFailed, match="failed: final_matchups; skipped: final_team_games"):
-        report.require_success()
-
-    players = spark.table(f"{database}.total_pts").count()
-    build_models(source, warehouse, chosen, database, store_views=True).require_success()
-    assert spark.table(f"{database}.total_pts").count() == players
-    assert not spark.table(f"{database}.final_team_games").isEmpty()

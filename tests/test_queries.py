@@ -60,7 +60,7 @@ def test_query_matches_its_sql(results, folders, dataset, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_query_without_sql_copes(results, dataset, name):
-    fixed_size = {"create_tables": 414, "build_models": 27}
+    fixed_size = {"create_tables": 414, "build_models": 27, "model_catalog": 27, "rebuild_warehouse": 33}
     rows = results[dataset, name].result().num_rows
     assert rows == fixed_size[name] if name in fixed_size else bool(rows) == (dataset == "messy")
 

@@ -6,19 +6,20 @@ import json
 import os
 from datetime import date
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hoopstats.jobs.staging import flatten_seasons
 from hoopstats.quality.landed import audit_landed_files
 from hoopstats.schemas import PLAYERS, TABLES
-from hoopstats.sources.conform import conform
+from hoopstats.sources.conform import checked, conform
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, FEEDS, GAME_LOG_FEED, PLAYER_LOG
+from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, FEEDS, GAME_LOG_FEED, PLAYER_LOG
+from hoopstats.sources.json_lines import read_jsonl, write_jsonl
 from hoopstats.sources.landings import current_files, read_responses, select_landings
-from hoopstats.sources.staging import read_jsonl, staged_scope, write_jsonl
+from hoopstats.sources.staging import Staging
 from support.compare import assert_same_rows
 from support.rows import assert_rows, box_file, data_files, day, deliver, frame, listed, log_file, log_record, moment
 
@@ -38,7 +39,11 @@ BODIES = st.builds(
 
 
 def conformed(spark, target, records: list[dict]):
-    return conform(spark.createDataFrame(pa.table({"record": [json.dumps(record) for record in records]})), target)
+    """The ``errors`` of each record in order, and its typed columns if it is valid."""
+    feed = DETAIL_FEED if target is DETAIL else GAME_LOG_FEED
+    landed = read_responses(frame(spark, feed, [log_file(json.dumps({target.array: records}))]), feed)
+    errors = checked(landed, target).select("position", "errors")
+    return errors.join(conform(landed, target), "position", "left").orderBy("position")
 
 
 def status_by_python(body: str) -> tuple:
@@ -97,6 +102,33 @@ def test_what_fits_a_column(spark, field, fitting, misfits):
     assert listed(found, field.lower(), "errors") == expected
 
 
+def test_bare_numbers_keep_all_their_digits(spark, warehouse):
+    fields = [
+        '"PLAYER_ID": 9007199254740993.0',
+        '"PLAYER_ID" : 9223372036854775807.0',
+        '"PTS": 12.00000000000000001',
+        '"TEAM_NAME":22400001.0',
+        '"TEAM_NAME": 1.50, "PTS": 1.2e1',
+        r'"TEAM_NAME": "A\": 1.50, B"',
+    ]
+    records = ", ".join(f'{{"GAME_ID": "1", "GAME_DATE": "2024-11-01", {field}}}' for field in fields)
+    landings = frame(spark, GAME_LOG_FEED, [log_file(f'{{"LeagueGameLog": [{records}]}}')])
+    staging = Staging(warehouse, GAME_LOG_FEED)
+    staging.update(landings)
+
+    (refused,) = staging.quarantine().collect()
+    assert refused.errors == ["bad:PTS"] and refused.record.endswith('"PTS":12.00000000000000001}')
+    unstaged = conform(read_responses(landings, GAME_LOG_FEED), PLAYER_LOG)
+    for rows in (staging.rows(staging.current(), PLAYER_LOG), unstaged):
+        assert listed(rows.orderBy("position"), "player_id", "team_name", "pts") == [
+            (9007199254740993, None, None),
+            (2**63 - 1, None, None),
+            (None, "22400001.0", None),
+            (None, "1.50", 12),
+            (None, 'A": 1.50, B', None),
+        ]
+
+
 def test_every_fault_of_a_record_is_listed(spark):
     found = conformed(spark, PLAYER_LOG, [{"game_id": "1", "GAME_DATE": None, "NOTE": None, "PTS": "x", "AST": 0.5}])
     faults = ["bad:AST", "bad:PTS", "missing:GAME_DATE", "missing:GAME_ID", "unknown:NOTE", "unknown:game_id"]
@@ -110,7 +142,7 @@ def test_a_detail_records_date_fills_two_columns(spark):
     assert listed(found, "game_date", "game_ts", "errors") == [
         (day(1), "2024-11-01T19:30:00", []),
         (day(1), "2024-11-01", []),
-        (None, "T1", ["bad:GAME_DATE"]),
+        (None, None, ["bad:GAME_DATE"]),
         (None, None, ["missing:GAME_DATE", "unknown:GAME_TS"]),
     ]
 
@@ -120,7 +152,8 @@ def test_every_table_survives_being_written_as_records(spark, samples, target):
     rows = Dataset(spark, str(samples / "sf0.001")).read(target.table).select(*target.fields)
     sources = {field: column for column, field in target.fields.items()}
     records = rows.select(F.to_json(F.struct(*(F.col(c).alias(field) for field, c in sources.items()))).alias("record"))
-    assert_same_rows(conform(records, target).where("size(errors) = 0").select(*rows.columns).toArrow(), rows.toArrow())
+    typed = conform(records.withColumn("entity", F.lit(target.entity)), target)
+    assert_same_rows(typed.select(*rows.columns).toArrow(), rows.toArrow())
 
 
 def test_staging_keeps_nulls_zeros_and_odd_text(spark, tmp_path):
@@ -131,17 +164,16 @@ def test_staging_keeps_nulls_zeros_and_odd_text(spark, tmp_path):
 
     (staged_file,) = data_files(str(tmp_path / "season=2024-25" / "entity=player"))
     assert [json.loads(line)["record"] for line in staged_file.read_bytes().splitlines()] == [{}, record]
-    staged = read_jsonl(spark, str(tmp_path)).drop("game_date")
+    staged = read_jsonl(spark, str(tmp_path))
     assert_same_rows(staged.toArrow(), records.select(*staged.columns).toArrow())
 
 
 def test_restaging_empties_folders_in_scope_and_leaves_the_others(spark, tmp_path):
-    def stage(files, scope):
-        write_jsonl(read_responses(frame(spark, GAME_LOG_FEED, files), GAME_LOG_FEED), str(tmp_path), scope)
+    def stage(files, years):
+        return flatten_seasons(frame(spark, GAME_LOG_FEED, files), GAME_LOG_FEED, str(tmp_path), years)
 
     stage([log_file([{"N": 1}]), log_file([{"N": 2}], entity="T"), log_file([{"N": 3}], "2023-24")], None)
-    stage([log_file([{"N": 4}])], staged_scope([2024], None))
-    assert_rows(read_jsonl(spark, str(tmp_path)), "season record", ("2024-25", '{"N":4}'), ("2023-24", '{"N":3}'))
+    assert_rows(stage([log_file([{"N": 4}])], [2024]), "season record", ("2024-25", '{"N":4}'), ("2023-24", '{"N":3}'))
 
 
 def test_a_tree_of_json_files_reads_like_a_table_of_landings(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,17 @@ INPUTS = {
 APPEND_ONLY = ("stream_game_results", "stream_triple_double_alerts")
 
 
-def writes_an_output_table(rows, folder, *_) -> bool:
-    return "/streams/" not in folder
+def commits_a_batch(spark, location, _) -> bool:
+    """Whether a marker is the last thing that a batch writes, after its tables."""
+    return "/live/" in location or "/loaded/" in location
+
+
+def forget_last_commit(warehouse) -> None:
+    """Leave a stream as if it had stopped after writing its last batch, but before noting that it had."""
+    last = max(Path(warehouse.folder("streams")).glob("*/checkpoint/commits/[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    for checksum in last.parent.glob(f"*{last.name}*.crc"):
+        checksum.unlink()
 
 
 @pytest.mark.parametrize("name", INPUTS)
@@ -47,8 +57,11 @@ def test_shuffled_deliveries_and_a_stop_give_the_batch_answer(spark, tmp_path, w
 
     for source in INPUTS[name]:
         deliver(folder, source, everything[source][1::2] + everything[source][:20])
-    if name not in APPEND_ONLY:
-        with stopped_at(storage, "overwrite_partitions", writes_an_output_table, after=True):
+    if name in APPEND_ONLY:
+        query(spark, str(folder))
+        forget_last_commit(warehouse)
+    else:
+        with stopped_at(storage, "write_text", commits_a_batch):
             query(spark, str(folder))
 
     found = query(spark, str(folder)).toArrow()
@@ -75,17 +88,17 @@ def test_a_new_snapshot_rewrites_only_its_days_and_empties_those_it_drops(spark,
     assert_rows(refused, "reason", ("bad:PTS",), ("malformed",))
 
 
-def test_a_batch_does_not_read_the_records_of_other_seasons(spark, tmp_path, warehouse):
+def test_a_batch_reads_neither_other_days_nor_replaced_snapshots(spark, tmp_path, warehouse):
     landed = Dataset(spark, str(tmp_path))
-    deliver(tmp_path, GAME_LOG_FEED, [log_file([log_record(date(2020, 1, 1), 1)], "2019-20")])
-    loads.stream_game_days(landed.stream_landings(GAME_LOG_FEED), warehouse)
-    # The damage is made up for the test: reading the old season's kept records would now fail.
-    (kept,) = data_files(warehouse.folder("streams", "game_logs", "player_games"))
-    kept.write_text("damaged")
-
-    deliver(tmp_path, GAME_LOG_FEED, [log_file([log_record(day(1), 2)])])
-    loads.stream_game_days(landed.stream_landings(GAME_LOG_FEED), warehouse)
-    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,), (2,))
+    others = [log_file([log_record(date(2020, 1, 1), 10)], "2019-20"), log_file([log_record(day(2), 20)], part=1)]
+    deliver(tmp_path, GAME_LOG_FEED, others)
+    for hour in range(5):
+        deliver(tmp_path, GAME_LOG_FEED, [log_file([log_record(day(1), hour)], hour=hour)])
+        loads.stream_game_days(landed.stream_landings(GAME_LOG_FEED), warehouse)
+        # The damage is made up for the test: reading any record that has been staged so far would now fail.
+        for staged in data_files(warehouse.folder("staging", "game_logs", "records")):
+            staged.write_text("damaged")
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (4,), (10,), (20,))
 
 
 def test_the_file_of_an_unknown_game_is_quarantined_until_it_lands_again(spark, tmp_path, warehouse):

@@ -120,13 +120,44 @@ def test_a_merge_stopped_between_clearing_and_filling_a_day_loses_nothing(spark,
     assert points(stocked) == [1, 3, 4, 20]
 
 
+def test_recovering_a_stopped_merge_also_empties_the_day_that_a_key_has_left(spark, stocked):
+    with stopped_at(storage, "overwrite_partitions"):
+        stocked.merge(PLAYER_GAMES, player_rows(spark, [{"game_id": "c", "game_date": day(9), "pts": 40}]))
+    stocked.recover(PLAYER_GAMES)
+    assert points(stocked) == [1, 2, 3, 40]
+
+
+def test_replacing_days_asks_for_no_data_file_by_name(spark, stocked, monkeypatch):
+    found, matching = [], storage.matching
+    monkeypatch.setattr(storage, "matching", lambda *pattern: found.extend(names := matching(*pattern)) or names)
+    for _ in range(2):
+        stocked.replace_days(PLAYER_GAMES, player_rows(spark, [{}]), [day(1), day(2)])
+    assert found and not any("part-" in name for name in found)
+
+
+def test_sql_sees_the_same_rows_as_the_library_after_every_kind_of_write(spark, stocked):
+    database, rows = f"league_{uuid.uuid4().hex}", player_rows(spark, [{"pts": 10}, {"pts": 20}])
+    steps = [
+        (PLAYER_GAMES, lambda table: stocked.register(database, [table])),
+        (PLAYER_GAMES, lambda table: stocked.append(table, rows)),
+        (PLAYER_GAMES, lambda table: stocked.replace_days(table, rows, [day(1), OLD_DAY])),
+        (PLAYER_GAMES, lambda table: stocked.merge(table, rows)),
+        (PLAYER_GAMES, lambda table: stocked.replace(table, rows)),
+        (PLAYERS, lambda table: stocked.register(database, [table])),
+        (PLAYERS, lambda table: stocked.replace(table, frame(spark, table, [{"person_id": 2}]))),
+    ]
+    for table, step in steps:
+        step(table)
+        assert_same_rows(spark.table(f"{database}.{table.name}").toArrow(), stocked.read(table).toArrow())
+
+
 def test_created_tables_match_their_declarations_and_keep_their_rows(spark, warehouse):
     database = f"league_{uuid.uuid4().hex}"
-    catalog.create_tables(warehouse, database)
+    warehouse.register(database)
     assert spark.table(f"{database}.player_games").isEmpty()
 
     warehouse.append(PLAYER_GAMES, player_rows(spark, STORED))
-    catalog.create_tables(warehouse, database)
+    warehouse.register(database)
     assert_rows(spark.table(f"{database}.player_games_b2000"), "game_date pts", (OLD_DAY, 1))
     assert_same_rows(spark.table(f"{database}.player_games").toArrow(), warehouse.read(PLAYER_GAMES).toArrow())
     assert spark.catalog.getTable(f"{database}.players").description == PLAYERS.description
