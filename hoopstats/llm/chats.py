@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.llm.frames import let
-from hoopstats.llm.json_schema import violations
+from hoopstats.llm.json_schema import parsed, violations
 from hoopstats.operators.joins import lookup, union_all
 from hoopstats.runtime import checkpointed
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _CALL_KEY = ["conv_id", "id"]
+_IS_RESULT = "role <=> 'tool'"
 
 
-def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part: int = 4096) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, tools: DataFrame, turns_per_part: int = 4096, max_part_size: int = 65_536
+) -> DataFrame:
     """Link results to their calls, order and validate them, and serialise each conversation.
 
     Calls and results are hash-joined on conversation and call id. The order is topological: messages follow their
@@ -36,59 +39,86 @@ def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part:
     ``missing result``, a ``repeated result``, and a ``result without call`` (which stays at its own turn).
 
     Repeated rows count once. Messages that share a turn are ordered by their JSON, and those without a turn come
-    first, in part 0. A null text is empty and a null ``conv_id`` is a conversation of its own. The two tool columns
-    may be absent, and other columns are ignored. So that no task gathers an endless conversation, every
-    ``turns_per_part`` turn numbers begin a new ``part``; results stay in the part of their call.
+    first, in part 0. A null text is empty, a long one is kept whole, and a null ``conv_id`` is a conversation of its
+    own. The two tool columns may be absent, other columns are ignored whatever their names, and no rows give no rows.
+
+    So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers begin a new ``part``;
+    results stay in the part of their call. Where so many rows share their turns that a part still has more than
+    ``max_part_size`` messages and calls, it is dealt into several rows by ``piece``, each with the error
+    ``crowded turns``.
 
     Returns:
-        ``conv_id, part, n_messages, n_calls, errors, valid, json``.
+        ``conv_id, part, piece, n_messages, n_calls, errors, valid, json``.
     """
-    messages = checkpointed(_with_ordered_calls(_distinct_messages(messages)))
-    calls = messages.select("conv_id", "turn", "n_ordered", F.posexplode("calls").alias("step", "call"))
+    messages = _with_ordered_calls(_tidied(messages))
+    # Links and faults follow from the messages without their texts, which are shuffled only to be put together.
+    outline = checkpointed(messages.withColumn("text", F.unhex(F.md5("text"))).distinct())
+    calls = outline.select("conv_id", "turn", "n_ordered", F.posexplode("calls").alias("step", "call"))
     calls = calls.select("conv_id", "turn", "step", "call.*", F.expr("step >= n_ordered AS circular"))
-    results = messages.where("role = 'tool'")
-
     first_calls = calls.where("id IS NOT NULL").groupBy(*_CALL_KEY)
     first_calls = first_calls.agg(F.expr("min(struct(turn, step, name)) AS call"), F.expr("count(*) AS uses"))
     first_calls = checkpointed(first_calls)
-    linked = lookup(results, first_calls.hint("shuffle_hash"), _CALL_KEY)
-    linked = linked.withColumn("anchor", F.expr("if(call IS NULL, turn, call.turn)"))
-
-    spoken = messages.where("role IS DISTINCT FROM 'tool'").select(
-        "conv_id",
-        F.col("turn").alias("anchor"),
-        _entry(F.col("turn"), F.lit(-1), role=F.col("role"), tool_calls=_canonical_calls(F.col("calls"))),
-        F.size("calls").alias("n_calls"),
+    faults = [
+        _call_faults(calls, tools),
+        _link_faults(first_calls, outline.where(_IS_RESULT)),
+        _dependency_faults(calls, first_calls),
+    ]
+
+    part = F.coalesce(F.floor(F.col("anchor") / turns_per_part), F.lit(0))
+    sizes = _anchored(outline, first_calls).groupBy("conv_id", part.alias("part"))
+    sizes = sizes.agg(F.ceil(F.sum(1 + F.size("calls")) / max_part_size).alias("n_pieces"))
+    contents = union_all([_entries(_anchored(messages, first_calls)), *faults]).withColumn("part", part)
+    return _assembled(lookup(contents, checkpointed(sizes.where("n_pieces > 1")), ["conv_id", "part"]))
+
+
+def _anchored(messages: DataFrame, first_calls: DataFrame) -> DataFrame:
+    """Add each result's ``call``, and as ``anchor`` the turn that a message belongs to: its call's, or its own."""
+    results = lookup(messages.where(_IS_RESULT), first_calls.hint("shuffle_hash"), _CALL_KEY)
+    linked = union_all([messages.where(f"NOT {_IS_RESULT}"), results])
+    return linked.withColumn("anchor", F.expr("if(call IS NULL, turn, call.turn)"))
+
+
+def _entries(anchored: DataFrame) -> DataFrame:
+    """Each message as JSON in an ``entry`` that sorts by its place: its anchor, and its step within that turn."""
+    members = F.struct(
+        F.col("text").alias("content"),
+        F.col("call.name"),
+        F.col("role"),
+        F.col("id").alias("tool_call_id"),
+        _canonical_calls(F.col("calls")).alias("tool_calls"),
     )
-    answers = linked.select(
+    step = F.expr(f"if({_IS_RESULT}, coalesce(call.step, {2**31 - 1}), -1) AS step")
+    as_json = F.to_json(members, {"ignoreNullFields": "true"}).alias("json")
+    return anchored.select(
         "conv_id",
         "anchor",
-        _entry(
-            F.col("anchor"),
-            F.coalesce("call.step", F.lit(2**31 - 1)),
-            name=F.col("call.name"),
-            role=F.col("role"),
-            tool_call_id=F.col("id"),
-        ),
-        F.when(F.col("call").isNull(), _error(F.lit("result without call"))).alias("error"),
+        F.struct("anchor", step, "turn", as_json, F.size("calls").alias("n_calls")).alias("entry"),
+        F.when(F.expr(f"{_IS_RESULT} AND call IS NULL"), _error(F.lit("result without call"))).alias("error"),
     )
-    faults = union_all(
-        [_call_faults(calls, tools), _link_faults(first_calls, results), _dependency_faults(calls, first_calls)]
+
+
+def _assembled(contents: DataFrame) -> DataFrame:
+    """Put the entries and errors of each part together; those of a crowded part in ``n_pieces`` pieces."""
+    piece = F.zeroifnull(F.pmod(F.xxhash64("entry", "error"), "n_pieces")).alias("piece")
+    crowded = F.array_compact(F.array(F.when(F.max("n_pieces") > 1, "crowded turns")))
+    gathered = contents.groupBy("conv_id", "part", piece).agg(
+        F.sort_array(F.collect_set("entry")).alias("entries"),
+        F.concat(crowded, F.sort_array(F.collect_set("error"))).alias("errors"),
     )
-    pieces = union_all([spoken, answers, faults])
-
-    part = F.coalesce(F.floor(F.col("anchor") / turns_per_part), F.lit(0)).alias("part")
-    in_order = F.array_join(F.sort_array(F.collect_list("entry"))["json"], ",")
-    return pieces.groupBy("conv_id", part).agg(
-        F.count("entry").alias("n_messages"),
-        F.coalesce(F.sum("n_calls"), F.lit(0)).alias("n_calls"),
-        F.sort_array(F.collect_set("error")).alias("errors"),
-        (F.count("error") == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
+    return gathered.select(
+        "conv_id",
+        "part",
+        "piece",
+        F.size("entries").cast("long").alias("n_messages"),
+        F.expr("aggregate(entries.n_calls, 0L, (total, n_calls) -> total + n_calls) AS n_calls"),
+        "errors",
+        (F.size("errors") == 0).alias("valid"),
+        F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")).alias("json"),
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _tidied(messages: DataFrame) -> DataFrame:
+    """The messages with ``calls``, never null, and the ``id`` of the call that a result answers."""
     present = {name.lower() for name in messages.columns}
 
     def optional(name: str, kind: str) -> Column:
@@ -98,7 +128,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(call["depends_on"], F.array()))))
         return F.struct(call["id"], call["name"], call["arguments"], needs)
 
-    is_result = F.col("role").eqNullSafe("tool")
+    is_result = F.expr(_IS_RESULT)
     calls = F.when(~is_result, F.transform(optional("tool_calls", TOOL_CALLS), tidied))
     return messages.select(
         "conv_id",
@@ -107,7 +137,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(calls, F.array()).cast(TOOL_CALLS).alias("calls"),
         F.when(is_result, optional("tool_call_id", "string").cast("string")).alias("id"),
-    ).distinct()
+    )
 
 
 def _with_ordered_calls(messages: DataFrame) -> DataFrame:
@@ -170,18 +200,11 @@ def _error(fault: Column) -> Column:
     return F.concat(F.coalesce("id", F.lit("?")), F.lit(": "), fault)
 
 
-def _entry(anchor: Column, step: Column, **fields: Column) -> Column:
-    """A message as JSON, behind its place in the conversation: the turn that it belongs to, and a step within it."""
-    members = F.struct(*(value.alias(name) for name, value in sorted({"content": F.col("text"), **fields}.items())))
-    as_json = F.to_json(members, {"ignoreNullFields": "true"})
-    return F.struct(anchor.alias("anchor"), step.alias("step"), "turn", as_json.alias("json")).alias("entry")
-
-
 def _canonical_calls(calls: Column) -> Column:
     """The calls with their keys in order, or null if there are none. A variant keeps its own keys sorted."""
 
     def canonical(call: Column) -> Column:
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
+        arguments = F.coalesce(parsed(call["arguments"]), call["arguments"].cast("variant"))
         needs = F.when(F.size(call["depends_on"]) > 0, call["depends_on"])
         fields = {"arguments": arguments, "depends_on": needs, "id": call["id"], "name": call["name"]}
         return F.struct(*(value.alias(name) for name, value in fields.items()))

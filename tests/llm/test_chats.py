@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoopstats.llm.chats import TOOL_CALLS, format_conversations
 from hoopstats.llm.json_schema import violations
+from hoopstats.runtime import checkpointed
 from support.rows import assert_rows, listed
 
 MESSAGES = f"conv_id string, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
@@ -71,7 +72,8 @@ def chats(spark, tools):
         (None, None, None, None, None, None),
         ("long", 0, "user", "word " * 500_000, None, None),
     ]
-    found = format_conversations(with_clashing_columns(table(spark, MESSAGES, rows)).repartition(3), tools)
+    stored = checkpointed(table(spark, MESSAGES, rows).repartition(3))
+    found = format_conversations(with_clashing_columns(stored), tools)
     return {row.conv_id: row for row in found.collect()}
 
 
@@ -122,7 +124,8 @@ def test_broken_links_are_reported_and_ids_do_not_reach_across_conversations(cha
 
 
 def test_arguments_are_checked_against_their_tools_schema(chats):
-    assert chats["arguments"].errors == ["a: malformed JSON", "b: unknown tool", "c: required at $.city", "e: malformed JSON"]
+    faults = ["a: malformed JSON", "b: unknown tool", "c: required at $.city", "e: malformed JSON"]
+    assert chats["arguments"].errors == faults
     assert messages_of(chats["arguments"])[0]["tool_calls"][0]["arguments"] == '{"ci'
 
 
@@ -137,6 +140,16 @@ def test_plain_chats_need_no_tool_columns_and_endless_ones_come_in_parts(spark,
     assert format_conversations(rows.limit(0), tools.limit(0)).isEmpty()
 
 
+def test_a_flood_at_one_turn_is_dealt_into_pieces_and_a_flood_of_copies_is_not(spark, tools):
+    flood = [asks("flood", 0, call("a")), *(row for turn in range(600) for row in answers("flood", turn, "a"))]
+    copies = [("copies", 0, "user", "hi", None, None)] * 600
+    found = format_conversations(table(spark, MESSAGES, flood + copies), tools, max_part_size=100).collect()
+    pieces = [chat for chat in found if chat.conv_id == "flood"]
+    assert sum(chat.n_messages for chat in pieces) == 601
+    assert all(chat.n_messages < 150 and "crowded turns" in chat.errors for chat in pieces)
+    assert [(chat.n_messages, chat.valid) for chat in found if chat.conv_id == "copies"] == [(1, True)]
+
+
 def test_the_link_is_a_hash_join_and_no_python_runs(spark, tools):
     rows = table(spark, MESSAGES, [asks("a", 0, call("a")), *answers("a", 1, "a")])
     plan = executed_plan(format_conversations(rows, tools))
