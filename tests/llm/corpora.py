@@ -6,11 +6,10 @@ import random
 import re
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from hoopstats.runtime import small_table as table
 
 ODD_TEXTS = [
     None,
@@ -22,12 +21,9 @@ ODD_TEXTS = [
     "ÉCOLE école Straße İstanbul 日本語 \N{BASKETBALL AND HOOP} e\N{COMBINING ACUTE ACCENT}",
 ]
 # Names that the operators use for their results or between their steps.
-CLASHING = "n_words N_REMOVED spans block id key row others place ids fingerprint host verdict kept item_ids a.b".split()
-
-
-def table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+CLASHING = """
+    n_words N_REMOVED spans block tie shard id key row others place ids fingerprint host verdict kept item_ids part a.b
+""".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -18,7 +18,8 @@ from hoopstats.llm.queries import RANK_FILE, TOKENIZER_FILE, tokenizer_path
 from hoopstats.llm.vocabulary import SPLIT_PATTERN, read_rank_file, read_tokenizer_file
 from support.rows import assert_rows
 
-_PARTS = [*"aaab  \n\t'sdé0.!", "'ll", "'S", "<|endoftext|>", "<|", " the", "\xa0", "\x1c", "語", "\N{ROCKET}", chr(0x323B0)]
+_PARTS = [*"aaab  \n\t'sdé0.!", "'ll", "'S", "<|endoftext|>", "<|", " the", "\xa0", "\x1c"]
+_PARTS += ["語", "\N{ROCKET}", chr(0x323B0)]
 TEXTS = [
     *ODD_TEXTS * 2,
     *("".join(random.Random(seed).choices(_PARTS, k=seed)) for seed in range(200)),
@@ -76,7 +77,8 @@ def test_a_token_that_merging_never_reaches_gets_no_shortcut(spark, tmp_path):
     vocabulary = read_tokenizer_file(path)
     assert {token for token in tokens.whole_tokens(vocabulary).to_pylist() if len(token) > 1} == {b"bc", b"ab"}
     assert len(Tokenizer.from_file(str(path)).encode("abc")) == 2
-    assert_rows(tokens.count_tokens(documents(spark, ["abc", "ab"]), vocabulary), "text n_tokens", ("abc", 2), ("ab", 1))
+    counted = tokens.count_tokens(documents(spark, ["abc", "ab"]), vocabulary)
+    assert_rows(counted, "text n_tokens", ("abc", 2), ("ab", 1))
 
 
 def test_other_kinds_of_tokenizer_are_refused():

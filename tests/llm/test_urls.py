@@ -60,12 +60,14 @@ def test_the_index_finds_what_a_scan_of_all_rules_finds(spark, monkeypatch, coll
 
     rules = [(*address(), rng.choice(["allow", "block"])) for _ in range(150)]
     index = build_rule_index(table(spark, RULES, rules), shard_bytes=10**6 if colliding else 1000)
-    expected = [(f"http://{host}{path}", *best_by_scan(rules, host, path)) for host, path in (address() for _ in range(500))]
+    addresses = [address() for _ in range(500)]
+    expected = [(f"http://{host}{path}", *best_by_scan(rules, host, path)) for host, path in addresses]
     assert_rows(judge_urls(pages(spark, (row[0] for row in expected)), index), "url rule verdict", *expected)
 
 
 def test_odd_rules_and_empty_tables(spark):
-    rules = table(spark, RULES, [("A.org", None, "allow"), (None, "/", "allow"), ("b", ".org", "allow"), ("c", "", None)])
+    odd = [("A.org", None, "allow"), (None, "/", "allow"), ("b", ".org", "allow"), ("c", "", None)]
+    rules = table(spark, RULES, odd)
     addresses = pages(spark, ["x://a.org", "x://b.org", "x://c"])
     judged = judge_urls(addresses, build_rule_index(rules), default="block")
     assert_rows(judged, "rule verdict", ("a.org", "allow"), (None, "block"), ("c", "block"))
