@@ -156,7 +156,8 @@ class _Coder:
             suffix, context = places
             as_context = (counts, counts == 1, counts == 2, counts > 2)
             figures = [np.bincount(context, weights, len(grams)) for weights in as_context]
-            yield self._partial(grams, [np.bincount(suffix, minlength=len(grams)), *figures])
+            # Begin marks alone are a context with a count of 0, and so precede nothing.
+            yield self._partial(grams, [np.bincount(suffix, counts > 0, len(grams)), *figures])
 
     def _partial(self, grams: np.ndarray, figures: Sequence[np.ndarray]) -> pa.RecordBatch:
         deal = self.deal(grams)

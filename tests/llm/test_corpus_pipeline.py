@@ -25,7 +25,7 @@ PLANTED = {
 
 
 def write_folder(spark, folder, rows) -> str:
-    docs = table(spark, DOCUMENTS, [(key, text, None, None, text and len(text)) for key, text in rows])
+    docs = table(spark, DOCUMENTS, [(key, text, None, None, len(text or "")) for key, text in rows])
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, 1, None) for key in range(70)] + [(100, 0, 0), (101, None, None)]
     table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")

@@ -64,8 +64,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, training):
     texts = [*TRAINING[:5], *ODD_TEXTS, "w1 " * 9, prose("new", 50, 200), prose("long", 20_000, 200)]
     model = kneser_ney.train(documents(spark, training), order, shard_words=300)
     found = by_id(model.perplexities(documents(spark, texts), block_bytes=1000))
-    expected = list(map(TextbookModel(training, order).perplexity, texts))
-    assert [row["perplexity"] for row in found] == pytest.approx(expected, rel=1e-5)
+    expected = map(TextbookModel(training, order).perplexity, texts)
+    assert [row["perplexity"] for row in found] == [value and pytest.approx(value, rel=1e-5) for value in expected]
     assert [row["n_words"] for row in found] == [len(words_of(text)) for text in texts]
 
 
