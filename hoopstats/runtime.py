@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and streams run the same few hundred generated classes again and again; by default 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_PARALLEL_JOBS = 8
