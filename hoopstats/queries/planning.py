@@ -16,7 +16,7 @@ from hoopstats.sources.conform import checked, conform, is_valid
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, GAME_LOG_FEED, Target
 from hoopstats.sources.game_dates import game_calendar, with_game_dates
-from hoopstats.sources.landings import current_files, file_records, read_responses
+from hoopstats.sources.landings import current_files, file_records, parsing_in_parallel, read_responses
 
 
 def pending_inputs(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -52,7 +52,8 @@ def reconcile_staged(spark: SparkSession, folder: str) -> DataFrame:
     games = dataset.read(TEAM_GAMES)
     files = with_game_dates(current_files(dataset.landings(feed), feed), game_calendar(games))
     valid = checked(file_records(files, feed), *feed.targets).where(is_valid())
-    counts = checkpointed(valid.groupBy("entity", "game_date").agg(F.count("*").alias("records")))
+    with parsing_in_parallel(spark):
+        counts = checkpointed(valid.groupBy("entity", "game_date").agg(F.count("*").alias("records")))
 
     def plan(target: Target) -> DataFrame:
         staged = counts.where(F.col("entity") == target.entity)

@@ -28,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and streams run the same few hundred generated classes again and again; by default 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every job would otherwise render its plan in full for the UI, and ask the session for classes that it has none of.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_PARALLEL_JOBS = 8

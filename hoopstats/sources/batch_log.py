@@ -54,6 +54,11 @@ class BatchLog:
 
     def add(self, rows: DataFrame) -> None:
         """Add a batch. Of several of its rows with the same key, any one is kept."""
+        self.prepare(rows)
+        self.commit()
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Write the next batch, in place of any earlier attempt at it. It does not count yet."""
         batch = self.last_batch() + 1
         own, *kept = _folders(batch)
         absorbed = self._stored([name for name in _folders(batch - 1) if name not in kept])
@@ -62,7 +67,11 @@ class BatchLog:
         if self._clustered_by:
             merged = merged.sortWithinPartitions(*self._clustered_by)
         merged.write.parquet(f"{self._folder}/{own}", "overwrite")
-        storage.write_text(self._spark, f"{self._folder}/{own}/_batch_{batch}", "")
+
+    def commit(self) -> None:
+        """Make the batch that has just been prepared count."""
+        batch = self.last_batch() + 1
+        storage.write_text(self._spark, f"{self._folder}/{_folders(batch)[0]}/_batch_{batch}", "")
 
     def _stored(self, names: Sequence[str]) -> DataFrame:
         if not names:

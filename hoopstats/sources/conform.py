@@ -20,14 +20,15 @@ _NUMBER = r"r'^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 
 
 def _fits(text: str, sql_type: str) -> str:
-    """SQL for whether a text that is not null fits a column type."""
+    """SQL for whether a text that is not null fits a column type. The usual spelling is tried first."""
     exact = f"try_cast({text} AS decimal(38, 18))"
     return {
         "bigint": rf"""{text} RLIKE r'^-?[0-9]{{1,18}}\z' OR CASE
             WHEN {text} RLIKE r'^-?[0-9]+(\.0+)?\z' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
             WHEN {text} RLIKE {_NUMBER} AND {text} ILIKE '%e%' AND double({text}) % 1 = 0 AND {exact} % 1 = 0
                 THEN try_cast({exact} AS bigint) END IS NOT NULL""",
-        "double": f"{text} RLIKE {_NUMBER} AND abs(double({text})) < double('inf')",
+        "double": rf"""{text} RLIKE r'^-?[0-9]{{1,18}}(?:\.[0-9]+)?\z'
+            OR {text} RLIKE {_NUMBER} AND abs(double({text})) < double('inf')""",
         "date": rf"{text} RLIKE r'^(?!0000)[0-9]{{4}}(-[0-9][0-9]){{2}}\z' AND try_cast({text} AS date) IS NOT NULL",
         "boolean": f"{text} IN ('true', 'false', '1', '0')",
     }[sql_type]

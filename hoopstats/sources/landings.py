@@ -10,12 +10,14 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstats.functions.seasons import label_of, season_type_name
 from hoopstats.operators.ranking import greatest_per_key
+from hoopstats.runtime import default_settings
 from hoopstats.sources.feeds import ENTITY_KEY, Feed
 
 # Of two versions of a file, the one that is greater in these columns is the newer.
@@ -27,6 +29,13 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # written, unlike 12.50, 1e3 or one of more than 15 digits; and a field that has any other.
 _ROUND_TRIPS = r"-?(?:[0-9]+|(?!0\.000)[0-9]{1,7}\.(?:0|[0-9]{0,7}[1-9]))[\s,}]"
 _FRAGILE_NUMBER = rf'("(?<=[A-Z0-9]")\s*+:\s*+)(?!{_ROUND_TRIPS})(-?[0-9][0-9.eE+-]*)'
+# Finds all of those and a few more. It looks only at points and exponents, and so is much faster.
+_MAYBE_FRAGILE = r"[.eE](?<=[0-9].)(?:(?<=[eE]|[0-9]{8}.)|000|(?!(?:0|[0-9]{0,7}[1-9])[\s,}:]))"
+
+
+def parsing_in_parallel(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a job that parses shuffled bodies. Spark sizes tasks by compressed bytes, a tenth of the JSON."""
+    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})
 
 
 def path_key(key: str) -> Column:
@@ -60,7 +69,8 @@ def _seal() -> Column:
 def numbers_quoted(text: str, mark: Column | None = None) -> Column:
     """JSON with quotes, and within them ``mark``, around each field's number that parsing would not leave as it is."""
     digits = F.lit("$2") if mark is None else F.concat(mark, F.lit("$2"), mark)
-    return F.regexp_replace(text, F.lit(_FRAGILE_NUMBER), F.concat(F.lit('$1"'), digits, F.lit('"')))
+    quoted = F.regexp_replace(text, F.lit(_FRAGILE_NUMBER), F.concat(F.lit('$1"'), digits, F.lit('"')))
+    return F.when(F.col(text).rlike(_MAYBE_FRAGILE), quoted).otherwise(F.col(text))
 
 
 def record_count(feed: Feed) -> Column:

@@ -7,7 +7,9 @@ to the manifest. The records of a file that a later run replaces stay where they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import operator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstats.operators.joins import lookup, union_all
@@ -18,7 +20,14 @@ from hoopstats.sources.batch_log import BatchLog
 from hoopstats.sources.conform import checked, is_valid, typed_columns
 from hoopstats.sources.feeds import Feed, Target
 from hoopstats.sources.json_lines import read_jsonl, season_folder, season_scope, write_jsonl
-from hoopstats.sources.landings import VERSION, file_id, file_records, record_count, unreadable_reason
+from hoopstats.sources.landings import (
+    VERSION,
+    file_id,
+    file_records,
+    parsing_in_parallel,
+    record_count,
+    unreadable_reason,
+)
 from hoopstats.sources.quarantine import QUARANTINE_DDL, invalid_records, refused_files
 from hoopstats.sources.warehouse import Warehouse
 
@@ -50,17 +59,17 @@ class Staging:
         Without such landings, no body is read and nothing is written.
         """
         run, handled = self.last_run() + 1, self.handled()
+        new = landings.join(handled, list(VERSION), "left_anti")
         if run > 1:
-            earliest = landings.join(handled, list(VERSION), "left_anti").agg(F.min(F.unix_micros("landed_at")))
-            if (since := earliest.first()[0]) is None:
+            if (since := new.agg(F.min(F.unix_micros("landed_at"))).first()[0]) is None:
                 return
             # Unlike the join, this filter reaches the scan, so the bodies of older landings are not shuffled.
-            landings = landings.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+            landings, new = (rows.where(f"landed_at >= timestamp_micros({since})") for rows in (landings, new))
 
-        new = landings.join(handled, list(VERSION), "left_anti")
         new = new.withColumns({"file_id": file_id(self.feed), "readable": record_count(self.feed).isNotNull()})
         with cached(new.selectExpr(*handled.columns, "IF(readable, NULL, body) AS body").distinct()) as judged:
-            versions = union_all([handled, judged.selectExpr(*handled.columns, "true AS is_new")]).where("readable")
+            earlier = lookup(handled, judged, ["file_id"], "left_semi")
+            versions = union_all([earlier, judged.selectExpr(*handled.columns, "true AS is_new")]).where("readable")
             chosen = greatest_per_key(versions, ["file_id"], VERSION).where("is_new").select(*_LANDING)
             files = greatest_per_key(lookup(landings, chosen, VERSION, "inner"), ["file_id"], VERSION)
             self._stage(files, judged, run)
@@ -80,7 +89,7 @@ class Staging:
             entries = lookup(entries, among.select("file_id"), ["file_id"], "left_semi")
         if after_run is not None:
             entries = entries.where(F.col("run") <= after_run)
-        age = F.rank().over(Window.partitionBy("file_id").orderBy(*map(F.desc, VERSION)))
+        age = F.expr("rank() OVER (PARTITION BY file_id ORDER BY landed_at DESC, path DESC)")
         return entries.withColumn("age", age).where("age = 1").drop("age", "readable")
 
     def lost_files(self, landings: DataFrame) -> DataFrame:
@@ -115,15 +124,21 @@ class Staging:
         feed = self.feed
         day = F.expr(typed_columns(feed.targets[0]).get("game_date", "CAST(NULL AS date)"))
         parsed = checked(file_records(files, feed), *feed.targets).withColumn("game_date", F.when(is_valid(), day))
-        with cached(parsed.drop("fields")) as records:
-            unreadable = refused_files(judged.where("NOT readable"), feed, unreadable_reason())
-            refused = storage.gathered_by(invalid_records(records, feed).unionByName(unreadable))
-            writes = [
-                lambda: write_jsonl(records.where(is_valid()), f"{self._records}/run={run}", season_scope(None)),
-                lambda: refused.write.parquet(f"{self._quarantine}/run={run}", "overwrite"),
-            ]
-            in_parallel(self._spark, lambda write: write(), writes)
-            counts = records.groupBy(*_LANDING, "entity", "game_date").agg(
-                F.count_if(is_valid()).alias("records"), F.count_if(~is_valid()).alias("invalid")
-            )
-            self._manifest.add(union_all([judged.drop("body"), counts.withColumn("readable", F.lit(True))]))
+        with parsing_in_parallel(self._spark), cached(parsed.drop("fields")) as records:
+
+            def write_records() -> None:
+                write_jsonl(records.where(is_valid()), f"{self._records}/run={run}", season_scope(None))
+
+            def write_refusals() -> None:
+                unreadable = refused_files(judged.where("NOT readable"), feed, unreadable_reason())
+                refused = storage.gathered_by(invalid_records(records, feed).unionByName(unreadable))
+                refused.write.parquet(f"{self._quarantine}/run={run}", "overwrite")
+
+            def write_entries() -> None:
+                counts = records.groupBy(*_LANDING, F.lit(True).alias("readable"), "entity", "game_date").agg(
+                    F.count_if(is_valid()).alias("records"), F.count_if(~is_valid()).alias("invalid")
+                )
+                self._manifest.prepare(union_all([judged.drop("body"), counts]))
+
+            in_parallel(self._spark, operator.call, [write_records, write_refusals, write_entries])
+        self._manifest.commit()
