@@ -164,10 +164,11 @@ def _with_ordered_calls(messages: DataFrame) -> DataFrame:
 
 def _call_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """What is wrong with each call by itself. Of several schemas for one tool, the greatest text counts."""
-    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.expr("coalesce(max(parameters), '{}') AS schema"))
+    texts = tools.where("name IS NOT NULL").groupBy("name").agg(F.expr("coalesce(max(parameters), '{}') AS text"))
+    schemas = texts.select("name", F.lit(True).alias("is_known"), parsed(F.col("text")).alias("schema"))
     own = F.array(F.when(F.col("id").isNull(), "missing id"), F.when(F.col("circular"), "circular dependency"))
     checked = violations(F.col("arguments"), F.col("schema"))
-    faults = F.concat(own, F.when(F.col("schema").isNull(), F.lit(["unknown tool"])).otherwise(checked))
+    faults = F.concat(own, F.when(F.col("is_known"), checked).otherwise(F.lit(["unknown tool"])))
     # Stored, the schemas have a known size, from which Spark decides whether to broadcast them.
     return _errors(lookup(calls, checkpointed(schemas), ["name"]), F.col("turn"), faults)
 

@@ -29,14 +29,13 @@ def parsed(text: Column) -> Column:
 
 
 def violations(document: Column, schema: Column) -> Column:
-    """Where a JSON text breaks the schema in another, as an array of ``<keyword> at <path>``.
+    """Where a JSON text breaks a ``parsed`` schema, as an array of ``<keyword> at <path>``.
 
     The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems``,
     ``maxItems``, ``required``, ``properties``, ``additionalProperties`` and ``items`` are checked at any depth.
-    Others are ignored. Text that is null, is not JSON or repeats a key gives ``malformed JSON`` or
+    Others are ignored. Text that is null, is not JSON or repeats a key gives ``malformed JSON``, and a null schema
     ``malformed schema``.
     """
-    value, rules = parsed(document), parsed(schema)
 
     def progress(nodes: Column, found: Column) -> Column:
         return F.struct(nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found"))
@@ -45,14 +44,13 @@ def violations(document: Column, schema: Column) -> Column:
         found = F.concat(level["found"], F.flatten(F.transform(level["nodes"], _broken_keywords)))
         return progress(F.flatten(F.transform(level["nodes"], _children)), found)
 
-    # The walk goes level by level, and a schema cannot be deeper than it has braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(schema, F.lit(r"\{")))
-    walked = F.aggregate(levels, progress(F.array(_node(F.lit("$"), value, rules)), F.array()), descend)
-    return (
-        F.when(rules.isNull(), F.lit(["malformed schema"]))
-        .when(value.isNull(), F.lit(["malformed JSON"]))
-        .otherwise(walked["found"])
-    )
+    def walk(value: Column) -> Column:
+        # The walk goes level by level, and a document cannot be deeper than it has brackets.
+        levels = F.sequence(F.lit(0), F.regexp_count(document, F.lit(r"[\[{]")))
+        walked = F.aggregate(levels, progress(F.array(_node(F.lit("$"), value, schema)), F.array()), descend)
+        return F.when(value.isNull(), F.lit(["malformed JSON"])).otherwise(walked["found"])
+
+    return F.when(schema.isNull(), F.lit(["malformed schema"])).otherwise(let(parsed(document), walk))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:

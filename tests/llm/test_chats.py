@@ -10,7 +10,7 @@ from corpora import executed_plan, table, with_clashing_columns
 from pyspark.sql import functions as F
 
 from hoopstats.llm.chats import TOOL_CALLS, format_conversations
-from hoopstats.llm.json_schema import violations
+from hoopstats.llm.json_schema import parsed, violations
 from hoopstats.runtime import checkpointed
 from support.rows import assert_rows, listed
 
@@ -172,10 +172,11 @@ def test_each_keyword_is_checked_at_its_depth(spark):
             "type at $.stops[2]",
         ],
         "[]": ["type at $"],
+        "null": ["type at $"],
         '{"city": "Oslo", "city": "Bergen"}': ["malformed JSON"],
         '{"city": "Oslo"} and more': ["malformed JSON"],
         "": ["malformed JSON"],
     }
     rows = table(spark, "text string, schema string", [(text, json.dumps(WEATHER)) for text in cases] + [("1", "{")])
-    found = dict(listed(rows.select("text", violations(F.col("text"), F.col("schema")))))
+    found = dict(listed(rows.select("text", violations(F.col("text"), parsed(F.col("schema"))))))
     assert found == cases | {"1": ["malformed schema"]}
