@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Literal
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoopstats.functions.sql import qualified
 from hoopstats.operators.joins import lookup
 
 # A task works on about this much text at once; the arrays derived from it are some twenty times as large.
@@ -23,7 +25,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 def column(name: str) -> Column:
     """The column of exactly this name, also if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(qualified(name))
 
 
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
@@ -87,6 +89,16 @@ def total_bytes(rows: DataFrame, text: str) -> int:
     return rows.agg(F.sum(F.octet_length(column(text)))).first()[0] or 0
 
 
+def block_count(rows: DataFrame, size: int, block_bytes: int) -> int:
+    """Into how many blocks to deal ``size`` bytes of text: one per ``block_bytes``, and at least one per core.
+
+    Whatever occurs in every block sends one entry per block to the same shard. So that this stays within a shard's
+    usual load, blocks grow with the square root of a corpus of more than some terabytes, to 20 MB at 100 TB.
+    """
+    wanted = min(size / block_bytes, math.sqrt(size) / 2)
+    return max(math.ceil(wanted), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def having_key(
     rows: DataFrame, keys: DataFrame, key: str, how: Literal["left_semi", "left_anti"] = "left_semi"
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopstats.llm.arrays import Deal, bounds_of, pack, ranges, scrambled, unpack
-from hoopstats.llm.frames import column, columns_except, each_group, in_slices, slices, total_bytes
+from hoopstats.llm.frames import block_count, column, columns_except, each_group, in_slices, slices, total_bytes
 from hoopstats.llm.words import Words
 from hoopstats.operators.joins import union_all
 from hoopstats.runtime import checkpointed
@@ -64,8 +64,7 @@ class LanguageModel:
         ``key`` and text into blocks of about ``block_bytes`` of text; what is shuffled are their word ids.
         """
         scorer, coder = self.scorer, self.scorer.coder
-        parallelism = docs.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(total_bytes(docs, text) / block_bytes), parallelism)
+        n_blocks = block_count(docs, total_bytes(docs, text), block_bytes)
         results = StructType.fromDDL("n_words long, perplexity double")
         blocks = docs.select(
             F.pmod(F.xxhash64(column(key), column(text)), F.lit(n_blocks)).alias("block"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopstats.llm.arrays import Deal, covered, pack, run_sums, scrambled, unpack
-from hoopstats.llm.frames import column, columns_except, each_group, total_bytes
+from hoopstats.llm.frames import block_count, column, columns_except, each_group, total_bytes
 from hoopstats.llm.words import SPANS, Words
 
 # Counters stop here: it only matters whether a window repeats, not how often.
@@ -51,9 +51,9 @@ def remove_repeated_passages(
     on the input, not on what is left. Words are parted by ASCII white space and compared as they are.
 
     The sketch has ``sketch_depth`` rows of ``counters_per_byte`` counters for each byte of the corpus; the defaults
-    let through about 2% of the unique windows of prose. A task needs some fifty times ``block_bytes`` of memory, and
-    larger blocks pack the shuffles better. These settings change the cost, not the result. The chance that any two
-    different windows of 100 TB share a digest is about 1e-12.
+    let through about 2% of the unique windows of prose. A task needs some fifty times a block's size of memory, and
+    more ``block_bytes`` pack the shuffles better. These settings change the cost, not the result. The chance that
+    any two different windows of 100 TB share a digest is about 1e-12.
 
     A null or empty text, or one shorter than a window, is returned as it is. A text of any length is handled whole,
     in one task. Rows that share a key are ordered by a hash of their text, and a repeated row is a later copy. Null
@@ -65,7 +65,7 @@ def remove_repeated_passages(
     if min(window, sketch_depth, block_bytes) < 1:
         raise ValueError("window, sketch_depth and block_bytes must be at least 1")
     size = total_bytes(docs, text)
-    n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = block_count(docs, size, block_bytes)
     layout = _Layout(window, n_blocks, sketch_depth, max(1, math.ceil(size * counters_per_byte)))
     results = StructType.fromDDL(_RESULTS)
 
