@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -22,7 +21,7 @@ def literal(text: str) -> str:
 
 
 class Select:
-    """Decorates a function that returns a SELECT over the relations named by its first arguments.
+    """Decorates a function that returns a SELECT over the relations named by some of its arguments.
 
     Spark can keep a view in the catalog only as SQL text. Called with DataFrames in the place of those names, the
     function returns a DataFrame, and ``sql`` gives the text, so that a model and its view have one definition.
@@ -33,11 +32,16 @@ class Select:
         self.sql = sql
 
     def __call__(self, *arguments: object, **settings: object) -> DataFrame:
-        frames = list(itertools.takewhile(lambda argument: isinstance(argument, DataFrame), arguments))
-        spark, names = frames[0].sparkSession, [f"rows_{uuid.uuid4().hex}" for _ in frames]
+        spark = next(value.sparkSession for value in (*arguments, *settings.values()) if isinstance(value, DataFrame))
+
+        def named(value: object) -> object:
+            if not isinstance(value, DataFrame):
+                return value
+            name = f"rows_{uuid.uuid4().hex}"
+            # Dropping a view of the frame itself would also drop the frame from the cache.
+            value.select("*").createTempView(name)
+            views.callback(spark.catalog.dropTempView, name)
+            return name
+
         with ExitStack() as views:
-            for name, rows in zip(names, frames):
-                # Dropping a view of the frame itself would also drop the frame from the cache.
-                rows.select("*").createTempView(name)
-                views.callback(spark.catalog.dropTempView, name)
-            return spark.sql(self.sql(*names, *arguments[len(frames) :], **settings))
+            return spark.sql(self.sql(*map(named, arguments), **{key: named(value) for key, value in settings.items()}))

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from hoopstats.operators.joins import union_all
 
 
-def day_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+def day_counts(frames: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """One row per ``game_date`` of any of the frames, with each frame's number of rows in a column of its name.
 
-    A frame may be counted already: each of its rows then stands for as many as its column ``records`` says.
+    A frame may be counted already: each of its rows then stands for as many as its column ``records`` says. Days are
+    counted apart for each value of the columns ``by``.
     """
     sized = union_all(
-        rows.select("game_date", (F.col("records") if "records" in rows.columns else F.lit(1)).alias(name))
+        rows.select(*by, "game_date", (F.col("records") if "records" in rows.columns else F.lit(1)).alias(name))
         for name, rows in frames.items()
     )
-    return sized.groupBy("game_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in frames))
+    return sized.groupBy(*by, "game_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in frames))
 
 
 def season_counts(player_detail: DataFrame) -> DataFrame:
@@ -30,17 +31,19 @@ def season_counts(player_detail: DataFrame) -> DataFrame:
     return player_detail.groupBy("season_year").agg(F.count("*").alias("row_count")).orderBy("season_year")
 
 
-def _anchored_counts(anchor: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFrame:
-    counts = day_counts({"anchor": anchor, "staged": staged, "loaded": loaded})
+def _anchored_counts(anchor: DataFrame, staged: DataFrame, loaded: DataFrame, *by: str) -> DataFrame:
+    counts = day_counts({"anchor": anchor, "staged": staged, "loaded": loaded}, *by)
     return counts.where("anchor > 0").withColumn("loaded", F.expr("nullif(loaded, 0)"))
 
 
-def reconcile_staged(team_games: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFrame:
+def reconcile_staged(team_games: DataFrame, staged: DataFrame, loaded: DataFrame, *by: str) -> DataFrame:
     """The ``action`` for each day with games: ``create`` or ``replace`` it from the staged rows, or ``skip`` it.
 
-    A day is skipped if its counts match or nothing is staged, so no day is ever emptied.
+    A day is skipped if its counts match or nothing is staged, so no day is ever emptied. Several tables can be planned
+    at once, told apart by the columns ``by``.
     """
-    return _anchored_counts(team_games, staged, loaded).selectExpr(
+    return _anchored_counts(team_games, staged, loaded, *by).selectExpr(
+        *by,
         "game_date",
         "staged",
         "loaded",

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from hoopstats.functions.seasons import season_of
 from hoopstats.plans import reconcile, worklists
 from hoopstats.queries.inputs import AS_OF, landed, per_entity, source, team_log
-from hoopstats.runtime import checkpointed
 from hoopstats.schemas import FACTS, PLAYER_DETAIL, PLAYER_GAMES, PLAYERS, TEAM_GAMES
 from hoopstats.sources.conform import checked, conform, is_valid
 from hoopstats.sources.datasets import Dataset
-from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, GAME_LOG_FEED, Target
+from hoopstats.sources.feeds import BOX_SCORE_FEED, DETAIL, DETAIL_FEED, GAME_LOG_FEED
 from hoopstats.sources.game_dates import game_calendar, with_game_dates
-from hoopstats.sources.landings import current_files, file_records, parsing_in_parallel, read_responses
+from hoopstats.sources.landings import current_files, file_records, read_responses
 
 
 def pending_inputs(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -51,15 +50,10 @@ def reconcile_staged(spark: SparkSession, folder: str) -> DataFrame:
     dataset, feed = Dataset(spark, folder), BOX_SCORE_FEED
     games = dataset.read(TEAM_GAMES)
     files = with_game_dates(current_files(dataset.landings(feed), feed), game_calendar(games))
-    valid = checked(file_records(files, feed), *feed.targets).where(is_valid())
-    with parsing_in_parallel(spark):
-        counts = checkpointed(valid.groupBy("entity", "game_date").agg(F.count("*").alias("records")))
-
-    def plan(target: Target) -> DataFrame:
-        staged = counts.where(F.col("entity") == target.entity)
-        return reconcile.reconcile_staged(games, staged, dataset.read(target.table))
-
-    return per_entity(feed, plan)
+    staged = checked(file_records(files, feed), *feed.targets).where(is_valid())
+    days = games.select("game_date", F.explode(F.lit([target.entity for target in feed.targets])).alias("entity"))
+    loaded = per_entity(feed, lambda target: dataset.read(target.table).select("game_date"))
+    return reconcile.reconcile_staged(days, staged, loaded, "entity")
 
 
 def reconcile_anchored(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark sizes tasks by the compressed bytes of a shuffle, which for landed JSON are a tenth of the work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and streams run the same few hundred generated classes again and again; by default 100 are kept.

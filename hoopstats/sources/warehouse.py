@@ -247,6 +247,8 @@ class LayeredWarehouse(Warehouse):
         if own_days or is_replaced or not table.is_fact:
             parts += self._declare_files(table, database, table.name if table.is_fact else f"{table.name}_loaded")
         if not is_replaced:
+            # A catalog table would show a missing export as empty, whereas reading it raises.
+            self._history.read(table)
             inherited = [qualified(database, f"{table.name}_exported")]
             ddl.create_table(self.spark, inherited[0], table.ddl, self._history.location(table), table.description)
             if storage.exists(self.spark, self._additions.table_folder(table)):
