@@ -6,10 +6,11 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
+from typing import Generic
 
 from pyspark.sql import SparkSession
 
-from hoopstats.runtime import in_parallel
+from hoopstats.runtime import Result, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +20,7 @@ class StepsFailed(Exception):
 
 
 @dataclass
-class StepReport[Result]:
+class StepReport(Generic[Result]):
     """What each finished step returned, why the others failed, and which were skipped because an input had."""
 
     done: dict[str, Result] = field(default_factory=dict)
@@ -35,7 +36,7 @@ class StepReport[Result]:
         raise StepsFailed(f"{outcome}; {name}: {error}") from error
 
 
-def run_steps[Result](
+def run_steps(
     spark: SparkSession, needs: Mapping[str, Collection[str]], run: Callable[[str], Result]
 ) -> StepReport[Result]:
     """Call ``run`` for each step once the steps that it ``needs`` are done. Independent steps run side by side."""

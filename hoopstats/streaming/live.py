@@ -31,6 +31,16 @@ _STREAKS_DDL = (
     "last_date date"
 )
 _HEALTH_DDL = "feed string, hour_start timestamp, landings bigint, unreadable bigint, records bigint, body_bytes bigint"
+_UPDATED_TABLES = {
+    "career_totals": (_TOTALS_DDL, ["player_id"]),
+    "current_streaks": (_STREAKS_DDL, TEAM_SEASON),
+    "landing_health": (_HEALTH_DDL, ["feed", "hour_start"]),
+}
+
+
+def live_table(warehouse: Warehouse, name: str) -> LiveTable:
+    """``career_totals``, ``current_streaks`` or ``landing_health``, for its stream or for any reader."""
+    return LiveTable(warehouse, name, *_UPDATED_TABLES[name])
 
 
 def _fingerprint(rows: DataFrame) -> list[str]:
@@ -56,7 +66,7 @@ def stream_career_totals(player_games: DataFrame, warehouse: Warehouse, every: s
             F.max("game_date").alias("last_date"),
         )
     )
-    return LiveTable(warehouse, "career_totals", _TOTALS_DDL, ["player_id"]).follow(totals, every)
+    return live_table(warehouse, "career_totals").follow(totals, every)
 
 
 def stream_game_results(team_games: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
@@ -93,7 +103,7 @@ def stream_current_streaks(team_games: DataFrame, warehouse: Warehouse, every: s
     """
     name = "current_streaks"
     results = BatchLog(warehouse.spark, warehouse.folder("streams", name, "results"), _RESULTS_DDL, (), ["bucket"])
-    standings = LiveTable(warehouse, name, _STREAKS_DDL, TEAM_SEASON)
+    standings = live_table(warehouse, name)
 
     def apply(rows: DataFrame, _: int) -> None:
         # A stateful stream's own session does not split hot keys, so the batch is handed to the warehouse's.
@@ -131,4 +141,4 @@ def stream_landing_health(landings: Landings, warehouse: Warehouse, every: str |
             F.sum("bytes").alias("body_bytes"),
         )
     )
-    return LiveTable(warehouse, "landing_health", _HEALTH_DDL, ["feed", "hour_start"]).follow(hours, every)
+    return live_table(warehouse, "landing_health").follow(hours, every)

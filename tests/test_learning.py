@@ -173,6 +173,15 @@ def test_planted_feed_errors_are_flagged_and_little_else_is(spark, samples, seas
     assert len(flagged - planted) < 0.001 * player_games.count()
 
 
+def test_lines_that_the_feed_garbled_when_resending_them_are_flagged(spark, samples):
+    key, stored = list(PLAYER_GAMES.key), Dataset(spark, str(samples / "sf0.01")).read(PLAYER_GAMES)
+    resent = spark.read.parquet(str(samples / "sf0.01" / "resent_lines.parquet"))
+    change = F.expr("greatest(new.pts - old.pts, new.reb - old.reb, new.ast - old.ast)")
+    garbled = set(resent.alias("new").join(stored.alias("old"), key).where(change >= 20).select(*key).collect())
+    flagged = set(unusual_stat_lines(stored.join(resent, key, "left_anti").unionByName(resent)).select(*key).collect())
+    assert len(garbled) > 10 and len(garbled & flagged) >= 0.7 * len(garbled)
+
+
 def test_a_wild_line_is_flagged_whatever_its_minutes(spark):
     usual = [(2, 12), (4, 12)] * 40
     odd = [(90, 12), (90, None), (90, 0), (8, 0), (8, None), (8, 12), (0, 0)]
