@@ -79,7 +79,9 @@ def drop_near_duplicates(
     Exactly one row of each group stays. Null keys come last, and a hash of the text decides between rows that share
     a key. All texts without words form one group. No column is added or replaced, and no rows give no rows.
     """
-    identity = F.struct(column(key).isNull(), column(key).alias("key"), F.xxhash64(column(text))).alias("id")
+    identity = F.struct(column(key).isNull(), column(key).alias("key"), F.xxhash64(column(text)))
+    # Stored ids come back with nullable fields. Unless both sides agree on that, the join shuffles the texts again.
+    identity = identity.cast(docs.select(identity).schema.toNullable()[0].dataType).alias("id")
     groups = near_duplicate_groups(docs.select(identity, column(text).alias("text")), shingle, max_distance, "id")
     leaders = groups.where("id = component_id").select("id").distinct()
     # Repeats of a row are thinned out before the shuffle, and the join needs no other, so texts move once.

@@ -7,7 +7,7 @@ import random
 
 import pytest
 import xxhash
-from corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns, words_of
+from corpora import ODD_TEXTS, by_id, documents, executed_plan, prose, table, with_clashing_columns, words_of
 
 from hoopstats.llm.components import component_roots
 from hoopstats.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
@@ -85,3 +85,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept.columns == docs.columns
     assert_rows(kept, "doc_id text fingerprint", (3, "A  B", "mine"), (None, "c d", "mine"), (5, None, "mine"))
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_dropping_near_copies_shuffles_the_texts_once(spark, samples):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = executed_plan(drop_near_duplicates(unaided.read.parquet(str(samples / "sf0.001" / "documents.parquet"))))
+    assert plan.split("FileScan")[0].count("Exchange") == 1
