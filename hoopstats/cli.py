@@ -348,7 +348,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hoopstats").setLevel(logging.INFO)
     try:
         args.action(Run(args))
-    except (LoadRefused, suite.CheckFailed, StepsFailed, FileNotFoundError) as refusal:
+    except (LoadRefused, suite.CheckFailed, StepsFailed, FileNotFoundError, FileExistsError) as refusal:
         print(f"hoopstats: {refusal}", file=sys.stderr)
         return 1
     return 0

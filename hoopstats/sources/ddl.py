@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from hoopstats.functions.sql import literal
 from hoopstats.runtime import default_settings
 from hoopstats.sources.storage import absolute
 
+# Holds a digest of the location, because catalogs respell locations and hide values that look like secrets.
+_FOLDER_PROPERTY = "hoopstats.folder"
+
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database, unless it exists."""
@@ -25,13 +29,22 @@ def create_table(
     partitions: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a Parquet table over an existing folder, unless it is declared, and pick up what the folder holds now."""
-    clauses = [f"LOCATION {literal(absolute(spark, folder))}", f"COMMENT {literal(description)}"]
-    if partitions:
-        clauses.append(f"PARTITIONED BY ({', '.join(partitions)})")
-    if properties:
-        clauses.append(f"TBLPROPERTIES ({', '.join(' = '.join(map(literal, pair)) for pair in properties.items())})")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {' '.join(clauses)}")
+    """Declare a Parquet table over an existing folder, unless it is declared, and pick up what the folder holds now.
+
+    Raises:
+        FileExistsError: The name is taken by a table over another folder.
+    """
+    location = absolute(spark, folder)
+    digest = hashlib.sha256(location.encode()).hexdigest()
+    pairs = {**(properties or {}), _FOLDER_PROPERTY: digest}.items()
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning}
+        LOCATION {literal(location)} COMMENT {literal(description)}
+        TBLPROPERTIES ({", ".join(" = ".join(map(literal, pair)) for pair in pairs)})"""
+    )
+    if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_FOLDER_PROPERTY) != digest:
+        raise FileExistsError(f"{name} is already a table over another folder than {location}")
     # For its statistics, a repair would list the files of every partition.
     with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partitions else f"REFRESH TABLE {name}")

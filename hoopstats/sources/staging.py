@@ -95,11 +95,16 @@ class Staging:
 
         Each row also has the ``path``, ``landed_at`` and ``season`` of its file and its ``position`` there. Records
         that name no date of their own take the entry's.
+
+        Raises:
+            FileNotFoundError: One of those folders is gone, so that its days would load as empty.
         """
         entries = entries.where((F.col("entity") == target.entity) & (F.col("records") > 0))
         (folders,) = entries.agg(F.collect_set(F.format_string("run=%d/season=%s", "run", season_folder()))).first()
         fields = ", ".join(f"`{field}`: string" for field in target.declared_fields)
         scope = f"{storage.any_of(folders)}/entity={target.entity}"
+        if len(storage.matching(self._spark, f"{self._records}/{scope}")) < len(folders):
+            raise FileNotFoundError(f"{self._records} lacks records that its manifest lists")
         lines = read_jsonl(self._spark, self._records, scope, f"record struct<{fields}>, run bigint")
 
         typed = (f"{value} AS `{name}`" for name, value in typed_columns(target, "record").items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from dataclasses import astuple
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from hoopstats.sources import batch_log, storage
 from hoopstats.sources.batch_log import BatchLog
 from hoopstats.sources.feeds import GAME_LOG_FEED, PLAYER_LOG
 from hoopstats.sources.staging import Staging
+from hoopstats.sources.warehouse import Warehouse
 from support.rows import assert_rows, data_files, day, frame, log_file, log_record, moment
 from support.stops import stopped_at
 
@@ -64,6 +66,13 @@ def test_a_stopped_run_counts_for_nothing_and_leaves_nothing_to_the_next(warehou
     assert staging.quarantine().count() == 1
 
 
+def test_records_that_have_gone_from_the_staging_area_are_not_taken_for_none(spark, tmp_path, warehouse):
+    run(warehouse, scoring(1))
+    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("records"))
+    with pytest.raises(FileNotFoundError, match="lacks records that its manifest lists"):
+        assert_staged(Staging(Warehouse(spark, str(tmp_path / "copy")), GAME_LOG_FEED))
+
+
 def test_the_files_read_and_rows_rewritten_follow_the_batch_and_not_the_history(spark, tmp_path):
     log, batches = BatchLog(spark, str(tmp_path), "id bigint, value int", ["id"]), 20
     levels, seen, rows_written = math.ceil(math.log(batches, batch_log.FAN_IN)), set(), 0

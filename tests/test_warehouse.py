@@ -151,6 +151,13 @@ def test_sql_sees_the_same_rows_as_the_library_after_every_kind_of_write(spark,
         assert_same_rows(spark.table(f"{database}.{table.name}").toArrow(), stocked.read(table).toArrow())
 
 
+def test_a_database_cannot_show_one_warehouse_under_the_name_of_another(spark, tmp_path, warehouse):
+    database = f"league_{uuid.uuid4().hex}"
+    warehouse.register(database, [PLAYERS])
+    with pytest.raises(FileExistsError, match="already a table over another folder"):
+        Warehouse(spark, str(tmp_path / "other")).register(database, [PLAYERS])
+
+
 def test_created_tables_match_their_declarations_and_keep_their_rows(spark, warehouse):
     database = f"league_{uuid.uuid4().hex}"
     warehouse.register(database)
