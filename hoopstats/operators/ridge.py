@@ -1,95 +1,160 @@
 """Many sparse ridge regressions at once, by preconditioned conjugate gradients.
 
-The terms are laid out once by unknown and once by equation, and stay there; an iteration moves only vectors. The
-steps are in the order of Chronopoulos and Gear (1989), which needs one set of sums and one stored table for each.
+A group's unknowns are dealt into *bands*, and so are its equations. The terms of one band of each make a *tile*, which
+is packed into one row and stays where it is. A vector has one array per band, so an iteration joins and shuffles a
+few rows per tile and none per term. The steps are in the order of Chronopoulos and Gear (1989), which needs one set
+of sums and one stored table for each.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hoopstats.operators.joins import lookup
-from hoopstats.runtime import cached, checkpointed
+from hoopstats.runtime import cached, checkpointed, ship_with_tasks
 
-_UNKNOWN = ["group", "unknown"]
+ship_with_tasks(__name__)
 
+_BAND = ["group", "unknown_band"]
+_TILE = [*_BAND, "equation_band"]
+_PACKED_DDL = "unknown_places binary, unknown_count long, equation_places binary, equation_count long, weights binary"
+_TRIAL = "zip_with(residual, diagonal, (r, d) -> r / d)"
 
-def ridge_by_group(terms: DataFrame, penalty: float, tolerance: float, task_terms: int = 200_000) -> DataFrame:
+
+def ridge_by_group(terms: DataFrame, penalty: float, tolerance: float, task_terms: int = 1_000_000) -> DataFrame:
     """In each group, minimise the squared errors of the equations plus ``penalty`` times the squared unknowns.
 
     Args:
         terms: One row per term of an equation: ``group, equation, unknown, weight`` and the equation's ``target``.
+            They are read four times, so they should come from a stored table.
         penalty: Positive. No eigenvalue of the system is below it, which turns a residual into an error bound.
         tolerance: The greatest distance allowed between a group's solution and the exact one.
-        task_terms: About so many terms go to one task. An unknown or equation with more is cut into shares.
+        task_terms: About so many terms go to one task. A group with more is cut into several tiles.
 
     Returns:
         ``group, unknown, value``.
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
-    terms = checkpointed(_with_shares(terms, task_terms))
-    tasks = max(math.ceil(terms.count() / task_terms), 1)
-    state = terms.groupBy(*_UNKNOWN).agg(
-        F.max("unknown_shares").alias("shares"),
-        (F.expr("sum(weight * weight)") + penalty).alias("diagonal"),
-        F.expr("sum(weight * target) AS residual"),
-        *(F.lit(0.0).alias(name) for name in ("value", "direction", "effect", "last_energy", "step")),
-        F.lit(True).alias("unsolved"),
+    sizes = checkpointed(terms.groupBy("group").count())
+    tasks = math.ceil((sizes.agg(F.sum("count")).first()[0] or 1) / task_terms)
+    terms = _with_bands(terms, sizes, task_terms)
+    diagonal, residual = F.expr("sum(weight * weight)") + penalty, F.expr("sum(weight * target)")
+    unknowns = _by_band(terms, "unknown", diagonal=diagonal, residual=residual)
+    layout = _tiles(terms, unknowns, _by_band(terms, "equation")).repartition(tasks, *_TILE)
+
+    zeros = F.array_repeat(F.lit(0.0), F.array_size("diagonal"))
+    state = unknowns.drop("unknown").withColumns(
+        dict.fromkeys(("value", "direction", "effect"), zeros)
+        | {"last_energy": F.lit(0.0), "step": F.lit(0.0), "unsolved": F.lit(True)}
     )
-    with cached(_laid_out(terms, "unknown", tasks)) as columns, cached(_laid_out(terms, "equation", tasks)) as rows:
+    with cached(layout) as tiles:
         # Spark relies on the layout of a cached table only once it has been filled.
-        columns.union(rows).count()
+        tiles.count()
         while True:
-            trial = state.where("unsolved").withColumn("entry", F.expr("residual / diagonal"))
-            image = _product(rows, _product(columns, trial, "unknown", "equation"), "equation", "unknown")
+            trial = state.where("unsolved").withColumn("entries", F.expr(_TRIAL))
+            image = _product(tiles, _product(tiles, trial, "unknown", "equation"), "equation", "unknown")
             progress = Observation()
             state = checkpointed(
-                state.join(image.drop("shares").hint("shuffle_hash"), _UNKNOWN, "left")
-                .withColumn("image", F.zeroifnull("entry") + penalty * F.expr("residual / diagonal"))
-                .drop("entry")
+                state.join(image.drop("bands").hint("shuffle_hash"), _BAND, "left")
+                .withColumns({"entries": F.coalesce("entries", zeros), "penalty": F.lit(penalty)})
+                .withColumn("image", F.expr(_moved("entries", "penalty", _TRIAL)))
+                .drop("entries", "penalty")
                 .observe(progress, F.count_if("unsolved").alias("unsolved"))
             )
             if not progress.get["unsolved"]:
-                return state.select(*_UNKNOWN, "value")
+                named = state.select(*_BAND, "value").join(unknowns, _BAND)
+                return named.select("group", F.inline(F.arrays_zip("unknown", "value")))
             state = _stepped(state, (penalty * tolerance) ** 2)
 
 
-def _with_shares(terms: DataFrame, task_terms: int) -> DataFrame:
-    """Add the numbers of shares into which each term's unknown and its equation are cut."""
-    shared = terms
-    for key in ("unknown", "equation"):
-        sizes = terms.groupBy("group", key).agg(F.ceil(F.count("*") / task_terms).alias(f"{key}_shares"))
-        shared = lookup(shared, sizes, ["group", key])
-    return shared
+def _with_bands(terms: DataFrame, sizes: DataFrame, task_terms: int) -> DataFrame:
+    """Add the group's number of ``bands`` of either kind, and the two that each term falls into."""
+    bands = sizes.select("group", F.ceil(F.sqrt(F.col("count") / task_terms)).alias("bands"))
+    return lookup(terms, bands, ["group"]).withColumns(
+        {f"{key}_band": F.pmod(F.xxhash64(F.lit(key), key), F.col("bands")) for key in ("unknown", "equation")}
+    )
 
 
-def _laid_out(terms: DataFrame, key: str, tasks: int) -> DataFrame:
-    share = F.pmod(F.xxhash64("unknown", "equation"), F.col(f"{key}_shares"))
-    return terms.drop("target").withColumn("share", share).repartition(tasks, "group", key, "share")
+def _by_band(terms: DataFrame, key: str, **sums: Column) -> DataFrame:
+    """One stored row per band: the array of its keys and, in the same order, an array for each of ``sums``."""
+    band = ["group", f"{key}_band"]
+    figures = (figure.alias(name) for name, figure in sums.items())
+    return checkpointed(
+        terms.groupBy(*band, key)
+        .agg(F.max("bands").alias("bands"), *figures)
+        .groupBy(*band, "bands")
+        .agg(F.collect_list(F.struct(key, *sums)).alias("members"))
+        .select(*band, "bands", *(F.col("members")[name].alias(name) for name in (key, *sums)))
+    )
 
 
-def _product(layout: DataFrame, vector: DataFrame, key: str, result_key: str) -> DataFrame:
-    """Multiply the terms, as laid out by ``key``, by a vector that has an ``entry`` and ``shares`` for each key."""
-    copies = vector.select("group", key, "entry", F.expr("explode(sequence(0, shares - 1)) AS share"))
+def _tiles(terms: DataFrame, unknowns: DataFrame, equations: DataFrame) -> DataFrame:
+    """One row per tile that has terms: their weights, their places in its two bands, and the lengths of those."""
+    keys = unknowns.select(*_BAND, "unknown").join(equations.drop("bands"), "group")
+    by_tile = terms.select(*_TILE, "unknown", "equation", "weight").groupBy(*_TILE).cogroup(keys.groupBy(*_TILE))
+    return by_tile.applyInArrow(_packed, f"{keys.select(*_TILE).schema.toDDL()}, {_PACKED_DDL}")
+
+
+def _packed(terms: pa.Table, keys: pa.Table) -> pa.Table:
+    tile = {name: keys[name] for name in _TILE}
+    for key in ("unknown", "equation"):
+        band = keys[key][0].values
+        tile[f"{key}_places"] = [np.asarray(pc.index_in(terms[key], band), np.int32).tobytes()]
+        tile[f"{key}_count"] = [len(band)]
+    return pa.table(tile | {"weights": [np.asarray(terms["weight"], np.float64).tobytes()]})[: len(terms)]
+
+
+def _product(tiles: DataFrame, vector: DataFrame, key: str, result_key: str) -> DataFrame:
+    """Multiply the terms by a vector that has ``entries`` and ``bands`` for each band of ``key``."""
+    result_band = f"{result_key}_band"
+    each_tile = F.expr(f"explode(sequence(0, bands - 1)) AS {result_band}")
+    copies = vector.select("group", f"{key}_band", "bands", "entries", each_tile)
+    operands = ("weights", "entries", f"{key}_places", f"{result_key}_places", f"{result_key}_count")
+    total = "aggregate(slice(parts, 2, size(parts)), parts[0], (total, part) -> zip_with(total, part, (a, b) -> a + b))"
     return (
-        layout.join(copies.hint("shuffle_hash"), ["group", key, "share"])
-        .groupBy("group", result_key)
-        .agg(F.expr("sum(weight * entry) AS entry"), F.max(f"{result_key}_shares").alias("shares"))
+        tiles.join(copies.hint("shuffle_hash"), _TILE)
+        .withColumn("part", F.arrow_udf(_tile_products, "array<double>")(*operands))
+        .groupBy("group", result_band)
+        .agg(F.collect_list("part").alias("parts"), F.max("bands").alias("bands"))
+        .select("group", result_band, "bands", F.expr(total).alias("entries"))
     )
 
 
+def _tile_products(
+    weights: pa.Array, entries: pa.Array, sources: pa.Array, targets: pa.Array, lengths: pa.Array
+) -> pa.Array:
+    def product(weight, entry, source, target, length) -> np.ndarray:
+        parts = np.frombuffer(weight.as_buffer()) * entry.values.to_numpy()[np.frombuffer(source.as_buffer(), np.int32)]
+        return np.bincount(np.frombuffer(target.as_buffer(), np.int32), parts, length.as_py())
+
+    return pa.array(list(map(product, weights, entries, sources, targets, lengths)), pa.list_(pa.float64()))
+
+
+def _moved(start: str, factor: str, along: str) -> str:
+    """SQL for the array ``start`` plus ``factor`` times the array ``along``."""
+    return f"zip_with({start}, {along}, (a, b) -> a + {factor} * b)"
+
+
+def _dot(one: str, other: str) -> Column:
+    """The scalar product of two vectors, summed over their bands."""
+    return F.expr(f"sum(aggregate(zip_with({one}, {other}, (a, b) -> a * b), 0D, (total, part) -> total + part))")
+
+
 def _stepped(state: DataFrame, max_square_residual: float) -> DataFrame:
     """Move each unsolved group along its next direction, whose ``effect`` on the residual follows from ``image``."""
     sums = state.groupBy("group").agg(
-        (F.expr("sum(residual * residual)") > max_square_residual).alias("unsolved"),
-        F.expr("sum(residual * residual / diagonal) AS energy"),
-        F.expr("sum(image * residual / diagonal) AS curvature"),
+        (_dot("residual", "residual") > max_square_residual).alias("unsolved"),
+        _dot("residual", _TRIAL).alias("energy"),
+        _dot("image", _TRIAL).alias("curvature"),
     )
-    kept = ["`group`", "`unknown`", "shares", "diagonal", "unsolved"]
+    kept = ["`group`", "unknown_band", "bands", "diagonal", "unsolved"]
     return (
         lookup(state.drop("unsolved"), sums, ["group"])
         .withColumn("carry", F.expr("IF(step = 0, 0, energy / last_energy)"))
@@ -98,14 +163,14 @@ def _stepped(state: DataFrame, max_square_residual: float) -> DataFrame:
             "value",
             "residual",
             "energy",
-            "residual / diagonal + carry * direction AS direction",
-            "image + carry * effect AS effect",
+            f"{_moved(_TRIAL, 'carry', 'direction')} AS direction",
+            f"{_moved('image', 'carry', 'effect')} AS effect",
             "IF(unsolved, energy / (curvature - IF(step = 0, 0, carry * energy / step)), 0) AS step",
         )
         .selectExpr(
             *kept,
-            "value + step * direction AS value",
-            "residual - step * effect AS residual",
+            f"{_moved('value', 'step', 'direction')} AS value",
+            f"{_moved('residual', '-step', 'effect')} AS residual",
             "energy AS last_energy",
             "direction",
             "effect",

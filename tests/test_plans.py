@@ -124,6 +124,20 @@ def test_an_iteration_of_the_ratings_shuffles_no_terms(spark, monkeypatch):
         ridge.ridge_by_group(terms, penalty=1, tolerance=0.1, task_terms=4)
 
 
+def test_an_iteration_of_the_ratings_joins_a_row_per_tile_and_not_per_term(spark, monkeypatch):
+    rows_joined, product = [], ridge._product
+    terms = spark.sql("SELECT 0 `group`, id DIV 9 equation, id % 700 `unknown`, 1D weight, 1D target FROM range(9000)")
+
+    def counted(layout, vector, *keys):
+        rows_joined.append((layout.count(), vector.count()))
+        return product(layout, vector, *keys)
+
+    monkeypatch.setattr(ridge, "_product", counted)
+    with stopped_at(ridge, "_stepped"):
+        ridge.ridge_by_group(terms, penalty=1, tolerance=0.1, task_terms=1000)
+    assert rows_joined == [(9, 3), (9, 3)]
+
+
 def test_questions_about_paths_read_no_bodies(spark, folder):
     dataset = Dataset(spark, folder)
     gaps = check_complete(dataset.read(TEAM_GAMES), dataset.landings(BOX_SCORE_FEED))
