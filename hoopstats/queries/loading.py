@@ -22,7 +22,7 @@ from hoopstats.queries.inputs import (
     stocked_warehouse,
     team_log,
 )
-from hoopstats.runtime import in_parallel, scratch_folder, small_table
+from hoopstats.runtime import cached, in_parallel, scratch_folder, small_table
 from hoopstats.schemas import PLAYER_DETAIL, PLAYER_GAMES, PLAYERS
 from hoopstats.sources.datasets import Dataset
 from hoopstats.sources.feeds import (
@@ -86,8 +86,9 @@ def stage_new_landings(spark: SparkSession, folder: str, runs: Sequence[datetime
         staged, rows = Staging(warehouse, feed), []
         for run, before in enumerate(runs, 1):
             report = staging.stage_new_landings(all_landed(spark, folder, [feed]), warehouse, before)[feed]
-            read_back = union_all(staged.rows(staged.current(), target).select() for target in feed.targets)
-            rows.append((run, feed.name, *astuple(report), read_back.count()))
+            with cached(staged.current()) as entries:
+                read_back = union_all(staged.rows(entries, target, columns=()).select() for target in feed.targets)
+                rows.append((run, feed.name, *astuple(report), read_back.count()))
         return rows
 
     return small_table(spark, _RUN_DDL, sorted(row for rows in in_parallel(spark, follow, FEEDS) for row in rows))

@@ -19,9 +19,9 @@ _TAGS = {"path": "string", "landed_at": "timestamp", "position": "bigint", "seas
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def season_folder() -> Column:
-    """The ``season=`` folder of a file's records: the label in its ``path``, or ``all`` if that has none."""
-    label = path_key("season")
+def season_folder(label: Column | None = None) -> Column:
+    """The ``season=`` folder of a file's records: its ``label``, read from ``path`` unless given, or else ``all``."""
+    label = path_key("season") if label is None else label
     return F.when(label.rlike(r"^[\w-]+\z"), label).otherwise("all")
 
 
@@ -35,7 +35,7 @@ def write_jsonl(records: DataFrame, folder: str, scope: str | None = None) -> No
     tags = F.to_json(F.struct(*_TAGS), _FULL_PRECISION)
     # The record is spliced in as it is; to_json would quote it as a string.
     line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(tags, F.lit(2)))
-    lines = records.select(season_folder().alias("season"), "entity", line.alias("line"))
+    lines = records.select(season_folder(F.col("season")).alias("season"), "entity", line.alias("line"))
     overwrite_partitions(lines, folder, ("season", "entity"), scope, "text")
 
 

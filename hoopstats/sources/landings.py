@@ -36,6 +36,11 @@ def path_key(key: str) -> Column:
     return F.get(F.regexp_extract_all("path", F.lit(f"/{key}=([^/]*)/"), 1), 0)
 
 
+def season_tags() -> dict[str, Column]:
+    """The ``season`` label and the ``season_type`` that ``path`` names."""
+    return {"season": path_key("season"), "season_type": season_type_name(path_key("season_type"))}
+
+
 def file_id(feed: Feed) -> Column:
     """What all versions of one file have in common."""
     return path_key(feed.versioned_by) if feed.versioned_by else F.col("path")
@@ -118,13 +123,7 @@ def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     return (
         select_landings(files, feed)
         .withColumn("mark", F.concat(F.lit("#"), _seal(), F.lit("#")))
-        .withColumns(
-            {
-                "season": path_key("season"),
-                "season_type": season_type_name(path_key("season_type")),
-                "document": F.from_json(numbers_quoted("body", F.col("mark")), arrays),
-            }
-        )
+        .withColumns(season_tags() | {"document": F.from_json(numbers_quoted("body", F.col("mark")), arrays)})
         .select(*kept, "mark", F.explode(F.create_map(*by_entity)).alias("entity", "records"))
         .select(*kept, "mark", "entity", F.posexplode("records").alias("position", "record"))
         .selectExpr(*kept, "entity", "bigint(position) AS position", f"{bare_again} AS record")
