@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +39,9 @@ SESSION_SETTINGS = {
 
 MAX_PARALLEL_JOBS = 8
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -45,15 +50,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block, except those that the user has chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings for the duration of a block, except those that the user has chosen.
+
+    Where blocks overlap, as those of parallel jobs do, a setting lasts until the last of them ends.
+    """
+    with _defaults_lock:
+        applied = [name for name in settings if _default_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            if not _default_users[spark, name]:
+                spark.conf.set(name, settings[name])
+            _default_users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in applied:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def is_single_machine(spark: SparkSession) -> bool:

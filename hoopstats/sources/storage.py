@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from hoopstats.runtime import default_settings, in_parallel
 
+_WRITE_SETTINGS = {
+    # A file costs about the same however small it is, so even a small write is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Spark fuses the casts of a wide table into one method, and the JVM only interprets a method of over 8000 bytes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -102,8 +109,7 @@ def write_partitions(
     rows: DataFrame, folder: str, keys: Sequence[str], mode: str, file_format: str = "parquet", **options: str
 ) -> None:
     """Write under ``key=value`` folders. Every task writes a file into each folder that it has rows for."""
-    # A file costs about the same however small it is, so even a small write is worth spreading over all cores.
-    with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.save(folder, file_format, mode, list(keys), **options)
 
 

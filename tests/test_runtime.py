@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +26,15 @@ def test_only_a_single_machine_falls_back_on_a_temporary_folder():
         scratch_folder(session_without_shared_folder("yarn"), "work")
 
 
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    with ExitStack() as slower_job:
+        with default_settings(spark, {name: "9000"}):
+            slower_job.enter_context(default_settings(spark, {name: "9000"}))
+        assert spark.conf.get(name, None) == "9000"
+    assert spark.conf.get(name, None) is None
+
+
 def test_default_settings_yield_to_the_users_and_do_not_linger(spark):
     chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "3", open_choice: "3"}):

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hoopstats.jobs.maintenance import import_tables
@@ -185,3 +186,16 @@ def test_a_day_is_stored_as_one_file_however_many_tasks_held_its_rows(spark, war
     root = Path(warehouse.table_folder(PLAYER_GAMES))
     folders = sorted(str(file.parent.relative_to(root)) for file in data_files(str(root)))
     assert folders == ["era=A2000/game_date=2024-10-31", "era=A2000/game_date=2024-11-01"]
+
+
+def test_a_fact_is_written_without_methods_too_long_for_the_jvm_to_compile(spark, warehouse, monkeypatch):
+    limits, save = [], DataFrameWriter.save
+
+    def noting(*args, **options):
+        limits.append(int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        save(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    warehouse.replace_days(PLAYER_GAMES, player_rows(spark, [{"pts": 1}]))
+    assert limits == [8000]
+    assert_rows(warehouse.read(PLAYER_GAMES), "pts", (1,))
